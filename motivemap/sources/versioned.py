@@ -1,0 +1,83 @@
+"""Parquet tables that are updated by numbered commits instead of being overwritten in place."""
+
+import re
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from motivemap.errors import MissingTableError
+from motivemap.sources.sinks import is_complete
+from motivemap.sources.storage import child_names
+
+_COMMIT_NAME = re.compile(r"(\d+)-(snapshot|changes)")
+
+
+@dataclass(frozen=True)
+class VersionedTable:
+    """A folder of commits, each either a whole snapshot or the changes since the last commit.
+
+    The table is its latest snapshot and all later changes, reduced by ``merge`` to one row per
+    key. So a commit costs as much as its changes, and only one in ``snapshot_every`` rewrites
+    the table. A finished commit is never touched again: a crash can't damage the table, and
+    repeating a version, as a stream does after a restart, changes nothing.
+    """
+
+    spark: SparkSession
+    path: str
+    merge: Callable[[DataFrame], DataFrame]
+    snapshot_every: int = 16
+
+    def commit(self, version: int, changes: DataFrame) -> None:
+        """Add ``changes``, which hold at most one row per key."""
+        parts = self._parts(before=version)
+        if not parts:
+            self.replace(version, changes)
+        elif len(parts) < self.snapshot_every:
+            self._write(version, "changes", changes)
+        else:
+            self.replace(version, self.merge(self.spark.read.parquet(*parts).unionByName(changes)))
+
+    def replace(self, version: int, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table. They may be computed from earlier versions."""
+        self._write(version, "snapshot", rows)
+
+    def read(
+        self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The table now, or as it was ``before`` a version.
+
+        ``narrow`` picks the keys of interest ahead of the merge, so the rest isn't shuffled.
+        """
+        parts = self._parts(before)
+        if not parts:
+            raise MissingTableError(f"Nothing has been committed to {self.path} yet.")
+        rows = self.spark.read.parquet(*parts)
+        if narrow is not None:
+            rows = narrow(rows)
+        return self.merge(rows) if len(parts) > 1 else rows
+
+    def latest_version(self) -> int | None:
+        """The highest finished version, if there is one."""
+        return next((version for version, _, _ in self._finished(before=None)), None)
+
+    def _parts(self, before: int | None) -> list[str]:
+        parts = []
+        for _, kind, folder in self._finished(before):
+            parts.append(folder)
+            if kind == "snapshot":
+                break
+        return parts
+
+    def _finished(self, before: int | None):
+        """Version, kind and folder of each finished commit, newest first."""
+        for name in sorted(child_names(self.spark, self.path), reverse=True):
+            commit = _COMMIT_NAME.fullmatch(name)
+            if commit and (before is None or int(commit[1]) < before):
+                if is_complete(self.spark, f"{self.path}/{name}"):
+                    yield int(commit[1]), commit[2], f"{self.path}/{name}"
+
+    def _write(self, version: int, kind: str, rows: DataFrame) -> None:
+        folder = f"{self.path}/{version:012d}-{kind}"
+        if not is_complete(self.spark, folder):
+            rows.write.parquet(folder, mode="overwrite")
