@@ -8,6 +8,8 @@ same id. These helpers group and join on ``app_key`` instead, a never-null spell
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motivemap.errors import DuplicateKeyError
+
 APP_KEY = "app_key"
 
 # The hash goes first because package ids share long prefixes, which makes sorting them slow.
@@ -30,3 +32,15 @@ def per_app(rows: DataFrame, *aggregates: Column) -> DataFrame:
 def join_on_app(apps: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
     """Join two tables with few rows per id, null matching null. ``original_id`` is the left's."""
     return with_app_key(apps).join(with_app_key(other).drop("original_id"), APP_KEY, how)
+
+
+def require_unique_ids(apps: DataFrame) -> DataFrame:
+    """Return ``apps``, but raise if an id other than null repeats.
+
+    Call this before writing, so that a refused table leaves the old one in place. It reads only
+    the ids.
+    """
+    repeated = per_app(apps, F.expr("count(*) AS n")).where("n > 1 AND original_id IS NOT NULL")
+    if examples := [row.original_id for row in repeated.orderBy("original_id").take(3)]:
+        raise DuplicateKeyError(f"Refusing to write a table in which these ids repeat: {examples}.")
+    return apps

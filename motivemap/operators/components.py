@@ -26,8 +26,10 @@ def connected_components(edges: DataFrame, edges_per_merge: int = EDGES_PER_MERG
     pays to put those that are likely to touch in the same partition.
     """
     merge = partial(_merge_locally, edges_per_merge=edges_per_merge)
+    # Sorting keeps a node's edges together, and makes a retried task give the same answer.
     merged = checkpoint(
         edges.selectExpr("a", "b", "xxhash64(a) AS a_lot", "xxhash64(b) AS b_lot")
+        .sortWithinPartitions("a", "b")
         .mapInArrow(merge, "node bigint, root bigint")
         .selectExpr("*", "min_by(root, xxhash64(root)) OVER (PARTITION BY node) AS parent")
         .distinct()
@@ -37,7 +39,7 @@ def connected_components(edges: DataFrame, edges_per_merge: int = EDGES_PER_MERG
     if remaining.isEmpty():
         return parents.withColumnRenamed("parent", "component")
     contracted = remaining.selectExpr("stack(2, root, parent, parent, root) AS (a, b)").distinct()
-    by_node = contracted.repartitionByRange("a", "b").sortWithinPartitions("a")
+    by_node = contracted.repartitionByRange("a", "b")
     above = connected_components(by_node, edges_per_merge).withColumnRenamed("node", "parent")
     joined = lookup_join(parents, above, ["parent"], spread_by="node")
     return joined.selectExpr("node", "coalesce(component, parent) AS component")

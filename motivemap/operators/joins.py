@@ -1,12 +1,14 @@
 """Joins that stay balanced when a few keys hold most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motivemap.sources.storage import cached
 from motivemap.sources.tables import literal_table
 
 ROWS_PER_SLICE = 20_000
@@ -39,13 +41,14 @@ class HotKeys:
         cls, rows: DataFrame, on: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
     ) -> "HotKeys":
         """Measure the keys ``on`` of ``rows``."""
-        partitions = shuffle_partitions(rows.sparkSession)
+        # A key outside the commonest this many fills under a quarter of an average task, and so
+        # does a slice of a key that is cut into this many.
+        enough = 4 * shuffle_partitions(rows.sparkSession)
         counts = rows.groupBy(F.xxhash64(*on).alias("_key_hash")).count()
-        # A key outside the commonest 4 * partitions fills under a quarter of an average task.
-        hot = counts.where(f"count > {rows_per_slice}").orderBy(F.desc("count")).take(4 * partitions)
+        hot = counts.where(f"count > {rows_per_slice}").orderBy(F.desc("count")).take(enough)
         if not hot:
             return cls(tuple(on), None)
-        cuts = [(key, min(ceil(count / rows_per_slice), 4 * partitions)) for key, count in hot]
+        cuts = [(key, min(ceil(count / rows_per_slice), enough)) for key, count in hot]
         schema = {"_key_hash": "bigint", "_slices": "int"}
         return cls(tuple(on), literal_table(rows.sparkSession, cuts, schema))
 
@@ -57,13 +60,36 @@ class HotKeys:
         The rows of a hot key are dealt out over its slices by the column ``spread_by``, and its
         lookup rows are copied to every slice. Dealing by a hash keeps retried tasks consistent.
         """
-        if self.slices is None:
-            return rows.join(lookup, list(self.on), how)
-        dealt = self._salted(rows, f"int(pmod(xxhash64({spread_by}), coalesce(_slices, 1)))")
+        return self._meet(self._deal(rows, spread_by), lookup, how)
+
+    @contextmanager
+    def repeated_join(
+        self, rows: DataFrame, spread_by: str
+    ) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """Give a function that inner-joins ``rows`` to one lookup after another.
+
+        ``rows`` are shuffled and sorted once and cached that way, so each join moves only its
+        lookup. Results have to be checkpointed before the block ends to profit from that.
+        """
+        tasks = shuffle_partitions(rows.sparkSession)
+        dealt = self._deal(rows, spread_by).repartition(tasks, *self._keys)
+        with cached(dealt.sortWithinPartitions(*self._keys)) as settled:
+            yield lambda lookup: self._meet(settled, lookup, "inner")
+
+    @property
+    def _keys(self) -> list[str]:
+        return [*self.on] if self.slices is None else [*self.on, "_salt"]
+
+    def _deal(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        return self._salted(rows, f"int(pmod(xxhash64({spread_by}), coalesce(_slices, 1)))")
+
+    def _meet(self, dealt: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
         copied = self._salted(lookup, "explode(sequence(0, coalesce(_slices, 1) - 1))")
-        return dealt.join(copied, [*self.on, "_salt"], how).drop("_salt")
+        return dealt.join(copied, self._keys, how).drop("_salt")
 
     def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
+        if self.slices is None:
+            return rows
         return (
             rows.withColumn("_key_hash", F.xxhash64(*self.on))
             .join(F.broadcast(self.slices), "_key_hash", "left")

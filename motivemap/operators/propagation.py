@@ -20,17 +20,15 @@ def propagate_labels(links: DataFrame, labels: Sequence[str], steps: int) -> Dat
     contribute never changes, so only the links between unlabelled points are joined repeatedly.
     """
     links = checkpoint(links)
-    fixed = checkpoint(
-        links.groupBy("id").agg(*[F.expr(f"sum(if(label = '{l}', weight, 0)) AS {l}") for l in labels])
-    )
-    open_links = checkpoint(links.where("label IS NULL").drop("label").hint("rebalance"))
-    hot = HotKeys.of(open_links, ["neighbour"])
+    given = [F.expr(f"sum(if(label = '{label}', weight, 0)) AS {label}") for label in labels]
     passed_on = [F.expr(f"weight * {label}") for label in labels]
     totals = [F.expr(f"sum({label}) AS {label}") for label in labels]
-    scores = fixed
-    for step in range(2, steps + 1):
-        heard = hot.join(open_links, scores.withColumnRenamed("id", "neighbour"), "id", "inner")
-        scores = fixed.union(heard.select("id", *passed_on)).groupBy("id").agg(*totals)
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            scores = checkpoint(scores)
+    scores = fixed = checkpoint(links.groupBy("id").agg(*given))
+    open_links = links.where("label IS NULL").drop("label")
+    with HotKeys.of(open_links, ["neighbour"]).repeated_join(open_links, "id") as links_with:
+        for step in range(2, steps + 1):
+            heard = links_with(scores.withColumnRenamed("id", "neighbour")).select("id", *passed_on)
+            scores = fixed.union(heard).groupBy("id").agg(*totals)
+            if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
+                scores = checkpoint(scores)
     return scores

@@ -28,18 +28,26 @@ def first_n_per_group(rows: DataFrame, groups: Order, order: Order, n: int) -> D
     return rows.withColumn("place", place).where(f"place <= {n}")
 
 
+def in_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """Sort ``rows`` into ranges of about equal size, by an ``order`` that leaves no ties.
+
+    Adds ``_range``, which rises with the order, and ``_row``, which is consecutive in a range.
+    Range limits come from sampling, so the result is checkpointed to keep them from changing.
+    """
+    return checkpoint(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _row")
+    )
+
+
 def number_rows(rows: DataFrame, order: Order, name: str, groups: Sequence[str] = ()) -> DataFrame:
     """Number all rows from 1, overall or within each of a handful of non-null ``groups``.
 
     Tasks sort and count consecutive ranges of ``order``, which must leave no ties, and each
-    range is then shifted by the sizes of those before it. Range limits come from sampling, so
-    the sorted rows are checkpointed to give both steps the same ranges.
+    range is then shifted by the sizes of those before it.
     """
-    ranged = checkpoint(
-        rows.repartitionByRange(*groups, *order)
-        .sortWithinPartitions(*groups, *order)
-        .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _row")
-    )
+    ranged = in_ranges(rows, [*groups, *order])
     so_far = F.sum("_size").over(Window.partitionBy(*groups).orderBy("_range"))
     # At most one row per task plus one per group, however large the table is.
     shifts = (

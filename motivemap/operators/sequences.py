@@ -9,56 +9,59 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motivemap.functions.times import utc_hour
+from motivemap.operators.ranking import in_ranges
+from motivemap.sources.storage import checkpoint
 
 # Slices of 2**16, then 2**40 consecutive positions: no step sees more than 2**24 rows of an app.
 _POSITION_SHIFTS = (16, 24)
 
 
-def label_periods(states: DataFrame) -> DataFrame:
+def label_periods(initial: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge each app's consecutive states with the same label into numbered periods.
 
-    ``states`` has one ``(original_id, valid_from, label)`` per app and time; a null time comes
-    first. Each period gets ``period_no``, from 1, and ``valid_to``, null for the current one.
+    ``initial`` has at most one ``(original_id, label)`` per app, which holds from the beginning.
+    ``changes`` has one ``(original_id, valid_from, label)`` per app and time, without nulls. Each
+    period gets ``period_no``, from 1, and ``valid_to``, which is null for the current one.
     """
-    hour = "PARTITION BY original_id, hour ORDER BY valid_from"
-    whole_hour = f"{hour} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    in_slice = "PARTITION BY original_id, slice ORDER BY valid_from"
+    whole_slice = f"{in_slice} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     starts = (
-        states.withColumn("hour", utc_hour("valid_from"))
-        .selectExpr("*", f"lag(label) OVER ({hour}) <=> label AS repeats")
+        in_ranges(changes, ["original_id", "valid_from"])
+        .selectExpr(*changes.columns, "_range AS slice")
+        .selectExpr("*", f"lag(label) OVER ({in_slice}) <=> label AS repeats")
         .where("NOT repeats")
         .selectExpr(
             "*",
-            f"row_number() OVER ({hour}) AS place",
-            f"lead(valid_from) OVER ({hour}) AS next_in_hour",
-            f"count(*) OVER ({whole_hour}) AS n_starts",
-            f"last(label) OVER ({whole_hour}) AS last_label",
+            f"row_number() OVER ({in_slice}) AS place",
+            f"lead(valid_from) OVER ({in_slice}) AS next_inside",
+            f"count(*) OVER ({whole_slice}) AS n_starts",
+            f"last(label) OVER ({whole_slice}) AS last_label",
         )
     )
-    # An hour's first state starts no period if the hour before it ended on the same label.
-    app = "PARTITION BY original_id ORDER BY hour"
-    later_hours = f"{app} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    hours = (
+    beginnings = initial.selectExpr("*", "-1 AS slice", "1 AS place", "1 AS n_starts", "label AS last_label")
+    # A slice's first state starts no period if the slice before it ended on the same label.
+    in_app = "PARTITION BY original_id ORDER BY slice"
+    later_slices = f"{in_app} ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING"
+    heads = checkpoint(
         starts.where("place = 1")
-        .selectExpr("*", f"lag(last_label) OVER ({app}) <=> label AS continues")
+        .unionByName(beginnings, allowMissingColumns=True)
+        .selectExpr("*", f"lag(last_label) OVER ({in_app}) <=> label AS continues")
         .selectExpr(
             "*",
-            f"sum(n_starts - int(continues)) OVER ({app}) - n_starts AS shift",
-            f"min(if(continues, next_in_hour, valid_from)) OVER ({later_hours}) AS next_after_hour",
+            f"sum(n_starts - int(continues)) OVER ({in_app}) - n_starts AS shift",
+            f"min(if(continues, next_inside, valid_from)) OVER ({later_slices}) AS next_outside",
         )
     )
-    context = hours.selectExpr("original_id AS id", "hour AS of_hour", "shift", "next_after_hour")
-    inside_hours = starts.where("place > 1").join(
-        context, F.expr("original_id <=> id AND hour = of_hour")
-    )
+    context = heads.where("n_starts > 1").select("original_id", "slice", "shift", "next_outside")
+    tails = starts.where("place > 1").join(context, ["original_id", "slice"])
     period = (
         "original_id",
         "int(place + shift) AS period_no",
         "label",
         "valid_from",
-        "coalesce(next_in_hour, next_after_hour) AS valid_to",
+        "coalesce(next_inside, next_outside) AS valid_to",
     )
-    return hours.where("NOT continues").selectExpr(*period).union(inside_hours.selectExpr(*period))
+    return heads.where("NOT continues").selectExpr(*period).union(tails.selectExpr(*period))
 
 
 def count_flips(

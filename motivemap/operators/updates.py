@@ -52,4 +52,4 @@ def listed_apps(versions: DataFrame) -> DataFrame:
 
 def catalog_table(spark: SparkSession, path: str) -> VersionedTable:
     """The stored catalogue that versions are committed to."""
-    return VersionedTable(spark, path, merge=newest_versions)
+    return VersionedTable(spark, path, key=("original_id",), merge=newest_versions)

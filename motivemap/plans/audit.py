@@ -14,7 +14,7 @@ from motivemap.functions.labels import (
     leading_value,
 )
 from motivemap.functions.prompts import audit_prompt
-from motivemap.operators.app_keys import join_on_app
+from motivemap.operators.app_keys import join_on_app, require_unique_ids
 from motivemap.operators.selection import AUDITS_PER_DRIVER, SEED, head_sample, random_sample
 from motivemap.operators.sequences import count_flips
 from motivemap.operators.service_calls import JUDGE_CONCURRENCY, Judge, StoredService, stored_judge
@@ -22,7 +22,7 @@ from motivemap.operators.verdicts import latest_replies, verdict_matches, with_v
 from motivemap.plans.dataset import Dataset
 from motivemap.sources.schemas import AUDIT_LOG, LABELS, VERDICT
 from motivemap.sources.sinks import replace_table
-from motivemap.sources.storage import output_folder
+from motivemap.sources.storage import checkpoint, output_folder
 from motivemap.sources.tables import literal_table, read_table
 from motivemap.taxonomy import DRIVERS, GENRE_METHOD
 
@@ -81,8 +81,8 @@ def parse_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the audit sample against the stored replies, and replace the table ``audit_log``."""
     folder = output_folder(spark, output_dir, "audit")
-    checked = _checked_head_sample(Dataset(spark, data_dir)).select(*AUDIT_LOG)
-    audit_log = replace_table(checked, f"{folder}/audit_log", key="original_id")
+    checked = checkpoint(_checked_head_sample(Dataset(spark, data_dir)).select(*AUDIT_LOG))
+    audit_log = replace_table(require_unique_ids(checked), f"{folder}/audit_log")
     logger.info("Agreement between the judge and the rules: %s%%", agreement_percent(audit_log))
     return audit_log
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from motivemap.functions.labels import count_per_driver
 from motivemap.functions.vectors import STORED_WIDTH
 from motivemap.operators.affinities import PERPLEXITY
+from motivemap.operators.app_keys import require_unique_ids
 from motivemap.operators.joins import broadcast_if_small
 from motivemap.operators.selection import (
     AUDITS_PER_DRIVER,
@@ -81,10 +82,10 @@ class CatalogBuild:
 
     def run(self) -> BuildReport:
         """Finish all stages, and only then replace the two tables and the seven CSV exports."""
-        audits, coordinates = self.audits, broadcast_if_small(self.coordinates)
-        apps = self.labels.join(coordinates, "seq", "left")
-        published = replace_table(apps, f"{self.output_dir}/classified_apps", key="original_id")
-        audit_log = replace_table(audits, f"{self.output_dir}/audit_log", key="original_id")
+        coordinates, audits = broadcast_if_small(self.coordinates), require_unique_ids(self.audits)
+        apps = require_unique_ids(self.labels.join(coordinates, "seq", "left"))
+        published = replace_table(apps, f"{self.output_dir}/classified_apps")
+        audit_log = replace_table(audits, f"{self.output_dir}/audit_log")
         csv_export.write_joint(published, f"{self.output_dir}/{JOINT_FOLDER}")
         csv_export.write_splits(published, f"{self.output_dir}/{SPLITS_FOLDER}")
         counts = published.agg(F.count("*"), F.count("embedding_x"), *count_per_driver()).first()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motivemap.operators.app_keys import require_unique_ids
 from motivemap.operators.labelling import RuleBook
 from motivemap.plans.dataset import Dataset
 from motivemap.sources import builtin_rules
@@ -13,9 +14,9 @@ from motivemap.sources.storage import output_folder
 
 def classify_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep one listing per app, label it, and replace the table ``labelled_apps``."""
-    apps = Dataset(spark, data_dir).detailed.select("seq", *LABELLED_APPS)
+    apps = require_unique_ids(Dataset(spark, data_dir).detailed)
     folder = output_folder(spark, output_dir, "classify")
-    return replace_table(apps, f"{folder}/labelled_apps", key="original_id")
+    return replace_table(apps.select("seq", *LABELLED_APPS), f"{folder}/labelled_apps")
 
 
 def classify_builtin_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

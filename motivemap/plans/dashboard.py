@@ -35,6 +35,12 @@ def dashboard_map_points(
     return map_feed(_stored(data.with_positions(data.detailed), output_dir))
 
 
+def dashboard_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the statistics as the one nested JSON document that a front end loads."""
+    data = Dataset(spark, data_dir)
+    return as_json(statistics(data.with_positions(data.classified)))
+
+
 def attach_coords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put map coordinates on the whole catalogue, keeping the apps that have none."""
     data = Dataset(spark, data_dir)
@@ -86,6 +92,31 @@ def statistics(classified_apps: DataFrame) -> DataFrame:
     return counts.unionByName(top_apps, allowMissingColumns=True)
 
 
+def as_json(figures: DataFrame) -> DataFrame:
+    """Nest the rows of ``statistics``, 28 at most, into one row with a JSON ``payload``."""
+    count = "max(n_apps) FILTER (WHERE section = '{0}') AS {0}".format
+    mapping = """
+        map_from_entries(sort_array(
+            collect_list(struct(label, {1})) FILTER (WHERE section = '{0}'))) AS {0}
+    """.format
+    listed_apps = """
+        transform(sort_array(collect_list(struct(place, title, genre, real_installs))),
+                  app -> struct(app.title, app.genre, app.real_installs)) AS apps
+    """
+    return (
+        figures.groupBy("section", "label", "n_apps")
+        .agg(F.expr(listed_apps))
+        .selectExpr(
+            count("total_apps"),
+            count("visualized_apps"),
+            mapping("class_distribution", "n_apps"),
+            mapping("driver_distribution", "n_apps"),
+            mapping("top_apps", "apps"),
+        )
+        .select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("payload"))
+    )
+
+
 def map_feed(classified_apps: DataFrame) -> DataFrame:
     """The apps that have a position, with the columns that the map shows."""
     return classified_apps.where(HAS_POSITION).select(*_FEED_COLUMNS)

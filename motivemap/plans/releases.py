@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motivemap.operators.app_keys import APP_KEY, with_app_key
+from motivemap.operators.app_keys import APP_KEY, require_unique_ids, with_app_key
 from motivemap.operators.sequences import label_periods
 from motivemap.operators.updates import (
     catalog_table,
@@ -11,19 +11,18 @@ from motivemap.operators.updates import (
     initial_versions,
     invalid_updates,
     listed_apps,
-    newest_versions,
     valid_updates,
 )
 from motivemap.plans.dataset import Dataset
 from motivemap.sources.schemas import LISTING_ATTRIBUTES
-from motivemap.sources.sinks import replace_table, require_unique
+from motivemap.sources.sinks import replace_table
 from motivemap.sources.storage import output_folder
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge later crawls into the stored catalogue, and return the apps that are still listed.
 
-    The table ``catalog`` is created on the first run. Every run adds the merged table as a new
+    The table ``catalog`` is created on the first run. Every run commits its changes as a new
     version, and puts updates without an id or a time into ``quarantine`` under that version.
     """
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir, "upsert")
@@ -32,10 +31,8 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
         target.replace(0, initial_versions(data.classified))
     version = target.latest_version() + 1
     replace_table(invalid_updates(updates), f"{folder}/quarantine/version={version}")
-    merged = newest_versions(target.read().unionByName(crawled_versions(updates, data.rules)))
-    require_unique(merged, "original_id")
-    target.replace(version, merged)
-    return listed_apps(target.read())
+    target.commit(version, crawled_versions(updates, data.rules))
+    return listed_apps(require_unique_ids(target.read()))
 
 
 def driver_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -56,8 +53,8 @@ def driver_periods(data: Dataset) -> DataFrame:
         .groupBy("original_id", F.expr("crawled_at AS valid_from"))
         .agg(F.expr(f"max_by({label}, update_id) AS label"))
     )
-    initial = data.classified.selectExpr("original_id", "NULL", "motivational_driver")
-    return label_periods(crawled.union(initial))
+    initial = data.classified.selectExpr("original_id", "motivational_driver AS label")
+    return label_periods(initial, crawled)
 
 
 def driver_migration(spark: SparkSession, data_dir: str) -> DataFrame:

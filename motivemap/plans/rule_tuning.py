@@ -92,8 +92,8 @@ def keyword_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
             "original_id",
             "hits.keyword AS keywords",
             "size(drivers) AS n_drivers",
-            "drivers[0] AS winning_driver",
-            "drivers[1] AS runner_up_driver",
+            "get(drivers, 0) AS winning_driver",
+            "get(drivers, 1) AS runner_up_driver",
         )
     )
 

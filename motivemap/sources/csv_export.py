@@ -13,10 +13,9 @@ from motivemap.taxonomy import CLASSES, DRIVERS
 
 SPLIT_NAMES = tuple(f"{label.lower()}_apps" for label in (*CLASSES, *DRIVERS))
 
-_DIALECT = {
+CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
-    "lineSep": "\n",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -57,12 +56,12 @@ def read_splits(spark: SparkSession, path: str) -> DataFrame:
 
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read RFC 4180 files, failing on a header or a record that doesn't fit ``schema``."""
-    reader = spark.read.options(**_DIALECT)
+    reader = spark.read.options(**CSV_DIALECT, lineSep="\n")
     return reader.csv(path, schema=ddl(schema), multiLine=True, mode="FAILFAST", enforceSchema=False)
 
 
 def _write(rows: DataFrame, path: str, *folders_by: str) -> None:
     writer = rows.write.partitionBy(*folders_by).options(
-        **_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE, partitionOverwriteMode="static"
+        **CSV_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE, partitionOverwriteMode="static"
     )
-    writer.csv(path, mode="overwrite", emptyValue="")
+    writer.csv(path, mode="overwrite", emptyValue="", lineSep="\n")

@@ -2,25 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motivemap.errors import DuplicateKeyError, MissingTableError
+from motivemap.errors import MissingTableError
 from motivemap.sources.storage import exists
 
 
-def require_unique(rows: DataFrame, key: str) -> None:
-    """Raise if a value of ``key`` repeats. As in a SQL unique key, nulls may."""
-    counts = rows.where(f"{key} IS NOT NULL").groupBy(key).count()
-    examples = [row[key] for row in counts.where("count > 1").orderBy(key).take(3)]
-    if examples:
-        raise DuplicateKeyError(f"Refusing to write a table in which {key} repeats: {examples}.")
-
-
-def replace_table(rows: DataFrame, path: str, key: str | None = None) -> DataFrame:
-    """Replace the Parquet table at ``path`` and return it as stored.
-
-    The primary ``key`` is checked first, so a refused write leaves the old table in place.
-    """
-    if key is not None:
-        require_unique(rows, key)
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet table at ``path`` and return it as stored."""
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

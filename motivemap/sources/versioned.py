@@ -1,10 +1,11 @@
 """Parquet tables that are updated by numbered commits instead of being overwritten in place."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from motivemap.errors import MissingTableError
 from motivemap.sources.sinks import is_complete
@@ -18,15 +19,18 @@ class VersionedTable:
     """A folder of commits, each either a whole snapshot or the changes since the last commit.
 
     The table is its latest snapshot and all later changes, reduced by ``merge`` to one row per
-    key. So a commit costs as much as its changes, and only one in ``snapshot_every`` rewrites
+    ``key``. So a commit costs as much as its changes, and only one in ``snapshot_every`` rewrites
     the table. A finished commit is never touched again: a crash can't damage the table, and
     repeating a version, as a stream does after a restart, changes nothing.
     """
 
     spark: SparkSession
     path: str
+    key: tuple[str, ...]
     merge: Callable[[DataFrame], DataFrame]
     snapshot_every: int = 16
+    # Up to this many keys are broadcast, as 8-byte hashes, to spare the other rows a shuffle.
+    max_broadcast_keys: int = 1_000_000
 
     def commit(self, version: int, changes: DataFrame) -> None:
         """Add ``changes``, which hold at most one row per key."""
@@ -36,46 +40,60 @@ class VersionedTable:
         elif len(parts) < self.snapshot_every:
             self._write(version, "changes", changes)
         else:
-            self.replace(version, self.merge(self.spark.read.parquet(*parts).unionByName(changes)))
+            earlier = self.spark.read.schema(changes.schema).parquet(*parts)
+            self.replace(version, self.merge(earlier.union(changes)))
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be computed from earlier versions."""
         self._write(version, "snapshot", rows)
 
-    def read(
-        self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
-        """The table now, or as it was ``before`` a version.
-
-        ``narrow`` picks the keys of interest ahead of the merge, so the rest isn't shuffled.
-        """
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table now, or as it was ``before`` a version."""
         parts = self._parts(before)
         if not parts:
             raise MissingTableError(f"Nothing has been committed to {self.path} yet.")
-        rows = self.spark.read.parquet(*parts)
-        if narrow is not None:
-            rows = narrow(rows)
-        return self.merge(rows) if len(parts) > 1 else rows
+        snapshot = self.spark.read.parquet(parts.pop())
+        if not parts:
+            return snapshot
+        changes = self.spark.read.schema(snapshot.schema).parquet(*parts)
+        touched, untouched = self._split(snapshot, changes)
+        return untouched.unionByName(self.merge(touched.union(changes)))
+
+    def read_around(self, rows: DataFrame, before: int) -> DataFrame:
+        """What was stored ``before`` a version under the keys of ``rows``, and perhaps more.
+
+        ``rows`` have the table's columns and should be cached.
+        """
+        stored = self.spark.read.schema(rows.schema).parquet(*self._parts(before))
+        return self.merge(self._split(stored, rows)[0])
 
     def latest_version(self) -> int | None:
         """The highest finished version, if there is one."""
-        return next((version for version, _, _ in self._finished(before=None)), None)
+        return next((version for version, _ in self._finished(before=None)), None)
+
+    def _split(self, stored: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The ``stored`` rows that may share a key with ``rows``, and those that surely don't."""
+        if rows.count() > self.max_broadcast_keys:
+            return stored, stored.where("false")
+        hashes = F.broadcast(rows.select(F.xxhash64(*self.key).alias("_key_hash")))
+        same_hash = F.xxhash64(*self.key) == F.col("_key_hash")
+        return stored.join(hashes, same_hash, "semi"), stored.join(hashes, same_hash, "anti")
 
     def _parts(self, before: int | None) -> list[str]:
+        """The folders that make up the table, newest first and so ending in the snapshot."""
         parts = []
-        for _, kind, folder in self._finished(before):
+        for _, folder in self._finished(before):
             parts.append(folder)
-            if kind == "snapshot":
+            if folder.endswith("snapshot"):
                 break
         return parts
 
-    def _finished(self, before: int | None):
-        """Version, kind and folder of each finished commit, newest first."""
+    def _finished(self, before: int | None) -> Iterator[tuple[int, str]]:
         for name in sorted(child_names(self.spark, self.path), reverse=True):
-            commit = _COMMIT_NAME.fullmatch(name)
-            if commit and (before is None or int(commit[1]) < before):
-                if is_complete(self.spark, f"{self.path}/{name}"):
-                    yield int(commit[1]), commit[2], f"{self.path}/{name}"
+            commit, folder = _COMMIT_NAME.fullmatch(name), f"{self.path}/{name}"
+            is_wanted = commit and (before is None or int(commit[1]) < before)
+            if is_wanted and is_complete(self.spark, folder):
+                yield int(commit[1]), folder
 
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
         folder = f"{self.path}/{version:012d}-{kind}"

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from motivemap.operators.app_keys import APP_KEY
 from motivemap.operators.dedupe import keep_first
-from motivemap.operators.joins import broadcast_if_small
 from motivemap.operators.labelling import RuleBook
 from motivemap.operators.listing_records import (
     accepted_listings,
@@ -20,9 +19,9 @@ from motivemap.operators.selection import driver_leaders
 from motivemap.plans.dataset import Dataset
 from motivemap.sources.schemas import LABELS, LISTING
 from motivemap.sources.sinks import replace_table
-from motivemap.sources.storage import output_folder
+from motivemap.sources.storage import cached, output_folder
 from motivemap.sources.versioned import VersionedTable
-from motivemap.streaming.runner import cached, for_each_batch, replay
+from motivemap.streaming.runner import for_each_batch, replay
 from motivemap.streaming.totals import add_up, totals_table
 
 
@@ -99,7 +98,7 @@ class FirstListings:
     @property
     def _table(self) -> VersionedTable:
         path = f"{self.folder}/first_listings"
-        return VersionedTable(self.spark, path, lambda rows: keep_first(rows, n_rows=F.sum("n_rows")))
+        return VersionedTable(self.spark, path, (APP_KEY,), lambda rows: keep_first(rows, n_rows=F.sum("n_rows")))
 
 
 @dataclass(frozen=True)
@@ -127,15 +126,13 @@ class _CatalogFollower:
 
     @property
     def catalog(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/catalog", keep_first)
+        return VersionedTable(self.spark, f"{self.folder}/catalog", (APP_KEY,), keep_first)
 
     def _moves(self, arrivals: DataFrame, number: int) -> DataFrame:
         entering = arrivals.selectExpr("*", "1 AS change")
         if number == 0:
             return entering
-        touched = broadcast_if_small(arrivals.selectExpr(f"xxhash64({APP_KEY}) AS touched"))
-        is_touched = F.expr(f"xxhash64({APP_KEY}) = touched")
-        held = self.catalog.read(before=number, narrow=lambda rows: rows.join(touched, is_touched, "left_semi"))
+        held = self.catalog.read_around(arrivals, before=number)
         # An id has two rows at most here: the one held so far, which wins a tie, and the new one.
         return (
             entering.unionByName(held.selectExpr("*", "-1 AS change"))
@@ -189,4 +186,4 @@ class DriverLeaders(_CatalogFollower):
 
     @property
     def _leaders(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/leaders", driver_leaders)
+        return VersionedTable(self.spark, f"{self.folder}/leaders", ("motivational_driver", "place"), driver_leaders)

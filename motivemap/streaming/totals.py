@@ -19,4 +19,4 @@ def totals_table(spark: SparkSession, path: str, keys: Sequence[str]) -> Version
 
     No total is ever closed, so a record counts however late it comes.
     """
-    return VersionedTable(spark, path, merge=lambda rows: add_up(rows, keys), snapshot_every=1)
+    return VersionedTable(spark, path, tuple(keys), lambda rows: add_up(rows, keys), snapshot_every=1)

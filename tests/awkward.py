@@ -42,7 +42,7 @@ GENRES = [
 TITLES = [
     *(None, "", " ", "Talk", "STALKER", "Update Notebook", "Bread & Dice", "re-read, replay"),
     *('Say "talk"', "two\nlines", "cr\rhere", "both\r\nends ", "100%_sure\\", "#1 play", "NULL"),
-    *("İstanbul DİCE", "ΟΔΟΣ", "TALK", "café \U0001f3b2"),
+    *("\u0130stanbul D\u0130CE", "ΟΔΟΣ", "TALK", "cafe\u0301 \U0001f3b2"),
     *("Zen", "Zen zen 2", "x " * 1500 + "play at the very end"),
 ]
 CATEGORIES = [None, "", ",", "Free", " FREE,free,,Paid ", "Playful,Ads", "Ta,lk"]
@@ -66,7 +66,7 @@ ODD_REPLIES = [
     '{"psychographic": "HEDONIC", "motivational_driver": "escape", "reasoning": "cut',
 ]
 SEARCHES = [
-    *(None, "", " \t", "talk", "　TALK ", "a", "%", "_", "\\", ".*", "\n", "very end"),
+    *(None, "", " \t", "talk", "\u3000TALK ", "a", "%", "_", "\\", ".*", "\n", "very end"),
     *("ΟΔΟΣ", "\U0001f3b2", "café", "update notebook", "update notes", "o\nl"),
 ]
 

@@ -1,8 +1,9 @@
+import json
 import math
 from decimal import ROUND_HALF_UP, Decimal
 
 from motivemap.operators import facets
-from motivemap.plans import audit, classification, dashboard, dataset_sql
+from motivemap.plans import audit, classification, dashboard, dashboard_sql, dataset_sql
 from motivemap.plans.dataset import Dataset
 from motivemap.sources.schemas import DETAILS
 from motivemap.taxonomy import CLASSES, DRIVERS
@@ -28,6 +29,19 @@ def test_detail_cards(spark, data_dir):
         assert ("SELF" in card.theory_text, "ACT" in card.theory_text) == (is_hedonic, not is_hedonic)
 
 
+def test_the_json_payload_nests_the_statistics(spark, data_dir):
+    expected = {"class_distribution": {}, "driver_distribution": {}, "top_apps": {}}
+    for row in run_sql(data_dir, f"FROM ({dashboard_sql.STATISTICS}) ORDER BY place").to_pylist():
+        if row["label"] == "ALL":
+            expected[row["section"]] = row["n_apps"]
+        elif row["place"] == 0:
+            expected[row["section"]][row["label"]] = row["n_apps"]
+        else:
+            app = {name: row[name] for name in ("title", "genre", "real_installs")}
+            expected["top_apps"].setdefault(row["label"], []).append(app)
+    assert json.loads(dashboard.dashboard_payload(spark, data_dir).first().payload) == expected
+
+
 def test_prompts_hold_the_whole_app_in_otherwise_equal_wording(spark, awkward):
     lines = (
         '- Title: "{title}"\n',

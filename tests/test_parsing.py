@@ -20,7 +20,7 @@ def test_every_kind_of_reply(spark, inputs):
         '{"motivational_driver": null, "reasoning": 5}': ("parsed", "", None, None),
         '{"psychographic": 1, "psychographic": "x", "n": [NaN, -Infinity]}': ("parsed", "X", "", ""),
         '{"n": ' + "9" * 5000 + "}": ("parsed", "", "", ""),
-        '{"reasoning": "\\ud83c\\udfb2 \\ud83c"}': ("parsed", "", "", "\U0001f3b2 �"),
+        '{"reasoning": "\\ud83c\\udfb2 \\ud83c"}': ("parsed", "", "", "\U0001f3b2 \ufffd"),
         " " * 20_000 + 'so {"reasoning": "late"}': ("parsed", "", "", "late"),
         '{"psychographic": null}': BAD_VERDICT,
         '{"psychographic": ["HEDONIC"]}': BAD_VERDICT,

@@ -1,4 +1,5 @@
 import csv
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,14 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from motivemap.errors import ConfigurationError, DuplicateKeyError, MissingTableError, SchemaError
+from motivemap.operators.app_keys import require_unique_ids
 from motivemap.plans import attention, embedding, exports, exports_sql, releases
 from motivemap.sources.csv_export import SPLIT_NAMES
 from motivemap.sources.schemas import CLASSIFIED_APPS
 from motivemap.sources.sinks import read_output, replace_table
 from motivemap.sources.storage import shared_folder
 from motivemap.sources.tables import literal_table, read_table
-from motivemap.sources.versioned import VersionedTable
-from motivemap.streaming.totals import add_up
+from motivemap.streaming.totals import totals_table
 from tests.support import arrow_table, assert_same_table, march, run_sql
 
 
@@ -43,10 +44,10 @@ def test_a_repeated_key_is_refused_and_the_old_table_stays(spark, tmp_path):
         return literal_table(spark, zip(ids), {"original_id": "string"})
 
     path = str(tmp_path / "table")
-    replace_table(table("a", None, None), path, key="original_id")
+    replace_table(require_unique_ids(table("a", "", None, None)), path)
     with pytest.raises(DuplicateKeyError, match="'b'"):
-        replace_table(table("a", "b", "b", "c"), path, key="original_id")
-    assert read_output(spark, path).count() == 3
+        replace_table(require_unique_ids(table("a", "b", "b")), path)
+    assert read_output(spark, path).count() == 4
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
@@ -113,8 +114,10 @@ def test_later_merges_build_on_the_stored_catalogue(spark, inputs, tmp_path):
     assert [row.original_id for row in spark.read.parquet(str(tmp_path / "quarantine")).collect()] == ["untimed"]
 
 
-def test_versioned_table_ignores_repeats_and_unfinished_commits(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), lambda rows: add_up(rows, ["key"]), snapshot_every=2)
+@pytest.mark.parametrize("max_broadcast_keys", [0, 100])
+def test_versioned_table_ignores_repeats_and_unfinished_commits(spark, tmp_path, max_broadcast_keys):
+    table = totals_table(spark, str(tmp_path), ["key"])
+    table = replace(table, snapshot_every=2, max_broadcast_keys=max_broadcast_keys)
 
     def commit(version: int, amount: int) -> None:
         table.commit(version, literal_table(spark, [("k", amount)], {"key": "string", "total": "bigint"}))
