@@ -43,13 +43,17 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
         listings = read_sqlite_listings(spark, options.source, options.table)
     else:
         dialect = {**CSV_DIALECT, "multiLine": True} if options.format == "csv" else {}
-        listings = as_listings(spark.read.load(options.source, options.format, **dialect), options.order)
+        listings = as_listings(
+            spark.read.load(options.source, options.format, **dialect), options.order
+        )
     replace_table(listings, table_path(options.data_dir, "apps"))
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Classify, map and audit the catalogue, and publish its tables and CSV exports."""
-    settings = BuildSettings(**{field.name: getattr(options, field.name) for field in fields(BuildSettings)})
+    settings = BuildSettings(
+        **{field.name: getattr(options, field.name) for field in fields(BuildSettings)}
+    )
     embed = options.embedder and EmbeddingClient(*options.embedder)
     judge = options.judge and JudgeClient(*options.judge)
     report = CatalogBuild(spark, options.data_dir, options.output_dir, settings, embed, judge).run()
@@ -58,12 +62,18 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stats(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the statistics of a finished build as JSON."""
-    print(dashboard.as_json(dashboard.statistics(published_apps(spark, options.output_dir))).first()[0])
+    print(
+        dashboard.as_json(
+            dashboard.statistics(published_apps(spark, options.output_dir))
+        ).first()[0]
+    )
 
 
 def _feed(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the mapped apps of a finished build to a new folder of JSON lines."""
-    dashboard.map_feed(_shown_apps(spark, options)).write.json(options.target, ignoreNullFields=False)
+    dashboard.map_feed(_shown_apps(spark, options)).write.json(
+        options.target, ignoreNullFields=False
+    )
 
 
 def _search(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -119,7 +129,9 @@ def _parser() -> argparse.ArgumentParser:
         building.add_argument(service, nargs=2, metavar=("URL", "MODEL"), help="call this model")
 
     add("stats", _stats, "output_dir")
-    for explorer in (add("feed", _feed, "output_dir", "target"), add("search", _search, "output_dir", "text")):
+    for explorer in (
+        add("feed", _feed, "output_dir", "target"), add("search", _search, "output_dir", "text")
+    ):
         explorer.add_argument("--class-facet", default=facets.ALL)
         explorer.add_argument("--driver-facet", default=facets.ALL)
     add("run", _run, "job", "data_dir").add_argument("--target", help="a new Parquet folder")

@@ -24,10 +24,11 @@ def vector_status(vector: str, width: int = STORED_WIDTH) -> Column:
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty Arrow column of equally long lists as a matrix of doubles."""
+    """An Arrow column of equally long lists as a matrix of doubles."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    return np.asarray(vectors.flatten(), dtype=np.float64).reshape(len(vectors), -1)
+    width = len(vectors[0]) if len(vectors) else 0
+    return np.asarray(vectors.flatten(), dtype=np.float64).reshape(len(vectors), width)
 
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
@@ -60,11 +61,3 @@ def distances_to(vector: Column | str, centres: np.ndarray) -> Column:
         return np.column_stack([np.linalg.norm(vectors - centre, axis=1) for centre in centres])
 
     return map_vectors(vector, measure, "array<double>")
-
-
-def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Squared distances between the rows of two matrices: fast, but not exact to the last bit."""
-    result = left @ (-2 * right.T)
-    result += np.square(left).sum(axis=1)[:, None]
-    result += np.square(right).sum(axis=1)
-    return np.maximum(result, 0, out=result)

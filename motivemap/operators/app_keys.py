@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motivemap.errors import DuplicateKeyError
+from motivemap.operators.joins import split_by_keys
 
 APP_KEY = "app_key"
 
@@ -34,6 +35,14 @@ def join_on_app(apps: DataFrame, other: DataFrame, how: str = "inner") -> DataFr
     return with_app_key(apps).join(with_app_key(other).drop("original_id"), APP_KEY, how)
 
 
+def narrow_to_apps(rows: DataFrame, apps: DataFrame) -> DataFrame:
+    """Drop ``rows`` of ids that ``apps`` lack, if those are few enough to do so without a shuffle.
+
+    It only saves work ahead of a join with ``apps``, and doesn't replace that join.
+    """
+    return split_by_keys(rows, apps, ["original_id"])[0]
+
+
 def require_unique_ids(apps: DataFrame) -> DataFrame:
     """Return ``apps``, but raise if an id other than null repeats.
 

@@ -45,7 +45,9 @@ def connected_components(edges: DataFrame, edges_per_merge: int = EDGES_PER_MERG
     return joined.selectExpr("node", "coalesce(component, parent) AS component")
 
 
-def _merge_locally(batches: Iterator[pa.RecordBatch], edges_per_merge: int) -> Iterator[pa.RecordBatch]:
+def _merge_locally(
+    batches: Iterator[pa.RecordBatch], edges_per_merge: int
+) -> Iterator[pa.RecordBatch]:
     held = []
     for batch in batches:
         for start in range(0, len(batch), edges_per_merge):

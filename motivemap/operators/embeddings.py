@@ -9,7 +9,7 @@ from motivemap.operators.dedupe import keep_last
 
 
 def usable_vectors(calls: DataFrame, width: int = STORED_WIDTH) -> DataFrame:
-    """The latest sound ``embedding`` of each id, with its ``call_id``. Later failures don't count."""
+    """Each id's latest sound ``embedding`` and its ``call_id``, even if a later call failed."""
     return keep_last(calls.where(vector_status("embedding", width) == "ok"), "call_id")
 
 

@@ -13,6 +13,7 @@ from motivemap.sources.tables import literal_table
 
 ROWS_PER_SLICE = 20_000
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -25,6 +26,21 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
+def split_by_keys(
+    rows: DataFrame, others: DataFrame, on: Sequence[str], max_keys: int = MAX_BROADCAST_KEYS
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that may share a key with ``others``, and those that surely don't.
+
+    This spares the second part a shuffle. The cheaply read ``others`` are counted, and up to
+    ``max_keys`` of them are broadcast as 8-byte hashes. With more, all rows are in the first part.
+    """
+    if others.count() > max_keys:
+        return rows, rows.where("false")
+    hashes = F.broadcast(others.select(F.xxhash64(*on).alias("_key_hash")))
+    same_hash = F.xxhash64(*on) == F.col("_key_hash")
+    return rows.join(hashes, same_hash, "semi"), rows.join(hashes, same_hash, "anti")
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The join keys that are too common for one task, and how many slices each is cut into.

@@ -47,7 +47,11 @@ def predict_from_terms(rows: DataFrame, terms: str, model: DataFrame) -> DataFra
         .join(F.broadcast(model), "bucket", "left")
         .groupBy(*others)
         .agg(*[F.expr(f"sum(coalesce({name}, 0)) AS {name}") for name in DRIVERS])
-        .select(*others, leading_driver().alias("predicted_driver"), F.expr(f"1 / ({odds}) AS confidence"))
+        .select(
+            *others,
+            leading_driver().alias("predicted_driver"),
+            F.expr(f"1 / ({odds}) AS confidence"),
+        )
     )
 
 

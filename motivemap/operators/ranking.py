@@ -9,8 +9,6 @@ from motivemap.sources.storage import checkpoint
 
 Order = Sequence[Column | str]
 
-_MEDIAN_BUCKET_BITS = 20
-
 
 def first_n(rows: DataFrame, order: Order, n: int) -> DataFrame:
     """The first ``n`` rows with their ``place``, from 1. Only those ``n`` meet in one task."""
@@ -65,14 +63,14 @@ def number_rows(rows: DataFrame, order: Order, name: str, groups: Sequence[str]
 def exact_medians(histogram: DataFrame) -> DataFrame:
     """The ``median`` of each ``group`` of a table of ``(group, value, frequency)``.
 
-    Values are integers. The first pass finds the bucket of 2**20 consecutive values in which the
-    middle falls, and the second looks only inside that bucket. For values below 2**40 neither
-    pass ever orders more than 2**20 rows of a group.
+    Values are integers from 0 on, and are bucketed by their square root. The first pass finds the
+    bucket in which the middle falls, and the second looks only inside that one. For values of up
+    to twelve digits, neither pass can meet more than two million rows of a group.
     """
     bucketed = (
         histogram.groupBy("group", "value")
         .agg(F.expr("sum(frequency) AS frequency"))
-        .withColumn("bucket", F.shiftright("value", _MEDIAN_BUCKET_BITS))
+        .withColumn("bucket", F.expr("floor(sqrt(value))"))
     )
     middle_buckets = (
         bucketed.groupBy("group", "bucket")

@@ -35,7 +35,9 @@ def connected_regions(points: DataFrame, reach: float, witnesses: int = WITNESSE
         located.groupBy(*_SQUARE).agg(F.expr("min(id) AS node"), F.expr("count(*) AS size"))
     )
     nodes = squares.selectExpr("node", f"struct({', '.join(_SQUARE)}) AS square")
-    district = [F.expr(f"rint(from_square.{axis} / {_SQUARES_PER_DISTRICT})") for axis in _SQUARE[1:]]
+    district = [
+        F.expr(f"rint(from_square.{axis} / {_SQUARES_PER_DISTRICT})") for axis in _SQUARE[1:]
+    ]
     edges = (
         _linked_squares(located, reach, witnesses)
         .join(nodes.toDF("a", "from_square"), "from_square")
@@ -62,12 +64,8 @@ def _linked_squares(located: DataFrame, reach: float, witnesses: int) -> DataFra
     steps = ", ".join(f"struct({dx} AS dx, {dy} AS dy)" for dx, dy in _FORWARD_STEPS)
     pairs = (
         boxes.selectExpr("square AS from_square", "box AS from_box", f"inline(array({steps}))")
-        .selectExpr(
-            "from_square",
-            "from_box",
-            "struct(from_square.layer, from_square.column + dx AS column, from_square.row + dy AS row)"
-            " AS to_square",
-        )
+        .selectExpr("*", "from_square.*")
+        .selectExpr("*", "struct(layer, column + dx AS column, row + dy AS row) AS to_square")
         .join(boxes.toDF("to_square", "to_box"), "to_square")
     )
     pair, linked, level = ["from_square", "to_square"], [], 0
@@ -84,7 +82,9 @@ def _linked_squares(located: DataFrame, reach: float, witnesses: int) -> DataFra
 def _in_squares(points: DataFrame, reach: float, level: int) -> DataFrame:
     """Add the ``column`` and ``row`` of each point's square, or of its part at a finer level."""
     scale = f"/ {reach / 2!r}D * {float(_ZOOM**level)!r}D"
-    return points.selectExpr("*", f"{_floor(f'x {scale}')} AS column", f"{_floor(f'y {scale}')} AS row")
+    return points.selectExpr(
+        "*", f"{_floor(f'x {scale}')} AS column", f"{_floor(f'y {scale}')} AS row"
+    )
 
 
 def _boxes(spots: DataFrame, witnesses: int) -> DataFrame:
@@ -106,7 +106,7 @@ def _judge(pairs: DataFrame, reach: float, witnesses: int) -> DataFrame:
     """Keep the pairs of boxes that are ``linked``, and those that still might be."""
     gap = "greatest(0, from_box.min_{0} - to_box.max_{0}, to_box.min_{0} - from_box.max_{0})".format
     close = f"sqrt(({{0}}) * ({{0}}) + ({{1}}) * ({{1}})) <= {reach!r}D".format
-    witnessed = f"exists(from_box.spots, p -> exists(to_box.spots, q -> {close('p.x - q.x', 'p.y - q.y')}))"
+    is_link = close("p.x - q.x", "p.y - q.y")
     return (
         pairs.where(close(gap("x"), gap("y")))
         .selectExpr(
@@ -114,7 +114,7 @@ def _judge(pairs: DataFrame, reach: float, witnesses: int) -> DataFrame:
             "to_square",
             "from_box.part AS from_part",
             "to_box.part AS to_part",
-            f"{witnessed} AS linked",
+            f"exists(from_box.spots, p -> exists(to_box.spots, q -> {is_link})) AS linked",
             f"greatest(from_box.size, to_box.size) > {witnesses} AS crowded",
         )
         .where("crowded OR linked")

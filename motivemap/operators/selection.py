@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motivemap.functions.installs import lenient_installs, strict_installs
-from motivemap.operators.ranking import first_n, first_n_per_group
+from motivemap.operators.ranking import Order, first_n, first_n_per_group
 
 MAP_SIZE = 10_000
 LEADERS_PER_DRIVER = 5
@@ -12,21 +12,27 @@ AUDITS_PER_DRIVER = 50
 SEED = 42
 
 
-def by_popularity(installs: str) -> list:
+def by_popularity(installs: str) -> Order:
     """Most installs first, then most reviews, then source order."""
     return [F.desc_nulls_last(installs), F.desc_nulls_last("reviews"), "seq"]
 
 
-def most_installed(catalog: DataFrame, n: int = MAP_SIZE) -> DataFrame:
-    """The ``n`` most popular apps by strictly read ``installs``, with their ``place``."""
-    apps = catalog.withColumn("installs", strict_installs("real_installs"))
+def with_strict_installs(listings: DataFrame) -> DataFrame:
+    """Add the ``installs`` that ``most_installed`` goes by."""
+    return listings.withColumn("installs", strict_installs("real_installs"))
+
+
+def most_installed(apps: DataFrame, n: int = MAP_SIZE) -> DataFrame:
+    """The ``n`` apps with the most ``installs``, with their ``place``."""
     return first_n(apps, by_popularity("installs"), n)
 
 
 def driver_leaders(classified: DataFrame, n: int = LEADERS_PER_DRIVER) -> DataFrame:
     """Each driver's ``n`` apps with the most leniently read ``installs``, with their ``place``."""
     apps = classified.withColumn("installs", lenient_installs("real_installs"))
-    return first_n_per_group(apps, ["motivational_driver"], [F.desc_nulls_last("installs"), "seq"], n)
+    return first_n_per_group(
+        apps, ["motivational_driver"], [F.desc_nulls_last("installs"), "seq"], n
+    )
 
 
 def head_sample(classified: DataFrame, n: int = AUDITS_PER_DRIVER) -> DataFrame:

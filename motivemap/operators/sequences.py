@@ -38,7 +38,9 @@ def label_periods(initial: DataFrame, changes: DataFrame) -> DataFrame:
             f"last(label) OVER ({whole_slice}) AS last_label",
         )
     )
-    beginnings = initial.selectExpr("*", "-1 AS slice", "1 AS place", "1 AS n_starts", "label AS last_label")
+    beginnings = initial.selectExpr(
+        "*", "-1 AS slice", "1 AS place", "1 AS n_starts", "label AS last_label"
+    )
     # A slice's first state starts no period if the slice before it ended on the same label.
     in_app = "PARTITION BY original_id ORDER BY slice"
     later_slices = f"{in_app} ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING"

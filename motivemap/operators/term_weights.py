@@ -14,7 +14,9 @@ def tf_idf(counts: DataFrame, document: str, n_documents: int) -> DataFrame:
     that a term found everywhere still counts.
     """
     counts = checkpoint(counts)
-    rarity = counts.groupBy("term").agg(F.expr(f"1 + ln({n_documents + 1} / (count(*) + 1)) AS idf"))
+    rarity = counts.groupBy("term").agg(
+        F.expr(f"1 + ln({n_documents + 1} / (count(*) + 1)) AS idf")
+    )
     length = f"sqrt(sum(tf * idf * tf * idf) OVER (PARTITION BY {document}))"
     weighted = lookup_join(counts, rarity, ["term"], spread_by=document)
     return weighted.selectExpr(document, "term", "tf", f"tf * idf / {length} AS weight")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from motivemap.operators.app_keys import APP_KEY
 from motivemap.operators.dedupe import keep_last
 from motivemap.operators.labelling import RuleBook
+from motivemap.operators.versioned import VersionedTable
 from motivemap.sources.schemas import LABELS, LISTING
-from motivemap.sources.versioned import VersionedTable
 
 _CRAWL = {"update_id": "bigint", "crawled_at": "timestamp", "delisted": "boolean"}
 _COLUMNS = (*LISTING, *LABELS, *_CRAWL)

@@ -56,7 +56,9 @@ def latest_replies(judge_replies: DataFrame) -> DataFrame:
 
 def verdict_matches() -> Column:
     """Whether the judge chose exactly the row's class and driver. Never null."""
-    return F.expr("llm_psychographic <=> psychographic_class AND llm_driver <=> motivational_driver")
+    return F.expr(
+        "llm_psychographic <=> psychographic_class AND llm_driver <=> motivational_driver"
+    )
 
 
 def _decode_batch(texts: pa.Array) -> pa.Array:

@@ -5,9 +5,9 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from motivemap.errors import MissingTableError
+from motivemap.operators.joins import split_by_keys
 from motivemap.sources.sinks import is_complete
 from motivemap.sources.storage import child_names
 
@@ -29,8 +29,6 @@ class VersionedTable:
     key: tuple[str, ...]
     merge: Callable[[DataFrame], DataFrame]
     snapshot_every: int = 16
-    # Up to this many keys are broadcast, as 8-byte hashes, to spare the other rows a shuffle.
-    max_broadcast_keys: int = 1_000_000
 
     def commit(self, version: int, changes: DataFrame) -> None:
         """Add ``changes``, which hold at most one row per key."""
@@ -56,7 +54,7 @@ class VersionedTable:
         if not parts:
             return snapshot
         changes = self.spark.read.schema(snapshot.schema).parquet(*parts)
-        touched, untouched = self._split(snapshot, changes)
+        touched, untouched = split_by_keys(snapshot, changes, self.key)
         return untouched.unionByName(self.merge(touched.union(changes)))
 
     def read_around(self, rows: DataFrame, before: int) -> DataFrame:
@@ -65,20 +63,12 @@ class VersionedTable:
         ``rows`` have the table's columns and should be cached.
         """
         stored = self.spark.read.schema(rows.schema).parquet(*self._parts(before))
-        return self.merge(self._split(stored, rows)[0])
+        return self.merge(split_by_keys(stored, rows, self.key)[0])
 
     def latest_version(self) -> int | None:
         """The highest finished version, if there is one."""
         return next((version for version, _ in self._finished(before=None)), None)
 
-    def _split(self, stored: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The ``stored`` rows that may share a key with ``rows``, and those that surely don't."""
-        if rows.count() > self.max_broadcast_keys:
-            return stored, stored.where("false")
-        hashes = F.broadcast(rows.select(F.xxhash64(*self.key).alias("_key_hash")))
-        same_hash = F.xxhash64(*self.key) == F.col("_key_hash")
-        return stored.join(hashes, same_hash, "semi"), stored.join(hashes, same_hash, "anti")
-
     def _parts(self, before: int | None) -> list[str]:
         """The folders that make up the table, newest first and so ending in the snapshot."""
         parts = []

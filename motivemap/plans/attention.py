@@ -17,7 +17,9 @@ from motivemap.taxonomy import DRIVERS
 _DAYS_PER_WEEK = 7
 
 
-def label_usage_logs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def label_usage_logs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write every sound record once, with its app's labels, to ``labelled_logs``.
 
     Records without a time or a possible duration go to ``quarantine``. Both tables have a folder
@@ -134,10 +136,14 @@ def _dated_logs(data: Dataset) -> DataFrame:
 
 def _labelled_once(logs: DataFrame, data: Dataset) -> DataFrame:
     """Each sound record once, with its app's labels. A resent record is an exact copy."""
-    return with_app_labels(valid_logs(logs).drop("started_at").distinct(), data.classified, hot_apps(logs))
+    return with_app_labels(
+        valid_logs(logs).drop("started_at").distinct(), data.classified, hot_apps(logs)
+    )
 
 
 def _by_trailing_week(days: DataFrame):
     """Group daily rows by every date whose week they fall in; ``age`` is 0 on their own date."""
     repeated = days.selectExpr("*", f"explode(sequence(0, {_DAYS_PER_WEEK - 1})) AS age")
-    return repeated.groupBy(F.expr("date_add(usage_date, age) AS usage_date"), "motivational_driver")
+    return repeated.groupBy(
+        F.expr("date_add(usage_date, age) AS usage_date"), "motivational_driver"
+    )

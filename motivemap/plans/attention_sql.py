@@ -14,7 +14,8 @@ LABELLED_LOGS = f"SELECT * EXCLUDE (started_at) FROM ({TIMED_LOGS})"
 
 ATTENTION_SHARES = f"""
 WITH totals AS (
-    SELECT motivational_driver, coalesce(n, 0) AS n_apps, coalesce(seconds, 0)::BIGINT AS total_seconds
+    SELECT motivational_driver, coalesce(n, 0) AS n_apps,
+           coalesce(seconds, 0)::BIGINT AS total_seconds
     FROM (SELECT motivational_driver, count(*) AS n FROM ({CLASSIFIED}) GROUP BY 1)
     FULL JOIN (
         SELECT motivational_driver, sum(active_seconds) AS seconds FROM ({LABELLED_LOGS}) GROUP BY 1

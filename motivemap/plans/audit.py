@@ -14,7 +14,7 @@ from motivemap.functions.labels import (
     leading_value,
 )
 from motivemap.functions.prompts import audit_prompt
-from motivemap.operators.app_keys import join_on_app, require_unique_ids
+from motivemap.operators.app_keys import join_on_app, narrow_to_apps, require_unique_ids
 from motivemap.operators.selection import AUDITS_PER_DRIVER, SEED, head_sample, random_sample
 from motivemap.operators.sequences import count_flips
 from motivemap.operators.service_calls import JUDGE_CONCURRENCY, Judge, StoredService, stored_judge
@@ -43,7 +43,11 @@ def audit_sample_random(
     sizes = apps.groupBy("motivational_driver").agg(F.expr("count(seq) AS n_apps"))
     sample = random_sample(apps, n, seed).join(F.broadcast(sizes), "motivational_driver")
     return sample.selectExpr(
-        "seq", "original_id", "motivational_driver", "place", f"n_apps / least(n_apps, {n}) AS weight"
+        "seq",
+        "original_id",
+        "motivational_driver",
+        "place",
+        f"n_apps / least(n_apps, {n}) AS weight",
     )
 
 
@@ -68,7 +72,11 @@ def judge_calls(
     apps = Dataset(spark, data_dir).classified
     asked = ask_judge(apps, stored_judge(judge, store, concurrency))
     return asked.selectExpr(
-        "seq", "original_id", *LABELS, "if(error IS NULL, 'answered', 'failed') AS status", "response"
+        "seq",
+        "original_id",
+        *LABELS,
+        "if(error IS NULL, 'answered', 'failed') AS status",
+        "response",
     )
 
 
@@ -93,7 +101,9 @@ def agreement_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     A missing or unreadable reply counts as disagreement.
     """
     audits = _checked_head_sample(Dataset(spark, data_dir)).selectExpr(
-        "explode(array(motivational_driver, 'ALL')) AS motivational_driver", "status", "audit_matched"
+        "explode(array(motivational_driver, 'ALL')) AS motivational_driver",
+        "status",
+        "audit_matched",
     )
     even_if_empty = literal_table(spark, [("ALL",)], {"motivational_driver": "string"})
     return (
@@ -113,14 +123,13 @@ def audit_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An unreadable reply counts as ``ERROR``, and a label outside the four drivers as ``OTHER``.
     """
-    data = Dataset(spark, data_dir)
     judge_driver = (
         F.when(F.expr("status != 'parsed'"), "ERROR")
         .when(is_driver("llm_driver"), F.col("llm_driver"))
         .otherwise("OTHER")
     )
     return (
-        join_on_app(data.classified, _latest_verdicts(data))
+        _judged_apps(Dataset(spark, data_dir))
         .groupBy(F.expr("motivational_driver AS rule_driver"), judge_driver.alias("judge_driver"))
         .agg(F.expr("count(*) AS n_apps"))
         .selectExpr("*", "n_apps / sum(n_apps) OVER (PARTITION BY rule_driver) AS row_share")
@@ -153,7 +162,9 @@ def judge_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     Among tied drivers, the one that the judge named last wins.
     """
     tallies = {f"votes_{index}": f"int(vote <=> {index})" for index in range(len(DRIVERS))}
-    lasts = {f"last_{index}": f"if(vote = {index}, reply_id, NULL)" for index in range(len(DRIVERS))}
+    lasts = {
+        f"last_{index}": f"if(vote = {index}, reply_id, NULL)" for index in range(len(DRIVERS))
+    }
     votes = (
         with_verdicts(read_table(spark, data_dir, "judge_replies"))
         .select("original_id", "reply_id", driver_index("llm_driver").alias("vote"))
@@ -178,14 +189,16 @@ def judge_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def disputed_genres(spark: SparkSession, data_dir: str, min_judged: int = 10) -> DataFrame:
-    """Find the genre rules for which most of at least ``min_judged`` verdicts name one other driver."""
-    data = Dataset(spark, data_dir)
-    by_genre = data.classified.where(f"classification_method = '{GENRE_METHOD}'")
+    """Find the genre rules that the judge keeps contradicting, and what it would choose instead.
+
+    A rule is ``disputed`` if most of at least ``min_judged`` verdicts name one other driver.
+    """
     disputed = f"""
         n_judged >= {min_judged} AND judge_driver != rule_driver AND 2 * n_judge_driver > n_judged
     """
     return (
-        join_on_app(by_genre, _latest_verdicts(data))
+        _judged_apps(Dataset(spark, data_dir))
+        .where(f"classification_method = '{GENRE_METHOD}'")
         .groupBy("genre", F.expr("motivational_driver AS rule_driver"))
         .agg(
             *count_per_driver("llm_driver"),
@@ -205,15 +218,20 @@ def disputed_genres(spark: SparkSession, data_dir: str, min_judged: int = 10) ->
 
 
 def ask_judge(classified: DataFrame, judge: StoredService) -> DataFrame:
-    """Each app's id and labels with the judge's ``response``, which a failure's text stands in for."""
+    """Each app's id and labels with a ``response``: the judge's answer, or the error text."""
     prompts = classified.select("seq", "original_id", *LABELS, audit_prompt().alias("prompt"))
     response = F.expr("coalesce(answer, 'LLM error: ' || error)")
     return judge.ask(prompts, "prompt", "seq").withColumn("response", response).drop("answer")
 
 
+def stored_replies(sample: DataFrame, data: Dataset) -> DataFrame:
+    """The latest stored ``response`` of each app in a checkpointed ``sample``."""
+    return latest_replies(narrow_to_apps(data.table("judge_replies"), sample))
+
+
 def check_sample(sample: DataFrame, replies: DataFrame) -> DataFrame:
     """Add the verdict and ``audit_matched``, 1 or 0, given at most one ``response`` per app."""
-    replied = join_on_app(sample, replies.drop("seq", *LABELS), "left")
+    replied = join_on_app(sample, replies.select("original_id", "response"), "left")
     return with_verdicts(replied).withColumn("audit_matched", verdict_matches().cast("int"))
 
 
@@ -223,7 +241,15 @@ def agreement_percent(audit_log: DataFrame) -> float | None:
 
 
 def _checked_head_sample(data: Dataset) -> DataFrame:
-    return check_sample(head_sample(data.classified), latest_replies(data.table("judge_replies")))
+    sample = checkpoint(
+        head_sample(data.classified).select("original_id", "title", "genre", *LABELS)
+    )
+    return check_sample(sample, stored_replies(sample, data))
+
+
+def _judged_apps(data: Dataset) -> DataFrame:
+    classified = data.rules.classify(data.listings_in("judge_replies"))
+    return join_on_app(classified, _latest_verdicts(data))
 
 
 def _latest_verdicts(data: Dataset) -> DataFrame:

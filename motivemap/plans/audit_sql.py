@@ -2,7 +2,9 @@
 
 from motivemap.plans.dataset_sql import CLASSIFIED, DRIVERS, LABELS
 
-MATCHES = "coalesce(llm_psychographic = psychographic_class AND llm_driver = motivational_driver, false)"
+MATCHES = """
+    coalesce(llm_psychographic = psychographic_class AND llm_driver = motivational_driver, false)
+"""
 
 _SPACE = r"[ \t\n\v\f\r]+"
 # DuckDB takes trailing commas and any spelling of NaN and Infinity, which strict JSON doesn't.
@@ -44,7 +46,8 @@ FROM texts JOIN decoded USING (reply_id)
 _LATEST = f"FROM ({VERDICTS}) QUALIFY reply_id = max(reply_id) OVER (PARTITION BY original_id)"
 _WITH_VERDICT = f"""
     SELECT c.*, v.* EXCLUDE (original_id)
-    FROM ({CLASSIFIED}) c LEFT JOIN ({_LATEST}) v ON c.original_id IS NOT DISTINCT FROM v.original_id
+    FROM ({CLASSIFIED}) c LEFT JOIN ({_LATEST}) v
+      ON c.original_id IS NOT DISTINCT FROM v.original_id
 """
 _HEAD_PLACE = "row_number() OVER (PARTITION BY motivational_driver ORDER BY seq)::INT"
 
@@ -55,7 +58,8 @@ FROM ({CLASSIFIED}) QUALIFY place <= 50
 
 RANDOM_SAMPLE = f"""
 SELECT seq, original_id, motivational_driver,
-       row_number() OVER (stratum ORDER BY md5(coalesce(original_id, '') || '42'), seq)::INT AS place,
+       row_number() OVER (stratum ORDER BY md5(coalesce(original_id, '') || '42'), seq)::INT
+           AS place,
        count(*) OVER stratum / least(count(*) OVER stratum, 50) AS weight
 FROM ({CLASSIFIED}) WINDOW stratum AS (PARTITION BY motivational_driver) QUALIFY place <= 50
 """
@@ -99,7 +103,8 @@ FROM ({_WITH_VERDICT}) GROUP BY 1
 
 CONSENSUS = f"""
 WITH votes AS (
-    SELECT *, llm_driver != lag(llm_driver) OVER (PARTITION BY original_id ORDER BY reply_id) AS flips,
+    SELECT *, llm_driver != lag(llm_driver) OVER (PARTITION BY original_id ORDER BY reply_id)
+               AS flips,
            count(*) OVER (PARTITION BY original_id, llm_driver) AS support
     FROM ({VERDICTS}) WHERE llm_driver IN {DRIVERS}
 )

@@ -21,10 +21,10 @@ from motivemap.operators.selection import (
     head_sample,
     most_installed,
     random_sample,
+    with_strict_installs,
 )
 from motivemap.operators.service_calls import Embedder, Judge, stored_embedder, stored_judge
-from motivemap.operators.verdicts import latest_replies
-from motivemap.plans.audit import agreement_percent, ask_judge, check_sample
+from motivemap.plans.audit import agreement_percent, ask_judge, check_sample, stored_replies
 from motivemap.plans.dataset import HAS_POSITION, Dataset
 from motivemap.plans.embedding import embed_apps
 from motivemap.plans.exports import JOINT_FOLDER, SPLITS_FOLDER
@@ -35,7 +35,9 @@ from motivemap.sources.sinks import read_output, replace_table
 from motivemap.sources.tables import literal_table, table_path
 from motivemap.taxonomy import DRIVERS
 
-_INPUTS = ("apps", "genre_rules", "keyword_rules", "driver_profiles", "app_vectors", "judge_replies")
+_INPUTS = (
+    "apps", "genre_rules", "keyword_rules", "driver_profiles", "app_vectors", "judge_replies"
+)
 
 logger = logging.getLogger(__name__)
 
@@ -120,7 +122,7 @@ class CatalogBuild:
         return self._stage("audits", self._audit)
 
     def _embed_most_installed(self) -> DataFrame:
-        chosen = most_installed(self.labels, self.settings.map_size)
+        chosen = most_installed(with_strict_installs(self.labels), self.settings.map_size)
         if self.embed is None:
             return with_stored_vectors(chosen, self._data).select("seq", "embedding")
         embedder = stored_embedder(self.embed, f"{self.output_dir}/embedding_answers")
@@ -135,10 +137,13 @@ class CatalogBuild:
             sample = random_sample(self.labels, self.settings.audits_per_driver, self.settings.seed)
         else:
             sample = head_sample(self.labels, self.settings.audits_per_driver)
+        sample = storage.checkpoint(sample)
         if self.judge is None:
-            replies = latest_replies(self._data.table("judge_replies"))
+            replies = stored_replies(sample, self._data)
         else:
-            replies = ask_judge(sample, stored_judge(self.judge, f"{self.output_dir}/judge_answers"))
+            replies = ask_judge(
+                sample, stored_judge(self.judge, f"{self.output_dir}/judge_answers")
+            )
         return check_sample(sample, replies).select(*AUDIT_LOG)
 
     def _stage(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -160,7 +165,9 @@ class CatalogBuild:
     @cached_property
     def _fingerprint(self) -> str:
         paths = [table_path(self.data_dir, name) for name in _INPUTS]
-        inputs = {p: storage.content_stamp(self.spark, p) for p in paths if storage.exists(self.spark, p)}
+        inputs = {
+            p: storage.content_stamp(self.spark, p) for p in paths if storage.exists(self.spark, p)
+        }
         facts = (inputs, self.settings, self.embed is None, self.judge is None)
         return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
 
@@ -196,24 +203,31 @@ def catalog_build_resume(
 
 
 def published_apps(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The table ``classified_apps`` of a build. It keeps ``seq``, which orders lists and searches."""
+    """The table ``classified_apps`` of a build, with the ``seq`` that orders its lists."""
     return read_output(spark, f"{output_dir}/classified_apps")
 
 
 def output_inventory(spark: SparkSession, output_dir: str) -> DataFrame:
     """Read back all nine outputs of a build, and count their rows, mapped apps and matches."""
-    mapped = f"int({HAS_POSITION}) AS mapped"
-    names = ("classified_apps", "audit_log", "joint_apps", *csv_export.SPLIT_NAMES)
-    records = literal_table(spark, zip(names), {"output_name": "string"})
-    for output in (
-        published_apps(spark, output_dir).selectExpr("'classified_apps' AS output_name", mapped),
-        read_output(spark, f"{output_dir}/audit_log").selectExpr("'audit_log' AS output_name", "audit_matched"),
-        csv_export.read_joint(spark, f"{output_dir}/{JOINT_FOLDER}").selectExpr("'joint_apps' AS output_name", mapped),
-        csv_export.read_splits(spark, f"{output_dir}/{SPLITS_FOLDER}").selectExpr("output_name", mapped),
-    ):
-        records = records.unionByName(output, allowMissingColumns=True)
-    return records.groupBy("output_name").agg(
-        F.expr("count(coalesce(mapped, audit_matched)) AS n_rows"),
-        F.expr("if(output_name = 'audit_log', NULL, count_if(mapped = 1)) AS n_mapped"),
-        F.expr("if(output_name = 'audit_log', count_if(audit_matched = 1), NULL) AS n_matched"),
+    whole = {
+        "classified_apps": published_apps(spark, output_dir),
+        "audit_log": read_output(spark, f"{output_dir}/audit_log"),
+        "joint_apps": csv_export.read_joint(spark, f"{output_dir}/{JOINT_FOLDER}"),
+    }
+    records = csv_export.read_splits(spark, f"{output_dir}/{SPLITS_FOLDER}")
+    for name, output in whole.items():
+        named = output.withColumn("output_name", F.lit(name))
+        records = records.unionByName(named, allowMissingColumns=True)
+    counts = records.groupBy("output_name").agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr(f"count_if({HAS_POSITION}) AS n_mapped"),
+        F.expr("count_if(audit_matched = 1) AS n_matched"),
+    )
+    names = literal_table(spark, zip([*whole, *csv_export.SPLIT_NAMES]), {"output_name": "string"})
+    even_if_empty = names.join(counts, "output_name", "left").fillna(0)
+    return even_if_empty.selectExpr(
+        "output_name",
+        "n_rows",
+        "if(output_name = 'audit_log', NULL, n_mapped) AS n_mapped",
+        "if(output_name = 'audit_log', n_matched, NULL) AS n_matched",
     )

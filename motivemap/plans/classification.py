@@ -12,7 +12,9 @@ from motivemap.sources.sinks import replace_table
 from motivemap.sources.storage import output_folder
 
 
-def classify_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def classify_catalog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep one listing per app, label it, and replace the table ``labelled_apps``."""
     apps = require_unique_ids(Dataset(spark, data_dir).detailed)
     folder = output_folder(spark, output_dir, "classify")
@@ -23,7 +25,9 @@ def classify_builtin_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the catalogue for users who have genre rules but no keyword table."""
     data = Dataset(spark, data_dir)
     rules = RuleBook(data.table("genre_rules"), builtin_rules.keyword_rules(spark))
-    return rules.classify(data.listings).select("seq", "original_id", *LABELS, "classification_method")
+    return rules.classify(data.listings).select(
+        "seq", "original_id", *LABELS, "classification_method"
+    )
 
 
 def classify_builtin_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +51,7 @@ def class_driver_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     # Whole-number arithmetic, because a double can land just below an exact half.
     hundredths = "(20000 * n_apps + total) div (2 * total)"
     return (
-        label_counts(Dataset(spark, data_dir).classified)
+        _label_counts(Dataset(spark, data_dir).classified)
         .selectExpr("*", "sum(n_apps) OVER (PARTITION BY level) AS total")
         .selectExpr(
             "level",
@@ -59,7 +63,8 @@ def class_driver_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def label_counts(classified: DataFrame) -> DataFrame:
+def _label_counts(classified: DataFrame) -> DataFrame:
     """``n_apps`` for each ``label`` of the ``level`` class and of the level driver."""
-    labels = "stack(2, 'class', psychographic_class, 'driver', motivational_driver) AS (level, label)"
-    return classified.selectExpr(labels).groupBy("level", "label").agg(F.expr("count(*) AS n_apps"))
+    labels = classified.selectExpr("psychographic_class AS class", "motivational_driver AS driver")
+    entries = labels.unpivot([], ["class", "driver"], "level", "label")
+    return entries.groupBy("level", "label").agg(F.expr("count(*) AS n_apps"))

@@ -4,16 +4,20 @@ from motivemap.plans.dataset_sql import CLASSIFIED, DETAILED, DETAILS, FIELDS, L
 from motivemap.sources.builtin_rules import GENRES, KEYWORDS, PROFILES
 
 _BUILTIN_KEYWORDS = " UNION ALL ".join(
-    f"SELECT unnest({words.split()}) AS keyword, {rank} AS rule_rank, '{driver}' AS motivational_driver"
+    f"SELECT unnest({words.split()}) AS keyword, {rank} AS rule_rank, "
+    f"'{driver}' AS motivational_driver"
     for rank, (driver, words) in enumerate(KEYWORDS.items())
 )
 _BUILTIN_GENRES = " UNION ALL ".join(
-    f"SELECT unnest({[g.strip() for g in genres.split(';')]}) AS genre, '{driver}' AS motivational_driver"
+    f"SELECT unnest({[g.strip() for g in genres.split(';')]}) AS genre, "
+    f"'{driver}' AS motivational_driver"
     for driver, genres in GENRES.items()
 )
 _BUILTIN_PROFILES = ", ".join(str((driver, *details)) for driver, details in PROFILES.items())
 
-LABELLED_APPS = f"SELECT seq, {FIELDS}, {LABELS}, {DETAILS}, classification_method FROM ({DETAILED})"
+LABELLED_APPS = f"""
+SELECT seq, {FIELDS}, {LABELS}, {DETAILS}, classification_method FROM ({DETAILED})
+"""
 
 LABELS_BY_BUILTIN_KEYWORDS = f"""
 WITH keyword_rules AS ({_BUILTIN_KEYWORDS})
@@ -27,7 +31,8 @@ SELECT seq, original_id, {LABELS}, {DETAILS}, classification_method FROM ({DETAI
 """
 
 METHOD_SHARES = f"""
-SELECT classification_method, count(*) AS n_apps, 100 * n_apps / sum(n_apps) OVER () AS share_percent
+SELECT classification_method, count(*) AS n_apps,
+       100 * n_apps / sum(n_apps) OVER () AS share_percent
 FROM ({CLASSIFIED}) GROUP BY 1
 """
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from motivemap.functions import display
 from motivemap.functions.labels import count_per_driver
 from motivemap.operators.app_keys import APP_KEY
+from motivemap.operators.labelling import with_driver_details
 from motivemap.operators.selection import driver_leaders
 from motivemap.plans.dataset import HAS_POSITION, Dataset
 from motivemap.sources.schemas import COORDINATES, DETAILS, LABELS
@@ -57,14 +58,13 @@ def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hover_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the position, colour and hover label of every point of the scatter plot."""
-    data = Dataset(spark, data_dir)
-    return scatter_points(data.on_map(data.classified))
+    return scatter_points(Dataset(spark, data_dir).mapped)
 
 
 def detail_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the texts of the card that opens when a mapped app is clicked."""
     data = Dataset(spark, data_dir)
-    return cards_of(data.on_map(data.detailed))
+    return cards_of(with_driver_details(data.mapped, data.table("driver_profiles")))
 
 
 def statistics(classified_apps: DataFrame) -> DataFrame:

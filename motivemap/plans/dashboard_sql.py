@@ -36,7 +36,8 @@ SCATTER_POINTS = f"""
 SELECT seq, embedding_x, embedding_y,
        CASE motivational_driver WHEN 'Achievement' THEN '#00f2fe' WHEN 'Connection' THEN '#ff007f'
             WHEN 'Escape' THEN '#ff9f43' WHEN 'Growth' THEN '#00ff87' ELSE '#9ca3af' END AS colour,
-       format('<b>{{}}</b><br>Genre: {{}}<br>Installs: {{}}<br>Driver: {{}}', coalesce(title, 'null'),
+       format('<b>{{}}</b><br>Genre: {{}}<br>Installs: {{}}<br>Driver: {{}}',
+           coalesce(title, 'null'),
               coalesce(genre, 'null'), coalesce(real_installs, 'null'), motivational_driver)
            AS hover_text
 FROM ({MAPPED})

@@ -1,15 +1,16 @@
 """A folder of input tables, and the views of it that most jobs start from."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from motivemap.functions.vectors import STORED_WIDTH
-from motivemap.operators.app_keys import join_on_app
+from motivemap.operators.app_keys import join_on_app, narrow_to_apps
 from motivemap.operators.dedupe import keep_first
 from motivemap.operators.embeddings import usable_vectors
 from motivemap.operators.labelling import RuleBook, with_driver_details
+from motivemap.operators.selection import most_installed, with_strict_installs
 from motivemap.sources.builtin_rules import BUILTIN_TABLES
 from motivemap.sources.storage import checkpoint
 from motivemap.sources.tables import read_table
@@ -19,24 +20,31 @@ HAS_POSITION = "embedding_x IS NOT NULL AND embedding_y IS NOT NULL"
 
 @dataclass(frozen=True)
 class Dataset:
-    """The inputs in ``folder``. A view is made on first use and reads only the tables that it needs."""
+    """The inputs in ``folder``. A view is made on first use and reads only what it needs."""
 
     spark: SparkSession
     folder: str
     builtin_rules: bool = False
     vector_width: int = STORED_WIDTH
+    _tables: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def table(self, name: str) -> DataFrame:
         """One input table with its declared schema."""
         if self.builtin_rules and name in BUILTIN_TABLES:
             return BUILTIN_TABLES[name](self.spark)
-        return read_table(self.spark, self.folder, name)
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.folder, name)
+        return self._tables[name]
 
-    @cached_property
+    @property
     def listings(self) -> DataFrame:
         """The raw listings, repeated ids included."""
         return self.table("apps")
 
+    def listings_in(self, name: str) -> DataFrame:
+        """The raw listings that an inner join with the table ``name`` can need."""
+        return narrow_to_apps(self.listings, self.table(name))
+
     @cached_property
     def rules(self) -> RuleBook:
         """The genre and keyword rules."""
@@ -57,6 +65,10 @@ class Dataset:
         """The classified catalogue with what each driver stands for."""
         return with_driver_details(self.classified, self.table("driver_profiles"))
 
+    def most_installed(self, n: int) -> DataFrame:
+        """The ``n`` most popular apps. Installs are read first, so that a number is shuffled."""
+        return most_installed(keep_first(with_strict_installs(self.listings)), n)
+
     @cached_property
     def vectors(self) -> DataFrame:
         """The usable ``embedding`` and its ``call_id`` for each id, in the catalogue or not."""
@@ -76,6 +88,11 @@ class Dataset:
         """
         return keep_first(self.table("map_positions"), "point_id").drop("point_id")
 
+    @cached_property
+    def mapped(self) -> DataFrame:
+        """The classified apps that are on the map, with their coordinates."""
+        return self.on_map(self.rules.classify(self.listings_in("map_positions")))
+
     def with_positions(self, apps: DataFrame) -> DataFrame:
         """All ``apps``, with whatever coordinates they have."""
         return join_on_app(apps, self.positions, "left")

@@ -5,7 +5,9 @@ DRIVERS = "('Achievement', 'Connection', 'Escape', 'Growth')"
 FIELDS = "original_id, title, genre, categories, real_installs, reviews, score"
 LABELS = "psychographic_class, motivational_driver"
 DETAILS = "primary_motivation, emotional_payoff, success_metric"
-SEMANTIC_TEXT = "'App Name: ' || coalesce(title, 'None') || ' | Category: ' || coalesce(genre, 'None')"
+SEMANTIC_TEXT = """
+    'App Name: ' || coalesce(title, 'None') || ' | Category: ' || coalesce(genre, 'None')
+"""
 
 
 def lowered(text: str) -> str:
@@ -51,7 +53,9 @@ LENIENT_INSTALLS = f"""
          THEN {_clamped(f"regexp_extract({_PLAIN}, '-?[0-9]+')")}
          WHEN real_installs IS NOT NULL THEN 0 END
 """
-KNOWN_INSTALLS = f"if(regexp_full_match({_PLAIN}, '[0-9]{{1,12}}'), TRY_CAST({_PLAIN} AS BIGINT), NULL)"
+KNOWN_INSTALLS = f"""
+    if(regexp_full_match({_PLAIN}, '[0-9]{{1,12}}'), TRY_CAST({_PLAIN} AS BIGINT), NULL)
+"""
 
 CATALOG = "SELECT * FROM apps QUALIFY seq = min(seq) OVER (PARTITION BY original_id)"
 CLASSIFIED = labelled(CATALOG)
@@ -64,7 +68,8 @@ DETAILED = f"""
 POSITIONS = "FROM map_positions QUALIFY point_id = min(point_id) OVER (PARTITION BY original_id)"
 POSITIONED = f"""
     SELECT c.*, embedding_x, embedding_y
-    FROM ({DETAILED}) c LEFT JOIN ({POSITIONS}) p ON c.original_id IS NOT DISTINCT FROM p.original_id
+    FROM ({DETAILED}) c LEFT JOIN ({POSITIONS}) p
+      ON c.original_id IS NOT DISTINCT FROM p.original_id
 """
 MAPPED = f"SELECT * FROM ({POSITIONED}) WHERE embedding_x IS NOT NULL AND embedding_y IS NOT NULL"
 

@@ -28,10 +28,12 @@ FROM app_vectors GROUP BY 1, 2
 """
 
 TERM_WEIGHTS = rf"""
-WITH c AS (SELECT seq, concat({lowered("title")}, ' ', {lowered("genre")}) AS text FROM ({CATALOG})),
+WITH c AS (SELECT seq, concat({lowered("title")}, ' ', {lowered("genre")}) AS text
+    FROM ({CATALOG})),
 terms AS (SELECT seq, unnest(regexp_extract_all(text, '[\pL\p{{Nd}}]+')) AS term FROM c),
 raw AS (
-    SELECT *, tf * (1 + ln((SELECT count(*) + 1 FROM c) / (count(*) OVER (PARTITION BY term) + 1))) AS w
+    SELECT *, tf * (1 + ln((SELECT count(*) + 1
+    FROM c) / (count(*) OVER (PARTITION BY term) + 1))) AS w
     FROM (SELECT seq, term, count(*)::INT AS tf FROM terms GROUP BY 1, 2)
 )
 SELECT seq, term, tf, w / sqrt(sum(w * w) OVER (PARTITION BY seq)) AS weight FROM raw

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from motivemap.functions.labels import driver_index
 from motivemap.operators import facets
 from motivemap.operators.box_counts import count_in_boxes
+from motivemap.operators.dedupe import keep_first
 from motivemap.operators.joins import lookup_join
 from motivemap.operators.ranking import number_rows
 from motivemap.plans.dataset import Dataset
@@ -29,7 +30,7 @@ def facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the number of points and the axis ranges that frame them for all filter settings."""
     data = Dataset(spark, data_dir)
     shown = (
-        facets.with_settings(data.on_map(data.classified))
+        facets.with_settings(data.mapped)
         .groupBy(*_SETTING)
         .agg(
             F.expr("count(*) AS n_apps"),
@@ -100,13 +101,14 @@ def viewport_points(
 ) -> DataFrame:
     """Search for one title, and list the apps in view once the map is centred on the hit."""
     data = Dataset(spark, data_dir)
-    apps = data.on_map(data.catalog).select("seq", "original_id", "title", *COORDINATES)
-    return facets.view_around_match(checkpoint(apps), text, radius)
+    mapped = data.on_map(keep_first(data.listings_in("map_positions")))
+    apps = checkpoint(mapped.select("seq", "original_id", "title", *COORDINATES))
+    return facets.view_around_match(apps, text, radius)
 
 
 def _filtered_lists(data: Dataset, *columns: str) -> DataFrame:
     """Each mapped app under its four settings, with its ``point_index`` there."""
-    entries = facets.with_settings(data.on_map(data.classified)).select(*_SETTING, "seq", *columns)
+    entries = facets.with_settings(data.mapped).select(*_SETTING, "seq", *columns)
     numbered = number_rows(entries, ["seq"], "place", groups=_SETTING)
     return numbered.selectExpr("*", "place - 1 AS point_index")
 
@@ -123,7 +125,7 @@ def _searches(data: Dataset) -> DataFrame:
 
 def _searchable_apps(data: Dataset) -> DataFrame:
     columns = ("seq", "original_id", "title", *LABELS, *COORDINATES)
-    return checkpoint(data.on_map(data.classified).select(*columns))
+    return checkpoint(data.mapped.select(*columns))
 
 
 def _hits(searches: DataFrame, apps: DataFrame) -> DataFrame:

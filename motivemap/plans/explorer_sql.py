@@ -2,9 +2,12 @@
 
 from motivemap.plans.dataset_sql import MAPPED, lowered
 
-_PASSES = "class_facet IN ('ALL', m.psychographic_class) AND driver_facet IN ('ALL', m.motivational_driver)"
+_PASSES = """
+    class_facet IN ('ALL', m.psychographic_class) AND driver_facet IN ('ALL', m.motivational_driver)
+"""
 _SETTINGS = """
-    SELECT class_facet, unnest(['ALL', 'Achievement', 'Connection', 'Escape', 'Growth']) AS driver_facet
+    SELECT class_facet,
+           unnest(['ALL', 'Achievement', 'Connection', 'Escape', 'Growth']) AS driver_facet
     FROM unnest(['ALL', 'HEDONIC', 'PRAGMATIC']) classes (class_facet)
 """
 

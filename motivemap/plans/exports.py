@@ -10,7 +10,9 @@ JOINT_FOLDER = "csv/joint_apps"
 SPLITS_FOLDER = "csv/splits"
 
 
-def export_joint_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_joint_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Replace the CSV export of all apps with labels and positions, and return it read back."""
     data = Dataset(spark, data_dir)
     path = f"{output_folder(spark, output_dir, 'export')}/{JOINT_FOLDER}"
@@ -18,7 +20,9 @@ def export_joint_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     return csv_export.read_joint(spark, path)
 
 
-def export_split_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_split_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Replace the CSV export of each class and each driver, and return all six read back."""
     data = Dataset(spark, data_dir)
     path = f"{output_folder(spark, output_dir, 'export')}/{SPLITS_FOLDER}"

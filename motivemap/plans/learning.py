@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from motivemap.functions.labels import driver_index, driver_name, has_ambiguous_genre
 from motivemap.functions.text import terms
 from motivemap.operators.app_keys import APP_KEY
+from motivemap.operators.dedupe import keep_first
 from motivemap.operators.labelling import RuleBook
 from motivemap.operators.naive_bayes import fit_term_model, predict_from_terms
 from motivemap.plans.dataset import Dataset
@@ -33,7 +34,9 @@ def learn_driver_from_titles(
 ) -> DataFrame:
     """Predict every app's driver from its title, with naive Bayes saved as ``title_model``."""
     data = Dataset(spark, data_dir)
-    apps = _with_folds(data.catalog, data).select(APP_KEY, *_APP_COLUMNS, terms("title").alias("terms"))
+    apps = _with_folds(data.catalog, data).select(
+        APP_KEY, *_APP_COLUMNS, terms("title").alias("terms")
+    )
     fitted = fit_term_model(apps.where("fold = 'train'"), "terms", "known_driver")
     model = replace_table(fitted, f"{output_folder(spark, output_dir, 'learn')}/title_model")
     return predict_from_terms(apps, "terms", model).drop(APP_KEY)
@@ -44,13 +47,18 @@ def learn_driver_from_vectors(
 ) -> DataFrame:
     """Predict every embedded app's driver with a logistic regression, saved as ``vector_model``."""
     data = Dataset(spark, data_dir)
-    apps = checkpoint(_with_folds(data.embedded(data.catalog), data).select(*_APP_COLUMNS, "embedding"))
-    examples = apps.where("fold = 'train'").select(driver_index("known_driver").alias("label"), "embedding")
+    embedded = data.embedded(keep_first(data.listings_in("app_vectors")))
+    apps = checkpoint(_with_folds(embedded, data).select(*_APP_COLUMNS, "embedding"))
+    examples = apps.where("fold = 'train'").select(
+        driver_index("known_driver").alias("label"), "embedding"
+    )
     # One blank example per driver gives each a probability, even if no training app has it.
     blanks = spark.range(0, len(DRIVERS), numPartitions=1).selectExpr(
         "id", f"array_repeat(0F, {data.vector_width})"
     )
-    learner = LogisticRegression(family="multinomial", regParam=_WEIGHT_DECAY, maxIter=_MAX_ITERATIONS)
+    learner = LogisticRegression(
+        family="multinomial", regParam=_WEIGHT_DECAY, maxIter=_MAX_ITERATIONS
+    )
     path = f"{output_folder(spark, output_dir, 'learn')}/vector_model"
     learner.fit(_with_features(examples.union(blanks))).write().overwrite().save(path)
     return LogisticRegressionModel.load(path).transform(_with_features(apps)).select(

@@ -94,7 +94,9 @@ def duplicate_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = (
         data.listings.where("original_id IS NOT NULL")
         .groupBy(*LISTING)
-        .agg(F.expr("min(seq) AS first_seq"), F.expr("max(seq) AS last_seq"), F.expr("count(*) AS n"))
+        .agg(
+            F.expr("min(seq) AS first_seq"), F.expr("max(seq) AS last_seq"), F.expr("count(*) AS n")
+        )
         .select("first_seq", "last_seq", "n", "original_id", *LISTING_ATTRIBUTES)
     )
     return (
@@ -113,15 +115,19 @@ def duplicate_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def installs_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every listing's installs as a clean integer or else 0, as the choice of map apps does."""
+    """Read every listing's installs as a clean integer or else 0, as the batch build does."""
     listings = read_table(spark, data_dir, "apps")
-    return listings.select("seq", "real_installs", strict_installs("real_installs").alias("installs"))
+    return listings.select(
+        "seq", "real_installs", strict_installs("real_installs").alias("installs")
+    )
 
 
 def installs_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every listing's installs by their leading integer, as the dashboard does."""
     listings = read_table(spark, data_dir, "apps")
-    return listings.select("seq", "real_installs", lenient_installs("real_installs").alias("installs"))
+    return listings.select(
+        "seq", "real_installs", lenient_installs("real_installs").alias("installs")
+    )
 
 
 def _named_text(column: str) -> str:

@@ -43,7 +43,8 @@ SOURCE_PROFILE = " UNION ALL ".join(
 
 FIRST_LISTINGS = """
 SELECT apps.*, n_rows
-FROM apps JOIN (SELECT min(seq) AS seq, count(*) AS n_rows FROM apps GROUP BY original_id) USING (seq)
+FROM apps JOIN (SELECT min(seq) AS seq, count(*) AS n_rows
+FROM apps GROUP BY original_id) USING (seq)
 """
 
 REPEATED_IDS = f"""

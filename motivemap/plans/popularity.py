@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from motivemap.functions.installs import known_installs, lenient_installs, strict_installs
 from motivemap.operators.dedupe import keep_first
 from motivemap.operators.ranking import exact_medians, number_rows
-from motivemap.operators.selection import MAP_SIZE, by_popularity, driver_leaders, most_installed
+from motivemap.operators.selection import MAP_SIZE, by_popularity, driver_leaders
 from motivemap.plans.dataset import Dataset
 from motivemap.sources.storage import checkpoint
 
@@ -17,7 +17,7 @@ _PERCENTILE_ACCURACY = 10_000
 
 def top_installed_apps(spark: SparkSession, data_dir: str, n: int = MAP_SIZE) -> DataFrame:
     """Choose the most installed apps, which are the ones that get embedded and mapped."""
-    top = most_installed(Dataset(spark, data_dir).catalog, n)
+    top = Dataset(spark, data_dir).most_installed(n)
     return top.select("place", "seq", "original_id", "title", "genre", "installs", "reviews")
 
 
@@ -102,4 +102,6 @@ def approx_install_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _classified_with_installs(data: Dataset) -> DataFrame:
     """Installs are read before repeats are removed, so a number is shuffled instead of text."""
-    return data.rules.classify(data.listings.withColumn("installs", known_installs("real_installs")))
+    return data.rules.classify(
+        data.listings.withColumn("installs", known_installs("real_installs"))
+    )

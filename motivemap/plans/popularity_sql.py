@@ -18,7 +18,8 @@ FROM ({CATALOG}) QUALIFY place <= 10000
 
 DRIVER_LEADERS = f"""
 SELECT motivational_driver,
-       row_number() OVER (PARTITION BY motivational_driver ORDER BY installs DESC NULLS LAST, seq)::INT
+       row_number() OVER (PARTITION BY motivational_driver
+           ORDER BY installs DESC NULLS LAST, seq)::INT
            AS place,
        seq, title, genre, real_installs, installs
 FROM (SELECT *, {LENIENT_INSTALLS} AS installs FROM ({CLASSIFIED})) QUALIFY place <= 5

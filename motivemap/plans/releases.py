@@ -69,7 +69,9 @@ def driver_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         old.join(crawled, APP_KEY, "full")
-        .groupBy(F.expr("nvl(was, 'Absent') AS old_driver"), F.expr("nvl(becomes, was) AS new_driver"))
+        .groupBy(
+            F.expr("nvl(was, 'Absent') AS old_driver"), F.expr("nvl(becomes, was) AS new_driver")
+        )
         .agg(F.expr("count(*) AS n_apps"), F.expr("count_if(old != new) AS n_edited"))
         .where("old_driver != 'Absent' OR new_driver != 'Absent'")
     )

@@ -7,7 +7,8 @@ _UPDATES = "FROM app_updates WHERE original_id IS NOT NULL AND crawled_at IS NOT
 MERGED_CATALOG = f"""
 WITH winners AS (
     {_UPDATES}
-    QUALIFY row_number() OVER (PARTITION BY original_id ORDER BY crawled_at DESC, update_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY original_id
+        ORDER BY crawled_at DESC, update_id DESC) = 1
 ),
 merged AS (
     SELECT {FIELDS}, update_id FROM winners WHERE delisted IS NOT TRUE

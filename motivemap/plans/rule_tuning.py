@@ -55,7 +55,11 @@ def genre_alias_suggestions(spark: SparkSession, data_dir: str, max_edits: int =
     return (
         unruled.join(by_length, F.expr(is_close), "left")
         .groupBy("genre", "n_apps")
-        .agg(F.expr(f"min(struct({distance} AS distance, suggested_genre, suggested_driver)) AS best"))
+        .agg(
+            F.expr(
+                f"min(struct({distance} AS distance, suggested_genre, suggested_driver)) AS best"
+            )
+        )
         .select("genre", "n_apps", "best.suggested_genre", "best.suggested_driver", "best.distance")
     )
 
@@ -173,7 +177,7 @@ def keyword_candidates(
 
 
 def _with_title_hits(apps: DataFrame, rules: RuleBook) -> DataFrame:
-    """The apps that keywords apply to, with their lower-cased title as ``text`` and its ``hits``."""
+    """The apps that keywords apply to, with the lower-cased title as ``text`` and its ``hits``."""
     ambiguous = apps.where(has_ambiguous_genre()).withColumn("text", searchable_title())
     return rules.with_keyword_hits(ambiguous, "text")
 

@@ -7,7 +7,8 @@ SELECT genre,
        CASE WHEN g.motivational_driver IS NULL THEN 'fallback'
             WHEN n IS NULL THEN 'unused' ELSE 'ruled' END AS status,
        coalesce(g.psychographic_class, 'PRAGMATIC') AS psychographic_class,
-       coalesce(g.motivational_driver, 'Achievement') AS motivational_driver, coalesce(n, 0) AS n_apps
+       coalesce(g.motivational_driver, 'Achievement') AS motivational_driver,
+       coalesce(n, 0) AS n_apps
 FROM (SELECT genre, count(*) AS n FROM ({CATALOG}) GROUP BY 1) FULL JOIN genre_rules g USING (genre)
 """
 
@@ -45,7 +46,8 @@ SELECT k.keyword, k.motivational_driver, count(seq) AS n_hits, count(*) FILTER (
        count(*) FILTER (
            wins AND k.motivational_driver != coalesce(g.motivational_driver, 'Achievement')
        ) AS n_changed,
-       count(*) FILTER (wins AND NOT regexp_matches(text, '(^|[^a-z])' || k.keyword)) AS n_inside_word
+       count(*) FILTER (wins AND NOT regexp_matches(text, '(^|[^a-z])' || k.keyword))
+           AS n_inside_word
 FROM keyword_rules k LEFT JOIN ({_HITS}) h USING (keyword) LEFT JOIN genre_rules g USING (genre)
 GROUP BY 1, 2
 """
@@ -69,7 +71,8 @@ _VARIANTS = {
     "all_genres": "contains(text, keyword)",
 }
 VARIANT_MOVES = f"""
-WITH c AS (SELECT *, {lowered("title")} AS text, {lowered("categories")} AS tags FROM ({CLASSIFIED}))
+WITH c AS (SELECT *, {lowered("title")} AS text, {lowered("categories")} AS tags
+    FROM ({CLASSIFIED}))
 """ + " UNION ALL ".join(
     f"""
     SELECT '{variant}' AS variant, c.motivational_driver AS old_driver,
@@ -89,7 +92,8 @@ WITH pieces AS (
     SELECT seq, motivational_driver, unnest(string_split(categories, ',')) AS piece
     FROM ({CLASSIFIED})
 ),
-tagged AS (SELECT DISTINCT seq, motivational_driver, {lowered("trim(piece, ' ')")} AS tag FROM pieces)
+tagged AS (SELECT DISTINCT seq, motivational_driver, {lowered("trim(piece, ' ')")} AS tag
+    FROM pieces)
 SELECT tag, motivational_driver, count(*) AS n_apps,
        n_apps / sum(n_apps) OVER (PARTITION BY tag) AS tag_share
 FROM tagged WHERE tag != '' GROUP BY 1, 2

@@ -1,4 +1,4 @@
-"""DuckDB SQL for the results of ``semantic_map``. It tries every pair, so it suits small data only."""
+"""DuckDB SQL for the results of ``semantic_map``. It tries every pair: small data only."""
 
 from motivemap.plans.dataset_sql import MAPPED, POSITIONS, VECTORS
 

@@ -1,4 +1,4 @@
-"""DuckDB SQL for the results of ``similarity``. It tries every pair, so it suits small data only."""
+"""DuckDB SQL for the results of ``similarity``. It tries every pair: small data only."""
 
 from motivemap.plans.dataset_sql import EMBEDDED, VECTORS
 
@@ -18,7 +18,8 @@ WITH e AS MATERIALIZED ({EMBEDDED}),
 links AS (
     SELECT a.motivational_driver, b.motivational_driver AS neighbour_driver
     FROM e a JOIN e b ON a.seq != b.seq
-    QUALIFY row_number() OVER (PARTITION BY a.seq ORDER BY list_distance(a.vector, b.vector), b.seq) <= 10
+    QUALIFY row_number() OVER (PARTITION BY a.seq
+        ORDER BY list_distance(a.vector, b.vector), b.seq) <= 10
 )
 SELECT motivational_driver, neighbour_driver, count(*) AS n_links,
        n_links / sum(n_links) OVER (PARTITION BY motivational_driver) AS link_share
@@ -29,7 +30,8 @@ OUTLIERS = f"""
 WITH e AS MATERIALIZED ({EMBEDDED}),
 means AS (
     SELECT motivational_driver AS driver, i, avg(x) AS mean
-    FROM (SELECT motivational_driver, unnest(vector) AS x, unnest(range(64)) AS i FROM e) GROUP BY 1, 2
+    FROM (SELECT motivational_driver, unnest(vector) AS x, unnest(range(64)) AS i
+    FROM e) GROUP BY 1, 2
 ),
 centres AS (SELECT driver, list(mean ORDER BY i) AS centre FROM means GROUP BY 1)
 SELECT seq, original_id, motivational_driver, other.driver AS nearest_driver,

@@ -36,7 +36,9 @@ def write_splits(apps: DataFrame, path: str) -> None:
     Each is a folder such as ``output_name=escape_apps``. One without apps holds just a header.
     """
     names = F.array(*[F.expr(f"lower({label}) || '_apps'") for label in LABELS])
-    _write(apps.select(F.explode(names).alias("output_name"), *CLASSIFIED_APPS), path, "output_name")
+    _write(
+        apps.select(F.explode(names).alias("output_name"), *CLASSIFIED_APPS), path, "output_name"
+    )
     for name in SPLIT_NAMES:
         folder = f"{path}/output_name={name}"
         if not exists(apps.sparkSession, folder):
@@ -57,7 +59,9 @@ def read_splits(spark: SparkSession, path: str) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read RFC 4180 files, failing on a header or a record that doesn't fit ``schema``."""
     reader = spark.read.options(**CSV_DIALECT, lineSep="\n")
-    return reader.csv(path, schema=ddl(schema), multiLine=True, mode="FAILFAST", enforceSchema=False)
+    return reader.csv(
+        path, schema=ddl(schema), multiLine=True, mode="FAILFAST", enforceSchema=False
+    )
 
 
 def _write(rows: DataFrame, path: str, *folders_by: str) -> None:

@@ -25,7 +25,10 @@ def as_listings(rows: DataFrame, order: str, names: Mapping[str, str] = SCRAPER_
     else from the column of its own name. Values that aren't numbers where one is due become null.
     """
     present = {name.lower() for name in rows.columns}
-    sources = {field: names[field] if names.get(field, "").lower() in present else field for field in LISTING}
+    sources = {
+        field: names[field] if names.get(field, "").lower() in present else field
+        for field in LISTING
+    }
     if missing := [name for name in (order, *sources.values()) if name.lower() not in present]:
         raise SchemaError(f"The listings lack these columns: {', '.join(missing)}.")
     values = {field: rows[name] for field, name in sources.items()}
@@ -52,7 +55,8 @@ def read_sqlite_listings(
         raise MissingTableError(f"Could not read the table {table} of {path}: {error}.") from None
     wanted = {name.lower() for name in (*LISTING, *names.values())}
     columns = ["rowid", *(name for name in stored if name.lower() in wanted)]
-    query = f"SELECT {', '.join(map(_as_text, columns))} FROM {_quoted(table)} WHERE rowid BETWEEN ? AND ?"
+    selection = ", ".join(map(_as_text, columns))
+    query = f"SELECT {selection} FROM {_quoted(table)} WHERE rowid BETWEEN ? AND ?"
     tasks = spark.sparkContext.defaultParallelism
     span = (last - first) // tasks + 1
 
@@ -63,10 +67,14 @@ def read_sqlite_listings(
             for start in (start for start in starts if start <= last):
                 cursor = database.execute(query, (start, min(start + span - 1, last)))
                 while rows := cursor.fetchmany(_ROWS_PER_FETCH):
-                    yield pa.record_batch([pa.array(values, pa.string()) for values in zip(*rows)], columns)
+                    yield pa.record_batch(
+                        [pa.array(values, pa.string()) for values in zip(*rows)], columns
+                    )
 
     schema = ddl(dict.fromkeys(columns, "string"))
-    return as_listings(spark.range(0, tasks, 1, tasks).mapInArrow(read_ranges, schema), "rowid", names)
+    return as_listings(
+        spark.range(0, tasks, 1, tasks).mapInArrow(read_ranges, schema), "rowid", names
+    )
 
 
 def _quoted(name: str) -> str:

@@ -8,14 +8,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from motivemap.operators import updates
 from motivemap.operators.labelling import RuleBook
+from motivemap.operators.versioned import VersionedTable
 from motivemap.plans.dataset import Dataset
 from motivemap.sources.sinks import replace_table
 from motivemap.sources.storage import output_folder
-from motivemap.sources.versioned import VersionedTable
 from motivemap.streaming.runner import for_each_batch, replay
 
 
-def stream_catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_catalog_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the classified catalogue, and run ``CatalogUpdates`` over the stored crawls."""
     data = Dataset(spark, data_dir)
     job = CatalogUpdates(spark, output_folder(spark, output_dir, "stream-upsert"), data.rules)

@@ -16,11 +16,11 @@ from motivemap.operators.listing_records import (
     rejected_lines,
 )
 from motivemap.operators.selection import driver_leaders
+from motivemap.operators.versioned import VersionedTable
 from motivemap.plans.dataset import Dataset
 from motivemap.sources.schemas import LABELS, LISTING
 from motivemap.sources.sinks import replace_table
 from motivemap.sources.storage import cached, output_folder
-from motivemap.sources.versioned import VersionedTable
 from motivemap.streaming.runner import for_each_batch, replay
 from motivemap.streaming.totals import add_up, totals_table
 
@@ -33,12 +33,16 @@ def stream_classify_listings(
     return replay(ListingIntake(spark, folder, Dataset(spark, data_dir).rules), data_dir)
 
 
-def stream_dedupe_first(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_dedupe_first(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run ``FirstListings`` over the stored listings."""
     return replay(FirstListings(spark, output_folder(spark, output_dir, "stream-first")), data_dir)
 
 
-def stream_driver_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_driver_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run ``DriverCounts`` over the stored listings."""
     folder = output_folder(spark, output_dir, "stream-counts")
     return replay(DriverCounts(spark, folder, Dataset(spark, data_dir).rules), data_dir)
@@ -71,7 +75,9 @@ class ListingIntake:
             replace_table(rejected_lines(parsed), f"{self.folder}/quarantine/batch={number}")
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/listings").select("line_id", *LISTING, *LABELS)
+        return self.spark.read.parquet(f"{self.folder}/listings").select(
+            "line_id", *LISTING, *LABELS
+        )
 
 
 @dataclass(frozen=True)
@@ -98,12 +104,14 @@ class FirstListings:
     @property
     def _table(self) -> VersionedTable:
         path = f"{self.folder}/first_listings"
-        return VersionedTable(self.spark, path, (APP_KEY,), lambda rows: keep_first(rows, n_rows=F.sum("n_rows")))
+        return VersionedTable(
+            self.spark, path, (APP_KEY,), lambda rows: keep_first(rows, n_rows=F.sum("n_rows"))
+        )
 
 
 @dataclass(frozen=True)
 class _CatalogFollower:
-    """Keeps a narrow copy of the classified catalogue, and tells ``publish`` how each batch moves it."""
+    """Keeps a narrow classified catalogue, and tells ``publish`` how each batch changes it."""
 
     spark: SparkSession
     folder: str
@@ -136,7 +144,9 @@ class _CatalogFollower:
         # An id has two rows at most here: the one held so far, which wins a tie, and the new one.
         return (
             entering.unionByName(held.selectExpr("*", "-1 AS change"))
-            .selectExpr("*", f"row_number() OVER (PARTITION BY {APP_KEY} ORDER BY seq, change) AS place")
+            .selectExpr(
+                "*", f"row_number() OVER (PARTITION BY {APP_KEY} ORDER BY seq, change) AS place"
+            )
             .where("(place = 1) = (change = 1)")
             .drop("place")
         )
@@ -182,8 +192,12 @@ class DriverLeaders(_CatalogFollower):
         self._leaders.replace(number, driver_leaders(candidates))
 
     def result(self) -> DataFrame:
-        return self._leaders.read().select("motivational_driver", "place", "seq", "title", "installs")
+        return self._leaders.read().select(
+            "motivational_driver", "place", "seq", "title", "installs"
+        )
 
     @property
     def _leaders(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/leaders", ("motivational_driver", "place"), driver_leaders)
+        return VersionedTable(
+            self.spark, f"{self.folder}/leaders", ("motivational_driver", "place"), driver_leaders
+        )

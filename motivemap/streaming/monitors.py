@@ -8,25 +8,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from motivemap.functions.times import utc_date, utc_hour
-from motivemap.operators.app_keys import APP_KEY, join_on_app
+from motivemap.operators.app_keys import APP_KEY, join_on_app, narrow_to_apps
 from motivemap.operators.usage import valid_logs, with_app_labels
 from motivemap.operators.verdicts import verdict_matches, with_verdicts
+from motivemap.operators.versioned import VersionedTable
 from motivemap.plans.dataset import Dataset
 from motivemap.sources.schemas import LABELS
 from motivemap.sources.sinks import replace_table
-from motivemap.sources.storage import output_folder
-from motivemap.sources.versioned import VersionedTable
+from motivemap.sources.storage import cached, checkpoint, output_folder
 from motivemap.streaming.runner import for_each_batch, replay
 from motivemap.streaming.totals import add_up, totals_table
 
 
-def stream_audit_agreement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_audit_agreement(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run ``DailyAgreement`` over the stored replies."""
     folder = output_folder(spark, output_dir, "stream-agreement")
     return replay(DailyAgreement(spark, folder, _stored_labels(spark, data_dir, folder)), data_dir)
 
 
-def stream_attention_hourly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_attention_hourly(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run ``HourlyAttention`` over the stored telemetry."""
     folder = output_folder(spark, output_dir, "stream-attention")
     return replay(HourlyAttention(spark, folder, _stored_labels(spark, data_dir, folder)), data_dir)
@@ -49,21 +53,21 @@ class DailyAgreement:
 
     def process(self, batch: DataFrame, number: int) -> None:
         # Equal verdicts are counted before the join, so a much-judged app brings few rows to it.
-        tallies = batch.groupBy("original_id", "reply_date", "status", "llm_psychographic", "llm_driver")
-        figures = (
-            join_on_app(tallies.count(), self.classified)
-            .withColumn("matches", verdict_matches())
-            .selectExpr(
+        verdict = ("status", "llm_psychographic", "llm_driver")
+        with cached(batch.groupBy("original_id", "reply_date", *verdict).count()) as tallies:
+            judged = join_on_app(tallies, narrow_to_apps(self.classified, tallies))
+            figures = judged.withColumn("matches", verdict_matches()).selectExpr(
                 *self.keys,
                 "count AS n_replies",
                 "if(status = 'parsed', 0, count) AS n_errors",
                 "if(matches, count, 0) AS n_matched",
             )
-        )
-        self._totals.commit(number, add_up(figures, self.keys))
+            self._totals.commit(number, add_up(figures, self.keys))
 
     def result(self) -> DataFrame:
-        return self._totals.read().selectExpr("*", "100 * n_matched / n_replies AS agreement_percent")
+        return self._totals.read().selectExpr(
+            "*", "100 * n_matched / n_replies AS agreement_percent"
+        )
 
     @property
     def _totals(self) -> VersionedTable:
@@ -96,15 +100,15 @@ class HourlyAttention:
         return for_each_batch(logs, self.folder, self.process)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        if self._totals.latest_version() == number:
-            # The repeated batch is already counted, but only reading it saves its ids as seen.
-            batch.write.format("noop").mode("append").save()
-            return
         # Summing before the join leaves one row per hour of even the most used app.
         per_app = batch.groupBy("original_id", utc_hour("started_at").alias("hour_start")).agg(
             F.expr("count(*) AS n_logs"), F.expr("sum(active_seconds) AS total_seconds")
         )
-        figures = with_app_labels(per_app, self.classified).select(*self.keys, "n_logs", "total_seconds")
+        # Reading a batch is what saves its ids as seen. The checkpoint does so exactly once, even
+        # for a repeated batch whose totals are already committed.
+        per_app = checkpoint(per_app)
+        labelled = with_app_labels(per_app, narrow_to_apps(self.classified, per_app))
+        figures = labelled.select(*self.keys, "n_logs", "total_seconds")
         self._totals.commit(number, add_up(figures, self.keys))
 
     def result(self) -> DataFrame:

@@ -44,7 +44,9 @@ def for_each_batch(
     After a failure Spark repeats the last batch under the same number. Every job here writes
     under that number, so a repeat changes nothing.
     """
-    return stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{folder}/checkpoint")
+    return stream.writeStream.foreachBatch(process).option(
+        "checkpointLocation", f"{folder}/checkpoint"
+    )
 
 
 def catch_up(job: StreamJob, path: str) -> None:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motivemap.sources.versioned import VersionedTable
+from motivemap.operators.versioned import VersionedTable
 
 
 def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -19,4 +19,6 @@ def totals_table(spark: SparkSession, path: str, keys: Sequence[str]) -> Version
 
     No total is ever closed, so a record counts however late it comes.
     """
-    return VersionedTable(spark, path, tuple(keys), lambda rows: add_up(rows, keys), snapshot_every=1)
+    return VersionedTable(
+        spark, path, tuple(keys), lambda rows: add_up(rows, keys), snapshot_every=1
+    )

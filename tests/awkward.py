@@ -60,7 +60,7 @@ ODD_REPLIES = [
     *(None, "", "  LLM error: timed out\n", "} reversed {", "{}", '{"psychographic": null}'),
     *('{"psychographic": 3}', '{"a": 1} and {"b": 2}', "{'psychographic': 'HEDONIC'}", "x" * 300),
     '{"psychographic": "hedonic", "motivational_driver": null, "reasoning": ["a"], "n": NaN}',
-    '{"psychographic": "HEDONIC", "motivational_driver": "Growth", "motivational_driver": "Escape"}',
+    '{"psychographic": "x", "motivational_driver": "Growth", "motivational_driver": "Escape"}',
     '{"psychographic": "HEDONIC", "motivational_driver": "Escape",}',
     '{"verdict": {"psychographic": "HEDONIC", "motivational_driver": "Escape"}}',
     '{"psychographic": "HEDONIC", "motivational_driver": "escape", "reasoning": "cut',
@@ -80,7 +80,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "apps": [{"seq": seq, **draw.listing()} for seq in draw.sample(range(-50, 5000), 900)],
         "listing_lines": [{"raw_line": line} for line in DAMAGED_LINES + draw.lines(60)],
         "app_updates": updates + updates[:40],
-        "genre_rules": [{"genre": genre, **_labels(driver)} for genre, driver in GENRE_RULES.items()],
+        "genre_rules": [
+            {"genre": genre, **_labels(driver)} for genre, driver in GENRE_RULES.items()
+        ],
         "keyword_rules": [
             {"keyword": keyword, "rule_rank": 10 * rank, **_labels(driver)}
             for rank, (keyword, driver) in enumerate(KEYWORD_RULES.items())
@@ -94,7 +96,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             }
             for driver in DRIVERS[1:]
         ],
-        "app_vectors": [{"original_id": draw.app(), "embedding": draw.vector()} for _ in range(700)],
+        "app_vectors": [
+            {"original_id": draw.app(), "embedding": draw.vector()} for _ in range(700)
+        ],
         "judge_replies": [
             {"reply_id": number, **draw.reply()}
             for number in {draw.randrange(-(2**bits), 2**bits) for bits in (9, 18, 42, 63) * 150}
@@ -146,8 +150,12 @@ class _Draw(Random):
 
     def vector(self) -> list | None:
         centre = self.randrange(4)
-        sound = [self.randint(-60 - d, 60 + d) / 64 + 3 * (d % 4 == centre) + 100 for d in range(64)]
-        broken = [None, [], sound[:32], *([*sound[1:], odd] for odd in (None, NAN, INFINITY, -INFINITY))]
+        sound = [
+            self.randint(-60 - d, 60 + d) / 64 + 3 * (d % 4 == centre) + 100 for d in range(64)
+        ]
+        broken = [
+            None, [], sound[:32], *([*sound[1:], odd] for odd in (None, NAN, INFINITY, -INFINITY))
+        ]
         return self.choice(broken) if self.random() < 0.1 else self.skewed([100.5] * 64, [sound])
 
     def reply(self) -> dict:

@@ -28,7 +28,9 @@ def columns(result: DataFrame, order: str, *names: str) -> np.ndarray:
 
 def distances(left: np.ndarray, right: np.ndarray | None = None) -> np.ndarray:
     """All distances; without ``right``, those among ``left`` with each point far from itself."""
-    result = np.array([np.linalg.norm(row - (left if right is None else right), axis=1) for row in left])
+    result = np.array(
+        [np.linalg.norm(row - (left if right is None else right), axis=1) for row in left]
+    )
     if right is None:
         np.fill_diagonal(result, np.inf)
     return result
@@ -56,7 +58,9 @@ def affinities(points: np.ndarray, perplexity: int = 30) -> tuple[np.ndarray, np
     gaps = distances(points)
     shares, linked = np.zeros_like(gaps), np.zeros(gaps.shape, dtype=bool)
     for row, near in enumerate(nearest(gaps, 3 * perplexity + 1)):
-        shares[row, near] = _gaussian_shares(gaps[row, near] ** 2 - gaps[row].min() ** 2, perplexity)
+        shares[row, near] = _gaussian_shares(
+            gaps[row, near] ** 2 - gaps[row].min() ** 2, perplexity
+        )
         linked[row, near] = True
     return (shares + shares.T) / (2 * len(points)), linked | linked.T
 

@@ -25,7 +25,9 @@ def test_build_publishes_labels_map_and_audit(spark, sample, tmp_path):
     """
     presence = [f"embedding_{axis} IS NOT NULL AS has_{axis}" for axis in "xy"]
     assert_same_table(apps.selectExpr(*apps.columns[:-2], *presence), run_sql(sample, expected))
-    assert_same_table(spark.read.parquet(str(tmp_path / "audit_log")), run_sql(sample, audit_sql.AUDIT_LOG))
+    assert_same_table(
+        spark.read.parquet(str(tmp_path / "audit_log")), run_sql(sample, audit_sql.AUDIT_LOG)
+    )
 
 
 def test_a_resumed_build_accounts_for_every_output(spark, awkward, caplog):
@@ -43,7 +45,9 @@ def test_a_resumed_build_accounts_for_every_output(spark, awkward, caplog):
     """
     with caplog.at_level(logging.INFO, "motivemap"):
         assert_same_table(catalog_build_resume(spark, awkward), run_sql(awkward, expected))
-    assert {line.split()[-1] for line in caplog.messages if "Reusing" in line} == {"labels", "vectors"}
+    assert {
+        line.split()[-1] for line in caplog.messages if "Reusing" in line
+    } == {"labels", "vectors"}
 
 
 def test_a_half_written_stage_is_computed_again(spark, inputs, tmp_path):
@@ -59,11 +63,17 @@ def test_a_second_run_on_new_input_replaces_every_output(spark, inputs, tmp_path
     output = str(tmp_path / "out")
     CatalogBuild(spark, inputs(apps=[{"original_id": app} for app in "abc"]), output).run()
     report = CatalogBuild(spark, inputs(apps=[{"original_id": "z"}] * 2), output).run()
-    assert (report.n_loaded, report.n_unique, report.n_embedded, report.agreement_percent) == (2, 1, 0, 0)
-    assert sorted(row.n_rows for row in output_inventory(spark, output).collect()) == [0] * 4 + [1] * 5
+    assert (
+        report.n_loaded, report.n_unique, report.n_embedded, report.agreement_percent
+    ) == (2, 1, 0, 0)
+    assert sorted(
+        row.n_rows for row in output_inventory(spark, output).collect()
+    ) == [0] * 4 + [1] * 5
 
 
-def test_a_build_from_listings_alone_calls_the_services_and_survives_failures(spark, inputs, tmp_path):
+def test_a_build_from_listings_alone_calls_the_services_and_survives_failures(
+    spark, inputs, tmp_path
+):
     titles = ["Chat", "Yoga Daily", "Unreachable", "Clock"]
     data_dir = inputs(apps=[{"original_id": title, "title": title} for title in titles])
     for path in (tmp_path / "inputs").iterdir():

@@ -22,8 +22,14 @@ def cli(spark, capsys):
 
 def test_import_from_sqlite_keeps_row_order_and_copes_with_mixed_types(spark, cli, tmp_path):
     with closing(sqlite3.connect(tmp_path / "store.db")) as database, database:
-        database.execute("CREATE TABLE APPS (OriginalID, title, genre, categories, realInstalls, reviews, score, extra)")
-        rows = [("b", 2048, None, "", 1000.0, "many", 4, 0), (None, "é\n", "Tools", None, "1,000+", 7.0, "4.5", 0)]
+        database.execute(
+            "CREATE TABLE APPS "
+            "(OriginalID, title, genre, categories, realInstalls, reviews, score, extra)"
+        )
+        rows = [
+            ("b", 2048, None, "", 1000.0, "many", 4, 0),
+            (None, "é\n", "Tools", None, "1,000+", 7.0, "4.5", 0),
+        ]
         database.executemany("INSERT INTO APPS VALUES (?, ?, ?, ?, ?, ?, ?, ?)", rows * 20)
         database.execute("DELETE FROM APPS WHERE rowid BETWEEN 3 AND 12")
     cli("import", tmp_path / "store.db", tmp_path)
@@ -35,10 +41,15 @@ def test_import_from_sqlite_keeps_row_order_and_copes_with_mixed_types(spark, cl
 
 def test_import_from_csv_needs_an_order_column(spark, cli, tmp_path):
     source = tmp_path / "apps.csv"
-    source.write_bytes(b'n,OriginalID,title,genre,categories,real_installs,reviews,score\r\n7,a," ""A""",,,5,20.0,1\r\n')
+    source.write_bytes(
+        b'n,OriginalID,title,genre,categories,real_installs,reviews,score\r\n'
+        b'7,a," ""A""",,,5,20.0,1\r\n'
+    )
     assert "lack these columns: seq" in cli("import", source, tmp_path, "--format=csv", status=1)
     cli("import", source, tmp_path, "--format=csv", "--order=n")
-    assert read_table(spark, str(tmp_path), "apps").collect() == [(7, "a", ' "A"', None, None, "5", 20, 1.0)]
+    assert read_table(spark, str(tmp_path), "apps").collect() == [
+        (7, "a", ' "A"', None, None, "5", 20, 1.0)
+    ]
 
 
 def test_build_and_then_explore(spark, cli, inputs, tmp_path):
@@ -48,12 +59,18 @@ def test_build_and_then_explore(spark, cli, inputs, tmp_path):
         app_vectors=[{"original_id": title, "embedding": [len(title), 0]} for title in titles[1:]],
     )
     assert "Build the catalogue first" in cli("stats", output, status=1)
-    assert json.loads(cli("build", data_dir, output, "--builtin-rules", "--vector-width=2"))["n_embedded"] == 2
-    assert json.loads(cli("stats", output))["driver_distribution"] == {"Achievement": 1, "Connection": 2}
+    assert json.loads(
+        cli("build", data_dir, output, "--builtin-rules", "--vector-width=2")
+    )["n_embedded"] == 2
+    assert json.loads(cli("stats", output))["driver_distribution"] == {
+        "Achievement": 1, "Connection": 2
+    }
     assert json.loads(cli("search", output, "CH"))["title"] == "Chat Now"
     assert json.loads(cli("search", output, "ch", "--driver-facet=Growth")) is None
     cli("feed", output, tmp_path / "feed", "--class-facet=PRAGMATIC")
-    assert [row.title for row in spark.read.json(str(tmp_path / "feed")).collect()] == ["Chess Clock"]
+    assert [
+        row.title for row in spark.read.json(str(tmp_path / "feed")).collect()
+    ] == ["Chess Clock"]
 
 
 def test_jobs_run_by_name(cli, awkward):

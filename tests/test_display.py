@@ -24,9 +24,12 @@ def test_detail_cards(spark, data_dir):
         assert card.score_text == str(Decimal(score).quantize(Decimal("0.01"), ROUND_HALF_UP))
         assert card.badge == f"badge-{card.motivational_driver.lower()}"
         assert [card[name] for name in DETAILS] == [app[name] or "-" for name in DETAILS]
-        assert card.psychographic_class in card.theory_text and card.motivational_driver in card.theory_text
+        assert card.psychographic_class in card.theory_text
+        assert card.motivational_driver in card.theory_text
         is_hedonic = card.psychographic_class == "HEDONIC"
-        assert ("SELF" in card.theory_text, "ACT" in card.theory_text) == (is_hedonic, not is_hedonic)
+        assert ("SELF" in card.theory_text, "ACT" in card.theory_text) == (
+            is_hedonic, not is_hedonic
+        )
 
 
 def test_the_json_payload_nests_the_statistics(spark, data_dir):
@@ -66,7 +69,9 @@ def test_an_exact_half_of_a_hundredth_goes_up(spark, inputs):
     apps = [{"original_id": str(n), "genre": "Fun" if n < 201 else "Other"} for n in range(20_000)]
     data_dir = inputs(apps=apps, genre_rules=[{"genre": "Fun", "motivational_driver": "Escape"}])
     shares = classification.class_driver_shares(spark, data_dir).where("level = 'driver'")
-    assert dict(shares.select("label", "share_percent").collect()) == {"Escape": 1.01, "Achievement": 99.0}
+    assert dict(shares.select("label", "share_percent").collect()) == {
+        "Escape": 1.01, "Achievement": 99.0
+    }
 
 
 def test_single_searches_under_filters(spark, inputs):
@@ -75,7 +80,10 @@ def test_single_searches_under_filters(spark, inputs):
     apps = Dataset(spark, data_dir, builtin_rules=True).classified
 
     def search(typed: str, *setting: str) -> list[str]:
-        return [row.title for row in facets.find_first(facets.filter_by_facets(apps, *setting), typed).collect()]
+        return [
+            row.title
+            for row in facets.find_first(facets.filter_by_facets(apps, *setting), typed).collect()
+        ]
 
     assert search(" 100% C") == ["100% Chat"]
     assert search("100%", "PRAGMATIC") == search("100%", "ALL", "Achievement") == ["100% Clock"]

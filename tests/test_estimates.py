@@ -24,7 +24,9 @@ def test_unique_apps_per_genre(spark, data_dir):
 def test_estimates_of_large_counts_ignore_repeats_and_order(spark, tmp_path):
     apps = [{"original_id": f"example.app{n}", "genre": "Tools"} for n in range(60_000)]
     once = listings.approx_unique_apps(spark, write_inputs(tmp_path / "once", apps=apps))
-    again = listings.approx_unique_apps(spark, write_inputs(tmp_path / "again", apps=apps[::-1] + apps))
+    again = listings.approx_unique_apps(
+        spark, write_inputs(tmp_path / "again", apps=apps[::-1] + apps)
+    )
     assert_same_table(once.drop("n_rows"), again.drop("n_rows"))
     assert all(abs(row.approx_ids - 60_000) < 3000 for row in once.collect())
 
@@ -48,7 +50,9 @@ def test_install_quantiles_hold_nearly_the_right_place(spark, data_dir):
     """
     values = dict(zip(*run_sql(data_dir, known).to_pydict().values()))
     rows = popularity.approx_install_quantiles(spark, data_dir).collect()
-    assert sorted(row[:2] for row in rows) == [(d, p) for d in sorted(values) for p in (25, 50, 75, 90, 99)]
+    assert sorted(row[:2] for row in rows) == [
+        (d, p) for d in sorted(values) for p in (25, 50, 75, 90, 99)
+    ]
     for driver, percent, n_known, installs in rows:
         places = 1 + np.flatnonzero(np.array(values[driver]) == installs)
         assert n_known == len(values[driver])

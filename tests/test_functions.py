@@ -48,7 +48,9 @@ def test_the_three_install_readings(evaluate):
         "-" + "9" * 20: (LONG_MIN, LONG_MIN, None),
         "1_" * 50_000 + "1": (LONG_MAX, 1, None),
     }
-    found = [evaluate(read, readings) for read in (strict_installs, lenient_installs, known_installs)]
+    found = [
+        evaluate(read, readings) for read in (strict_installs, lenient_installs, known_installs)
+    ]
     assert list(zip(*found)) == list(readings.values())
 
 
@@ -67,7 +69,9 @@ def test_lenient_installs_agree_with_a_sqlite_cast(evaluate):
     values = scrambled_counts()
     with closing(sqlite3.connect(":memory:")) as database:
         plain = (value.replace("+", "").replace(",", "") for value in values)
-        expected = [database.execute("SELECT CAST(? AS INT)", [value]).fetchone()[0] for value in plain]
+        expected = [
+            database.execute("SELECT CAST(? AS INT)", [value]).fetchone()[0] for value in plain
+        ]
     assert evaluate(lenient_installs, values) == expected
 
 
@@ -82,11 +86,15 @@ def test_two_decimals_go_by_the_exact_binary_value(evaluate):
 
 def test_thousands_separators_keep_every_digit(evaluate):
     values = [0, -1, 999, 1000, -1234567, LONG_MAX]
-    assert evaluate(display.with_thousands, [None, *values], "bigint") == ["0", *(f"{v:,}" for v in values)]
+    assert evaluate(display.with_thousands, [None, *values], "bigint") == [
+        "0", *(f"{v:,}" for v in values)
+    ]
 
 
 def test_sql_strings_survive_the_parser(spark):
-    values = ["it's", "back\\slash\\", "${spark.app.name}", "two\nlines", "\U0001f3b2", "%_", "\\u0041"]
+    values = [
+        "it's", "back\\slash\\", "${spark.app.name}", "two\nlines", "\U0001f3b2", "%_", "\\u0041"
+    ]
     assert list(spark.range(1).selectExpr(*map(text.sql_string, values)).first()) == values
 
 

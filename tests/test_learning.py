@@ -25,13 +25,17 @@ def test_every_odd_app_gets_its_fold_and_a_prediction(spark, awkward, learn):
     result = learn(spark, awkward)
     folds = f"""
         SELECT seq, original_id,
-               if(known IS NULL, 'apply', if(seq % 5 = 0, 'test', 'train')) AS fold, known AS known_driver
+               if(known IS NULL, 'apply', if(seq % 5 = 0, 'test', 'train')) AS fold,
+               known AS known_driver
         FROM ({LEARNERS[learn]}) LEFT JOIN (
-            SELECT genre, motivational_driver AS known FROM genre_rules WHERE NOT {dataset_sql.AMBIGUOUS}
+            SELECT genre, motivational_driver AS known FROM genre_rules
+            WHERE NOT {dataset_sql.AMBIGUOUS}
         ) USING (genre)
     """
     assert_same_table(result.drop("predicted_driver", "confidence"), run_sql(awkward, folds))
-    assert all(row.predicted_driver in DRIVERS and 0.25 <= row.confidence <= 1 for row in result.collect())
+    assert all(
+        row.predicted_driver in DRIVERS and 0.25 <= row.confidence <= 1 for row in result.collect()
+    )
 
 
 def test_titles_are_learnt_without_case_and_from_the_training_fold_only(spark, inputs):
@@ -41,7 +45,9 @@ def test_titles_are_learnt_without_case_and_from_the_training_fold_only(spark, i
         *({"seq": seq, "title": "Yoga", "genre": "Escape"} for seq in range(5, 100, 5)),
         *({"seq": 101, "title": "YOGA"}, {"seq": 102, "title": None}, {"seq": 103, "title": ""}),
     ]
-    data_dir = inputs(genre_rules=rules, apps=[{**app, "original_id": str(app["seq"])} for app in apps])
+    data_dir = inputs(
+        genre_rules=rules, apps=[{**app, "original_id": str(app["seq"])} for app in apps]
+    )
     result = learning.learn_driver_from_titles(spark, data_dir).collect()
     predictions = {row.seq: (row.predicted_driver, row.confidence) for row in result}
     assert predictions[101] == predictions[1] == predictions[5] and predictions[1][0] == "Growth"

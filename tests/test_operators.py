@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from motivemap.operators.box_counts import count_in_boxes
 from motivemap.operators.dedupe import keep_first
-from motivemap.operators.joins import HotKeys, broadcast_if_small
+from motivemap.operators.joins import HotKeys, broadcast_if_small, split_by_keys
 from motivemap.operators.ranking import exact_medians, number_rows
 from motivemap.operators.substrings import candidate_pieces
 from motivemap.sources.tables import literal_table
@@ -20,8 +20,12 @@ def spread_out(as_if_large):
 
 
 def test_keep_first_takes_all_fields_from_one_row_and_is_idempotent(spark):
-    rows = [(5, "a", "late"), (2, "a", None), (9, None, "second"), (3, None, "first"), (4, "", "empty")]
-    table = literal_table(spark, rows, {"seq": "bigint", "original_id": "string", "title": "string"})
+    rows = [
+        (5, "a", "late"), (2, "a", None), (9, None, "second"), (3, None, "first"), (4, "", "empty")
+    ]
+    table = literal_table(
+        spark, rows, {"seq": "bigint", "original_id": "string", "title": "string"}
+    )
     first = keep_first(table)
     assert sorted(first.select(*table.columns).collect()) == [rows[1], rows[3], rows[4]]
     assert_same_table(keep_first(first), first)
@@ -34,23 +38,37 @@ def test_a_hot_key_is_spread_over_tasks_without_changing_the_join(spark, how):
     lookup = spark.range(4000).selectExpr("id AS key", "id * 2 AS value")
     joined = HotKeys.of(rows, ["key"], rows_per_slice=50).join(rows, lookup, "id", how)
     assert_same_table(joined, rows.join(lookup, "key", how))
-    tasks = Counter(row[0] for row in joined.select(F.spark_partition_id(), "key").collect() if row[1] == 7)
+    tasks = Counter(
+        row[0] for row in joined.select(F.spark_partition_id(), "key").collect() if row[1] == 7
+    )
     assert max(tasks.values()) < 2000 / 3
 
 
 def test_only_small_tables_are_marked_for_broadcast(spark):
     plans = [
-        physical_plan(spark.range(99).join(broadcast_if_small(spark.range(size), max_rows=10), "id"))
+        physical_plan(
+            spark.range(99).join(broadcast_if_small(spark.range(size), max_rows=10), "id")
+        )
         for size in (10, 11)
     ]
     assert ["Broadcast" in plan for plan in plans] == [True, False]
 
 
+@pytest.mark.parametrize(("max_keys", "sizes"), [(3, [30, 70]), (2, [100, 0])])
+def test_rows_are_split_by_a_few_keys_including_null_but_not_by_many(spark, max_keys, sizes):
+    rows, others = (spark.range(n).selectExpr("nullif(id % 10, 0) AS key") for n in (100, 3))
+    assert [part.count() for part in split_by_keys(rows, others, ["key"], max_keys)] == sizes
+
+
 @pytest.mark.parametrize("groups", [(), ("kind",)])
 def test_row_numbers_equal_those_of_a_window(spark, groups):
-    rows = spark.range(3000).selectExpr("id", "least(id % 9, 2) AS kind", "nullif(hash(id) % 3, 0) AS size")
+    rows = spark.range(3000).selectExpr(
+        "id", "least(id % 9, 2) AS kind", "nullif(hash(id) % 3, 0) AS size"
+    )
     partition = "PARTITION BY kind" if groups else ""
-    expected = rows.selectExpr("*", f"bigint(row_number() OVER ({partition} ORDER BY size DESC, id)) AS n")
+    expected = rows.selectExpr(
+        "*", f"bigint(row_number() OVER ({partition} ORDER BY size DESC, id)) AS n"
+    )
     found = number_rows(rows, [F.desc("size"), "id"], "n", groups)
     assert_same_table(found.select(*expected.columns), expected)
 
@@ -58,19 +76,28 @@ def test_row_numbers_equal_those_of_a_window(spark, groups):
 def test_medians_within_and_across_buckets(spark):
     random = Random(2)
     groups = {
-        size: [random.choice([0, 5, 2**20 - 1, 2**20, random.randrange(10**12)]) for _ in range(size)]
+        size: [
+            random.choice([0, 5, 2**20 - 1, 2**20, random.randrange(10**12)]) for _ in range(size)
+        ]
         for size in range(1, 40)
     }
-    rows = [(group, *entry) for group, values in groups.items() for entry in Counter(values).items()]
+    rows = [
+        (group, *entry) for group, values in groups.items() for entry in Counter(values).items()
+    ]
     table = literal_table(spark, rows, dict.fromkeys(("group", "value", "frequency"), "bigint"))
-    assert dict(exact_medians(table).collect()) == {g: median(values) for g, values in groups.items()}
+    assert dict(exact_medians(table).collect()) == {
+        g: median(values) for g, values in groups.items()
+    }
 
 
 def test_pieces_include_every_occurrence_of_every_needle(spark):
     random = Random(4)
 
     def words(count: int, longest: int) -> set[str]:
-        return {"".join(random.choices("abé\U0001f3b2", k=random.randint(1, longest))) for _ in range(count)}
+        return {
+            "".join(random.choices("abé\U0001f3b2", k=random.randint(1, longest)))
+            for _ in range(count)
+        }
 
     texts, needles = words(200, 30), words(300, 7)
     table = literal_table(spark, zip([*texts, "", None]), {"text": "string"})
@@ -86,10 +113,15 @@ def test_box_counts_with_shared_spots_lines_and_points_on_edges(spark):
 
     def spot() -> tuple[int, float, float]:
         x, y = random.randint(-8, 8) / 2, random.randint(-8, 8) / 2
-        return random.randrange(3), *random.choice([(x, y), (x, y), (-0.0, random.random()), (1.0, 1.0)])
+        return random.randrange(3), *random.choice(
+            [(x, y), (x, y), (-0.0, random.random()), (1.0, 1.0)]
+        )
 
     points = [spot() for _ in range(1500)]
-    boxes = [(n, layer, x - n % 3, x + n % 3, y - 1, y + 1) for n, (layer, x, y) in enumerate(points[:300])]
+    boxes = [
+        (n, layer, x - n % 3, x + n % 3, y - 1, y + 1)
+        for n, (layer, x, y) in enumerate(points[:300])
+    ]
     edges = dict.fromkeys(("min_x", "max_x", "min_y", "max_y"), "double")
     found = count_in_boxes(
         literal_table(spark, points, {"layer": "int", "x": "double", "y": "double"}),

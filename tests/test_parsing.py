@@ -12,13 +12,13 @@ def unparseable(quoted: str) -> tuple:
 
 def test_every_kind_of_reply(spark, inputs):
     replies = {
-        '```json\n{"psychographic": "hedonic", "motivational_driver": "Growth ", "reasoning": "\\u00e9"}```': (
-            "parsed", "HEDONIC", "Growth ", "é"
-        ),
+        '```json\n{"psychographic": "hedonic", "motivational_driver": "Growth ", '
+        '"reasoning": "\\u00e9"}```': ("parsed", "HEDONIC", "Growth ", "é"),
         "{}": ("parsed", "", "", ""),
         '{"a": {"psychographic": "HEDONIC"}}': ("parsed", "", "", ""),
         '{"motivational_driver": null, "reasoning": 5}': ("parsed", "", None, None),
-        '{"psychographic": 1, "psychographic": "x", "n": [NaN, -Infinity]}': ("parsed", "X", "", ""),
+        '{"psychographic": 1, "psychographic": "x"}': ("parsed", "X", "", ""),
+        '{"n": [NaN, -Infinity]}': ("parsed", "", "", ""),
         '{"n": ' + "9" * 5000 + "}": ("parsed", "", "", ""),
         '{"reasoning": "\\ud83c\\udfb2 \\ud83c"}': ("parsed", "", "", "\U0001f3b2 \ufffd"),
         " " * 20_000 + 'so {"reasoning": "late"}': ("parsed", "", "", "late"),
@@ -42,9 +42,13 @@ def test_every_kind_of_reply(spark, inputs):
 def test_every_kind_of_record(spark, inputs, tmp_path):
     nothing = (None,) * 7
     lines = {
-        'id," a,""b""\r\n",G,\\,1+,2002.0,-4.50': ("ok", "id", ' a,"b"\r\n', "G", "\\", "1+", 2002, -4.5),
+        'id," a,""b""\r\n",G,\\,1+,2002.0,-4.50': (
+            "ok", "id", ' a,"b"\r\n', "G", "\\", "1+", 2002, -4.5
+        ),
         ',"",,,,"",': ("ok", *nothing),
-        f'id,"{'x""' * 50_000}",,,,{"9" * 18},3': ("ok", "id", 'x"' * 50_000, None, None, None, 10**18 - 1, 3.0),
+        f'id,"{'x""' * 50_000}",,,,{"9" * 18},3': (
+            "ok", "id", 'x"' * 50_000, None, None, None, 10**18 - 1, 3.0
+        ),
         '"original_id",b,c,d,e,reviews,score': ("header", *nothing),
         f"a,b,c,d,e,{'9' * 19},1": ("bad_number", *nothing),
         "a,b,c,d,e,1.5,": ("bad_number", *nothing),
@@ -58,4 +62,6 @@ def test_every_kind_of_record(spark, inputs, tmp_path):
     result = listings.ingest_listing_lines(spark, data_dir, str(tmp_path))
     assert [row[1:] for row in sorted(result.collect())] == list(lines.values())
     quarantine = sorted(spark.read.parquet(str(tmp_path / "quarantine")).collect())
-    assert [row[1:] for row in quarantine] == [(line, row[0]) for line, row in lines.items() if row[0] != "ok"]
+    assert [row[1:] for row in quarantine] == [
+        (line, row[0]) for line, row in lines.items() if row[0] != "ok"
+    ]

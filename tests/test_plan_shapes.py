@@ -25,7 +25,9 @@ def test_repeats_are_reduced_before_the_only_shuffle(spark, sample):
     assert shuffles(plan) == 1 and "partial_min_by" in plan
 
 
-@pytest.mark.parametrize("job", [dashboard.attach_coords, dashboard.hover_points, embedding.valid_embeddings])
+@pytest.mark.parametrize(
+    "job", [dashboard.attach_coords, dashboard.hover_points, embedding.valid_embeddings]
+)
 def test_joins_on_the_app_reuse_the_shuffle_of_each_side(spark, sample, job):
     assert shuffles(physical_plan(job(spark, sample))) == 2
 

@@ -32,18 +32,24 @@ def test_few_neighbours_share_equally(spark, inputs):
 
 def test_layout_of_all_vectors_keeps_neighbours_close(spark, data_dir):
     ids, vectors = brute_force.stored_vectors(data_dir)
-    found = brute_force.columns(semantic_map.layout_all_vectors(spark, data_dir), "call_id", "call_id", *XY)
+    found = brute_force.columns(
+        semantic_map.layout_all_vectors(spark, data_dir), "call_id", "call_id", *XY
+    )
     np.testing.assert_array_equal(found[:, 0], ids)
     assert brute_force.trustworthiness(brute_force.scores(vectors), found[:, 1:]) >= 0.94
 
 
 def test_epochs_bring_more_true_neighbours_together_than_the_landmarks_alone(spark):
-    vectors = brute_force.scores(np.random.default_rng(0).normal(size=(3000, 10)) * np.arange(1, 11))
+    vectors = brute_force.scores(
+        np.random.default_rng(0).normal(size=(3000, 10)) * np.arange(1, 11)
+    )
     true = brute_force.nearest(brute_force.distances(vectors), 10)
 
     def neighbours_kept(epochs: int) -> int:
         layout = neighbour_layout(brute_force.points_table(spark, vectors), epochs=epochs)
-        shown = brute_force.nearest(brute_force.distances(brute_force.columns(layout, "id", "x", "y")), 10)
+        shown = brute_force.nearest(
+            brute_force.distances(brute_force.columns(layout, "id", "x", "y")), 10
+        )
         return (true[:, :, None] == shown[:, None, :]).sum()
 
     assert neighbours_kept(epochs=2) > 1.15 * neighbours_kept(epochs=0)
@@ -52,7 +58,8 @@ def test_epochs_bring_more_true_neighbours_together_than_the_landmarks_alone(spa
 def test_map_holds_just_the_chosen_apps_that_have_a_vector(spark, awkward, caplog):
     expected = run_sql(
         awkward,
-        f"""SELECT seq FROM ({popularity_sql.MOST_INSTALLED}) JOIN ({dataset_sql.EMBEDDED}) USING (seq)
+        f"""SELECT seq
+            FROM ({popularity_sql.MOST_INSTALLED}) JOIN ({dataset_sql.EMBEDDED}) USING (seq)
             WHERE place <= 100 ORDER BY seq""",
     )["seq"].to_numpy()
     with caplog.at_level(logging.INFO, "motivemap"):
@@ -63,7 +70,9 @@ def test_map_holds_just_the_chosen_apps_that_have_a_vector(spark, awkward, caplo
     assert f"without a usable vector: {100 - len(expected)}" in caplog.text
 
 
-@pytest.mark.parametrize("values", [[], [1], [1, 1, 1], [1, 2], [1, 2, 4], [0, 1, 2, 3, 3e38]], ids=str)
+@pytest.mark.parametrize(
+    "values", [[], [1], [1, 1, 1], [1, 2], [1, 2, 4], [0, 1, 2, 3, 3e38]], ids=str
+)
 def test_degenerate_maps_have_finite_coordinates(spark, inputs, values):
     data_dir = inputs(app_vectors=calls(np.outer(values, np.ones(64))))
     found = brute_force.columns(semantic_map.layout_all_vectors(spark, data_dir), "call_id", *XY)
@@ -109,15 +118,28 @@ def test_components_of_chains_and_a_hub_merged_in_small_pieces(spark):
     found = connected_components(table, edges_per_merge=40).toPandas()
     groups = {frozenset(group.node) for _, group in found.groupby("component")}
     assert len(found) == 593
-    assert groups == set(map(frozenset, (nodes[:300], nodes[300:590], nodes[590:592], nodes[592:593])))
+    assert groups == set(
+        map(frozenset, (nodes[:300], nodes[300:590], nodes[590:592], nodes[592:593]))
+    )
 
 
 def test_regions_of_crowded_squares_that_barely_touch_or_barely_miss(spark):
     random = np.random.default_rng(1)
-    blobs = [corner + 0.2 * random.random((150, 2)) for corner in ([0, 0], [1.19, 0], [-1.21, 0], [0.9, 1.2])]
-    places = np.vstack([*blobs, [[9, 9], [10, 9], [11 + 1e-9, 9], [1e300, 0], [2e300, 0], [2e300, 0.5]]])
+    blobs = [
+        corner + 0.2 * random.random((150, 2))
+        for corner in ([0, 0], [1.19, 0], [-1.21, 0], [0.9, 1.2])
+    ]
+    places = np.vstack(
+        [*blobs, [[9, 9], [10, 9], [11 + 1e-9, 9], [1e300, 0], [2e300, 0], [2e300, 0.5]]]
+    )
     rows = [(number, 0, x, y) for number, (x, y) in enumerate(places.tolist())]
-    points = literal_table(spark, rows, {"id": "bigint", "layer": "int", "x": "double", "y": "double"})
-    found = brute_force.columns(connected_regions(points, 1.0, witnesses=3), "id", "region_id", "region_size")
+    points = literal_table(
+        spark, rows, {"id": "bigint", "layer": "int", "x": "double", "y": "double"}
+    )
+    found = brute_force.columns(
+        connected_regions(points, 1.0, witnesses=3), "id", "region_id", "region_size"
+    )
     expected = lowest_connected(np.hypot(*(places[:, None] - places).T) <= 1)
-    np.testing.assert_array_equal(found, np.column_stack([expected, np.bincount(expected)[expected]]))
+    np.testing.assert_array_equal(
+        found, np.column_stack([expected, np.bincount(expected)[expected]])
+    )

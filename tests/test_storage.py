@@ -21,8 +21,12 @@ from tests.support import arrow_table, assert_same_table, march, run_sql
 
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
     apps = arrow_table("apps", []).drop_columns(["title", "reviews"])
-    pq.write_table(apps.append_column("reviews", pa.array([], pa.string())), tmp_path / "apps.parquet")
-    with pytest.raises(SchemaError, match="title is missing; column reviews is string instead of bigint"):
+    pq.write_table(
+        apps.append_column("reviews", pa.array([], pa.string())), tmp_path / "apps.parquet"
+    )
+    with pytest.raises(
+        SchemaError, match="title is missing; column reviews is string instead of bigint"
+    ):
         read_table(spark, str(tmp_path), "apps")
 
 
@@ -71,14 +75,20 @@ def test_another_csv_reader_gets_every_value_back(spark, awkward, tmp_path):
     exports.export_joint_csv(spark, awkward, str(tmp_path))
     expected = run_sql(awkward, exports_sql.JOINT_ROWS)
     columns = zip(*csv_records(tmp_path / exports.JOINT_FOLDER))
-    found = pa.table([[value or None for value in column] for column in columns], list(CLASSIFIED_APPS))
+    found = pa.table(
+        [[value or None for value in column] for column in columns], list(CLASSIFIED_APPS)
+    )
     assert_same_table(found.cast(expected.schema), expected)
 
 
-def test_a_new_split_export_leaves_no_stale_rows_and_heads_empty_outputs(spark, awkward, inputs, tmp_path):
+def test_a_new_split_export_leaves_no_stale_rows_and_heads_empty_outputs(
+    spark, awkward, inputs, tmp_path
+):
     exports.export_split_csv(spark, awkward, str(tmp_path))
     result = exports.export_split_csv(spark, inputs(apps=[{"original_id": "a"}]), str(tmp_path))
-    assert sorted(row[:2] for row in result.collect()) == [("achievement_apps", "a"), ("pragmatic_apps", "a")]
+    assert sorted(row[:2] for row in result.collect()) == [
+        ("achievement_apps", "a"), ("pragmatic_apps", "a")
+    ]
     for name in SPLIT_NAMES:
         folder = tmp_path / exports.SPLITS_FOLDER / f"output_name={name}"
         assert list(folder.glob("*.csv")) and len(csv_records(folder)) <= 1
@@ -86,13 +96,18 @@ def test_a_new_split_export_leaves_no_stale_rows_and_heads_empty_outputs(spark,
 
 def test_labelled_logs_replace_only_the_days_covered(spark, inputs, tmp_path):
     def run(*logs):
-        rows = [{"log_id": n, "started_at": day and march(day), "active_seconds": s} for n, day, s in logs]
+        rows = [
+            {"log_id": n, "started_at": day and march(day), "active_seconds": s}
+            for n, day, s in logs
+        ]
         result = attention.label_usage_logs(spark, inputs(usage_logs=rows), str(tmp_path))
         return sorted(row.log_id for row in result.collect())
 
     assert run((1, 1, 10), (2, 2, 10), (3, 1, -5), (4, None, 10)) == [1, 2]
     assert run((5, 2, 10), (6, 3, 10)) == [1, 5, 6]
-    assert sorted(row.log_id for row in spark.read.parquet(str(tmp_path / "quarantine")).collect()) == [3, 4]
+    assert sorted(
+        row.log_id for row in spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    ) == [3, 4]
 
 
 def test_defective_vectors_are_quarantined(spark, inputs, tmp_path):
@@ -111,20 +126,23 @@ def test_later_merges_build_on_the_stored_catalogue(spark, inputs, tmp_path):
     gone = {"original_id": "a", "crawled_at": march(5), "delisted": True}
     assert merge(gone, {"original_id": "untimed"}) == merge(gone) == ["b"]
     assert merge(*({"original_id": app, "crawled_at": march(4)} for app in "ac")) == ["b", "c"]
-    assert [row.original_id for row in spark.read.parquet(str(tmp_path / "quarantine")).collect()] == ["untimed"]
+    assert [
+        row.original_id for row in spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    ] == ["untimed"]
 
 
-@pytest.mark.parametrize("max_broadcast_keys", [0, 100])
-def test_versioned_table_ignores_repeats_and_unfinished_commits(spark, tmp_path, max_broadcast_keys):
-    table = totals_table(spark, str(tmp_path), ["key"])
-    table = replace(table, snapshot_every=2, max_broadcast_keys=max_broadcast_keys)
+def test_versioned_table_ignores_repeats_and_unfinished_commits(spark, tmp_path):
+    table = replace(totals_table(spark, str(tmp_path), ["key"]), snapshot_every=2)
 
     def commit(version: int, amount: int) -> None:
-        table.commit(version, literal_table(spark, [("k", amount)], {"key": "string", "total": "bigint"}))
+        table.commit(
+            version, literal_table(spark, [("k", amount)], {"key": "string", "total": "bigint"})
+        )
 
     for version, amount in [(0, 1), (1, 10), (1, 10), (2, 100), (2, 100), (3, 1000)]:
         commit(version, amount)
-    assert [path.name.split("-")[1] for path in sorted(tmp_path.iterdir())] == ["snapshot", "changes"] * 2
+    kinds = [path.name.split("-")[1] for path in sorted(tmp_path.iterdir())]
+    assert kinds == ["snapshot", "changes"] * 2
     assert [table.read(before).first().total for before in (2, None)] == [11, 1111]
     (max(tmp_path.iterdir()) / "_SUCCESS").unlink()
     assert (table.latest_version(), table.read().first().total) == (2, 111)

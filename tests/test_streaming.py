@@ -58,7 +58,9 @@ def test_records_are_written_once_and_rejects_kept(spark, folder, rules, deliver
     assert deliver(job, lines, *shown) == [(1, "Growth")]
     again = [{"line_id": 3, "raw_line": "a,Chat,,,,,"}]
     assert deliver(job, again, *shown, crash=True) == [(1, "Growth"), (3, "Connection")]
-    assert spark.read.parquet(f"{folder}/quarantine").drop("batch").collect() == [(2, "broken", "malformed")]
+    assert spark.read.parquet(f"{folder}/quarantine").drop("batch").collect() == [
+        (2, "broken", "malformed")
+    ]
 
 
 def test_a_late_earlier_listing_replaces_the_kept_one(spark, folder, deliver):
@@ -88,7 +90,9 @@ def test_the_sixth_app_moves_up_when_a_leader_is_replaced(spark, folder, rules,
     assert leaders(app(1, 7, 0), crash=True) == [60, 55, 50, 40, 30]
 
 
-def test_an_older_crawl_revives_nothing_but_a_newer_one_does(spark, folder, rules, classified, deliver):
+def test_an_older_crawl_revives_nothing_but_a_newer_one_does(
+    spark, folder, rules, classified, deliver
+):
     job, shown = CatalogUpdates(spark, folder, rules), ("motivational_driver", "update_id")
     job.start_from(classified)
 
@@ -96,7 +100,9 @@ def test_an_older_crawl_revives_nothing_but_a_newer_one_does(spark, folder, rule
         return {"update_id": number, "original_id": "game", "crawled_at": march(day), **listing}
 
     untouched = ("Connection", None)
-    assert deliver(job, [crawl(1, 5, delisted=True), {"update_id": 9}], *shown, crash=True) == [untouched]
+    assert deliver(
+        job, [crawl(1, 5, delisted=True), {"update_id": 9}], *shown, crash=True
+    ) == [untouched]
     assert deliver(job, [crawl(2, 4)], *shown) == [untouched]
     repeated_and_new = [crawl(1, 5, delisted=True), crawl(3, 5, genre="Health")]
     assert deliver(job, repeated_and_new, *shown) == [untouched, ("Growth", 3)]
@@ -104,20 +110,33 @@ def test_an_older_crawl_revives_nothing_but_a_newer_one_does(spark, folder, rule
 
 
 def test_late_replies_correct_their_day(spark, folder, classified, deliver):
-    job, shown = DailyAgreement(spark, folder, classified), ("n_replies", "n_errors", "agreement_percent")
+    job, shown = DailyAgreement(spark, folder, classified), (
+        "n_replies", "n_errors", "agreement_percent"
+    )
     agrees = '{"psychographic": "hedonic", "motivational_driver": "Connection"}'
     replies = [{"replied_at": march(day), "response": agrees} for day in (1, 28)]
     assert deliver(job, replies, *shown) == [(1, 0, 100)] * 2
-    late = [{"replied_at": march(1)}, {"response": agrees}, {"replied_at": march(1), "original_id": "?"}]
+    late = [
+        {"replied_at": march(1)}, {"response": agrees}, {"replied_at": march(1), "original_id": "?"}
+    ]
     assert deliver(job, late, *shown, crash=True) == [(1, 0, 100), (2, 1, 50)]
 
 
 @pytest.mark.parametrize(("max_lateness", "first_hour"), [(None, (2, 11)), ("7 days", (1, 1))])
-def test_resent_logs_count_once_across_batches(spark, folder, classified, deliver, max_lateness, first_hour):
-    job, shown = HourlyAttention(spark, folder, classified, max_lateness), ("n_logs", "total_seconds")
+def test_resent_logs_count_once_across_batches(
+    spark, folder, classified, deliver, max_lateness, first_hour
+):
+    job, shown = HourlyAttention(spark, folder, classified, max_lateness), (
+        "n_logs", "total_seconds"
+    )
 
     def log(seconds: int, day: int) -> dict:
-        return {"log_id": seconds, "original_id": "game", "started_at": march(day), "active_seconds": seconds}
+        return {
+            "log_id": seconds,
+            "original_id": "game",
+            "started_at": march(day),
+            "active_seconds": seconds,
+        }
 
     assert deliver(job, [log(1, 1), log(500, 28), log(500, 28)], *shown) == [(1, 1), (1, 500)]
     resent_and_late = [log(1, 1), log(500, 28), log(10, 1)]
