@@ -43,7 +43,7 @@ TITLES = [
     *(None, "", " ", "Talk", "STALKER", "Update Notebook", "Bread & Dice", "re-read, replay"),
     *('Say "talk"', "two\nlines", "cr\rhere", "both\r\nends ", "100%_sure\\", "#1 play", "NULL"),
     *("\u0130stanbul D\u0130CE", "ΟΔΟΣ", "TALK", "cafe\u0301 \U0001f3b2"),
-    *("Zen", "Zen zen 2", "x " * 1500 + "play at the very end"),
+    *("Zen", "Zen zen 2", "nul,\0here", "x " * 1500 + "play at the very end"),
 ]
 CATEGORIES = [None, "", ",", "Free", " FREE,free,,Paid ", "Playful,Ads", "Ta,lk"]
 INSTALLS = [
