@@ -20,7 +20,7 @@ from motivemap.session import start_session
 from motivemap.sources.csv_export import CSV_DIALECT
 from motivemap.sources.imports import as_listings, read_sqlite_listings
 from motivemap.sources.model_server import EmbeddingClient, JudgeClient
-from motivemap.sources.sinks import replace_table
+from motivemap.sources.storage import exists
 from motivemap.sources.tables import table_path
 
 
@@ -38,7 +38,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Turn listings from another store into the input table apps."""
+    """Turn listings from another store into a new input table apps."""
+    target = table_path(options.data_dir, "apps")
+    if exists(spark, target):
+        raise ConfigurationError(f"{target} exists already, and inputs are never overwritten.")
     if options.format == "sqlite":
         listings = read_sqlite_listings(spark, options.source, options.table)
     else:
@@ -46,7 +49,7 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
         listings = as_listings(
             spark.read.load(options.source, options.format, **dialect), options.order
         )
-    replace_table(listings, table_path(options.data_dir, "apps"))
+    listings.write.parquet(target)
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:

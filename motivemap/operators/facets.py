@@ -30,7 +30,7 @@ def with_settings(apps: DataFrame) -> DataFrame:
 def shown_drivers() -> Column:
     """The drivers that a request's facets let through, one bit each in the order of ``DRIVERS``.
 
-    The driver fixes the class, so this number says all there is to say about a setting. It is 0
+    A class is a set of drivers, so this number describes a setting in full. It is 0
     for contradictory, unknown or null facets.
     """
     bits = (

@@ -3,16 +3,17 @@
 Links between points are never listed, because a dense map has quadratically many. The map is cut
 into squares so small that all points in one are linked, and it is enough to find one witness for
 each linked pair of nearby squares. A few spots of each square are tried first. Where those are
-not all its spots and show no link, the squares are quartered and their parts tried in turn.
+not all its spots and show no link, the squares are quartered and their parts tried in turn, until
+every pair is decided exactly.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motivemap.operators.components import connected_components
-from motivemap.operators.joins import lookup_join
+from motivemap.operators.joins import lookup_join, split_by_keys
 from motivemap.operators.ranking import first_n_per_group
 from motivemap.sources.storage import checkpoint
 
@@ -20,9 +21,8 @@ WITNESSES = 16
 
 # Squares have half the reach as their side, so links go at most two squares in each direction.
 _FORWARD_STEPS = [(dx, dy) for dx in range(3) for dy in range(-2, 3) if (dx, dy) > (0, 0)]
-_ZOOM = 2
-_SQUARES_PER_DISTRICT = 64
-_SQUARE = ("layer", "column", "row")
+# Links are first merged within districts of this many squares a side.
+_DISTRICT_SIDE = 64
 
 
 def connected_regions(points: DataFrame, reach: float, witnesses: int = WITNESSES) -> DataFrame:
@@ -30,110 +30,99 @@ def connected_regions(points: DataFrame, reach: float, witnesses: int = WITNESSE
 
     Two points are linked if they are in the same layer and at most ``reach`` apart.
     """
-    located = checkpoint(_in_squares(points, reach, level=0))
-    squares = checkpoint(
-        located.groupBy(*_SQUARE).agg(F.expr("min(id) AS node"), F.expr("count(*) AS size"))
-    )
-    nodes = squares.selectExpr("node", f"struct({', '.join(_SQUARE)}) AS square")
-    district = [
-        F.expr(f"rint(from_square.{axis} / {_SQUARES_PER_DISTRICT})") for axis in _SQUARE[1:]
-    ]
-    edges = (
-        _linked_squares(located, reach, witnesses)
-        .join(nodes.toDF("a", "from_square"), "from_square")
-        .join(nodes.toDF("b", "to_square"), "to_square")
-        .repartition(*district)
+    located = checkpoint(points.withColumn("square", _square(reach / 2)))
+    spots = located.groupBy("square", "layer", "x", "y").agg(
+        F.expr("min(id) AS id"), F.expr("count(*) AS n_points")
     )
+    squares = checkpoint(_summarise(spots, witnesses))
+    components = connected_components(_links_between(squares, spots, reach, witnesses))
     merged = checkpoint(
-        squares.join(connected_components(edges), "node", "left").withColumn(
-            "component", F.coalesce("component", "node")
+        squares.join(components, "node", "left").selectExpr(
+            "square", "node", "n_points", "coalesce(component, node) AS component"
         )
     )
     totals = merged.groupBy("component").agg(
-        F.expr("min(node) AS region_id"), F.expr("sum(size) AS region_size")
+        F.expr("min(node) AS region_id"), F.expr("sum(n_points) AS region_size")
     )
     regions = lookup_join(merged, totals, ["component"], spread_by="node")
-    placed = lookup_join(located, regions, _SQUARE, spread_by="id")
+    placed = lookup_join(located, regions, ["square"], spread_by="id")
     return placed.select(*points.columns, "region_id", "region_size")
 
 
-def _linked_squares(located: DataFrame, reach: float, witnesses: int) -> DataFrame:
-    """``(from_square, to_square)`` for every pair of squares that some link joins."""
-    spots = located.select("layer", "x", "y").distinct()
-    boxes = checkpoint(_boxes(_in_squares(spots, reach, level=0), witnesses))
+def _links_between(squares: DataFrame, spots: DataFrame, reach: float, witnesses: int) -> DataFrame:
+    """The nodes ``(a, b)`` of every pair of squares that some link joins."""
     steps = ", ".join(f"struct({dx} AS dx, {dy} AS dy)" for dx, dy in _FORWARD_STEPS)
     pairs = (
-        boxes.selectExpr("square AS from_square", "box AS from_box", f"inline(array({steps}))")
-        .selectExpr("*", "from_square.*")
-        .selectExpr("*", "struct(layer, column + dx AS column, row + dy AS row) AS to_square")
-        .join(boxes.toDF("to_square", "to_box"), "to_square")
+        squares.selectExpr("node AS a", "box AS one", "square.*", f"inline(array({steps}))")
+        .withColumn("square", F.expr("struct(layer, column + dx AS column, row + dy AS row)"))
+        .join(squares.selectExpr("node AS b", "box AS other", "square"), "square")
+        .withColumn("district", _enclosing_square(_DISTRICT_SIDE))
     )
-    pair, linked, level = ["from_square", "to_square"], [], 0
+    links, side = [], reach / 2
     while True:
-        judged = checkpoint(_judge(pairs, reach, witnesses))
-        linked.append(judged.where("linked").select(*pair).distinct())
-        undecided = judged.where("NOT linked").join(linked[-1], pair, "left_anti")
+        tried = checkpoint(_try_witnesses(pairs, reach))
+        links.append(tried.where("linked").select("a", "b", "district"))
+        undecided = tried.where("NOT linked").join(links[-1].distinct(), ["a", "b"], "anti")
         if undecided.isEmpty():
-            return reduce(DataFrame.union, linked)
-        level += 1
-        pairs = _pairs_of_parts(undecided, _in_squares(spots, reach, level), witnesses)
-
-
-def _in_squares(points: DataFrame, reach: float, level: int) -> DataFrame:
-    """Add the ``column`` and ``row`` of each point's square, or of its part at a finer level."""
-    scale = f"/ {reach / 2!r}D * {float(_ZOOM**level)!r}D"
-    return points.selectExpr(
-        "*", f"{_floor(f'x {scale}')} AS column", f"{_floor(f'y {scale}')} AS row"
+            return reduce(DataFrame.union, links).repartition("district")
+        in_question = undecided.selectExpr("explode(array(one_square, other_square)) AS square")
+        spots, side = split_by_keys(spots, in_question, ["square"])[0], side / 2
+        spots = checkpoint(spots.withColumn("square", _square(side)))
+        quarters = checkpoint(_summarise(spots, witnesses).select(_enclosing_square(2), "box"))
+        pairs = undecided.join(quarters.toDF("one_square", "one"), "one_square")
+        pairs = pairs.join(quarters.toDF("other_square", "other"), "other_square")
+
+
+def _summarise(spots: DataFrame, witnesses: int) -> DataFrame:
+    """Each square's lowest id as ``node``, and a ``box`` with its extent and a few of its spots."""
+    edges = {f"{end}_{axis}": f"{end}({axis})" for axis in "xy" for end in ("min", "max")}
+    extents = spots.groupBy("square").agg(
+        F.expr("min(id) AS node"),
+        F.expr("sum(n_points) AS n_points"),
+        F.expr(f"count(*) > {witnesses} AS has_more"),
+        *[F.expr(f"{value} AS {name}") for name, value in edges.items()],
     )
+    few = first_n_per_group(spots, ["square"], [F.xxhash64("id"), "id"], witnesses)
+    listed = few.groupBy("square").agg(F.expr("collect_list(struct(x, y)) AS spots"))
+    box = F.struct("square", "spots", "has_more", *edges)
+    return extents.join(listed, "square").select("square", "node", "n_points", box.alias("box"))
 
 
-def _boxes(spots: DataFrame, witnesses: int) -> DataFrame:
-    """Each ``square`` with a ``box``: its number of spots, their extent, and a few of them."""
-    extents = spots.groupBy(*_SQUARE).agg(
-        F.expr("count(*) AS size"),
-        *[F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in "xy" for end in ("min", "max")],
-    )
-    few = first_n_per_group(spots, _SQUARE, [F.xxhash64("x", "y"), "x", "y"], witnesses)
-    listed = few.groupBy(*_SQUARE).agg(F.expr("collect_list(struct(x, y)) AS spots"))
-    square = f"struct({', '.join(_SQUARE)})"
-    return extents.join(listed, list(_SQUARE)).selectExpr(
-        f"{square} AS square",
-        f"struct({square} AS part, size, min_x, max_x, min_y, max_y, spots) AS box",
-    )
+def _try_witnesses(pairs: DataFrame, reach: float) -> DataFrame:
+    """Keep the boxes ``one`` and ``other`` that are ``linked``, and those that still might be."""
 
+    def within_reach(dx: str, dy: str) -> str:
+        return f"sqrt(({dx}) * ({dx}) + ({dy}) * ({dy})) <= {reach!r}D"
 
-def _judge(pairs: DataFrame, reach: float, witnesses: int) -> DataFrame:
-    """Keep the pairs of boxes that are ``linked``, and those that still might be."""
-    gap = "greatest(0, from_box.min_{0} - to_box.max_{0}, to_box.min_{0} - from_box.max_{0})".format
-    close = f"sqrt(({{0}}) * ({{0}}) + ({{1}}) * ({{1}})) <= {reach!r}D".format
-    is_link = close("p.x - q.x", "p.y - q.y")
+    gaps = (f"greatest(0, one.min_{a} - other.max_{a}, other.min_{a} - one.max_{a})" for a in "xy")
+    near = within_reach("p.x - q.x", "p.y - q.y")
     return (
-        pairs.where(close(gap("x"), gap("y")))
+        pairs.where(within_reach(*gaps))
+        .withColumn("linked", F.expr(f"exists(one.spots, p -> exists(other.spots, q -> {near}))"))
+        .where("one.has_more OR other.has_more OR linked")
         .selectExpr(
-            "from_square",
-            "to_square",
-            "from_box.part AS from_part",
-            "to_box.part AS to_part",
-            f"exists(from_box.spots, p -> exists(to_box.spots, q -> {is_link})) AS linked",
-            f"greatest(from_box.size, to_box.size) > {witnesses} AS crowded",
+            "a",
+            "b",
+            "district",
+            "linked",
+            "one.square AS one_square",
+            "other.square AS other_square",
         )
-        .where("crowded OR linked")
     )
 
 
-def _pairs_of_parts(undecided: DataFrame, finer_spots: DataFrame, witnesses: int) -> DataFrame:
-    """Replace each undecided pair of boxes by the pairs of their non-empty quarters."""
-    column, row = (_floor(f"square.{axis} / {_ZOOM}") for axis in _SQUARE[1:])
-    parts = checkpoint(
-        _boxes(finer_spots, witnesses).selectExpr(
-            f"struct(square.layer, {column} AS column, {row} AS row) AS whole", "box"
-        )
-    )
-    return undecided.join(parts.toDF("from_part", "from_box"), "from_part").join(
-        parts.toDF("to_part", "to_box"), "to_part"
-    )
+def _square(side: float) -> Column:
+    """The square of a grid that holds the row's point."""
+    column, row = (_floor(f"{axis} / {side!r}D") for axis in "xy")
+    return F.expr(f"struct(layer, {column} AS column, {row} AS row)")
+
+
+def _enclosing_square(factor: int) -> Column:
+    """The square that holds the row's ``square`` in a grid ``factor`` times coarser."""
+    column, row = (_floor(f"square.{axis} / {factor}") for axis in ("column", "row"))
+    return F.expr(f"struct(square.layer, {column} AS column, {row} AS row) AS enclosing")
 
 
 def _floor(number: str) -> str:
     """SQL for the floor as a double, which unlike Spark's own has no limit of 64 bits."""
-    return f"(rint({number}) - if(rint({number}) > {number}, 1, 0) + 0)"
+    return f"(rint({number}) + if(rint({number}) > {number}, -1, 0))"

@@ -60,7 +60,7 @@ class VersionedTable:
     def read_around(self, rows: DataFrame, before: int) -> DataFrame:
         """What was stored ``before`` a version under the keys of ``rows``, and perhaps more.
 
-        ``rows`` have the table's columns and should be cached.
+        ``rows`` have the table's columns and should be checkpointed.
         """
         stored = self.spark.read.schema(rows.schema).parquet(*self._parts(before))
         return self.merge(split_by_keys(stored, rows, self.key)[0])

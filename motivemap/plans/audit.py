@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from motivemap.functions.labels import (
     count_per_driver,
-    driver_index,
     drivers_total,
     is_driver,
     leading_driver,
@@ -40,6 +39,7 @@ def audit_sample_random(
 ) -> DataFrame:
     """Draw ``n`` random apps per driver; ``weight`` is how many apps each one stands for."""
     apps = Dataset(spark, data_dir).classified
+    # Four rows at most. Counting seq makes both branches read the same columns and one shuffle.
     sizes = apps.groupBy("motivational_driver").agg(F.expr("count(seq) AS n_apps"))
     sample = random_sample(apps, n, seed).join(F.broadcast(sizes), "motivational_driver")
     return sample.selectExpr(
@@ -63,14 +63,16 @@ def judge_calls(
     judge: Judge,
     output_dir: str | None = None,
     concurrency: int = JUDGE_CONCURRENCY,
+    retry_failed: bool = False,
 ) -> DataFrame:
     """Ask ``judge`` about every app, and return its raw ``response`` or the error text.
 
-    Answers are kept in the table ``judge_answers``, so a rerun asks only new questions.
+    Answers are kept in the table ``judge_answers``, so a rerun asks only new questions and,
+    with ``retry_failed``, those that failed.
     """
-    store = f"{output_folder(spark, output_dir, 'judge')}/judge_answers"
+    folder = output_folder(spark, output_dir, "judge")
     apps = Dataset(spark, data_dir).classified
-    asked = ask_judge(apps, stored_judge(judge, store, concurrency))
+    asked = ask_judge(apps, stored_judge(judge, folder, concurrency, retry_failed))
     return asked.selectExpr(
         "seq",
         "original_id",
@@ -161,26 +163,31 @@ def judge_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Among tied drivers, the one that the judge named last wins.
     """
-    tallies = {f"votes_{index}": f"int(vote <=> {index})" for index in range(len(DRIVERS))}
-    lasts = {
-        f"last_{index}": f"if(vote = {index}, reply_id, NULL)" for index in range(len(DRIVERS))
-    }
+    lasts = {f"last_{name}": f"if(vote = '{name}', reply_id, NULL)" for name in DRIVERS}
     votes = (
         with_verdicts(read_table(spark, data_dir, "judge_replies"))
-        .select("original_id", "reply_id", driver_index("llm_driver").alias("vote"))
-        .selectExpr("*", "1 AS n_replies", *[f"{v} AS {k}" for k, v in (tallies | lasts).items()])
+        .select(
+            "original_id",
+            "reply_id",
+            F.when(is_driver("llm_driver"), F.col("llm_driver")).alias("vote"),
+        )
+        .selectExpr(
+            "*",
+            "1 AS n_replies",
+            *[f"int(vote <=> '{name}') AS {name}" for name in DRIVERS],
+            *[f"{value} AS {name}" for name, value in lasts.items()],
+        )
     )
     standings = ", ".join(
-        f"struct(votes_{index} AS votes, last_{index} AS last, '{driver}' AS driver)"
-        for index, driver in enumerate(DRIVERS)
+        f"struct({name} AS votes, last_{name} AS last, '{name}' AS driver)" for name in DRIVERS
     )
     return (
-        count_flips(votes, "reply_id", "vote", sums=["n_replies", *tallies], maxima=list(lasts))
+        count_flips(votes, "reply_id", "vote", sums=["n_replies", *DRIVERS], maxima=list(lasts))
         .selectExpr("*", f"greatest({standings}) AS winner")
         .selectExpr(
             "original_id",
             "n_replies",
-            f"{' + '.join(tallies)} AS n_votes",
+            f"{' + '.join(DRIVERS)} AS n_votes",
             "if(winner.votes > 0, winner.driver, NULL) AS consensus_driver",
             "winner.votes AS n_agreeing",
             "n_flips",

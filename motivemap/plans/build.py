@@ -23,21 +23,26 @@ from motivemap.operators.selection import (
     random_sample,
     with_strict_installs,
 )
-from motivemap.operators.service_calls import Embedder, Judge, stored_embedder, stored_judge
+from motivemap.operators.service_calls import (
+    Embedder,
+    Judge,
+    model_name,
+    stored_embedder,
+    stored_judge,
+)
 from motivemap.plans.audit import agreement_percent, ask_judge, check_sample, stored_replies
 from motivemap.plans.dataset import HAS_POSITION, Dataset
 from motivemap.plans.embedding import embed_apps
 from motivemap.plans.exports import JOINT_FOLDER, SPLITS_FOLDER
 from motivemap.plans.semantic_map import place_apps, with_stored_vectors
 from motivemap.sources import csv_export, storage
+from motivemap.sources.builtin_rules import BUILTIN_TABLES
 from motivemap.sources.schemas import AUDIT_LOG, CLASSIFIED_APPS, COORDINATES, LABELLED_APPS
 from motivemap.sources.sinks import read_output, replace_table
 from motivemap.sources.tables import literal_table, table_path
 from motivemap.taxonomy import DRIVERS
 
-_INPUTS = (
-    "apps", "genre_rules", "keyword_rules", "driver_profiles", "app_vectors", "judge_replies"
-)
+_INPUTS = ("apps", *BUILTIN_TABLES, "app_vectors", "judge_replies")
 
 logger = logging.getLogger(__name__)
 
@@ -73,6 +78,7 @@ class CatalogBuild:
     Each stage is stored under ``stages`` when it is first needed. A later run on the same folder
     reuses the stages that finished, as long as inputs and settings are unchanged. With ``embed``
     or ``judge`` the job calls that service; without, it reads the tables of stored answers.
+    A call that failed stays failed, unless ``retry_failed`` has all stages redone for its sake.
     """
 
     spark: SparkSession
@@ -81,6 +87,7 @@ class CatalogBuild:
     settings: BuildSettings = BuildSettings()
     embed: Embedder | None = None
     judge: Judge | None = None
+    retry_failed: bool = False
 
     def run(self) -> BuildReport:
         """Finish all stages, and only then replace the two tables and the seven CSV exports."""
@@ -125,7 +132,7 @@ class CatalogBuild:
         chosen = most_installed(with_strict_installs(self.labels), self.settings.map_size)
         if self.embed is None:
             return with_stored_vectors(chosen, self._data).select("seq", "embedding")
-        embedder = stored_embedder(self.embed, f"{self.output_dir}/embedding_answers")
+        embedder = stored_embedder(self.embed, self.output_dir, retry_failed=self.retry_failed)
         return embed_apps(chosen, embedder, self.settings.vector_width).select("seq", "embedding")
 
     def _lay_out(self) -> DataFrame:
@@ -141,16 +148,15 @@ class CatalogBuild:
         if self.judge is None:
             replies = stored_replies(sample, self._data)
         else:
-            replies = ask_judge(
-                sample, stored_judge(self.judge, f"{self.output_dir}/judge_answers")
-            )
+            judge = stored_judge(self.judge, self.output_dir, retry_failed=self.retry_failed)
+            replies = ask_judge(sample, judge)
         return check_sample(sample, replies).select(*AUDIT_LOG)
 
     def _stage(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """The marker is written last, so a half-written or outdated stage is computed again."""
         path = f"{self.output_dir}/stages/{name}"
         marker = f"{path}/_FINISHED_{self._fingerprint}"
-        if storage.exists(self.spark, marker):
+        if not self.retry_failed and storage.exists(self.spark, marker):
             logger.info("Reusing the finished stage %s", name)
             return read_output(self.spark, path)
         stored = replace_table(compute(), path)
@@ -164,11 +170,9 @@ class CatalogBuild:
 
     @cached_property
     def _fingerprint(self) -> str:
-        paths = [table_path(self.data_dir, name) for name in _INPUTS]
-        inputs = {
-            p: storage.content_stamp(self.spark, p) for p in paths if storage.exists(self.spark, p)
-        }
-        facts = (inputs, self.settings, self.embed is None, self.judge is None)
+        inputs = storage.content_stamp(self.spark, [table_path(self.data_dir, t) for t in _INPUTS])
+        models = [service and model_name(service) for service in (self.embed, self.judge)]
+        facts = (inputs, self.settings, models)
         return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
 
 

@@ -64,6 +64,7 @@ def approx_unique_apps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only sketches are shuffled, so this costs one scan where removing repeats costs a shuffle.
     """
+    even_if_empty = literal_table(spark, [("all", 0)], {"level": "string", "n_rows": "bigint"})
     return (
         read_table(spark, data_dir, "apps")
         .groupBy(F.expr("genre AS listed_genre"))
@@ -73,6 +74,7 @@ def approx_unique_apps(spark: SparkSession, data_dir: str) -> DataFrame:
             distinct_sketch("title").alias("titles"),
         )
         .selectExpr("*", "stack(2, 'genre', listed_genre, 'all', NULL) AS (level, genre)")
+        .unionByName(even_if_empty, allowMissingColumns=True)
         .groupBy("level", "genre")
         .agg(
             F.expr("sum(n_rows) AS n_rows"),

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +39,8 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, cutting their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Fresh column identities let the result be joined to the tables that it was computed from.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 @contextmanager
@@ -65,11 +66,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in files.listStatus(location)]
 
 
-def content_stamp(spark: SparkSession, path: str) -> tuple[int, int]:
-    """Total size and modification time of a file or folder."""
-    files, location = _locate(spark, path)
-    size = files.getContentSummary(location).getLength()
-    return size, files.getFileStatus(location).getModificationTime()
+def content_stamp(spark: SparkSession, paths: Iterable[str]) -> int | None:
+    """A number that changes with the name, size or time of any file at or under ``paths``."""
+    present = [path for path in paths if exists(spark, path)]
+    files = spark.read.load(present, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

@@ -1,5 +1,6 @@
 """Jobs on listings that stream in, out of order and with repeats."""
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -20,7 +21,7 @@ from motivemap.operators.versioned import VersionedTable
 from motivemap.plans.dataset import Dataset
 from motivemap.sources.schemas import LABELS, LISTING
 from motivemap.sources.sinks import replace_table
-from motivemap.sources.storage import cached, output_folder
+from motivemap.sources.storage import cached, checkpoint, output_folder
 from motivemap.streaming.runner import for_each_batch, replay
 from motivemap.streaming.totals import add_up, totals_table
 
@@ -110,7 +111,7 @@ class FirstListings:
 
 
 @dataclass(frozen=True)
-class _CatalogFollower:
+class _CatalogFollower(ABC):
     """Keeps a narrow classified catalogue, and tells ``publish`` how each batch changes it."""
 
     spark: SparkSession
@@ -124,13 +125,13 @@ class _CatalogFollower:
 
     def process(self, batch: DataFrame, number: int) -> None:
         arrivals = self.rules.classify(batch).select(APP_KEY, "original_id", "seq", *self.columns)
-        with cached(arrivals), cached(self._moves(arrivals, number)) as moves:
-            self.catalog.commit(number, moves.where("change = 1").drop("change"))
-            self.publish(moves, number)
+        moves = self._moves(checkpoint(arrivals), number)
+        self.catalog.commit(number, moves.where("change = 1").drop("change"))
+        self.publish(moves, number)
 
+    @abstractmethod
     def publish(self, moves: DataFrame, number: int) -> None:
         """Handle the rows that enter the catalogue (``change`` 1) and those they oust (-1)."""
-        raise NotImplementedError
 
     @property
     def catalog(self) -> VersionedTable:
@@ -142,7 +143,7 @@ class _CatalogFollower:
             return entering
         held = self.catalog.read_around(arrivals, before=number)
         # An id has two rows at most here: the one held so far, which wins a tie, and the new one.
-        return (
+        return checkpoint(
             entering.unionByName(held.selectExpr("*", "-1 AS change"))
             .selectExpr(
                 "*", f"row_number() OVER (PARTITION BY {APP_KEY} ORDER BY seq, change) AS place"

@@ -1,6 +1,5 @@
 """Starting stream jobs, and feeding them from a stored table."""
 
-import uuid
 from collections.abc import Callable
 from typing import Protocol
 
@@ -59,17 +58,22 @@ def replay(job: StreamJob, data_dir: str, deliveries: int = DELIVERIES) -> DataF
     """Backfill ``job`` from the whole stored table, and return what it then publishes.
 
     The rows arrive unchanged in several deliveries, in no particular order. The job stops after
-    each and restarts for the next, as it does when a scheduler runs it.
+    each and restarts for the next, as it does when a scheduler runs it. Called again for the
+    same job, it goes on where it stopped and delivers nothing twice.
     """
-    spark, run = job.spark, uuid.uuid4().hex
-    outbox, inbox = f"{job.folder}/outbox/{run}", f"{job.folder}/inbox"
-    rows = read_table(spark, data_dir, job.source_table)
-    dealt = rows.withColumn("delivery", F.pmod(F.monotonically_increasing_id(), F.lit(deliveries)))
-    dealt.write.parquet(outbox, partitionBy="delivery")
-    if not storage.exists(spark, f"{outbox}/delivery=0"):
-        rows.where("false").write.parquet(f"{outbox}/delivery=0")
+    spark, outbox, inbox = job.spark, f"{job.folder}/outbox", f"{job.folder}/inbox"
+    if not storage.exists(spark, inbox):
+        _deal_out(read_table(spark, data_dir, job.source_table), outbox, deliveries)
     for number in range(deliveries):
         if storage.exists(spark, f"{outbox}/delivery={number}"):
-            storage.move(spark, f"{outbox}/delivery={number}", f"{inbox}/{run}-{number}")
-            catch_up(job, f"{inbox}/*")
+            storage.move(spark, f"{outbox}/delivery={number}", f"{inbox}/{number}")
+        catch_up(job, f"{inbox}/*")
     return job.result()
+
+
+def _deal_out(rows: DataFrame, outbox: str, deliveries: int) -> None:
+    """Write every row to one delivery. Even an empty table makes one, so the job publishes."""
+    dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
+    dealt.write.parquet(outbox, mode="overwrite", partitionBy="delivery")
+    if not storage.exists(rows.sparkSession, f"{outbox}/delivery=0"):
+        rows.where("false").write.parquet(f"{outbox}/delivery=0")

@@ -33,6 +33,7 @@ def test_import_from_sqlite_keeps_row_order_and_copes_with_mixed_types(spark, cl
         database.executemany("INSERT INTO APPS VALUES (?, ?, ?, ?, ?, ?, ?, ?)", rows * 20)
         database.execute("DELETE FROM APPS WHERE rowid BETWEEN 3 AND 12")
     cli("import", tmp_path / "store.db", tmp_path)
+    assert "exists already" in cli("import", tmp_path / "store.db", tmp_path, status=1)
     listings = sorted(read_table(spark, str(tmp_path), "apps").collect())
     assert [row.seq for row in listings] == [1, 2, *range(13, 41)]
     assert listings[0] == (1, "b", "2048", None, "", "1000", None, 4.0)

@@ -9,7 +9,7 @@ from motivemap.sources import builtin_rules
 from motivemap.streaming.crawls import CatalogUpdates
 from motivemap.streaming.intake import DriverCounts, DriverLeaders, FirstListings, ListingIntake
 from motivemap.streaming.monitors import DailyAgreement, HourlyAttention
-from motivemap.streaming.runner import catch_up
+from motivemap.streaming.runner import catch_up, replay
 from tests.support import arrow_table, march
 
 
@@ -63,6 +63,13 @@ def test_records_are_written_once_and_rejects_kept(spark, folder, rules, deliver
     ]
 
 
+def test_a_backfill_that_is_run_again_delivers_nothing_twice(spark, folder, inputs):
+    data_dir = inputs(apps=[{"original_id": "same"}] * 7)
+    for _ in range(2):
+        (app,) = replay(FirstListings(spark, folder), data_dir).collect()
+        assert (app.seq, app.n_rows) == (1, 7)
+
+
 def test_a_late_earlier_listing_replaces_the_kept_one(spark, folder, deliver):
     job, shown = FirstListings(spark, folder), ("seq", "title", "n_rows")
     assert deliver(job, [{"seq": 5, "title": "five"}, {"seq": 9}], *shown) == [(5, "five", 2)]
