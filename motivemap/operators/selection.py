@@ -27,12 +27,15 @@ def most_installed(apps: DataFrame, n: int = MAP_SIZE) -> DataFrame:
     return first_n(apps, by_popularity("installs"), n)
 
 
+def with_lenient_installs(listings: DataFrame) -> DataFrame:
+    """Add the ``installs`` that ``driver_leaders`` goes by."""
+    return listings.withColumn("installs", lenient_installs("real_installs"))
+
+
 def driver_leaders(classified: DataFrame, n: int = LEADERS_PER_DRIVER) -> DataFrame:
-    """Each driver's ``n`` apps with the most leniently read ``installs``, with their ``place``."""
-    apps = classified.withColumn("installs", lenient_installs("real_installs"))
-    return first_n_per_group(
-        apps, ["motivational_driver"], [F.desc_nulls_last("installs"), "seq"], n
-    )
+    """Each driver's ``n`` apps with the most ``installs``, with their ``place``."""
+    order = [F.desc_nulls_last("installs"), "seq"]
+    return first_n_per_group(classified, ["motivational_driver"], order, n)
 
 
 def head_sample(classified: DataFrame, n: int = AUDITS_PER_DRIVER) -> DataFrame:

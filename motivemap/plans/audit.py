@@ -30,7 +30,7 @@ logger = logging.getLogger(__name__)
 
 def audit_sample_head(spark: SparkSession, data_dir: str, n: int = AUDITS_PER_DRIVER) -> DataFrame:
     """Draw the sample that the catalogue build audits: the first ``n`` apps of each driver."""
-    sample = head_sample(Dataset(spark, data_dir).classified, n)
+    sample = _head_sample(Dataset(spark, data_dir), n)
     return sample.select("seq", "original_id", "title", "genre", *LABELS, "place")
 
 
@@ -247,10 +247,13 @@ def agreement_percent(audit_log: DataFrame) -> float | None:
     return audit_log.agg(F.expr("100 * avg(audit_matched)")).first()[0]
 
 
+def _head_sample(data: Dataset, n: int = AUDITS_PER_DRIVER) -> DataFrame:
+    chosen = head_sample(data.classified, n).select("seq", "original_id", *LABELS, "place")
+    return data.with_texts(chosen, "title", "genre")
+
+
 def _checked_head_sample(data: Dataset) -> DataFrame:
-    sample = checkpoint(
-        head_sample(data.classified).select("original_id", "title", "genre", *LABELS)
-    )
+    sample = checkpoint(_head_sample(data))
     return check_sample(sample, stored_replies(sample, data))
 
 

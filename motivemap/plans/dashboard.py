@@ -7,7 +7,7 @@ from motivemap.functions import display
 from motivemap.functions.labels import count_per_driver
 from motivemap.operators.app_keys import APP_KEY
 from motivemap.operators.labelling import with_driver_details
-from motivemap.operators.selection import driver_leaders
+from motivemap.operators.selection import driver_leaders, with_lenient_installs
 from motivemap.plans.dataset import HAS_POSITION, Dataset
 from motivemap.sources.schemas import COORDINATES, DETAILS, LABELS
 from motivemap.sources.sinks import read_output, replace_table
@@ -81,7 +81,7 @@ def statistics(classified_apps: DataFrame) -> DataFrame:
         .where("label = 'ALL' OR n_apps > 0")
         .selectExpr("section", "label", "0 AS place", "n_apps")
     )
-    top_apps = driver_leaders(classified_apps).selectExpr(
+    top_apps = driver_leaders(with_lenient_installs(classified_apps)).selectExpr(
         "'top_apps' AS section",
         "motivational_driver AS label",
         "place",

@@ -9,6 +9,7 @@ from motivemap.functions.vectors import STORED_WIDTH
 from motivemap.operators.app_keys import join_on_app, narrow_to_apps
 from motivemap.operators.dedupe import keep_first
 from motivemap.operators.embeddings import usable_vectors
+from motivemap.operators.joins import broadcast_if_small
 from motivemap.operators.labelling import RuleBook, with_driver_details
 from motivemap.operators.selection import most_installed, with_strict_installs
 from motivemap.sources.builtin_rules import BUILTIN_TABLES
@@ -69,6 +70,15 @@ class Dataset:
         """The ``n`` most popular apps. Installs are read first, so that a number is shuffled."""
         return most_installed(keep_first(with_strict_installs(self.listings)), n)
 
+    def with_texts(self, chosen: DataFrame, *names: str) -> DataFrame:
+        """Fetch listing fields for a few ``chosen`` apps by their ``seq``.
+
+        A second scan is cheaper than shuffling every app's texts only to keep a handful.
+        """
+        return self.listings.select("seq", *names).join(
+            broadcast_if_small(checkpoint(chosen)), "seq"
+        )
+
     @cached_property
     def vectors(self) -> DataFrame:
         """The usable ``embedding`` and its ``call_id`` for each id, in the catalogue or not."""

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from motivemap.functions.installs import known_installs, lenient_installs, strict_installs
 from motivemap.operators.dedupe import keep_first
 from motivemap.operators.ranking import exact_medians, number_rows
-from motivemap.operators.selection import MAP_SIZE, by_popularity, driver_leaders
+from motivemap.operators.selection import (
+    MAP_SIZE,
+    by_popularity,
+    driver_leaders,
+    with_lenient_installs,
+)
 from motivemap.plans.dataset import Dataset
 from motivemap.sources.storage import checkpoint
 
@@ -17,15 +22,19 @@ _PERCENTILE_ACCURACY = 10_000
 
 def top_installed_apps(spark: SparkSession, data_dir: str, n: int = MAP_SIZE) -> DataFrame:
     """Choose the most installed apps, which are the ones that get embedded and mapped."""
-    top = Dataset(spark, data_dir).most_installed(n)
-    return top.select("place", "seq", "original_id", "title", "genre", "installs", "reviews")
+    data = Dataset(spark, data_dir)
+    top = data.most_installed(n).select("place", "seq", "installs", "reviews")
+    texts = ("original_id", "title", "genre")
+    return data.with_texts(top, *texts).select("place", "seq", *texts, "installs", "reviews")
 
 
 def top_five_per_driver(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the five most installed apps of each driver."""
-    return driver_leaders(Dataset(spark, data_dir).classified).select(
-        "motivational_driver", "place", "seq", "title", "genre", "real_installs", "installs"
-    )
+    data = Dataset(spark, data_dir)
+    leaders = driver_leaders(data.rules.classify(with_lenient_installs(data.listings)))
+    standing, texts = ("motivational_driver", "place", "seq"), ("title", "genre", "real_installs")
+    listed = data.with_texts(leaders.select(*standing, "installs"), *texts)
+    return listed.select(*standing, *texts, "installs")
 
 
 def install_rank_shift(spark: SparkSession, data_dir: str, map_size: int = MAP_SIZE) -> DataFrame:

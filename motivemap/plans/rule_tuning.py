@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from motivemap.functions.labels import (
     count_per_driver,
+    driver_index,
+    driver_name,
     drivers_total,
     has_ambiguous_genre,
     leading_driver,
     leading_value,
 )
 from motivemap.functions.text import plain_words, starts_a_word, tags
+from motivemap.operators.dedupe import keep_first
 from motivemap.operators.joins import broadcast_if_small
 from motivemap.operators.labelling import RuleBook, searchable_title
 from motivemap.plans.dataset import Dataset
@@ -68,7 +71,7 @@ def keyword_hit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each keyword matches, decides, overturns the genre or hides in a word."""
     data = Dataset(spark, data_dir)
     hits = (
-        _with_title_hits(data.rules.with_genre_driver(data.catalog), data.rules)
+        _catalog_hits(data.rules.with_genre_driver(data.listings), data.rules)
         .selectExpr("text", "genre_driver", "posexplode(hits) AS (place, hit)")
         .withColumn("at_word_start", starts_a_word("text", "hit.keyword"))
     )
@@ -88,7 +91,7 @@ def keyword_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     rules = RuleBook(genre_rules=None, keyword_rules=data.table("keyword_rules"))
     return (
-        _with_title_hits(data.catalog, rules)
+        _catalog_hits(data.listings, rules)
         .selectExpr("*", "array_distinct(hits.driver) AS drivers")
         .where("size(drivers) > 1")
         .selectExpr(
@@ -110,7 +113,7 @@ def rule_variant_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     ambiguous = has_ambiguous_genre()
-    apps = data.rules.with_genre_driver(data.catalog).withColumns(
+    apps = data.rules.with_genre_driver(data.listings).withColumns(
         {"title": F.lower("title"), "categories": F.when(ambiguous, F.lower("categories"))}
     )
     apps = data.rules.with_keyword_hits(apps, "title", "title_hits")
@@ -121,11 +124,12 @@ def rule_variant_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         "with_categories": F.concat(current, "category_hits"),
         "all_genres": F.col("title_hits"),
     }
+    # Each listing is decided before repeats are removed, so four numbers are shuffled, not texts.
+    outcomes = {"old_driver": current, **variants}
+    decided = apps.withColumns({name: _driver_given(hits) for name, hits in outcomes.items()})
     return (
-        apps.groupBy(
-            _driver_given(current).alias("old_driver"),
-            *[_driver_given(hits).alias(variant) for variant, hits in variants.items()],
-        )
+        keep_first(decided.withColumns({name: driver_index(name) for name in outcomes}))
+        .groupBy(*[driver_name(name).alias(name) for name in outcomes])
         .count()
         .unpivot(["old_driver", "count"], list(variants), "variant", "new_driver")
         .groupBy("variant", "old_driver", "new_driver")
@@ -176,10 +180,10 @@ def keyword_candidates(
     return data.rules.with_keyword_hits(words, "word").where("size(hits) = 0").drop("hits")
 
 
-def _with_title_hits(apps: DataFrame, rules: RuleBook) -> DataFrame:
+def _catalog_hits(listings: DataFrame, rules: RuleBook) -> DataFrame:
     """The apps that keywords apply to, with the lower-cased title as ``text`` and its ``hits``."""
-    ambiguous = apps.where(has_ambiguous_genre()).withColumn("text", searchable_title())
-    return rules.with_keyword_hits(ambiguous, "text")
+    apps = keep_first(listings.withColumn("text", searchable_title()))
+    return rules.with_keyword_hits(apps.where("text IS NOT NULL"), "text")
 
 
 def _driver_given(hits: Column) -> Column:

@@ -16,7 +16,7 @@ from motivemap.operators.listing_records import (
     parse_listing_lines,
     rejected_lines,
 )
-from motivemap.operators.selection import driver_leaders
+from motivemap.operators.selection import driver_leaders, with_lenient_installs
 from motivemap.operators.versioned import VersionedTable
 from motivemap.plans.dataset import Dataset
 from motivemap.sources.schemas import LABELS, LISTING
@@ -190,7 +190,7 @@ class DriverLeaders(_CatalogFollower):
                 candidates = candidates.unionByName(leaders)
             else:
                 candidates = self.catalog.read(before=number + 1)
-        self._leaders.replace(number, driver_leaders(candidates))
+        self._leaders.replace(number, driver_leaders(with_lenient_installs(candidates)))
 
     def result(self) -> DataFrame:
         return self._leaders.read().select(

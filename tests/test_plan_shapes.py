@@ -4,7 +4,14 @@ import re
 
 import pytest
 
+from motivemap.operators.selection import (
+    driver_leaders,
+    head_sample,
+    random_sample,
+    with_lenient_installs,
+)
 from motivemap.plans import audit, classification, dashboard, embedding, listings, popularity
+from motivemap.plans.dataset import Dataset
 from tests.support import physical_plan
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -32,14 +39,22 @@ def test_joins_on_the_app_reuse_the_shuffle_of_each_side(spark, sample, job):
     assert shuffles(physical_plan(job(spark, sample))) == 2
 
 
-@pytest.mark.parametrize("job", [popularity.top_five_per_driver, audit.audit_sample_head])
-def test_each_task_trims_its_share_of_a_driver_before_the_shuffle(spark, sample, job):
-    assert re.search(r"WindowGroupLimit.*Partial", physical_plan(job(spark, sample)))
+@pytest.mark.parametrize("choose", [driver_leaders, head_sample, random_sample])
+def test_each_task_trims_its_share_of_a_driver_before_the_shuffle(spark, sample, choose):
+    apps = with_lenient_installs(Dataset(spark, sample).classified)
+    assert re.search(r"WindowGroupLimit.*Partial", physical_plan(choose(apps)))
+
+
+def test_the_most_installed_apps_need_no_sort(spark, sample):
+    plan = physical_plan(Dataset(spark, sample).most_installed(100).select("seq", "place"))
+    assert "TakeOrderedAndProject" in plan and not re.search(
+        "rangepartitioning|SortAggregate", plan
+    )
 
 
-def test_the_most_installed_apps_need_no_full_sort(spark, sample):
-    plan = physical_plan(popularity.top_installed_apps(spark, sample))
-    assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+@pytest.mark.parametrize("job", [popularity.top_installed_apps, audit.audit_sample_head])
+def test_texts_of_chosen_apps_are_fetched_without_a_shuffle(spark, sample, job):
+    assert shuffles(physical_plan(job(spark, sample))) == 0
 
 
 def test_replies_are_decoded_once_and_without_a_shuffle(spark, sample):
