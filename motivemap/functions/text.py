@@ -1,6 +1,7 @@
 """Trimming, splitting and assembling text."""
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Sequence
 from string import Formatter
 
 from pyspark.sql import Column
@@ -28,6 +29,18 @@ def sql_strings(texts: Iterable[str]) -> str:
     return ", ".join(map(sql_string, texts))
 
 
+def sql_contains_any(column: str, pieces: Sequence[str]) -> str:
+    """Spark SQL for whether a column contains any of some literal, non-empty ``pieces``.
+
+    A chain of ``contains`` calls would soon generate a method too long for the JVM to compile.
+    This is one pattern instead, which rejects most places by their first two characters.
+    """
+    openings = list(zip(*pieces))[:2]
+    guard = "".join(f"[{re.escape(''.join(sorted(set(letters))))}]" for letters in openings)
+    pattern = f"(?={guard})(?:{'|'.join(map(re.escape, pieces))})"
+    return f"{column} RLIKE {sql_string(pattern)}"
+
+
 def strip(text: Column | str, characters: str) -> Column:
     """``text`` without any of ``characters`` at either end."""
     return F.btrim(text, F.lit(characters))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from motivemap.errors import ConfigurationError
 from motivemap.functions.labels import driver_index, has_ambiguous_genre, is_driver
-from motivemap.functions.text import sql_string, sql_strings
+from motivemap.functions.text import sql_contains_any, sql_string, sql_strings
 from motivemap.operators.dedupe import keep_first
 from motivemap.operators.joins import lookup_join
 from motivemap.operators.substrings import candidate_pieces
@@ -90,8 +90,10 @@ class RuleBook:
             f"'{rule.motivational_driver}' AS driver)"
             for rule in self._keywords
         )
+        has_hits = sql_contains_any(text, [rule.keyword for rule in self._keywords])
         hits = f"filter(array({rules}), rule -> contains({text}, rule.keyword))"
-        return rows.withColumn(name, F.expr(hits if rules else _NO_HITS))
+        found = f"if({has_hits}, {hits}, {_NO_HITS})" if rules else _NO_HITS
+        return rows.withColumn(name, F.expr(found))
 
     def _with_outcome(self, listings: DataFrame) -> DataFrame:
         titled = self.with_genre_driver(listings).withColumn("_title", searchable_title())
@@ -108,7 +110,7 @@ class RuleBook:
             hits = self.with_keyword_hits(titled, "_title", "_hits")
             return hits.withColumn("_keyword_driver", F.expr("get(_hits, 0).driver")).drop("_hits")
         cases = [
-            (" OR ".join(f"contains(_title, {sql_string(rule.keyword)})" for rule in rules), driver)
+            (sql_contains_any("_title", [rule.keyword for rule in rules]), driver)
             for driver, rules in _runs_by_driver(self._keywords)
         ]
         return titled.withColumn("_keyword_driver", _first_case(cases))

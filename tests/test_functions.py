@@ -98,6 +98,12 @@ def test_sql_strings_survive_the_parser(spark):
     assert list(spark.range(1).selectExpr(*map(text.sql_string, values)).first()) == values
 
 
+def test_pieces_are_searched_for_literally(evaluate):
+    condition = F.expr(text.sql_contains_any("value", ["c++", "a.b", "it's $5", "x|y", "é\\"]))
+    texts = ["my c++", "a.b", "it's $5!", "x|y", "café\\", "cc", "axb", "x", None]
+    assert evaluate(lambda _: condition, texts) == [True] * 5 + [False] * 3 + [None]
+
+
 def test_word_starts_treat_the_piece_literally(evaluate):
     texts = ["c++", "abc++", "abc++ 1c++", "ccc", None]
     found = evaluate(lambda value: text.starts_a_word(value, F.lit("c++")), texts)

@@ -44,6 +44,15 @@ def test_a_hot_key_is_spread_over_tasks_without_changing_the_join(spark, how):
     assert max(tasks.values()) < 2000 / 3
 
 
+@pytest.mark.parametrize("rows_per_slice", [50, 10_000], ids=["hot key", "no hot key"])
+def test_rows_settled_once_join_any_number_of_lookups(spark, rows_per_slice):
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 7, id) AS key")
+    with HotKeys.of(rows, ["key"], rows_per_slice).repeated_join(rows, "id") as rows_with:
+        for size in (10, 2000):
+            lookup = spark.range(size).selectExpr("id AS key", f"id + {size} AS value")
+            assert_same_table(rows_with(lookup), rows.join(lookup, "key"))
+
+
 def test_only_small_tables_are_marked_for_broadcast(spark):
     plans = [
         physical_plan(

@@ -39,6 +39,17 @@ def test_layout_of_all_vectors_keeps_neighbours_close(spark, data_dir):
     assert brute_force.trustworthiness(brute_force.scores(vectors), found[:, 1:]) >= 0.94
 
 
+def test_a_far_outlier_spoils_neither_the_layout_nor_its_repeatability(spark, sample, inputs):
+    vectors = np.vstack([brute_force.stored_vectors(sample)[1], np.full(64, 1e6)])
+    data_dir = inputs(app_vectors=calls(vectors))
+    first, second = (
+        brute_force.columns(semantic_map.layout_all_vectors(spark, data_dir), "call_id", *XY)
+        for _ in range(2)
+    )
+    assert brute_force.trustworthiness(brute_force.scores(vectors), first) >= 0.94
+    np.testing.assert_allclose(first, second, atol=1e-3)
+
+
 def test_epochs_bring_more_true_neighbours_together_than_the_landmarks_alone(spark):
     vectors = brute_force.scores(
         np.random.default_rng(0).normal(size=(3000, 10)) * np.arange(1, 11)
@@ -95,19 +106,26 @@ def test_spectral_layout_is_nearly_optimal(spark, data_dir):
     assert_nearly_optimal_spectral_layout(spark, data_dir)
 
 
-@pytest.mark.parametrize("case", ["islands", "all equal", "tiny"])
+@pytest.mark.parametrize("case", ["islands", "all equal", "tiny", "smallest"])
 def test_spectral_layout_of_odd_graphs(spark, inputs, case):
     cloud = np.random.default_rng(0).normal(size=(600, 64))
     cloud[:100, 0] += 30
-    vectors = {"islands": cloud, "all equal": np.ones((120, 64)), "tiny": cloud[-40:]}[case]
+    vectors = {
+        "islands": cloud,
+        "all equal": np.ones((120, 64)),
+        "tiny": cloud[-33:],
+        "smallest": cloud[-11:],
+    }[case]
     assert_nearly_optimal_spectral_layout(spark, inputs(app_vectors=calls(vectors)))
 
 
 def lowest_connected(linked: np.ndarray) -> np.ndarray:
     lowest = np.arange(len(linked))
-    while not np.array_equal(lowest, lowest := np.where(linked, lowest, len(linked)).min(axis=1)):
-        pass
-    return lowest
+    while True:
+        lower = np.where(linked, lowest, len(linked)).min(axis=1)
+        if np.array_equal(lower, lowest):
+            return lowest
+        lowest = lower
 
 
 def test_components_of_chains_and_a_hub_merged_in_small_pieces(spark):
