@@ -17,6 +17,22 @@ SELECT call_id, original_id, median(x) AS embedding_x, median(y) AS embedding_y,
 FROM links GROUP BY 1, 2
 """
 
+KEPT_NEIGHBOURS = f"""
+WITH m AS MATERIALIZED (
+    SELECT seq, motivational_driver, vector, [embedding_x, embedding_y] AS spot
+    FROM ({MAPPED}) c JOIN ({VECTORS}) v ON c.original_id IS NOT DISTINCT FROM v.original_id
+),
+links AS (
+    SELECT a.seq, a.motivational_driver,
+           row_number() OVER (app ORDER BY list_distance(a.spot, b.spot), b.seq) <= 10 AS kept
+    FROM m a JOIN m b ON a.seq != b.seq WINDOW app AS (PARTITION BY a.seq)
+    QUALIFY row_number() OVER (app ORDER BY list_distance(a.vector, b.vector), b.seq) <= 10
+)
+SELECT motivational_driver, count(DISTINCT seq) AS n_apps, count(*) AS n_links,
+       count(*) FILTER (kept) AS n_kept, n_kept / n_links AS kept_share
+FROM links GROUP BY 1
+"""
+
 REGIONS = f"""
 WITH RECURSIVE m AS MATERIALIZED (
     SELECT seq, motivational_driver, embedding_x AS x, embedding_y AS y FROM ({MAPPED})

@@ -3,11 +3,11 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from motivemap.errors import MissingTableError, SchemaError
 from motivemap.sources.schemas import INPUT_TABLES, Schema, ddl
+from motivemap.sources.storage import exists
 
 # Stored types that can be read as the declared type without loss.
 _READABLE_AS = {
@@ -30,13 +30,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     fallback label, so the stored schema is checked first.
     """
     path, schema = table_path(data_dir, name), INPUT_TABLES[name]
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise MissingTableError(f"The input table {name} was not found at {path}.") from None
-        raise
-    require_columns(stored, schema, path)
+    if not exists(spark, path):
+        raise MissingTableError(f"The input table {name} was not found at {path}.")
+    require_columns(spark.read.parquet(path), schema, path)
     return spark.read.schema(ddl(schema)).parquet(path)
 
 

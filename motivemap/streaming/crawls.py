@@ -18,7 +18,7 @@ from motivemap.streaming.runner import for_each_batch, replay
 def stream_catalog_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the classified catalogue, and run ``CatalogUpdates`` over the stored crawls."""
+    """Store the classified catalogue, and stream the crawls into it through ``CatalogUpdates``."""
     data = Dataset(spark, data_dir)
     job = CatalogUpdates(spark, output_folder(spark, output_dir, "stream-upsert"), data.rules)
     job.start_from(data.classified)

@@ -29,7 +29,7 @@ from motivemap.streaming.totals import add_up, totals_table
 def stream_classify_listings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Run ``ListingIntake`` over the stored raw records."""
+    """Stream the stored raw records through ``ListingIntake``, which parses and labels them."""
     folder = output_folder(spark, output_dir, "stream-intake")
     return replay(ListingIntake(spark, folder, Dataset(spark, data_dir).rules), data_dir)
 
@@ -37,14 +37,14 @@ def stream_classify_listings(
 def stream_dedupe_first(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Run ``FirstListings`` over the stored listings."""
+    """Stream the stored listings through ``FirstListings``, which keeps the first of each id."""
     return replay(FirstListings(spark, output_folder(spark, output_dir, "stream-first")), data_dir)
 
 
 def stream_driver_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Run ``DriverCounts`` over the stored listings."""
+    """Stream the stored listings through ``DriverCounts``, for the dashboard's live counts."""
     folder = output_folder(spark, output_dir, "stream-counts")
     return replay(DriverCounts(spark, folder, Dataset(spark, data_dir).rules), data_dir)
 
@@ -52,7 +52,7 @@ def stream_driver_counts(
 def stream_top_five_per_driver(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Run ``DriverLeaders`` over the stored listings."""
+    """Stream the stored listings through ``DriverLeaders``, for the dashboard's live top lists."""
     folder = output_folder(spark, output_dir, "stream-leaders")
     return replay(DriverLeaders(spark, folder, Dataset(spark, data_dir).rules), data_dir)
 

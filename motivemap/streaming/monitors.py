@@ -1,8 +1,11 @@
 """Figures per driver that are kept current from streams about already classified apps."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import ClassVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,7 +18,7 @@ from motivemap.operators.versioned import VersionedTable
 from motivemap.plans.dataset import Dataset
 from motivemap.sources.schemas import LABELS
 from motivemap.sources.sinks import replace_table
-from motivemap.sources.storage import cached, checkpoint, output_folder
+from motivemap.sources.storage import checkpoint, output_folder
 from motivemap.streaming.runner import for_each_batch, replay
 from motivemap.streaming.totals import add_up, totals_table
 
@@ -23,7 +26,7 @@ from motivemap.streaming.totals import add_up, totals_table
 def stream_audit_agreement(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Run ``DailyAgreement`` over the stored replies."""
+    """Stream the stored replies through ``DailyAgreement``, to see whether agreement drifts."""
     folder = output_folder(spark, output_dir, "stream-agreement")
     return replay(DailyAgreement(spark, folder, _stored_labels(spark, data_dir, folder)), data_dir)
 
@@ -31,7 +34,7 @@ def stream_audit_agreement(
 def stream_attention_hourly(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Run ``HourlyAttention`` over the stored telemetry."""
+    """Stream the stored telemetry through ``HourlyAttention``, for hourly time per driver."""
     folder = output_folder(spark, output_dir, "stream-attention")
     return replay(HourlyAttention(spark, folder, _stored_labels(spark, data_dir, folder)), data_dir)
 
@@ -54,15 +57,15 @@ class DailyAgreement:
     def process(self, batch: DataFrame, number: int) -> None:
         # Equal verdicts are counted before the join, so a much-judged app brings few rows to it.
         verdict = ("status", "llm_psychographic", "llm_driver")
-        with cached(batch.groupBy("original_id", "reply_date", *verdict).count()) as tallies:
-            judged = join_on_app(tallies, narrow_to_apps(self.classified, tallies))
-            figures = judged.withColumn("matches", verdict_matches()).selectExpr(
-                *self.keys,
-                "count AS n_replies",
-                "if(status = 'parsed', 0, count) AS n_errors",
-                "if(matches, count, 0) AS n_matched",
-            )
-            self._totals.commit(number, add_up(figures, self.keys))
+        tallies = checkpoint(batch.groupBy("original_id", "reply_date", *verdict).count())
+        judged = join_on_app(tallies, narrow_to_apps(self.classified, tallies))
+        figures = judged.withColumn("matches", verdict_matches()).selectExpr(
+            *self.keys,
+            "count AS n_replies",
+            "if(status = 'parsed', 0, count) AS n_errors",
+            "if(matches, count, 0) AS n_matched",
+        )
+        self._totals.commit(number, add_up(figures, self.keys))
 
     def result(self) -> DataFrame:
         return self._totals.read().selectExpr(
@@ -91,7 +94,7 @@ class HourlyAttention:
     keys: ClassVar[tuple[str, ...]] = ("hour_start", "motivational_driver")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        logs = valid_logs(stream).drop("user_id")
+        logs = _thin_out_copies(valid_logs(stream).drop("user_id"))
         if self.max_lateness is None:
             logs = logs.dropDuplicates(["log_id"])
         else:
@@ -119,6 +122,20 @@ class HourlyAttention:
         return totals_table(self.spark, f"{self.folder}/attention", self.keys)
 
 
+def _thin_out_copies(logs: DataFrame) -> DataFrame:
+    """Drop the copies of a record that are read together.
+
+    In a stream, ``dropDuplicates`` shuffles every copy to one task, which a client that resends
+    a record without end would swamp.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["log_id"].to_numpy(), return_index=True)[1])
+
+    return logs.mapInArrow(first_copies, logs.schema)
+
+
 def _stored_labels(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """The catalogue's labels as a narrow table, so that batches don't classify it again."""
     labels = Dataset(spark, data_dir).classified.select(APP_KEY, "original_id", *LABELS)
