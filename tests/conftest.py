@@ -12,6 +12,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "4m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = start_session("local[*]", settings)
