@@ -5,6 +5,7 @@
 3. Otherwise the app falls back to Achievement.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import groupby
@@ -154,7 +155,7 @@ def _load_if_short(rules: DataFrame | None, order: str, limit: int) -> list[Row]
     return loaded if is_short else None
 
 
-def _runs_by_driver(rules: list[Row]):
+def _runs_by_driver(rules: list[Row]) -> Iterator[tuple[str, Iterator[Row]]]:
     return groupby(rules, key=lambda rule: rule.motivational_driver)
 
 

@@ -1,6 +1,6 @@
 """Use-time telemetry by driver: where people's attention goes, as opposed to where the apps are."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from motivemap.functions.labels import leading_driver
@@ -141,7 +141,7 @@ def _labelled_once(logs: DataFrame, data: Dataset) -> DataFrame:
     )
 
 
-def _by_trailing_week(days: DataFrame):
+def _by_trailing_week(days: DataFrame) -> GroupedData:
     """Group daily rows by every date whose week they fall in; ``age`` is 0 on their own date."""
     repeated = days.selectExpr("*", f"explode(sequence(0, {_DAYS_PER_WEEK - 1})) AS age")
     return repeated.groupBy(
