@@ -39,6 +39,13 @@ def test_layout_of_all_vectors_keeps_neighbours_close(spark, data_dir):
     assert brute_force.trustworthiness(brute_force.scores(vectors), found[:, 1:]) >= 0.94
 
 
+def test_even_vectors_without_any_structure_get_a_trustworthy_map(spark, inputs):
+    data_dir = inputs(app_vectors=calls(np.random.default_rng(0).normal(size=(1000, 64))))
+    layout = brute_force.columns(semantic_map.layout_all_vectors(spark, data_dir), "call_id", *XY)
+    scores = brute_force.scores(brute_force.stored_vectors(data_dir)[1])
+    assert brute_force.trustworthiness(scores, layout) >= 0.9
+
+
 def test_a_far_outlier_spoils_neither_the_layout_nor_its_repeatability(spark, sample, inputs):
     vectors = np.vstack([brute_force.stored_vectors(sample)[1], np.full(64, 1e6)])
     data_dir = inputs(app_vectors=calls(vectors))
