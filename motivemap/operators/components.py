@@ -66,11 +66,16 @@ def _roots(edges: pa.Table) -> pa.RecordBatch:
     nodes, first, index = np.unique(ends, return_index=True, return_inverse=True)
     by_lot = np.argsort(lots[first], kind="stable")
     nodes, (a, b) = nodes[by_lot], np.split(np.argsort(by_lot)[index], 2)
-    root = np.arange(len(nodes))
+    return pa.record_batch({"node": nodes, "root": nodes[lowest_connected(a, b, len(nodes))]})
+
+
+def lowest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For each of the nodes 0 to ``size - 1``, the lowest one that the edges ``a, b`` lead to."""
+    root = np.arange(size)
     while len(a):
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(root, root[root]):
             root = root[root]
         apart = root[a] != root[b]
         a, b = root[a][apart], root[b][apart]
-    return pa.record_batch({"node": nodes, "root": nodes[root]})
+    return root

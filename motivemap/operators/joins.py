@@ -12,6 +12,7 @@ from motivemap.sources.storage import cached
 from motivemap.sources.tables import literal_table
 
 ROWS_PER_SLICE = 20_000
+SAMPLED_PER_SLICE = 10
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -45,7 +46,7 @@ def split_by_keys(
 class HotKeys:
     """The join keys that are too common for one task, and how many slices each is cut into.
 
-    Measuring costs one pass over the key columns and can serve several joins. It decides only
+    Measuring shuffles only a thin sample of the keys and can serve several joins. It decides only
     where rows are processed, so it may be done on any table with a similar spread of keys.
     """
 
@@ -60,11 +61,13 @@ class HotKeys:
         # A key outside the commonest this many fills under a quarter of an average task, and so
         # does a slice of a key that is cut into this many.
         enough = 4 * shuffle_partitions(rows.sparkSession)
-        counts = rows.groupBy(F.xxhash64(*on).alias("_key_hash")).count()
-        hot = counts.where(f"count > {rows_per_slice}").orderBy(F.desc("count")).take(enough)
+        per_slice = min(SAMPLED_PER_SLICE, rows_per_slice)
+        keys = rows.select(F.xxhash64(*on).alias("_key_hash"))
+        counts = keys.sample(per_slice / rows_per_slice, seed=0).groupBy("_key_hash").count()
+        hot = counts.where(f"count > {per_slice}").orderBy(F.desc("count")).take(enough)
         if not hot:
             return cls(tuple(on), None)
-        cuts = [(key, min(ceil(count / rows_per_slice), enough)) for key, count in hot]
+        cuts = [(key, min(ceil(count / per_slice), enough)) for key, count in hot]
         schema = {"_key_hash": "bigint", "_slices": "int"}
         return cls(tuple(on), literal_table(rows.sparkSession, cuts, schema))
 
@@ -115,7 +118,12 @@ class HotKeys:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Measure the hot keys of ``rows`` and join once. Key types must agree on both sides."""
-    return HotKeys.of(rows, on).join(rows, lookup, spread_by, how)
+    return HotKeys.of(rows, on, rows_per_slice).join(rows, lookup, spread_by, how)

@@ -65,9 +65,9 @@ class VersionedTable:
         stored = self.spark.read.schema(rows.schema).parquet(*self._parts(before))
         return self.merge(split_by_keys(stored, rows, self.key)[0])
 
-    def latest_version(self) -> int | None:
-        """The highest finished version, if there is one."""
-        return next((version for version, _ in self._finished(before=None)), None)
+    def latest_version(self, before: int | None = None) -> int | None:
+        """The highest finished version, overall or ``before`` another, if there is one."""
+        return next((version for version, _ in self._finished(before)), None)
 
     def _parts(self, before: int | None) -> list[str]:
         """The folders that make up the table, newest first and so ending in the snapshot."""

@@ -43,6 +43,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
+def materialize(rows: DataFrame, name: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that later steps read only the columns they need."""
+    path = output_folder(rows.sparkSession, None, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` until the block ends. Their lineage stays, so a lost part is recomputed."""
