@@ -19,3 +19,7 @@ class DuplicateKeyError(MotivemapError):
 
 class ConfigurationError(MotivemapError):
     """A setting or a rule is missing or makes no sense."""
+
+
+class ConvergenceError(MotivemapError):
+    """An iteration ran out of steps before it settled."""

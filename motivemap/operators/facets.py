@@ -76,6 +76,15 @@ def find_all_first(apps: DataFrame, searches: DataFrame) -> DataFrame:
     )
 
 
+def view_edges(radius: float = VIEW_RADIUS) -> dict[str, Column]:
+    """``min_x``, ``max_x``, ``min_y`` and ``max_y`` of the square around each row's position."""
+    return {
+        f"{end}_{axis}": F.col(f"embedding_{axis}") + offset
+        for axis in "xy"
+        for end, offset in (("min", -radius), ("max", radius))
+    }
+
+
 def in_viewport(apps: DataFrame, x: float, y: float, radius: float = VIEW_RADIUS) -> DataFrame:
     """The apps in the square around one point, edges included."""
     return apps.where(

@@ -9,42 +9,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motivemap.functions.labels import count_per_driver, leading_driver
+from motivemap.operators.joins import lookup_join
 from motivemap.sources.storage import checkpoint
 from motivemap.taxonomy import DRIVERS
 
-# Terms are hashed into this many buckets, which bounds the model whatever the vocabulary is.
-TERM_BUCKETS = 2**20
 # A term's own counts weigh as much as the overall shares once it has been seen this often.
 PRIOR_STRENGTH = 8
 
-# Every row has this bucket, so it counts the examples and carries the prior.
-_ALWAYS = -1
+# Every row is given the empty term, which so counts the examples and carries the prior.
+_IS_PRIOR = "term = ''"
 
 
 def fit_term_model(examples: DataFrame, terms: str, driver: str) -> DataFrame:
-    """Per ``bucket`` of terms, the log evidence for each driver, in columns named after them."""
-    buckets = examples.select(_buckets(terms), driver)
-    counts = checkpoint(buckets.groupBy("bucket").agg(*count_per_driver(driver)))
-    totals = counts.where(f"bucket = {_ALWAYS}").first() or dict.fromkeys(DRIVERS, 0)
+    """Per ``term``, the log evidence for each driver, in columns named after them."""
+    occurrences = examples.select(_each_term(terms), driver)
+    counts = checkpoint(occurrences.groupBy("term").agg(*count_per_driver(driver)))
+    totals = counts.where(_IS_PRIOR).first() or dict.fromkeys(DRIVERS, 0)
     n_examples = sum(totals[name] for name in DRIVERS)
     shares = {name: (totals[name] + 1) / (n_examples + len(DRIVERS)) for name in DRIVERS}
     evidence = [
-        f"ln(if(bucket = {_ALWAYS}, {share}D, 1 + {name} / {PRIOR_STRENGTH * share}D)) AS {name}"
+        f"ln(if({_IS_PRIOR}, {share}D, 1 + {name} / {PRIOR_STRENGTH * share}D)) AS {name}"
         for name, share in shares.items()
     ]
-    return counts.selectExpr("bucket", *evidence)
+    return counts.selectExpr("term", *evidence)
 
 
 def predict_from_terms(rows: DataFrame, terms: str, model: DataFrame) -> DataFrame:
     """Replace ``terms`` by ``predicted_driver`` and its probability, ``confidence``.
 
-    The other columns have to tell the rows apart.
+    The first of the other columns has to tell the rows apart.
     """
     others = [name for name in rows.columns if name != terms]
     odds = " + ".join(f"exp({name} - greatest({', '.join(DRIVERS)}))" for name in DRIVERS)
+    occurrences = checkpoint(rows).select(*others, _each_term(terms))
     return (
-        rows.select(*others, _buckets(terms))
-        .join(F.broadcast(model), "bucket", "left")
+        lookup_join(occurrences, model, ["term"], spread_by=others[0])
         .groupBy(*others)
         .agg(*[F.expr(f"sum(coalesce({name}, 0)) AS {name}") for name in DRIVERS])
         .select(
@@ -55,6 +54,5 @@ def predict_from_terms(rows: DataFrame, terms: str, model: DataFrame) -> DataFra
     )
 
 
-def _buckets(terms: str) -> Column:
-    hashed = f"transform({terms}, term -> pmod(xxhash64(term), {TERM_BUCKETS}))"
-    return F.expr(f"explode(array_distinct(array_append({hashed}, {_ALWAYS}))) AS bucket")
+def _each_term(terms: str) -> Column:
+    return F.expr(f"explode(array_distinct(array_append({terms}, ''))) AS term")

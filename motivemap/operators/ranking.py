@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from motivemap.sources.storage import checkpoint
 
 Order = Sequence[Column | str]
 
+_SHARES_PER_GROUP = 1024
+
 
 def first_n(rows: DataFrame, order: Order, n: int) -> DataFrame:
     """The first ``n`` rows with their ``place``, from 1. Only those ``n`` meet in one task."""
@@ -19,9 +21,16 @@ def first_n(rows: DataFrame, order: Order, n: int) -> DataFrame:
 def first_n_per_group(rows: DataFrame, groups: Order, order: Order, n: int) -> DataFrame:
     """The first ``n`` rows of each group with their ``place``, from 1.
 
-    For ``n`` up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000), each task cuts its
-    own share of a group down to ``n`` rows before the shuffle.
+    For a small ``n``, Spark has each task cut its own share of a group down before the shuffle.
+    For a larger one the shares are cut down in a step of their own.
     """
+    if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        shares = rows.withColumn("_share", F.spark_partition_id() % _SHARES_PER_GROUP)
+        rows = _placed(shares, [*groups, "_share"], order, n).drop("_share")
+    return _placed(rows, groups, order, n)
+
+
+def _placed(rows: DataFrame, groups: Order, order: Order, n: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return rows.withColumn("place", place).where(f"place <= {n}")
 
@@ -60,6 +69,27 @@ def number_rows(rows: DataFrame, order: Order, name: str, groups: Sequence[str]
     )
 
 
+def with_earlier_maxima(ranged: DataFrame, **values: Column) -> DataFrame:
+    """Give each row of ``in_ranges`` the largest of each of ``values`` in all rows before it.
+
+    A struct that starts with the columns of the order is largest in the last row that has one.
+    """
+
+    def before(window: WindowSpec) -> WindowSpec:
+        return window.rowsBetween(Window.unboundedPreceding, -1)
+
+    across = before(Window.orderBy("_range"))
+    inside = before(Window.partitionBy("_range").orderBy("_row"))
+    # One row per task, however large the table is.
+    carried = (
+        ranged.groupBy("_range")
+        .agg(*[F.max(value).alias(name) for name, value in values.items()])
+        .select("_range", *[F.max(name).over(across).alias(name) for name in values])
+    )
+    running = {name: F.greatest(name, F.max(value).over(inside)) for name, value in values.items()}
+    return ranged.join(F.broadcast(carried), "_range").withColumns(running)
+
+
 def exact_medians(histogram: DataFrame) -> DataFrame:
     """The ``median`` of each ``group`` of a table of ``(group, value, frequency)``.
 

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motivemap.functions.labels import is_driver
 from motivemap.functions.text import ASCII_SPACE, strip
 from motivemap.operators.dedupe import keep_last
 
@@ -40,9 +41,10 @@ def with_verdicts(replies: DataFrame) -> DataFrame:
         "llm_driver": F.expr("if(status = 'parsed', _values[1], 'ERROR')"),
         "llm_reasoning": F.expr(reasoning),
     }
+    braced = F.regexp_extract(F.expr("coalesce(response, '')"), r"(?s)^[^{]*+(\{.*\})", 1)
     return (
         replies.withColumn("_text", strip(F.expr("coalesce(response, '')"), ASCII_SPACE))
-        .withColumn("_values", F.arrow_udf(_decode_batch, "array<string>")("_text"))
+        .withColumn("_values", F.arrow_udf(_decode_batch, "array<string>")(braced))
         .withColumn("status", F.expr(status))
         .withColumns(verdict)
         .drop("response", "_text", "_values")
@@ -61,6 +63,15 @@ def verdict_matches() -> Column:
     )
 
 
+def judged_driver() -> Column:
+    """The judge's driver: ``ERROR`` for an unreadable reply, and ``OTHER`` for an unknown label."""
+    return (
+        F.when(F.expr("status != 'parsed'"), "ERROR")
+        .when(is_driver("llm_driver"), F.col("llm_driver"))
+        .otherwise("OTHER")
+    )
+
+
 def _decode_batch(texts: pa.Array) -> pa.Array:
     """Decode in Python, because Spark's JSON functions ignore text after the first object."""
     # Numbers are never used, and as floats they may have any number of digits.
@@ -71,7 +82,7 @@ def _decode_batch(texts: pa.Array) -> pa.Array:
 def _decode(decoder: json.JSONDecoder, text: str) -> list[str | None] | None:
     """The values of ``_KEYS``: empty if missing, None if not text. None for invalid JSON."""
     try:
-        verdict = decoder.decode(text[text.index("{") : text.rindex("}") + 1])
+        verdict = decoder.decode(text)
     except (ValueError, RecursionError):
         return None
     values = (verdict.get(key, "") for key in _KEYS)

@@ -8,20 +8,21 @@ from motivemap.operators.labelling import RuleBook
 from motivemap.plans.dataset import Dataset
 from motivemap.sources import builtin_rules
 from motivemap.sources.schemas import DETAILS, LABELLED_APPS, LABELS
-from motivemap.sources.sinks import replace_table
+from motivemap.sources.sinks import replace_if_sound
 from motivemap.sources.storage import output_folder
+from motivemap.sources.tables import DataDir
 
 
 def classify_catalog(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Keep one listing per app, label it, and replace the table ``labelled_apps``."""
-    apps = require_unique_ids(Dataset(spark, data_dir).detailed)
+    apps = Dataset(spark, data_dir).detailed.select("seq", *LABELLED_APPS)
     folder = output_folder(spark, output_dir, "classify")
-    return replace_table(apps.select("seq", *LABELLED_APPS), f"{folder}/labelled_apps")
+    return replace_if_sound(apps, f"{folder}/labelled_apps", require_unique_ids)
 
 
-def classify_builtin_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_builtin_keywords(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Label the catalogue for users who have genre rules but no keyword table."""
     data = Dataset(spark, data_dir)
     rules = RuleBook(data.table("genre_rules"), builtin_rules.keyword_rules(spark))
@@ -30,13 +31,13 @@ def classify_builtin_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def classify_builtin_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_builtin_rules(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Label the catalogue for users who have nothing but listings."""
     apps = Dataset(spark, data_dir, builtin_rules=True).detailed
     return apps.select("seq", "original_id", *LABELS, *DETAILS, "classification_method")
 
 
-def method_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def method_distribution(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Measure how much of the catalogue each of the six kinds of rule resolves."""
     counts = Dataset(spark, data_dir).classified.groupBy("classification_method").count()
     return counts.selectExpr(
@@ -46,7 +47,7 @@ def method_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def class_driver_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_driver_shares(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count and rank the apps of each class and each driver, with their share to two decimals."""
     # Whole-number arithmetic, because a double can land just below an exact half.
     hundredths = "(20000 * n_apps + total) div (2 * total)"

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from motivemap.functions import display
 from motivemap.functions.labels import count_per_driver
 from motivemap.operators.app_keys import APP_KEY
-from motivemap.operators.labelling import with_driver_details
 from motivemap.operators.selection import driver_leaders, with_lenient_installs
 from motivemap.plans.dataset import HAS_POSITION, Dataset
 from motivemap.sources.schemas import COORDINATES, DETAILS, LABELS
 from motivemap.sources.sinks import read_output, replace_table
 from motivemap.sources.storage import output_folder
+from motivemap.sources.tables import DataDir
 from motivemap.taxonomy import CLASSES, DRIVERS
 
 _FEED_COLUMNS = (
@@ -22,33 +22,35 @@ _FEED_COLUMNS = (
 )
 
 
-def dashboard_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dashboard_stats(
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
+) -> DataFrame:
     """Store the classified catalogue with its positions, and compute its ``statistics``."""
     data = Dataset(spark, data_dir)
     return statistics(_stored(data.with_positions(data.classified), output_dir))
 
 
 def dashboard_map_points(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Store the classified catalogue with its positions, and return its ``map_feed``."""
     data = Dataset(spark, data_dir)
     return map_feed(_stored(data.with_positions(data.detailed), output_dir))
 
 
-def dashboard_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_payload(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give the statistics as the one nested JSON document that a front end loads."""
     data = Dataset(spark, data_dir)
     return as_json(statistics(data.with_positions(data.classified)))
 
 
-def attach_coords(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_coords(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Put map coordinates on the whole catalogue, keeping the apps that have none."""
     data = Dataset(spark, data_dir)
     return data.with_positions(data.catalog).select("seq", "original_id", "title", *COORDINATES)
 
 
-def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_cards(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give the six headline counts, each also as text with thousands separators."""
     data = Dataset(spark, data_dir)
     counts = _headline_counts(data.with_positions(data.classified))
@@ -56,15 +58,14 @@ def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return cards.withColumn("display", display.with_thousands("n_apps"))
 
 
-def hover_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def hover_points(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give the position, colour and hover label of every point of the scatter plot."""
     return scatter_points(Dataset(spark, data_dir).mapped)
 
 
-def detail_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def detail_cards(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give the texts of the card that opens when a mapped app is clicked."""
-    data = Dataset(spark, data_dir)
-    return cards_of(with_driver_details(data.mapped, data.table("driver_profiles")))
+    return cards_of(Dataset(spark, data_dir).mapped_details)
 
 
 def statistics(classified_apps: DataFrame) -> DataFrame:

@@ -1,42 +1,59 @@
 """A folder of input tables, and the views of it that most jobs start from."""
 
-from dataclasses import dataclass, field
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motivemap.functions.vectors import STORED_WIDTH
-from motivemap.operators.app_keys import join_on_app, narrow_to_apps
+from motivemap.functions.vectors import vector_status
+from motivemap.operators.app_keys import APP_KEY, join_on_app, narrow_to_apps, with_app_key
 from motivemap.operators.dedupe import keep_first
 from motivemap.operators.embeddings import usable_vectors
 from motivemap.operators.joins import broadcast_if_small
 from motivemap.operators.labelling import RuleBook, with_driver_details
 from motivemap.operators.selection import most_installed, with_strict_installs
 from motivemap.sources.builtin_rules import BUILTIN_TABLES
+from motivemap.sources.schemas import COORDINATES, DETAILS, LISTING
+from motivemap.sources.sinks import read_output
 from motivemap.sources.storage import checkpoint
-from motivemap.sources.tables import read_table
+from motivemap.sources.tables import DataDir, Inputs, read_table
 
 HAS_POSITION = "embedding_x IS NOT NULL AND embedding_y IS NOT NULL"
 
+logger = logging.getLogger(__name__)
+
+
+def published_apps(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The table ``classified_apps`` of a build, with the ``seq`` that orders its lists."""
+    return read_output(spark, f"{output_dir}/classified_apps")
+
 
-@dataclass(frozen=True)
 class Dataset:
-    """The inputs in ``folder``. A view is made on first use and reads only what it needs."""
+    """The inputs of a job. A view is made on first use and reads only what it needs.
+
+    If the inputs name a build, the catalogue, its labels and its map are read as published instead
+    of being computed from the listings.
+    """
 
-    spark: SparkSession
-    folder: str
-    builtin_rules: bool = False
-    vector_width: int = STORED_WIDTH
-    _tables: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
+    def __init__(self, spark: SparkSession, data_dir: DataDir, **changes):
+        self.spark, self.inputs = spark, Inputs.of(data_dir, **changes)
+        self._tables: dict[str, DataFrame] = {}
+        build_dir = self.inputs.build_dir
+        self._published = with_app_key(published_apps(spark, build_dir)) if build_dir else None
 
     def table(self, name: str) -> DataFrame:
         """One input table with its declared schema."""
-        if self.builtin_rules and name in BUILTIN_TABLES:
+        if self.inputs.builtin_rules and name in BUILTIN_TABLES:
             return BUILTIN_TABLES[name](self.spark)
         if name not in self._tables:
-            self._tables[name] = read_table(self.spark, self.folder, name)
+            self._tables[name] = read_table(self.spark, self.inputs, name)
         return self._tables[name]
 
+    @property
+    def vector_width(self) -> int:
+        """The number of elements of a usable vector."""
+        return self.inputs.vector_width
+
     @property
     def listings(self) -> DataFrame:
         """The raw listings, repeated ids included."""
@@ -54,16 +71,28 @@ class Dataset:
     @cached_property
     def catalog(self) -> DataFrame:
         """The first listing of each app."""
+        if self._published is not None:
+            return self._published.select(APP_KEY, "seq", *LISTING)
         return keep_first(self.listings)
 
     @cached_property
     def classified(self) -> DataFrame:
         """The catalogue with class, driver and classification method."""
+        if self._published is not None:
+            return self.detailed.drop(*DETAILS)
         return self.rules.classify(self.listings)
 
+    def classified_in(self, name: str) -> DataFrame:
+        """The part of ``classified`` that an inner join with the table ``name`` can need."""
+        if self._published is not None:
+            return narrow_to_apps(self.classified, self.table(name))
+        return self.rules.classify(self.listings_in(name))
+
     @cached_property
     def detailed(self) -> DataFrame:
         """The classified catalogue with what each driver stands for."""
+        if self._published is not None:
+            return self._published.drop(*COORDINATES)
         return with_driver_details(self.classified, self.table("driver_profiles"))
 
     def most_installed(self, n: int) -> DataFrame:
@@ -81,8 +110,16 @@ class Dataset:
 
     @cached_property
     def vectors(self) -> DataFrame:
-        """The usable ``embedding`` and its ``call_id`` for each id, in the catalogue or not."""
-        return usable_vectors(self.table("app_vectors"), self.vector_width)
+        """The usable ``embedding`` and its ``call_id`` for each id, in the catalogue or not.
+
+        The calls that are left out are counted in a warning, since a wrong width leaves out all.
+        """
+        calls, width = self.table("app_vectors"), self.vector_width
+        counts = dict(calls.groupBy(vector_status("embedding", width)).count().collect())
+        n_sound = counts.pop("ok", 0)
+        if counts:
+            logger.warning("%d vectors of width %d are sound; left out: %s", n_sound, width, counts)
+        return usable_vectors(calls, width)
 
     @cached_property
     def points(self) -> DataFrame:
@@ -96,12 +133,30 @@ class Dataset:
 
         Should an id come twice, its first row counts, so that a join never doubles an app.
         """
+        if self._published is not None:
+            return self._published.select(APP_KEY, *COORDINATES, "original_id")
         return keep_first(self.table("map_positions"), "point_id").drop("point_id")
 
     @cached_property
     def mapped(self) -> DataFrame:
         """The classified apps that are on the map, with their coordinates."""
-        return self.on_map(self.rules.classify(self.listings_in("map_positions")))
+        if self._published is not None:
+            return self._published.where(HAS_POSITION).drop(*DETAILS)
+        return self.on_map(self.classified_in("map_positions"))
+
+    @cached_property
+    def mapped_listings(self) -> DataFrame:
+        """Like ``mapped``, for jobs that need no labels and so no rules."""
+        if self._published is not None:
+            return self.mapped
+        return self.on_map(keep_first(self.listings_in("map_positions")))
+
+    @cached_property
+    def mapped_details(self) -> DataFrame:
+        """Like ``mapped``, with what each driver stands for."""
+        if self._published is not None:
+            return self._published.where(HAS_POSITION)
+        return with_driver_details(self.mapped, self.table("driver_profiles"))
 
     def with_positions(self, apps: DataFrame) -> DataFrame:
         """All ``apps``, with whatever coordinates they have."""

@@ -8,25 +8,24 @@ from pyspark.sql import functions as F
 from motivemap.functions.labels import driver_index
 from motivemap.operators import facets
 from motivemap.operators.box_counts import count_in_boxes
-from motivemap.operators.dedupe import keep_first
 from motivemap.operators.joins import lookup_join
 from motivemap.operators.ranking import number_rows
 from motivemap.plans.dataset import Dataset
 from motivemap.sources.schemas import COORDINATES, LABELS
 from motivemap.sources.storage import checkpoint
-from motivemap.sources.tables import literal_table
+from motivemap.sources.tables import DataDir, literal_table
 from motivemap.taxonomy import CLASSES, DRIVERS
 
 _SETTING = ("class_facet", "driver_facet")
 
 
-def facet_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def facet_filter(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the mapped apps under every filter setting, numbered from 0 in source order."""
     lists = _filtered_lists(Dataset(spark, data_dir), "original_id")
     return lists.select(*_SETTING, "point_index", "seq", "original_id")
 
 
-def facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def facet_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give the number of points and the axis ranges that frame them for all filter settings."""
     data = Dataset(spark, data_dir)
     shown = (
@@ -45,7 +44,7 @@ def facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return settings.join(shown, list(_SETTING), "left").fillna(0, ["n_apps"])
 
 
-def detail_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def detail_by_position(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Resolve every click to the app at that place of its filtered list, if there is one."""
     data = Dataset(spark, data_dir)
     app = ("original_id", "title", "motivational_driver")
@@ -55,7 +54,7 @@ def detail_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return clicked.select("request_id", "seq", *app)
 
 
-def title_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_search(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Answer every search with the first mapped app that matches it under its filters."""
     data = Dataset(spark, data_dir)
     searches, apps = _searches(data), _searchable_apps(data)
@@ -64,15 +63,12 @@ def title_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_viewport(
-    spark: SparkSession, data_dir: str, radius: float = facets.VIEW_RADIUS
+    spark: SparkSession, data_dir: DataDir, radius: float = facets.VIEW_RADIUS
 ) -> DataFrame:
     """Centre the map on the hit of every successful search, and count the apps then in view."""
     data = Dataset(spark, data_dir)
     searches, apps = _searches(data), _searchable_apps(data)
-    edges = {
-        f"{end}_{axis}": F.expr(f"embedding_{axis} {sign} {radius}D")
-        for axis, (end, sign) in product("xy", (("min", "-"), ("max", "+")))
-    }
+    edges = facets.view_edges(radius)
     views = checkpoint(
         _hits(searches, apps)
         .withColumns({**edges, "hit_layer": driver_index("motivational_driver")})
@@ -97,11 +93,10 @@ def search_viewport(
 
 
 def viewport_points(
-    spark: SparkSession, data_dir: str, text: str = "talk", radius: float = facets.VIEW_RADIUS
+    spark: SparkSession, data_dir: DataDir, text: str = "talk", radius: float = facets.VIEW_RADIUS
 ) -> DataFrame:
     """Search for one title, and list the apps in view once the map is centred on the hit."""
-    data = Dataset(spark, data_dir)
-    mapped = data.on_map(keep_first(data.listings_in("map_positions")))
+    mapped = Dataset(spark, data_dir).mapped_listings
     apps = checkpoint(mapped.select("seq", "original_id", "title", *COORDINATES))
     return facets.view_around_match(apps, text, radius)
 

@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from motivemap.plans.dataset import Dataset
 from motivemap.sources import csv_export
 from motivemap.sources.storage import output_folder
+from motivemap.sources.tables import DataDir
 
 JOINT_FOLDER = "csv/joint_apps"
 SPLITS_FOLDER = "csv/splits"
 
 
 def export_joint_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Replace the CSV export of all apps with labels and positions, and return it read back."""
     data = Dataset(spark, data_dir)
@@ -21,7 +22,7 @@ def export_joint_csv(
 
 
 def export_split_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Replace the CSV export of each class and each driver, and return all six read back."""
     data = Dataset(spark, data_dir)

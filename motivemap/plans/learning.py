@@ -20,6 +20,7 @@ from motivemap.operators.naive_bayes import fit_term_model, predict_from_terms
 from motivemap.plans.dataset import Dataset
 from motivemap.sources.sinks import replace_table
 from motivemap.sources.storage import checkpoint, output_folder
+from motivemap.sources.tables import DataDir
 from motivemap.taxonomy import DRIVERS
 
 HELD_OUT_EVERY = 5
@@ -30,7 +31,7 @@ _MAX_ITERATIONS = 20
 
 
 def learn_driver_from_titles(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Predict every app's driver from its title, with naive Bayes saved as ``title_model``."""
     data = Dataset(spark, data_dir)
@@ -43,7 +44,7 @@ def learn_driver_from_titles(
 
 
 def learn_driver_from_vectors(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Predict every embedded app's driver with a logistic regression, saved as ``vector_model``."""
     data = Dataset(spark, data_dir)

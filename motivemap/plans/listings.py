@@ -16,11 +16,11 @@ from motivemap.plans.dataset import Dataset
 from motivemap.sources.schemas import LISTING, LISTING_ATTRIBUTES
 from motivemap.sources.sinks import replace_table
 from motivemap.sources.storage import checkpoint, output_folder
-from motivemap.sources.tables import literal_table, read_table
+from motivemap.sources.tables import DataDir, literal_table, read_table
 
 
 def ingest_listing_lines(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Load raw CSV records into the table ``listings``, and those that break into ``quarantine``.
 
@@ -35,7 +35,7 @@ def ingest_listing_lines(
     )
 
 
-def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count the null, distinct, empty and padded values of each raw column before a run."""
     cells = read_table(spark, data_dir, "apps").selectExpr(
         f"stack({len(LISTING)}, {', '.join(map(_named_text, LISTING))}) AS (column_name, value)"
@@ -59,7 +59,7 @@ def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_unique_apps(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_unique_apps(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate distinct ids and titles, per genre and overall, to size a run.
 
     Only sketches are shuffled, so this costs one scan where removing repeats costs a shuffle.
@@ -84,13 +84,13 @@ def approx_unique_apps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dedupe_first(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_first(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Keep the first listing of each package id, and say how many listings the id had."""
     first = keep_first(read_table(spark, data_dir, "apps"), n_rows=F.count("*"))
     return first.select("seq", *LISTING, "n_rows")
 
 
-def duplicate_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_id_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the ids that repeat, and whether the choice of listing would change their driver."""
     data = Dataset(spark, data_dir)
     versions = (
@@ -116,7 +116,7 @@ def duplicate_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def installs_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def installs_strict(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Read every listing's installs as a clean integer or else 0, as the batch build does."""
     listings = read_table(spark, data_dir, "apps")
     return listings.select(
@@ -124,7 +124,7 @@ def installs_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def installs_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+def installs_lenient(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Read every listing's installs by their leading integer, as the dashboard does."""
     listings = read_table(spark, data_dir, "apps")
     return listings.select(

@@ -14,13 +14,14 @@ from motivemap.operators.selection import (
 )
 from motivemap.plans.dataset import Dataset
 from motivemap.sources.storage import checkpoint
+from motivemap.sources.tables import DataDir
 
 INSTALL_PERCENTILES = (25, 50, 75, 90, 99)
 # An estimated percentile is off by at most one place in this many.
 _PERCENTILE_ACCURACY = 10_000
 
 
-def top_installed_apps(spark: SparkSession, data_dir: str, n: int = MAP_SIZE) -> DataFrame:
+def top_installed_apps(spark: SparkSession, data_dir: DataDir, n: int = MAP_SIZE) -> DataFrame:
     """Choose the most installed apps, which are the ones that get embedded and mapped."""
     data = Dataset(spark, data_dir)
     top = data.most_installed(n).select("place", "seq", "installs", "reviews")
@@ -28,7 +29,7 @@ def top_installed_apps(spark: SparkSession, data_dir: str, n: int = MAP_SIZE) ->
     return data.with_texts(top, *texts).select("place", "seq", *texts, "installs", "reviews")
 
 
-def top_five_per_driver(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_five_per_driver(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the five most installed apps of each driver."""
     data = Dataset(spark, data_dir)
     leaders = driver_leaders(data.rules.classify(with_lenient_installs(data.listings)))
@@ -37,7 +38,9 @@ def top_five_per_driver(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.select(*standing, *texts, "installs")
 
 
-def install_rank_shift(spark: SparkSession, data_dir: str, map_size: int = MAP_SIZE) -> DataFrame:
+def install_rank_shift(
+    spark: SparkSession, data_dir: DataDir, map_size: int = MAP_SIZE
+) -> DataFrame:
     """Rank all apps by both install readings, to find those the strict one keeps off the map."""
     readings = Dataset(spark, data_dir).listings.withColumns(
         {"strict": strict_installs("real_installs"), "lenient": lenient_installs("real_installs")}
@@ -58,7 +61,7 @@ def install_rank_shift(spark: SparkSession, data_dir: str, map_size: int = MAP_S
     )
 
 
-def genre_reach_and_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_reach_and_ratings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Compare installs and review-weighted scores across drivers and the genres within them."""
     weight = "if(reviews > 0 AND score BETWEEN 1 AND 5, double(reviews), NULL)"
     histogram = checkpoint(
@@ -92,7 +95,7 @@ def genre_reach_and_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_install_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_install_quantiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate the quartiles and the upper percentiles of each driver's installs in one pass."""
     fractions = [percent / 100 for percent in INSTALL_PERCENTILES]
     estimates = F.percentile_approx("installs", fractions, _PERCENTILE_ACCURACY)

@@ -16,10 +16,13 @@ from motivemap.operators.updates import (
 from motivemap.plans.dataset import Dataset
 from motivemap.sources.schemas import LISTING_ATTRIBUTES
 from motivemap.sources.sinks import replace_table
-from motivemap.sources.storage import output_folder
+from motivemap.sources.storage import checkpoint, output_folder
+from motivemap.sources.tables import DataDir
 
 
-def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def catalog_upsert(
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
+) -> DataFrame:
     """Merge later crawls into the stored catalogue, and return the apps that are still listed.
 
     The table ``catalog`` is created on the first run. Every run commits its changes as a new
@@ -31,11 +34,13 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
         target.replace(0, initial_versions(data.classified))
     version = target.latest_version() + 1
     replace_table(invalid_updates(updates), f"{folder}/quarantine/version={version}")
-    target.commit(version, crawled_versions(updates, data.rules))
-    return listed_apps(require_unique_ids(target.read()))
+    target.commit(version, require_unique_ids(checkpoint(crawled_versions(updates, data.rules))))
+    return listed_apps(target.read())
 
 
-def driver_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def driver_history(
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
+) -> DataFrame:
     """Replace the table ``driver_history``: the periods in which each app had each label.
 
     It lets old telemetry be read with the label that was valid at the time. The period that
@@ -57,7 +62,7 @@ def driver_periods(data: Dataset) -> DataFrame:
     return label_periods(initial, crawled)
 
 
-def driver_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_migration(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count the apps that the crawls add, remove, edit or move from one driver to another."""
     data = Dataset(spark, data_dir)
     listing = f"struct({', '.join(LISTING_ATTRIBUTES)})"

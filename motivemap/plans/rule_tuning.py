@@ -17,10 +17,11 @@ from motivemap.operators.dedupe import keep_first
 from motivemap.operators.joins import broadcast_if_small
 from motivemap.operators.labelling import RuleBook, searchable_title
 from motivemap.plans.dataset import Dataset
+from motivemap.sources.tables import DataDir
 from motivemap.taxonomy import CLASS_OF_DRIVER, FALLBACK_DRIVER, FALLBACK_METHOD, GENRE_METHOD
 
 
-def genre_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_rule_coverage(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show which genres have a rule, which fall back, and which rules no app uses."""
     data = Dataset(spark, data_dir)
     genres = data.catalog.groupBy("genre").count().join(data.table("genre_rules"), "genre", "full")
@@ -35,7 +36,9 @@ def genre_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def genre_alias_suggestions(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
+def genre_alias_suggestions(
+    spark: SparkSession, data_dir: DataDir, max_edits: int = 2
+) -> DataFrame:
     """Suggest, for each genre without a rule, the ruled genre that it probably misspells."""
     data = Dataset(spark, data_dir)
     rules = broadcast_if_small(data.table("genre_rules"))
@@ -53,8 +56,8 @@ def genre_alias_suggestions(spark: SparkSession, data_dir: str, max_edits: int =
         "lower(trim(genre)) AS ruled_spelling",
         f"explode(sequence(-{max_edits}, {max_edits})) AS growth",
     )
-    distance = "levenshtein(spelling, ruled_spelling)"
-    is_close = f"length(spelling) = length(ruled_spelling) + growth AND {distance} <= {max_edits}"
+    distance = f"levenshtein(spelling, ruled_spelling, {max_edits})"
+    is_close = f"length(spelling) = length(ruled_spelling) + growth AND {distance} >= 0"
     return (
         unruled.join(by_length, F.expr(is_close), "left")
         .groupBy("genre", "n_apps")
@@ -67,7 +70,7 @@ def genre_alias_suggestions(spark: SparkSession, data_dir: str, max_edits: int =
     )
 
 
-def keyword_hit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_hit_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count how often each keyword matches, decides, overturns the genre or hides in a word."""
     data = Dataset(spark, data_dir)
     hits = (
@@ -86,7 +89,7 @@ def keyword_hit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return keywords.join(counts, "keyword", "left").fillna(0)
 
 
-def keyword_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_conflicts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the apps whose title points to several drivers, so that only rule order decides."""
     data = Dataset(spark, data_dir)
     rules = RuleBook(genre_rules=None, keyword_rules=data.table("keyword_rules"))
@@ -105,7 +108,7 @@ def keyword_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rule_variant_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_variant_impact(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count the apps that three proposed changes to the keyword step would move between drivers.
 
     ``word_start`` ignores keywords inside a word, ``with_categories`` also searches the store's
@@ -137,7 +140,7 @@ def rule_variant_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def category_tag_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_tag_drivers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show how each of the store's category tags, which no rule reads, spreads over drivers."""
     return (
         Dataset(spark, data_dir)
@@ -149,7 +152,7 @@ def category_tag_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyword_candidates(
-    spark: SparkSession, data_dir: str, min_apps: int = 5, min_share: float = 0.8
+    spark: SparkSession, data_dir: DataDir, min_apps: int = 5, min_share: float = 0.8
 ) -> DataFrame:
     """Find title words that could become keywords.
 

@@ -1,9 +1,12 @@
 """Writing output tables and reading them back."""
 
+import uuid
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from motivemap.errors import MissingTableError
-from motivemap.sources.storage import exists
+from motivemap.sources.storage import exists, move, output_folder
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
@@ -12,6 +15,44 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def replace_if_sound(rows: DataFrame, path: str, check: Callable[[DataFrame], object]) -> DataFrame:
+    """Like ``replace_table``, unless ``check`` raises. The rows are computed only once.
+
+    They are staged and checked as stored. A first table is then just renamed into place, and a
+    later one is copied over the old.
+    """
+    spark = rows.sparkSession
+    is_first = not exists(spark, path)
+    staging = f"{path}-{uuid.uuid4().hex}" if is_first else output_folder(spark, None, "staged")
+    staged = replace_table(rows, staging)
+    check(staged)
+    if not is_first:
+        return replace_table(staged, path)
+    move(spark, staging, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def replace_days(
+    rows: DataFrame, path: str, column: str, emptied: Iterable[str | None]
+) -> DataFrame:
+    """Like ``replace_partitions`` for a date, where the days ``emptied`` have no rows any more."""
+    for day in emptied:
+        if exists(rows.sparkSession, folder := day_folder(path, column, day)):
+            replace_table(rows.drop(column).limit(0), folder)
+    return replace_partitions(rows, path, column)
+
+
+def days_of(rows: DataFrame, column: str) -> list[str | None]:
+    """The distinct values of a date column, whose number the calendar bounds."""
+    days = rows.select(column).distinct().selectExpr(f"string({column})")
+    return [day for (day,) in days.collect()]
+
+
+def day_folder(path: str, column: str, day: str | None) -> str:
+    """Where a table that is partitioned by the date ``column`` keeps one day."""
+    return f"{path}/{column}={day or '__HIVE_DEFAULT_PARTITION__'}"
+
+
 def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
     """Write one folder per value of ``column``, leaving the folders of other values alone.
 

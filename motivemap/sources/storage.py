@@ -65,6 +65,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from its root, so that it means the same everywhere."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
+def full_address(spark: SparkSession, path: str) -> str:
+    """The ``absolute_path`` as a URI, for libraries other than Spark."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names directly inside ``folder``; none if it doesn't exist."""
     files, location = _locate(spark, folder)

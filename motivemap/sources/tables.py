@@ -1,11 +1,13 @@
 """Reading Parquet inputs against their declared schemas."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from motivemap.errors import MissingTableError, SchemaError
+from motivemap.functions.vectors import STORED_WIDTH
 from motivemap.sources.schemas import INPUT_TABLES, Schema, ddl
 from motivemap.sources.storage import exists
 
@@ -18,12 +20,41 @@ _READABLE_AS = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
+@dataclass(frozen=True)
+class Inputs:
+    """What every job accepts in place of a plain input folder, to say more about its inputs.
+
+    ``tables`` maps input names to paths outside ``folder``, such as another job's output. With a
+    ``build_dir``, the catalogue and its map are those that a build published there.
+    """
+
+    folder: str
+    tables: Mapping[str, str] = field(default_factory=dict)
+    vector_width: int = STORED_WIDTH
+    builtin_rules: bool = False
+    build_dir: str | None = None
+
+    @classmethod
+    def of(cls, data_dir: "DataDir", **changes) -> "Inputs":
+        """``data_dir`` as ``Inputs``, with those of the ``changes`` that aren't None."""
+        inputs = data_dir if isinstance(data_dir, cls) else cls(data_dir)
+        return replace(inputs, **{name: new for name, new in changes.items() if new is not None})
+
+    def with_table(self, name: str, path: str) -> "Inputs":
+        """The same inputs, but with the table ``name`` read from ``path``."""
+        return replace(self, tables={**self.tables, name: path})
+
+
+DataDir = str | Inputs
+
+
+def table_path(data_dir: DataDir, name: str) -> str:
     """Where the input ``name`` lies: one Parquet file or a folder of them."""
-    return f"{data_dir}/{name}.parquet"
+    inputs = Inputs.of(data_dir)
+    return inputs.tables.get(name, f"{inputs.folder}/{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     """Read an input with its declared schema.
 
     Spark would fill a missing column with nulls, which here would quietly send every app to the

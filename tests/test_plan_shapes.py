@@ -45,6 +45,14 @@ def test_each_task_trims_its_share_of_a_driver_before_the_shuffle(spark, sample,
     assert re.search(r"WindowGroupLimit.*Partial", physical_plan(choose(apps)))
 
 
+def test_a_large_sample_is_cut_down_in_shares_first(spark, sample):
+    apps = Dataset(spark, sample).classified
+    chosen = head_sample(apps, 1200)
+    assert re.search(r"hashpartitioning\(motivational_driver#\d+, _share", physical_plan(chosen))
+    expected = apps.toPandas().sort_values("seq").groupby("motivational_driver").head(1200)
+    assert sorted(row.seq for row in chosen.collect()) == expected.seq.tolist()
+
+
 def test_the_most_installed_apps_need_no_sort(spark, sample):
     plan = physical_plan(Dataset(spark, sample).most_installed(100).select("seq", "place"))
     assert "TakeOrderedAndProject" in plan and not re.search(
