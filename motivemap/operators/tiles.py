@@ -1,87 +1,136 @@
-"""Cogrouping two tables by cell, without any task getting more of either than it can hold."""
+"""Bringing packed vectors together by cell, without any task getting more than it can hold.
 
-from collections.abc import Callable
+Vectors travel in parcels: rows with a ``cell`` and up to a few thousand records as one binary.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from motivemap.operators.joins import shuffle_partitions
-from motivemap.sources.tables import literal_table
+from motivemap.operators.joins import MAX_BROADCAST_ROWS, shuffle_partitions
 
 TILE_ROWS = 32_768
+PARCEL_SCHEMA = "cell bigint, size bigint, first_id bigint, data binary"
 
-_GRID_SCHEMA = {"cell": "int", "blocks": "int", "parties": "int", "first_tile": "int"}
-_OWN_BLOCK, _EVERY_BLOCK = "pmod(xxhash64(id), blocks)", "explode(sequence(0, blocks - 1))"
-_OWN_PARTY, _EVERY_PARTY = "pmod(hash(id), parties)", "explode(sequence(0, parties - 1))"
+Work = Callable[[int, np.ndarray, np.ndarray], Iterator[pa.RecordBatch]]
 
+_PARCELS_PER_TILE = 8
+_TILE = ("cell", "block", "party")
+_OWN_BLOCK, _EVERY_BLOCK = "pmod(xxhash64(first_id), blocks)", "explode(sequence(0, blocks - 1))"
+_OWN_PARTY, _EVERY_PARTY = "pmod(hash(first_id), parties)", "explode(sequence(0, parties - 1))"
 
-@dataclass(frozen=True)
-class TiledCells:
-    """Checkpointed ``members`` with an ``id`` and a ``cell`` below ``n_cells``, which is small.
 
-    A cell's members are dealt into blocks and its visitors into parties, each of about
-    ``tile_rows`` at most. One party together with one block is a tile.
-    """
+@dataclass(frozen=True)
+class Parcels:
+    """Packs and moves records of an ``id``, a ``vector``, a search ``radius`` and a ``depth``."""
 
-    members: DataFrame
-    n_cells: int
+    width: int
+    element: type
     tile_rows: int = TILE_ROWS
 
-    def visit(
+    def records(self, ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        """New records, with a radius and depth of 0."""
+        records = np.zeros(len(ids), self._record)
+        records["id"], records["vector"] = ids, vectors
+        return records
+
+    def pack(self, cell: int, records: np.ndarray, whole: bool = False) -> pa.RecordBatch:
+        """Parcels of the non-empty ``records``. A ``whole`` one is never divided among tiles."""
+        parts = np.array_split(records, 1 if whole else -(-len(records) // self._parcel_rows))
+        return pa.record_batch(
+            {
+                "cell": np.full(len(parts), cell),
+                "size": [1 if whole else len(part) for part in parts],
+                "first_id": [part["id"][0] for part in parts],
+                "data": [part.tobytes() for part in parts],
+            }
+        )
+
+    def unpack(self, data: Iterable[bytes]) -> np.ndarray:
+        """The records of some parcels."""
+        return np.frombuffer(bytearray().join(data), self._record)
+
+    def meet(
         self,
+        hosts: DataFrame,
         visitors: DataFrame,
-        work: Callable[[pa.Table, pa.Table], pa.Table],
-        schema: str,
-        whole_cell: bool,
+        work: Work,
+        max_cells: int,
+        schema: str = PARCEL_SCHEMA,
+        whole_cell: bool = True,
     ) -> DataFrame:
-        """Run ``work(party, block)`` on every tile that has visitors; its block may be empty.
+        """Run ``work(cell, visitors, hosts)`` until all visitors have met the hosts of their cell.
 
-        A visitor meets every block of its cell if ``whole_cell``, and otherwise just one.
+        A cell's hosts are dealt into blocks and its visitors into parties, each of about
+        ``tile_rows``, and a party with a block is a tile for one task. A visitor meets every block
+        if ``whole_cell``, and otherwise just one. A block may be empty.
         """
-        grid = F.broadcast(self._grid(visitors, whole_cell))
-        parties = _by_tile(visitors, grid, _EVERY_BLOCK if whole_cell else _OWN_BLOCK, _OWN_PARTY)
-        blocks = _by_tile(self.members, grid, _OWN_BLOCK, _EVERY_PARTY)
-        nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
-
-        def on_tile(party: pa.Table, block: pa.Table) -> pa.Table:
-            return work(party, block) if len(party) else nothing
-
-        return parties.cogroup(blocks).applyInArrow(on_tile, schema)
-
-    def _grid(self, visitors: DataFrame, whole_cell: bool) -> DataFrame:
-        """One row per visited cell, saying how it is cut."""
-        guests = self._cell_sizes(visitors) / (1 if whole_cell else self._blocks)
-        parties = np.ceil(guests / self.tile_rows).astype(int)
-        tiles = self._blocks * parties
-        columns = [np.arange(self.n_cells), self._blocks, parties, np.cumsum(tiles) - tiles]
-        visited = np.column_stack(columns)[parties > 0]
-        return literal_table(visitors.sparkSession, visited.tolist(), _GRID_SCHEMA)
-
-    @cached_property
-    def _blocks(self) -> np.ndarray:
-        return self._cell_sizes(self.members) // self.tile_rows + 1
-
-    def _cell_sizes(self, rows: DataFrame) -> np.ndarray:
-        counts = rows.groupBy("cell").count().toArrow()
-        sizes = np.zeros(self.n_cells, dtype=np.int64)
-        sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
-        return sizes
-
-
-def _by_tile(rows: DataFrame, grid: DataFrame, block: str, party: str) -> GroupedData:
-    """Tiles are few and costly, so they go to tasks in turn rather than by hash."""
+        sizes = hosts.selectExpr("cell", "size AS hosts", "0 AS guests").union(
+            visitors.selectExpr("cell", "0", "size")
+        )
+        grid = sizes.groupBy("cell").agg(
+            F.expr(f"sum(hosts) div {self.tile_rows} + 1 AS blocks"),
+            F.expr(f"sum(guests) div {self.tile_rows} AS loads"),
+        )
+        parties = "loads" if whole_cell else "loads div blocks"
+        grid = grid.selectExpr("cell", "blocks", f"{parties} + 1 AS parties")
+        grid = F.broadcast(grid) if max_cells <= MAX_BROADCAST_ROWS else grid
+        blocks_met = _EVERY_BLOCK if whole_cell else _OWN_BLOCK
+        tasks = shuffle_partitions(hosts.sparkSession)
+        # Tiles are few and costly, so they go to tasks in turn rather than by hash.
+        task = F.expr(f"int(pmod(cell + block * parties + party, {tasks}))")
+        return (
+            _dealt(hosts, grid, _OWN_BLOCK, _EVERY_PARTY, visit=False)
+            .union(_dealt(visitors, grid, blocks_met, _OWN_PARTY, visit=True))
+            .repartitionById(tasks, task)
+            .sortWithinPartitions(*_TILE, "is_visitor", "first_id")
+            .mapInArrow(partial(self._run_tiles, work), schema)
+        )
+
+    @property
+    def _record(self) -> np.dtype:
+        numbers = [("id", np.int64), ("radius", np.float64), ("depth", np.float64)]
+        return np.dtype([*numbers, ("vector", self.element, (self.width,))], align=True)
+
+    @property
+    def _parcel_rows(self) -> int:
+        return max(self.tile_rows // _PARCELS_PER_TILE, 1)
+
+    def _run_tiles(self, work: Work, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Hold a tile's hosts, and let its visitors pass in portions."""
+        parcels = (parcel for batch in batches for parcel in batch.to_pylist())
+        for (cell, *_), tile in groupby(parcels, itemgetter(*_TILE)):
+            hosts = self.unpack([])
+            for is_visitor, side in groupby(tile, itemgetter("is_visitor")):
+                if not is_visitor:
+                    hosts = self.unpack(parcel["data"] for parcel in side)
+                    continue
+                for portion in self._portions(side):
+                    yield from work(cell, portion, hosts)
+
+    def _portions(self, parcels: Iterable[dict]) -> Iterator[np.ndarray]:
+        held, n_held = [], 0
+        for parcel in parcels:
+            held.append(parcel["data"])
+            n_held += parcel["size"]
+            if n_held >= self._parcel_rows:
+                yield self.unpack(held)
+                held, n_held = [], 0
+        if held:
+            yield self.unpack(held)
+
+
+def _dealt(parcels: DataFrame, grid: DataFrame, block: str, party: str, visit: bool) -> DataFrame:
     return (
-        rows.join(grid, "cell")
+        parcels.join(grid, "cell", "left")
+        .fillna(1, ["blocks", "parties"])
         .selectExpr("*", f"{block} AS block")
-        .selectExpr("*", f"{party} AS party")
-        .selectExpr(*rows.columns, "int(first_tile + block * parties + party)")
-        .toDF(*rows.columns, "tile")
-        .repartitionById(shuffle_partitions(rows.sparkSession), "tile")
-        .groupBy("tile")
+        .selectExpr("*", f"{party} AS party", f"{visit} AS is_visitor")
     )

@@ -3,9 +3,11 @@ import logging
 import numpy as np
 import pytest
 
+from motivemap.errors import ConvergenceError
 from motivemap.operators.components import connected_components
-from motivemap.operators.layout import neighbour_layout
+from motivemap.operators.layout import LayoutSettings, neighbour_layout
 from motivemap.operators.regions import connected_regions
+from motivemap.operators.spectral import spectral_coordinates
 from motivemap.plans import dataset_sql, popularity_sql, semantic_map
 from motivemap.sources.tables import literal_table
 from tests import brute_force
@@ -63,14 +65,37 @@ def test_epochs_bring_more_true_neighbours_together_than_the_landmarks_alone(spa
     )
     true = brute_force.nearest(brute_force.distances(vectors), 10)
 
-    def neighbours_kept(epochs: int) -> int:
-        layout = neighbour_layout(brute_force.points_table(spark, vectors), epochs=epochs)
+    def neighbours_kept(settings: LayoutSettings) -> int:
+        layout = neighbour_layout(brute_force.points_table(spark, vectors), settings)
         shown = brute_force.nearest(
             brute_force.distances(brute_force.columns(layout, "id", "x", "y")), 10
         )
         return (true[:, :, None] == shown[:, None, :]).sum()
 
-    assert neighbours_kept(epochs=2) > 1.15 * neighbours_kept(epochs=0)
+    assert neighbours_kept(LayoutSettings()) > 1.15 * neighbours_kept(LayoutSettings(max_steps=0))
+
+
+@pytest.mark.parametrize(
+    ("settings", "levels"),
+    [(LayoutSettings(), 1), (LayoutSettings(fan_out=4, top_landmarks=40), 3)],
+)
+def test_the_built_map_is_trustworthy_in_any_number_of_levels(
+    spark, sample, caplog, settings, levels
+):
+    with caplog.at_level(logging.DEBUG, "motivemap"):
+        result = semantic_map.semantic_map_build(spark, sample, settings=settings)
+    found = brute_force.columns(result, "call_id", "call_id", *XY)
+    ids, vectors = brute_force.stored_vectors(sample)
+    scores = brute_force.scores(vectors[np.isin(ids, found[:, 0])])
+    assert caplog.text.count("Epoch 1 ") == levels
+    assert len(found) >= 1000 and brute_force.trustworthiness(scores, found[:, 1:]) >= 0.94
+
+
+def test_a_spectral_layout_that_runs_out_of_steps_is_an_error(spark):
+    points = brute_force.points_table(spark, np.eye(4))
+    graph = points.selectExpr("id", "explode(array(0L, 1L, 2L, 3L)) AS neighbour", "1D AS weight")
+    with pytest.raises(ConvergenceError):
+        spectral_coordinates(points, graph, max_steps=1)
 
 
 def test_map_holds_just_the_chosen_apps_that_have_a_vector(spark, awkward, caplog):
