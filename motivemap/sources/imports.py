@@ -1,20 +1,25 @@
 """Bringing listings in from other stores, as the input table ``apps``."""
 
 import sqlite3
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from motivemap.errors import MissingTableError, SchemaError
+from motivemap.errors import DuplicateKeyError, MissingTableError, SchemaError
 from motivemap.sources.schemas import LISTING, ddl
+from motivemap.sources.sinks import replace_if_sound
+from motivemap.sources.tables import literal_table
 
 # What store scrapers call the listing fields that have another name here.
 SCRAPER_NAMES = {"original_id": "OriginalID", "real_installs": "realInstalls"}
 
-_ROWS_PER_FETCH = 10_000
+ROWS_PER_RANGE = 20_000
+
+_FILE_SCHEMA = {"location": "string", "query": "string"}
+_RAW_SCHEMA = dict.fromkeys(("seq", *LISTING), "string")
 
 
 def as_listings(rows: DataFrame, order: str, names: Mapping[str, str] = SCRAPER_NAMES) -> DataFrame:
@@ -24,13 +29,7 @@ def as_listings(rows: DataFrame, order: str, names: Mapping[str, str] = SCRAPER_
     the unique column ``order``. A field is taken from the column that ``names`` gives for it, or
     else from the column of its own name. Values that aren't numbers where one is due become null.
     """
-    present = {name.lower() for name in rows.columns}
-    sources = {
-        field: names[field] if names.get(field, "").lower() in present else field
-        for field in LISTING
-    }
-    if missing := [name for name in (order, *sources.values()) if name.lower() not in present]:
-        raise SchemaError(f"The listings lack these columns: {', '.join(missing)}.")
+    sources = _sources(rows.columns, names, order)
     values = {field: rows[name] for field, name in sources.items()}
     # Tools that hold whole numbers as floats write 2002.0 for 2002.
     values["reviews"] = values["reviews"].try_cast("decimal(19, 0)")
@@ -38,51 +37,100 @@ def as_listings(rows: DataFrame, order: str, names: Mapping[str, str] = SCRAPER_
     return rows.select(rows[order].cast("bigint").alias("seq"), *typed)
 
 
+def import_sqlite(
+    spark: SparkSession, paths: Sequence[str], target: str, table: str = "APPS"
+) -> DataFrame:
+    """Replace the Parquet table ``target`` by the listings of SQLite files, and read it back."""
+    return replace_if_sound(read_sqlite_listings(spark, paths, table), target, require_unique_seq)
+
+
+def require_unique_seq(listings: DataFrame) -> None:
+    """Raise unless every listing has a ``seq`` of its own, without which it has no order."""
+    faulty = listings.groupBy("seq").count().where("count > 1 OR seq IS NULL")
+    if examples := [row.seq for row in faulty.orderBy("seq").take(3)]:
+        raise DuplicateKeyError(f"Refusing to write listings whose seq isn't unique: {examples}.")
+
+
 def read_sqlite_listings(
-    spark: SparkSession, path: str, table: str = "APPS", names: Mapping[str, str] = SCRAPER_NAMES
+    spark: SparkSession,
+    paths: Sequence[str],
+    table: str = "APPS",
+    names: Mapping[str, str] = SCRAPER_NAMES,
+    rows_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
-    """Read raw listings from a SQLite file that every executor sees under ``path``.
+    """Read raw listings from SQLite files that every executor sees under the same ``paths``.
 
-    Each task reads its own range of row ids, which also give the source order.
+    One task per file cuts its row ids, which also give the source order, into equally full ranges.
+    Those are then read by all tasks. The files are opened read-only.
     """
+    files = [_describe(path, table, names) for path in paths]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (row for batch in batches for row in batch.to_pylist()):
+            with _connect(file["location"]) as database:
+                for first in _range_starts(database, table, rows_per_range):
+                    yield pa.RecordBatch.from_pylist([file | {"first": first}])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (row for batch in batches for row in batch.to_pylist()):
+            with _connect(part["location"]) as database:
+                rows = database.execute(part["query"], (part["first"], rows_per_range)).fetchall()
+            columns = [pa.array(map(_as_text, values), pa.string()) for values in zip(*rows)]
+            yield pa.record_batch(columns, list(_RAW_SCHEMA))
+
+    listed = literal_table(spark, files, _FILE_SCHEMA).repartition(max(len(files), 1))
+    ranges = listed.mapInArrow(cut, ddl(_FILE_SCHEMA | {"first": "bigint"}))
+    spread = ranges.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return as_listings(spread.mapInArrow(read, ddl(_RAW_SCHEMA)), "seq", names={})
+
+
+def _describe(path: str, table: str, names: Mapping[str, str]) -> tuple[str, str]:
+    """A file's read-only address, and the query for a range of its listings."""
     location = f"{Path(path).resolve().as_uri()}?mode=ro"
     try:
-        with closing(sqlite3.connect(location, uri=True)) as database:
-            ends = (f"SELECT {end}(rowid) FROM {_quoted(table)}" for end in ("min", "max"))
-            first, last = (database.execute(end).fetchone()[0] or 0 for end in ends)
-            stored = [row[1] for row in database.execute(f"PRAGMA table_info({_quoted(table)})")]
+        with _connect(location) as database:
+            header = database.execute(f"SELECT rowid, * FROM {_quoted(table)} LIMIT 0").description
     except sqlite3.Error as error:
         raise MissingTableError(f"Could not read the table {table} of {path}: {error}.") from None
-    wanted = {name.lower() for name in (*LISTING, *names.values())}
-    columns = ["rowid", *(name for name in stored if name.lower() in wanted)]
-    selection = ", ".join(map(_as_text, columns))
-    query = f"SELECT {selection} FROM {_quoted(table)} WHERE rowid BETWEEN ? AND ?"
-    tasks = spark.sparkContext.defaultParallelism
-    span = (last - first) // tasks + 1
-
-    def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        starts = [first + task * span for batch in batches for task in batch["id"].to_pylist()]
-        with closing(sqlite3.connect(location, uri=True)) as database:
-            database.text_factory = lambda data: data.decode(errors="replace")
-            for start in (start for start in starts if start <= last):
-                cursor = database.execute(query, (start, min(start + span - 1, last)))
-                while rows := cursor.fetchmany(_ROWS_PER_FETCH):
-                    yield pa.record_batch(
-                        [pa.array(values, pa.string()) for values in zip(*rows)], columns
-                    )
-
-    schema = ddl(dict.fromkeys(columns, "string"))
-    return as_listings(
-        spark.range(0, tasks, 1, tasks).mapInArrow(read_ranges, schema), "rowid", names
-    )
+    fields = ", ".join(map(_quoted, _sources([column[0] for column in header], names).values()))
+    rows = f"FROM {_quoted(table)} WHERE rowid >= ? ORDER BY rowid LIMIT ?"
+    return location, f"SELECT rowid, {fields} {rows}"
+
+
+def _sources(columns: Sequence[str], names: Mapping[str, str], *required: str) -> dict[str, str]:
+    """The column that each listing field comes from."""
+    present = {name.lower() for name in columns}
+    sources = {}
+    for field in LISTING:
+        usual = names.get(field, field)
+        sources[field] = field if field in present and usual.lower() not in present else usual
+    if missing := [name for name in (*required, *sources.values()) if name.lower() not in present]:
+        raise SchemaError(f"The listings lack these columns: {', '.join(missing)}.")
+    return sources
+
+
+def _range_starts(database: sqlite3.Connection, table: str, rows_per_range: int) -> Iterator[int]:
+    skip = f"SELECT rowid FROM {_quoted(table)} WHERE rowid >= ? ORDER BY rowid LIMIT 1 OFFSET ?"
+    found = database.execute(skip, (-(2**63), 0)).fetchone()
+    while found:
+        yield found[0]
+        found = database.execute(skip, (found[0], rows_per_range)).fetchone()
+
+
+def _connect(location: str) -> closing[sqlite3.Connection]:
+    database = sqlite3.connect(location, uri=True)
+    database.text_factory = bytes
+    return closing(database)
 
 
 def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
-def _as_text(column: str) -> str:
+def _as_text(value: bytes | int | float | None) -> str | None:
     """A SQLite column may hold any mix of types. Whole numbers lose their decimal point."""
-    value = _quoted(column)
-    is_whole = f"typeof({value}) = 'real' AND {value} = CAST({value} AS INTEGER)"
-    return f"CAST(CASE WHEN {is_whole} THEN CAST({value} AS INTEGER) ELSE {value} END AS TEXT)"
+    if isinstance(value, bytes):
+        return value.decode(errors="replace")
+    if isinstance(value, float) and value.is_integer():
+        return f"{value:.0f}"
+    return None if value is None else repr(value)
