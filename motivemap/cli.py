@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from motivemap.errors import ConfigurationError, MotivemapError
 from motivemap.operators import facets
 from motivemap.plans import dashboard
-from motivemap.plans.build import BuildSettings, CatalogBuild, published_apps
-from motivemap.plans.dataset import HAS_POSITION
+from motivemap.plans.build import BuildSettings, CatalogBuild
+from motivemap.plans.dataset import HAS_POSITION, published_apps
 from motivemap.session import start_session
 from motivemap.sources.csv_export import CSV_DIALECT
-from motivemap.sources.imports import as_listings, read_sqlite_listings
+from motivemap.sources.imports import as_listings, import_sqlite, require_unique_seq
 from motivemap.sources.model_server import EmbeddingClient, JudgeClient
+from motivemap.sources.sinks import replace_if_sound
 from motivemap.sources.storage import exists
-from motivemap.sources.tables import table_path
+from motivemap.sources.tables import Inputs, table_path
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -43,13 +44,11 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     if exists(spark, target):
         raise ConfigurationError(f"{target} exists already, and inputs are never overwritten.")
     if options.format == "sqlite":
-        listings = read_sqlite_listings(spark, options.source, options.table)
+        import_sqlite(spark, options.source, target, options.table)
     else:
         dialect = {**CSV_DIALECT, "multiLine": True} if options.format == "csv" else {}
-        listings = as_listings(
-            spark.read.load(options.source, options.format, **dialect), options.order
-        )
-    listings.write.parquet(target)
+        rows = spark.read.load(options.source, options.format, **dialect)
+        replace_if_sound(as_listings(rows, options.order), target, require_unique_seq)
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -59,7 +58,8 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     )
     embed = options.embedder and EmbeddingClient(*options.embedder)
     judge = options.judge and JudgeClient(*options.judge)
-    report = CatalogBuild(spark, options.data_dir, options.output_dir, settings, embed, judge).run()
+    folders = options.data_dir, options.output_dir
+    report = CatalogBuild(spark, *folders, settings, embed, judge, options.retry_failed).run()
     print(json.dumps(asdict(report)))
 
 
@@ -87,7 +87,8 @@ def _search(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one job or report, such as popularity.top_five_per_driver."""
-    result = _find_job(options.job)(spark, options.data_dir)
+    given = options.vector_width, options.builtin_rules, options.build_dir
+    result = _find_job(options.job)(spark, Inputs(options.data_dir, dict(options.table), *given))
     if options.target is None:
         result.show(truncate=False)
     else:
@@ -118,7 +119,9 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(positional)
         return added
 
-    importing = add("import", _import, "source", "data_dir")
+    importing = add("import", _import)
+    importing.add_argument("source", nargs="+")
+    importing.add_argument("data_dir")
     importing.add_argument("--format", default="sqlite", help="sqlite or a Spark format")
     importing.add_argument("--table", default="APPS", help="the table of a SQLite file")
     importing.add_argument("--order", default="seq", help="the row number column of other formats")
@@ -130,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
         building.add_argument(flag, default=field.default, help="default: %(default)s", **kind)
     for service in ("--embedder", "--judge"):
         building.add_argument(service, nargs=2, metavar=("URL", "MODEL"), help="call this model")
+    building.add_argument("--retry-failed", action="store_true", help="send failed calls again")
 
     add("stats", _stats, "output_dir")
     for explorer in (
@@ -137,5 +141,13 @@ def _parser() -> argparse.ArgumentParser:
     ):
         explorer.add_argument("--class-facet", default=facets.ALL)
         explorer.add_argument("--driver-facet", default=facets.ALL)
-    add("run", _run, "job", "data_dir").add_argument("--target", help="a new Parquet folder")
+
+    running = add("run", _run, "job", "data_dir")
+    running.add_argument("--target", help="a new Parquet folder")
+    running.add_argument("--build-dir", help="use the catalogue and map that this build published")
+    running.add_argument("--vector-width", type=int, default=Inputs.vector_width)
+    running.add_argument("--builtin-rules", action="store_true")
+    running.add_argument(
+        "--table", nargs=2, action="append", default=[], metavar=("NAME", "PATH"), help="an input"
+    )
     return parser

@@ -17,25 +17,32 @@ from motivemap.operators.app_keys import join_on_app, narrow_to_apps, require_un
 from motivemap.operators.selection import AUDITS_PER_DRIVER, SEED, head_sample, random_sample
 from motivemap.operators.sequences import count_flips
 from motivemap.operators.service_calls import JUDGE_CONCURRENCY, Judge, StoredService, stored_judge
-from motivemap.operators.verdicts import latest_replies, verdict_matches, with_verdicts
+from motivemap.operators.verdicts import (
+    judged_driver,
+    latest_replies,
+    verdict_matches,
+    with_verdicts,
+)
 from motivemap.plans.dataset import Dataset
 from motivemap.sources.schemas import AUDIT_LOG, LABELS, VERDICT
 from motivemap.sources.sinks import replace_table
 from motivemap.sources.storage import checkpoint, output_folder
-from motivemap.sources.tables import literal_table, read_table
+from motivemap.sources.tables import DataDir, literal_table, read_table
 from motivemap.taxonomy import DRIVERS, GENRE_METHOD
 
 logger = logging.getLogger(__name__)
 
 
-def audit_sample_head(spark: SparkSession, data_dir: str, n: int = AUDITS_PER_DRIVER) -> DataFrame:
+def audit_sample_head(
+    spark: SparkSession, data_dir: DataDir, n: int = AUDITS_PER_DRIVER
+) -> DataFrame:
     """Draw the sample that the catalogue build audits: the first ``n`` apps of each driver."""
     sample = _head_sample(Dataset(spark, data_dir), n)
     return sample.select("seq", "original_id", "title", "genre", *LABELS, "place")
 
 
 def audit_sample_random(
-    spark: SparkSession, data_dir: str, n: int = AUDITS_PER_DRIVER, seed: int = SEED
+    spark: SparkSession, data_dir: DataDir, n: int = AUDITS_PER_DRIVER, seed: int = SEED
 ) -> DataFrame:
     """Draw ``n`` random apps per driver; ``weight`` is how many apps each one stands for."""
     apps = Dataset(spark, data_dir).classified
@@ -51,7 +58,7 @@ def audit_sample_random(
     )
 
 
-def audit_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_prompts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Word the judge's question for every app, for an audit of the whole catalogue."""
     apps = Dataset(spark, data_dir).classified
     return apps.select("seq", "original_id", *LABELS, audit_prompt().alias("prompt"))
@@ -59,36 +66,37 @@ def audit_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def judge_calls(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     judge: Judge,
     output_dir: str | None = None,
     concurrency: int = JUDGE_CONCURRENCY,
     retry_failed: bool = False,
 ) -> DataFrame:
-    """Ask ``judge`` about every app, and return its raw ``response`` or the error text.
+    """Ask ``judge`` about every app, and replace the table ``judge_replies``.
 
-    Answers are kept in the table ``judge_answers``, so a rerun asks only new questions and,
-    with ``retry_failed``, those that failed.
+    It has the form of the input of that name, so the audit reports can read it. Where
+    ``call_failed``, the response is the error text. Answers are also kept in ``judge_answers``,
+    so a rerun asks only new questions and, with ``retry_failed``, those that failed.
     """
     folder = output_folder(spark, output_dir, "judge")
     apps = Dataset(spark, data_dir).classified
-    asked = ask_judge(apps, stored_judge(judge, folder, concurrency, retry_failed))
-    return asked.selectExpr(
-        "seq",
+    replies = ask_judge(apps, stored_judge(judge, folder, concurrency, retry_failed)).selectExpr(
+        "seq AS reply_id",
         "original_id",
-        *LABELS,
-        "if(error IS NULL, 'answered', 'failed') AS status",
+        "answered_at AS replied_at",
         "response",
+        "error IS NOT NULL AS call_failed",
     )
+    return replace_table(replies, f"{folder}/judge_replies")
 
 
-def parse_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_verdicts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Turn every stored reply into labels, keeping the ones that can't be read as rows."""
     verdicts = with_verdicts(read_table(spark, data_dir, "judge_replies"))
     return verdicts.select("reply_id", "original_id", "status", *VERDICT)
 
 
-def audit_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def audit_run(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Check the audit sample against the stored replies, and replace the table ``audit_log``."""
     folder = output_folder(spark, output_dir, "audit")
     checked = checkpoint(_checked_head_sample(Dataset(spark, data_dir)).select(*AUDIT_LOG))
@@ -97,7 +105,7 @@ def audit_run(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return audit_log
 
 
-def agreement_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def agreement_rate(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Report how often the judge agrees on the audit sample, per driver and for ``ALL``.
 
     A missing or unreadable reply counts as disagreement.
@@ -120,25 +128,21 @@ def agreement_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def audit_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_confusion_matrix(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Cross the rules' drivers with the judge's, over all judged apps, to see which get mixed up.
 
     An unreadable reply counts as ``ERROR``, and a label outside the four drivers as ``OTHER``.
     """
-    judge_driver = (
-        F.when(F.expr("status != 'parsed'"), "ERROR")
-        .when(is_driver("llm_driver"), F.col("llm_driver"))
-        .otherwise("OTHER")
-    )
     return (
         _judged_apps(Dataset(spark, data_dir))
-        .groupBy(F.expr("motivational_driver AS rule_driver"), judge_driver.alias("judge_driver"))
+        .withColumn("judge_driver", judged_driver())
+        .groupBy(F.expr("motivational_driver AS rule_driver"), "judge_driver")
         .agg(F.expr("count(*) AS n_apps"))
         .selectExpr("*", "n_apps / sum(n_apps) OVER (PARTITION BY rule_driver) AS row_share")
     )
 
 
-def audit_agreement_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_agreement_by_method(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate how reliable each kind of rule is, and how many of its apps would be disputed."""
     data = Dataset(spark, data_dir)
     return (
@@ -158,7 +162,7 @@ def audit_agreement_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def judge_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
+def judge_consensus(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Settle repeated audits of an app by majority, and count how often the judge changed its mind.
 
     Among tied drivers, the one that the judge named last wins.
@@ -195,7 +199,7 @@ def judge_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def disputed_genres(spark: SparkSession, data_dir: str, min_judged: int = 10) -> DataFrame:
+def disputed_genres(spark: SparkSession, data_dir: DataDir, min_judged: int = 10) -> DataFrame:
     """Find the genre rules that the judge keeps contradicting, and what it would choose instead.
 
     A rule is ``disputed`` if most of at least ``min_judged`` verdicts name one other driver.
@@ -258,8 +262,7 @@ def _checked_head_sample(data: Dataset) -> DataFrame:
 
 
 def _judged_apps(data: Dataset) -> DataFrame:
-    classified = data.rules.classify(data.listings_in("judge_replies"))
-    return join_on_app(classified, _latest_verdicts(data))
+    return join_on_app(data.classified_in("judge_replies"), _latest_verdicts(data))
 
 
 def _latest_verdicts(data: Dataset) -> DataFrame:

@@ -3,9 +3,12 @@
 import hashlib
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from motivemap.functions.vectors import STORED_WIDTH
 from motivemap.operators.affinities import PERPLEXITY
 from motivemap.operators.app_keys import require_unique_ids
 from motivemap.operators.joins import broadcast_if_small
+from motivemap.operators.layout import LayoutSettings
 from motivemap.operators.selection import (
     AUDITS_PER_DRIVER,
     MAP_SIZE,
@@ -26,12 +30,13 @@ from motivemap.operators.selection import (
 from motivemap.operators.service_calls import (
     Embedder,
     Judge,
+    StoredService,
     model_name,
     stored_embedder,
     stored_judge,
 )
 from motivemap.plans.audit import agreement_percent, ask_judge, check_sample, stored_replies
-from motivemap.plans.dataset import HAS_POSITION, Dataset
+from motivemap.plans.dataset import HAS_POSITION, Dataset, published_apps
 from motivemap.plans.embedding import embed_apps
 from motivemap.plans.exports import JOINT_FOLDER, SPLITS_FOLDER
 from motivemap.plans.semantic_map import place_apps, with_stored_vectors
@@ -39,7 +44,7 @@ from motivemap.sources import csv_export, storage
 from motivemap.sources.builtin_rules import BUILTIN_TABLES
 from motivemap.sources.schemas import AUDIT_LOG, CLASSIFIED_APPS, COORDINATES, LABELLED_APPS
 from motivemap.sources.sinks import read_output, replace_table
-from motivemap.sources.tables import literal_table, table_path
+from motivemap.sources.tables import DataDir, literal_table, table_path
 from motivemap.taxonomy import DRIVERS
 
 _INPUTS = ("apps", *BUILTIN_TABLES, "app_vectors", "judge_replies")
@@ -58,6 +63,14 @@ class BuildSettings:
     random_audit: bool = False
     builtin_rules: bool = False
     seed: int = SEED
+    landmark_fan_out: int = LayoutSettings.fan_out
+    layout_tolerance: float = LayoutSettings.tolerance
+
+    @property
+    def layout(self) -> LayoutSettings:
+        """The parameters of the map."""
+        fan_out, tolerance = self.landmark_fan_out, self.layout_tolerance
+        return LayoutSettings(self.perplexity, self.seed, fan_out, tolerance)
 
 
 @dataclass(frozen=True)
@@ -69,6 +82,8 @@ class BuildReport:
     n_embedded: int
     apps_per_driver: dict[str, int]
     agreement_percent: float | None
+    n_texts_sent: int
+    n_apps_asked: int
 
 
 @dataclass(frozen=True)
@@ -78,11 +93,11 @@ class CatalogBuild:
     Each stage is stored under ``stages`` when it is first needed. A later run on the same folder
     reuses the stages that finished, as long as inputs and settings are unchanged. With ``embed``
     or ``judge`` the job calls that service; without, it reads the tables of stored answers.
-    A call that failed stays failed, unless ``retry_failed`` has all stages redone for its sake.
+    A call that failed stays failed, unless ``retry_failed`` sends it again and redoes what follows.
     """
 
     spark: SparkSession
-    data_dir: str
+    data_dir: DataDir
     output_dir: str
     settings: BuildSettings = BuildSettings()
     embed: Embedder | None = None
@@ -91,19 +106,29 @@ class CatalogBuild:
 
     def run(self) -> BuildReport:
         """Finish all stages, and only then replace the two tables and the seven CSV exports."""
-        coordinates, audits = broadcast_if_small(self.coordinates), require_unique_ids(self.audits)
-        apps = require_unique_ids(self.labels.join(coordinates, "seq", "left"))
-        published = replace_table(apps, f"{self.output_dir}/classified_apps")
-        audit_log = replace_table(audits, f"{self.output_dir}/audit_log")
-        csv_export.write_joint(published, f"{self.output_dir}/{JOINT_FOLDER}")
-        csv_export.write_splits(published, f"{self.output_dir}/{SPLITS_FOLDER}")
-        counts = published.agg(F.count("*"), F.count("embedding_x"), *count_per_driver()).first()
+        labels, folder = self.labels, self.output_dir
+        # Positions have one row per seq, so the published ids are as unique as those of the labels.
+        coordinates, audits, _, n_loaded = self._side_by_side(
+            lambda: broadcast_if_small(self.coordinates),
+            lambda: require_unique_ids(self.audits),
+            lambda: require_unique_ids(labels),
+            self._data.listings.count,
+        )
+        apps = replace_table(labels.join(coordinates, "seq", "left"), f"{folder}/classified_apps")
+        counts, agreement, *_ = self._side_by_side(
+            apps.agg(F.count("*"), F.count("embedding_x"), *count_per_driver()).first,
+            lambda: agreement_percent(replace_table(audits, f"{folder}/audit_log")),
+            lambda: csv_export.write_joint(apps, f"{folder}/{JOINT_FOLDER}"),
+            lambda: csv_export.write_splits(apps, f"{folder}/{SPLITS_FOLDER}"),
+        )
         report = BuildReport(
-            n_loaded=self._data.listings.count(),
+            n_loaded=n_loaded,
             n_unique=counts[0],
             n_embedded=counts[1],
             apps_per_driver={driver: counts[driver] for driver in DRIVERS},
-            agreement_percent=agreement_percent(audit_log),
+            agreement_percent=agreement,
+            n_texts_sent=self._embedder.traffic.n_texts if self.embed else 0,
+            n_apps_asked=self._judge.traffic.n_rows if self.judge else 0,
         )
         logger.info("Published %s: %s", self.output_dir, report)
         return report
@@ -116,28 +141,26 @@ class CatalogBuild:
     @cached_property
     def vectors(self) -> DataFrame:
         """The most installed apps with their vectors, null where there is none."""
-        return self._stage("vectors", self._embed_most_installed)
+        return self._stage("vectors", self._embed_most_installed, self.embed)
 
     @cached_property
     def coordinates(self) -> DataFrame:
         """The map."""
-        return self._stage("coordinates", self._lay_out)
+        return self._stage("coordinates", self._lay_out, self.embed)
 
     @cached_property
     def audits(self) -> DataFrame:
         """The audit sample with the judge's verdicts."""
-        return self._stage("audits", self._audit)
+        return self._stage("audits", self._audit, self.judge)
 
     def _embed_most_installed(self) -> DataFrame:
         chosen = most_installed(with_strict_installs(self.labels), self.settings.map_size)
         if self.embed is None:
             return with_stored_vectors(chosen, self._data).select("seq", "embedding")
-        embedder = stored_embedder(self.embed, self.output_dir, retry_failed=self.retry_failed)
-        return embed_apps(chosen, embedder, self.settings.vector_width).select("seq", "embedding")
+        return embed_apps(chosen, self._embedder).select("seq", "embedding")
 
     def _lay_out(self) -> DataFrame:
-        placed = place_apps(self.vectors, self.settings.perplexity, self.settings.seed)
-        return placed.select("seq", *COORDINATES)
+        return place_apps(self.vectors, self.settings.layout).select("seq", *COORDINATES)
 
     def _audit(self) -> DataFrame:
         if self.settings.random_audit:
@@ -148,15 +171,22 @@ class CatalogBuild:
         if self.judge is None:
             replies = stored_replies(sample, self._data)
         else:
-            judge = stored_judge(self.judge, self.output_dir, retry_failed=self.retry_failed)
-            replies = ask_judge(sample, judge)
+            replies = ask_judge(sample, self._judge)
         return check_sample(sample, replies).select(*AUDIT_LOG)
 
-    def _stage(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    def _side_by_side(self, *steps: Callable[[], Any]) -> list:
+        """Run independent steps at once, so that one's small jobs don't leave the cluster idle."""
+        with ThreadPoolExecutor(len(steps)) as pool:
+            started = [pool.submit(inheritable_thread_target(self.spark)(step)) for step in steps]
+            return [step.result() for step in started]
+
+    def _stage(
+        self, name: str, compute: Callable[[], DataFrame], service: Callable | None = None
+    ) -> DataFrame:
         """The marker is written last, so a half-written or outdated stage is computed again."""
         path = f"{self.output_dir}/stages/{name}"
         marker = f"{path}/_FINISHED_{self._fingerprint}"
-        if not self.retry_failed and storage.exists(self.spark, marker):
+        if not (service and self.retry_failed) and storage.exists(self.spark, marker):
             logger.info("Reusing the finished stage %s", name)
             return read_output(self.spark, path)
         stored = replace_table(compute(), path)
@@ -165,8 +195,17 @@ class CatalogBuild:
 
     @cached_property
     def _data(self) -> Dataset:
-        settings = self.settings
-        return Dataset(self.spark, self.data_dir, settings.builtin_rules, settings.vector_width)
+        rules, width = self.settings.builtin_rules, self.settings.vector_width
+        return Dataset(self.spark, self.data_dir, builtin_rules=rules, vector_width=width)
+
+    @cached_property
+    def _embedder(self) -> StoredService:
+        width = self.settings.vector_width
+        return stored_embedder(self.embed, self.output_dir, width, retry_failed=self.retry_failed)
+
+    @cached_property
+    def _judge(self) -> StoredService:
+        return stored_judge(self.judge, self.output_dir, retry_failed=self.retry_failed)
 
     @cached_property
     def _fingerprint(self) -> str:
@@ -178,7 +217,7 @@ class CatalogBuild:
 
 def catalog_build(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     output_dir: str | None = None,
     settings: BuildSettings = BuildSettings(),
 ) -> DataFrame:
@@ -190,7 +229,7 @@ def catalog_build(
 
 def catalog_build_resume(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     output_dir: str | None = None,
     settings: BuildSettings = BuildSettings(),
 ) -> DataFrame:
@@ -206,11 +245,6 @@ def catalog_build_resume(
     return output_inventory(spark, folder)
 
 
-def published_apps(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The table ``classified_apps`` of a build, with the ``seq`` that orders its lists."""
-    return read_output(spark, f"{output_dir}/classified_apps")
-
-
 def output_inventory(spark: SparkSession, output_dir: str) -> DataFrame:
     """Read back all nine outputs of a build, and count their rows, mapped apps and matches."""
     whole = {

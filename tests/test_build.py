@@ -2,8 +2,10 @@
 
 import logging
 
+import numpy as np
 import pytest
 
+from motivemap.operators.service_calls import NamedModel
 from motivemap.plans import audit_sql, classification_sql, dataset_sql
 from motivemap.plans.build import (
     BuildSettings,
@@ -11,8 +13,9 @@ from motivemap.plans.build import (
     catalog_build,
     catalog_build_resume,
     output_inventory,
-    published_apps,
 )
+from motivemap.plans.dataset import published_apps
+from tests import brute_force
 from tests.support import assert_same_table, run_sql
 
 
@@ -28,6 +31,10 @@ def test_build_publishes_labels_map_and_audit(spark, sample, tmp_path):
     assert_same_table(
         spark.read.parquet(str(tmp_path / "audit_log")), run_sql(sample, audit_sql.AUDIT_LOG)
     )
+    vectors = run_sql(sample, f"FROM ({dataset_sql.EMBEDDED}) ORDER BY seq")["vector"].to_pylist()
+    mapped = published_apps(spark, str(tmp_path)).where("embedding_x IS NOT NULL")
+    layout = brute_force.columns(mapped, "seq", "embedding_x", "embedding_y")
+    assert brute_force.trustworthiness(brute_force.scores(np.array(vectors)), layout) >= 0.94
 
 
 def test_a_resumed_build_accounts_for_every_output(spark, awkward, caplog):
@@ -91,8 +98,8 @@ def test_a_build_from_listings_alone_calls_the_services_and_survives_failures(
         data_dir,
         str(tmp_path / "out"),
         BuildSettings(vector_width=3, builtin_rules=True, random_audit=True),
-        embed=lambda text: unless_unreachable(text, [len(text), text.count("a"), 1]),
-        judge=lambda prompt: unless_unreachable(prompt, verdict),
+        embed=NamedModel("e", lambda t: unless_unreachable(t, [len(t), t.count("a"), 1])),
+        judge=NamedModel("j", lambda prompt: unless_unreachable(prompt, verdict)),
     ).run()
     assert report.apps_per_driver == {"Achievement": 2, "Connection": 1, "Escape": 0, "Growth": 1}
     assert report.agreement_percent == pytest.approx(25)
