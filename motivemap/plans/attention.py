@@ -7,34 +7,74 @@ from motivemap.functions.labels import leading_driver
 from motivemap.functions.sketches import distinct_sketch, merged_estimate
 from motivemap.functions.times import utc_date
 from motivemap.operators.app_keys import APP_KEY, per_app
+from motivemap.operators.joins import split_by_keys
+from motivemap.operators.timelines import SESSION_GAP_SECONDS, sessions, with_labels_then_and_now
 from motivemap.operators.usage import UNKNOWN, hot_apps, invalid_logs, valid_logs, with_app_labels
 from motivemap.plans.dataset import Dataset
+from motivemap.plans.releases import driver_periods
 from motivemap.sources.schemas import LABELS
-from motivemap.sources.sinks import replace_partitions
-from motivemap.sources.storage import output_folder
+from motivemap.sources.sinks import day_folder, days_of, replace_days
+from motivemap.sources.storage import checkpoint, exists, output_folder
+from motivemap.sources.tables import DataDir
 from motivemap.taxonomy import DRIVERS
 
 _DAYS_PER_WEEK = 7
 
 
 def label_usage_logs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Write every sound record once, with its app's labels, to ``labelled_logs``.
 
     Records without a time or a possible duration go to ``quarantine``. Both tables have a folder
-    per day, and a run replaces just the days that it covers.
+    per day, and a run replaces in both every day for which it has any record. Records without a
+    time are merged by ``log_id``: one stays in quarantine until it is delivered with a time.
     """
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir, "usage")
-    logs = _dated_logs(data)
-    replace_partitions(invalid_logs(logs), f"{folder}/quarantine", "usage_date")
+    logs, quarantine = _dated_logs(data), f"{folder}/quarantine"
+    days = [*days_of(logs, "usage_date"), None]
+    rejected = invalid_logs(logs).distinct()
+    if exists(spark, untimed := day_folder(quarantine, "usage_date", None)):
+        earlier = spark.read.schema(logs.schema).parquet(untimed)
+        redelivered = split_by_keys(logs, earlier, ["log_id"])[0].select("log_id").distinct()
+        rejected = rejected.unionByName(earlier.join(redelivered, "log_id", "anti"))
+    rejected = checkpoint(rejected)
     labelled = _labelled_once(logs, data).select(
         "log_id", "user_id", "original_id", "usage_date", "active_seconds", *LABELS
     )
-    return replace_partitions(labelled, f"{folder}/labelled_logs", "usage_date")
+    replace_days(rejected, quarantine, "usage_date", _days_without(rejected, days))
+    emptied = _days_without(valid_logs(logs), days)
+    return replace_days(labelled, f"{folder}/labelled_logs", "usage_date", emptied)
+
+
+def attention_restatement(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Split each day's active time by the label valid at the time of use and by today's label.
+
+    Rows in which the two differ show how much time a relabelling moves between drivers.
+    """
+    data = Dataset(spark, data_dir)
+    logs = valid_logs(_dated_logs(data)).drop("user_id").distinct()
+    return (
+        with_labels_then_and_now(logs, driver_periods(data))
+        .groupBy("usage_date", "label_then", "label_now")
+        .agg(
+            F.expr("count(*) AS n_logs"),
+            F.expr("count(DISTINCT original_id) AS n_apps"),
+            F.expr("sum(active_seconds) AS total_seconds"),
+        )
+    )
 
 
-def attention_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def usage_sessions(
+    spark: SparkSession, data_dir: DataDir, gap_seconds: int = SESSION_GAP_SECONDS
+) -> DataFrame:
+    """Cut each user's records into sessions, with the drivers that open and dominate each."""
+    data = Dataset(spark, data_dir)
+    logs = valid_logs(data.table("usage_logs")).where("user_id IS NOT NULL")
+    return sessions(with_app_labels(logs.distinct(), data.classified, hot_apps(logs)), gap_seconds)
+
+
+def attention_share(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Compare each driver's share of the catalogue with its share of active time."""
     data = Dataset(spark, data_dir)
     logs = valid_logs(data.table("usage_logs")).select("log_id", "original_id", "active_seconds")
@@ -60,7 +100,7 @@ def attention_share(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_attention(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_attention(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give each driver's active time and users per day, and its share of that day and week."""
     data = Dataset(spark, data_dir)
     days = (
@@ -82,7 +122,7 @@ def daily_attention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_daily_users(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate each driver's daily and weekly active users by merging daily sketches.
 
     A resent record can't change a distinct count, so the shuffle that removes them is skipped.
@@ -104,7 +144,7 @@ def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def user_driver_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_driver_mix(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Profile each user by the listed apps and the drivers that take up their time."""
     data = Dataset(spark, data_dir)
     seconds_if = "sum(active_seconds) FILTER (WHERE {} = '{}') AS {}".format
@@ -134,6 +174,10 @@ def _dated_logs(data: Dataset) -> DataFrame:
     return data.table("usage_logs").withColumn("usage_date", utc_date("started_at"))
 
 
+def _days_without(logs: DataFrame, days: list[str | None]) -> set[str | None]:
+    return set(days) - set(days_of(logs, "usage_date"))
+
+
 def _labelled_once(logs: DataFrame, data: Dataset) -> DataFrame:
     """Each sound record once, with its app's labels. A resent record is an exact copy."""
     return with_app_labels(

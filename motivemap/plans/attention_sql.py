@@ -1,6 +1,7 @@
 """DuckDB SQL for the results of ``attention``."""
 
 from motivemap.plans.dataset_sql import CLASSIFIED
+from motivemap.plans.releases_sql import DRIVER_PERIODS
 
 TIMED_LOGS = f"""
 SELECT log_id, user_id, original_id, make_timestamp(epoch_us(started_at))::DATE AS usage_date,
@@ -53,3 +54,44 @@ SELECT user_id, sum(active_seconds)::BIGINT AS total_seconds, count(DISTINCT ori
        first(motivational_driver ORDER BY driver_seconds DESC, motivational_driver) AS top_driver
 FROM logs GROUP BY 1
 """
+
+RESTATED_ATTENTION = f"""
+WITH periods AS ({DRIVER_PERIODS})
+SELECT usage_date, coalesce(past.label, 'Unknown') AS label_then,
+       coalesce(latest.label, 'Unknown') AS label_now, count(*) AS n_logs,
+       count(DISTINCT logs.original_id) AS n_apps, sum(active_seconds)::BIGINT AS total_seconds
+FROM ({TIMED_LOGS}) logs
+LEFT JOIN periods past ON past.original_id = logs.original_id
+    AND coalesce(past.valid_from, '-infinity') <= started_at
+    AND started_at < coalesce(past.valid_to, 'infinity')
+LEFT JOIN (FROM periods WHERE valid_to IS NULL) latest ON latest.original_id = logs.original_id
+GROUP BY 1, 2, 3
+"""
+
+SESSIONS = f"""
+WITH spells AS (
+    SELECT *, started_at + to_seconds(active_seconds) AS ended_at
+    FROM ({TIMED_LOGS}) WHERE user_id IS NOT NULL
+),
+marked AS (
+    SELECT *, lag(motivational_driver) OVER in_order AS previous_driver,
+           coalesce(started_at > to_seconds(1800) + max(ended_at) OVER (
+               in_order ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS opens
+    FROM spells WINDOW in_order AS (PARTITION BY user_id ORDER BY started_at, log_id)
+),
+numbered AS (
+    SELECT *, sum(opens::INT) OVER (PARTITION BY user_id ORDER BY started_at, log_id) AS number
+    FROM marked
+)
+SELECT user_id, max(log_id) FILTER (opens) AS first_log_id, min(started_at) AS session_start,
+       max(ended_at) AS session_end, count(*) AS n_logs,
+       sum(active_seconds)::BIGINT AS total_seconds,
+       max(motivational_driver) FILTER (opens) AS opening_driver,
+       first(motivational_driver ORDER BY spent DESC, motivational_driver) AS top_driver,
+       count(*) FILTER (NOT opens AND previous_driver != motivational_driver) AS n_switches
+FROM (
+    SELECT *, sum(active_seconds) OVER (PARTITION BY user_id, number, motivational_driver) AS spent
+    FROM numbered
+)
+GROUP BY user_id, number
+"""
