@@ -19,15 +19,17 @@ from motivemap.operators.listing_records import (
 from motivemap.operators.selection import driver_leaders, with_lenient_installs
 from motivemap.operators.versioned import VersionedTable
 from motivemap.plans.dataset import Dataset
+from motivemap.sources.buckets import BucketedTable
 from motivemap.sources.schemas import LABELS, LISTING
 from motivemap.sources.sinks import replace_table
 from motivemap.sources.storage import cached, checkpoint, output_folder
+from motivemap.sources.tables import DataDir
 from motivemap.streaming.runner import for_each_batch, replay
 from motivemap.streaming.totals import add_up, totals_table
 
 
 def stream_classify_listings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the stored raw records through ``ListingIntake``, which parses and labels them."""
     folder = output_folder(spark, output_dir, "stream-intake")
@@ -35,14 +37,14 @@ def stream_classify_listings(
 
 
 def stream_dedupe_first(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the stored listings through ``FirstListings``, which keeps the first of each id."""
     return replay(FirstListings(spark, output_folder(spark, output_dir, "stream-first")), data_dir)
 
 
 def stream_driver_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the stored listings through ``DriverCounts``, for the dashboard's live counts."""
     folder = output_folder(spark, output_dir, "stream-counts")
@@ -50,7 +52,7 @@ def stream_driver_counts(
 
 
 def stream_top_five_per_driver(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the stored listings through ``DriverLeaders``, for the dashboard's live top lists."""
     folder = output_folder(spark, output_dir, "stream-leaders")
@@ -112,11 +114,16 @@ class FirstListings:
 
 @dataclass(frozen=True)
 class _CatalogFollower(ABC):
-    """Keeps a narrow classified catalogue, and tells ``publish`` how each batch changes it."""
+    """Keeps a narrow classified catalogue, and tells ``publish`` how each batch changes it.
+
+    The catalogue is bucketed by app, so only the batch is shuffled to meet it. A batch appends the
+    rows that enter, and once in ``compact_every`` batches the table is copied without the ousted.
+    """
 
     spark: SparkSession
     folder: str
     rules: RuleBook
+    compact_every: int = 16
     source_table: ClassVar[str] = "apps"
     columns: ClassVar[tuple[str, ...]]
 
@@ -124,26 +131,32 @@ class _CatalogFollower(ABC):
         return for_each_batch(stream, self.folder, self.process)
 
     def process(self, batch: DataFrame, number: int) -> None:
+        table = self._table(number)
+        if number > 0 and number % self.compact_every == 0:
+            table.append(self.catalog(after=number - 1).withColumn("batch", F.lit(number - 1)))
         arrivals = self.rules.classify(batch).select(APP_KEY, "original_id", "seq", *self.columns)
-        moves = self._moves(checkpoint(arrivals), number)
-        self.catalog.commit(number, moves.where("change = 1").drop("change"))
+        moves = checkpoint(self.moves(checkpoint(arrivals) if number else arrivals, number))
+        table.append(moves.where("change = 1").withColumn("batch", F.lit(number)))
         self.publish(moves, number)
 
     @abstractmethod
     def publish(self, moves: DataFrame, number: int) -> None:
         """Handle the rows that enter the catalogue (``change`` 1) and those they oust (-1)."""
 
-    @property
-    def catalog(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/catalog", (APP_KEY,), keep_first)
+    def catalog(self, after: int) -> DataFrame:
+        """The catalogue as the batch ``after`` left it."""
+        return keep_first(self._table(after).read().where(f"batch <= {after}").drop("batch"))
 
-    def _moves(self, arrivals: DataFrame, number: int) -> DataFrame:
-        entering = arrivals.selectExpr("*", "1 AS change")
+    def moves(self, arrivals: DataFrame, number: int) -> DataFrame:
+        """What the first listings ``arrivals`` change. A repeated batch ignores its own rows."""
+        entering, table = arrivals.selectExpr("*", "1 AS change"), self._table(number)
         if number == 0:
             return entering
-        held = self.catalog.read_around(arrivals, before=number)
+        stored = table.read().where(f"batch < {number}").drop("batch")
+        keys = table.aligned(arrivals.select(APP_KEY)).hint("shuffle_hash")
+        held = keep_first(stored.join(keys, APP_KEY, "semi"))
         # An id has two rows at most here: the one held so far, which wins a tie, and the new one.
-        return checkpoint(
+        return (
             entering.unionByName(held.selectExpr("*", "-1 AS change"))
             .selectExpr(
                 "*", f"row_number() OVER (PARTITION BY {APP_KEY} ORDER BY seq, change) AS place"
@@ -152,6 +165,12 @@ class _CatalogFollower(ABC):
             .drop("place")
         )
 
+    def _table(self, number: int) -> BucketedTable:
+        schema = dict.fromkeys((APP_KEY, *self.columns), "string")
+        schema |= {"seq": "bigint", "batch": "bigint"}
+        path = f"{self.folder}/catalog/{number // self.compact_every}"
+        return BucketedTable(self.spark, path, schema, APP_KEY)
+
 
 class DriverCounts(_CatalogFollower):
     """Publish the number of apps per class and driver, as the table ``counts``, after each batch.
@@ -189,7 +208,7 @@ class DriverLeaders(_CatalogFollower):
             if moves.where("change = -1").join(F.broadcast(leaders), "seq", "left_semi").isEmpty():
                 candidates = candidates.unionByName(leaders)
             else:
-                candidates = self.catalog.read(before=number + 1)
+                candidates = self.catalog(after=number)
         self._leaders.replace(number, driver_leaders(with_lenient_installs(candidates)))
 
     def result(self) -> DataFrame:

@@ -1,11 +1,8 @@
 """Figures per driver that are kept current from streams about already classified apps."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import ClassVar
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,14 +14,15 @@ from motivemap.operators.verdicts import verdict_matches, with_verdicts
 from motivemap.operators.versioned import VersionedTable
 from motivemap.plans.dataset import Dataset
 from motivemap.sources.schemas import LABELS
-from motivemap.sources.sinks import replace_table
-from motivemap.sources.storage import checkpoint, output_folder
+from motivemap.sources.sinks import day_folder, days_of, replace_table
+from motivemap.sources.storage import checkpoint, exists, output_folder
+from motivemap.sources.tables import DataDir
 from motivemap.streaming.runner import for_each_batch, replay
 from motivemap.streaming.totals import add_up, totals_table
 
 
 def stream_audit_agreement(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the stored replies through ``DailyAgreement``, to see whether agreement drifts."""
     folder = output_folder(spark, output_dir, "stream-agreement")
@@ -32,7 +30,7 @@ def stream_audit_agreement(
 
 
 def stream_attention_hourly(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the stored telemetry through ``HourlyAttention``, for hourly time per driver."""
     folder = output_folder(spark, output_dir, "stream-attention")
@@ -81,36 +79,29 @@ class DailyAgreement:
 class HourlyAttention:
     """Publish, as the table ``attention``, the active time per UTC hour and driver.
 
-    The state store remembers each ``log_id``, so that a resent record counts once. By default it
-    does so for good and no record is too late. A ``max_lateness`` such as ``"7 days"`` bounds the
-    state instead, and ignores records that started longer than that before the newest one.
+    So that a resent record counts once and none is ever too late, the table ``seen`` keeps every
+    ``log_id`` in a folder per day. A batch reads only the days that its own records fall on.
     """
 
     spark: SparkSession
     folder: str
     classified: DataFrame
-    max_lateness: str | None = None
     source_table: ClassVar[str] = "usage_logs"
     keys: ClassVar[tuple[str, ...]] = ("hour_start", "motivational_driver")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        logs = _thin_out_copies(valid_logs(stream).drop("user_id"))
-        if self.max_lateness is None:
-            logs = logs.dropDuplicates(["log_id"])
-        else:
-            logs = logs.withWatermark("started_at", self.max_lateness)
-            logs = logs.dropDuplicates(["log_id", "started_at"])
+        logs = valid_logs(stream).drop("user_id").withColumn("day", utc_date("started_at"))
         return for_each_batch(logs, self.folder, self.process)
 
     def process(self, batch: DataFrame, number: int) -> None:
+        logs = checkpoint(batch.distinct().join(self._seen_before(batch, number), "log_id", "anti"))
+        ids = logs.select("log_id", F.lit(number).cast("bigint").alias("batch"), "day")
+        ids.hint("rebalance", "day").write.parquet(f"{self.folder}/seen", "append", "day")
         # Summing before the join leaves one row per hour of even the most used app.
-        per_app = batch.groupBy("original_id", utc_hour("started_at").alias("hour_start")).agg(
+        per_app = logs.groupBy("original_id", utc_hour("started_at").alias("hour_start")).agg(
             F.expr("count(*) AS n_logs"), F.expr("sum(active_seconds) AS total_seconds")
         )
-        # Reading a batch is what saves its ids as seen. The checkpoint does so exactly once, even
-        # for a repeated batch whose totals are already committed.
-        per_app = checkpoint(per_app)
-        labelled = with_app_labels(per_app, narrow_to_apps(self.classified, per_app))
+        labelled = with_app_labels(per_app, narrow_to_apps(self.classified, logs))
         figures = labelled.select(*self.keys, "n_logs", "total_seconds")
         self._totals.commit(number, add_up(figures, self.keys))
 
@@ -121,22 +112,15 @@ class HourlyAttention:
     def _totals(self) -> VersionedTable:
         return totals_table(self.spark, f"{self.folder}/attention", self.keys)
 
+    def _seen_before(self, batch: DataFrame, number: int) -> DataFrame:
+        """A repeated batch doesn't see the ids that it wrote the first time."""
+        folders = (day_folder(f"{self.folder}/seen", "day", day) for day in days_of(batch, "day"))
+        present = [folder for folder in folders if exists(self.spark, folder)]
+        seen = self.spark.read.schema("log_id bigint, batch bigint").parquet(*present)
+        return seen.where(f"batch < {number}")
 
-def _thin_out_copies(logs: DataFrame) -> DataFrame:
-    """Drop the copies of a record that are read together.
 
-    In a stream, ``dropDuplicates`` shuffles every copy to one task, which a client that resends
-    a record without end would swamp.
-    """
-
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["log_id"].to_numpy(), return_index=True)[1])
-
-    return logs.mapInArrow(first_copies, logs.schema)
-
-
-def _stored_labels(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+def _stored_labels(spark: SparkSession, data_dir: DataDir, folder: str) -> DataFrame:
     """The catalogue's labels as a narrow table, so that batches don't classify it again."""
     labels = Dataset(spark, data_dir).classified.select(APP_KEY, "original_id", *LABELS)
     return replace_table(labels, f"{folder}/labels")

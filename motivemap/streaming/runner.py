@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from motivemap.errors import ConfigurationError
 from motivemap.sources import storage
 from motivemap.sources.schemas import INPUT_TABLES, ddl
-from motivemap.sources.tables import read_table
+from motivemap.sources.tables import DataDir, read_table, table_path
 
 DELIVERIES = 3
 BYTES_PER_BATCH = 64 * 2**30
@@ -54,16 +55,25 @@ def catch_up(job: StreamJob, path: str) -> None:
     job.writer(stream).trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(job: StreamJob, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def replay(job: StreamJob, data_dir: DataDir, deliveries: int = DELIVERIES) -> DataFrame:
     """Backfill ``job`` from the whole stored table, and return what it then publishes.
 
     The rows arrive unchanged in several deliveries, in no particular order. The job stops after
     each and restarts for the next, as it does when a scheduler runs it. Called again for the
-    same job, it goes on where it stopped and delivers nothing twice.
+    same job, it goes on where it stopped and delivers nothing twice. It can't tell which rows of a
+    changed table are new, and refuses one.
     """
     spark, outbox, inbox = job.spark, f"{job.folder}/outbox", f"{job.folder}/inbox"
+    source = table_path(data_dir, job.source_table)
+    stamp = f"{outbox}/_SOURCE_{storage.content_stamp(spark, [source])}"
     if not storage.exists(spark, inbox):
         _deal_out(read_table(spark, data_dir, job.source_table), outbox, deliveries)
+        storage.create_marker(spark, stamp)
+    elif not storage.exists(spark, stamp):
+        raise ConfigurationError(
+            f"{source} has changed since {job.folder} was filled from it. Backfill a new folder,"
+            f" or put the new rows in a folder under {inbox} and call catch_up."
+        )
     for number in range(deliveries):
         if storage.exists(spark, f"{outbox}/delivery={number}"):
             storage.move(spark, f"{outbox}/delivery={number}", f"{inbox}/{number}")

@@ -3,14 +3,16 @@
 import pyarrow.parquet as pq
 import pytest
 
+from motivemap.errors import ConfigurationError
 from motivemap.operators.labelling import RuleBook
 from motivemap.plans.dataset import Dataset
 from motivemap.sources import builtin_rules
+from motivemap.sources.storage import checkpoint
 from motivemap.streaming.crawls import CatalogUpdates
 from motivemap.streaming.intake import DriverCounts, DriverLeaders, FirstListings, ListingIntake
 from motivemap.streaming.monitors import DailyAgreement, HourlyAttention
 from motivemap.streaming.runner import catch_up, replay
-from tests.support import arrow_table, march
+from tests.support import arrow_table, march, physical_plan
 
 
 @pytest.fixture
@@ -68,6 +70,8 @@ def test_a_backfill_that_is_run_again_delivers_nothing_twice(spark, folder, inpu
     for _ in range(2):
         (app,) = replay(FirstListings(spark, folder), data_dir).collect()
         assert (app.seq, app.n_rows) == (1, 7)
+    with pytest.raises(ConfigurationError, match="has changed"):
+        replay(FirstListings(spark, folder), inputs(apps=[{"original_id": "same"}] * 9))
 
 
 def test_a_late_earlier_listing_replaces_the_kept_one(spark, folder, deliver):
@@ -76,14 +80,29 @@ def test_a_late_earlier_listing_replaces_the_kept_one(spark, folder, deliver):
     assert deliver(job, [{"seq": 2}], *shown, crash=True) == [(2, None, 3)]
 
 
-def test_a_late_earlier_listing_moves_its_app_between_counts(spark, folder, rules, deliver):
-    job, shown = DriverCounts(spark, folder, rules), ("motivational_driver", "n_apps")
+@pytest.mark.parametrize("compact_every", [1, 16])
+def test_a_late_earlier_listing_moves_its_app_between_counts(
+    spark, folder, rules, deliver, compact_every
+):
+    job = DriverCounts(spark, folder, rules, compact_every)
+    shown = "motivational_driver", "n_apps"
     first = [{"seq": 5, "genre": "Puzzle"}, {"seq": 6, "original_id": "b", "genre": "Social"}]
     assert deliver(job, first, *shown) == [("Connection", 1), ("Escape", 1)]
     late = [{"seq": 1, "genre": "Social"}, {"seq": 7, "original_id": "b", "genre": "Health"}]
     assert deliver(job, late, *shown, crash=True) == [("Connection", 2)]
 
 
+def test_the_stored_catalogue_meets_a_batch_without_a_shuffle(
+    spark, folder, rules, classified, deliver, as_if_large
+):
+    job = DriverCounts(spark, folder, rules)
+    deliver(job, [{"seq": 5, "genre": "Puzzle"}], "n_apps")
+    arrivals = checkpoint(classified.select("app_key", "original_id", "seq", *job.columns))
+    plan = physical_plan(job.moves(arrivals, 1))
+    from_join_to_scan = plan[plan.index("ShuffledHashJoin") : plan.index("FileScan")]
+    assert "Bucketed: true" in plan and "Exchange" not in from_join_to_scan
+
+
 def test_the_sixth_app_moves_up_when_a_leader_is_replaced(spark, folder, rules, deliver):
     def app(seq: int, name: int, installs: int) -> dict:
         return {"seq": seq, "original_id": f"app{name}", "real_installs": str(installs)}
@@ -129,13 +148,8 @@ def test_late_replies_correct_their_day(spark, folder, classified, deliver):
     assert deliver(job, late, *shown, crash=True) == [(1, 0, 100), (2, 1, 50)]
 
 
-@pytest.mark.parametrize(("max_lateness", "first_hour"), [(None, (2, 11)), ("7 days", (1, 1))])
-def test_resent_logs_count_once_across_batches(
-    spark, folder, classified, deliver, max_lateness, first_hour
-):
-    job, shown = HourlyAttention(spark, folder, classified, max_lateness), (
-        "n_logs", "total_seconds"
-    )
+def test_resent_logs_count_once_across_batches(spark, folder, classified, deliver):
+    job, shown = HourlyAttention(spark, folder, classified), ("n_logs", "total_seconds")
 
     def log(seconds: int, day: int) -> dict:
         return {
@@ -147,4 +161,4 @@ def test_resent_logs_count_once_across_batches(
 
     assert deliver(job, [log(1, 1), log(500, 28), log(500, 28)], *shown) == [(1, 1), (1, 500)]
     resent_and_late = [log(1, 1), log(500, 28), log(10, 1)]
-    assert deliver(job, resent_and_late, *shown, crash=True) == sorted([first_hour, (1, 500)])
+    assert deliver(job, resent_and_late, *shown, crash=True) == [(1, 500), (2, 11)]
