@@ -14,7 +14,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from motivemap.errors import ConfigurationError
 from motivemap.llm.covering_code import ANCHOR_BITS, Anchors

@@ -1,20 +1,14 @@
 """Exact deduplication of one delivery after another against a persistent index of digests."""
 
-import re
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motivemap.functions.text import sql_string
 from motivemap.llm.corpus import ids_and_texts, look_up, one_row_per_id, without_documents
 from motivemap.llm.text_measures import SPACE
-from motivemap.operators.joins import shuffle_partitions
-from motivemap.sources.storage import checkpoint, child_names, create_marker, materialize
+from motivemap.sources.buckets import BucketedTable
+from motivemap.sources.storage import checkpoint, materialize
 
-_BUCKET_MARKER = re.compile(r"_(\d+)_BUCKETS")
+_ENTRY = {"digest": "binary", "keep_id": "bigint"}
 
 
 class DigestIndex:
@@ -29,13 +23,7 @@ class DigestIndex:
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
-        self.spark, self.folder = spark, folder
-        markers = filter(None, map(_BUCKET_MARKER.fullmatch, child_names(spark, folder)))
-        if marker := next(markers, None):
-            self.buckets = int(marker[1])
-        else:
-            self.buckets = buckets or shuffle_partitions(spark)
-            create_marker(spark, f"{folder}/_{self.buckets}_BUCKETS")
+        self.table = BucketedTable(spark, folder, _ENTRY, "digest", buckets)
 
     def add(self, documents: DataFrame) -> DataFrame:
         """Enter a delivery, and return ``(doc_id, keep_id, group_size, kept, text_sha256)``.
@@ -55,9 +43,7 @@ class DigestIndex:
                 F.expr("count(*) AS group_size"),
             )
         )
-        with self._table() as table:
-            new = self.unknown(groups).select("digest", "keep_id")
-            new.repartition(self.buckets, "digest").write.insertInto(table)
+        self.table.append(self.unknown(groups))
         keepers = self._merge_join(groups.drop("keep_id"), "inner")
         return look_up(digests, keepers, "digest").selectExpr(
             "doc_id",
@@ -76,29 +62,8 @@ class DigestIndex:
         """The ``rows`` whose ``digest`` isn't in the index, by a sort-merge anti-join."""
         return self._merge_join(rows, "anti")
 
-    def entries(self) -> DataFrame:
-        """``(digest, keep_id)`` as stored now."""
-        with self._table() as table:
-            return self.spark.table(table)
-
     def _merge_join(self, rows: DataFrame, how: str) -> DataFrame:
-        bucketed = rows.repartition(self.buckets, "digest")
-        return bucketed.join(self.entries().hint("merge"), "digest", how)
-
-    @contextmanager
-    def _table(self) -> Iterator[str]:
-        """Name the files in the catalog for a while, since only it can tell Spark of buckets."""
-        name = f"digest_index_{uuid.uuid4().hex}"
-        self.spark.sql(
-            f"CREATE TABLE {name} (digest binary, keep_id bigint) USING parquet"
-            f" CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS"
-            f" LOCATION {sql_string(self.folder)}"
-        )
-        try:
-            yield name
-        finally:
-            # The table is external, so its files stay.
-            self.spark.sql(f"DROP TABLE {name}")
+        return self.table.aligned(rows).join(self.table.read().hint("merge"), "digest", how)
 
 
 def _digests(texts: DataFrame) -> DataFrame:

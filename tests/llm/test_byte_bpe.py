@@ -30,7 +30,7 @@ def vocabulary(ranks):
 
 @pytest.fixture(scope="module")
 def library(ranks):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def ids_of(vocabulary, texts) -> list[list[int]]:

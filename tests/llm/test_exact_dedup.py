@@ -13,7 +13,8 @@ def index(spark, tmp_path):
 
 
 def test_verdicts_equal_sql(spark, corpus):
-    assert_same_table(queries.exact_copies(spark, corpus), run_sql(corpus, queries_sql.EXACT_COPIES))
+    expected = run_sql(corpus, queries_sql.EXACT_COPIES)
+    assert_same_table(queries.exact_copies(spark, corpus), expected)
 
 
 def test_most_code_points_and_then_the_smallest_id_win(spark, index):
@@ -27,10 +28,10 @@ def test_later_deliveries_meet_the_index_and_replays_add_nothing(spark, index):
     later = documents(spark, ["o l d", "new", "n e w"], doc_id=[10, 11, 12])
     for _ in range(2):
         reopened = DigestIndex(spark.newSession(), index.folder, buckets=99)
-        assert reopened.buckets == 4
+        assert reopened.table.buckets == 4
         verdicts = by_id(DigestIndex(spark, index.folder).add(later), "keep_id", "kept")
         assert verdicts == {10: (0, False), 11: (12, False), 12: (12, True)}
-        assert sorted(row.keep_id for row in reopened.entries().collect()) == [0, 1, 12]
+        assert sorted(row.keep_id for row in reopened.table.read().collect()) == [0, 1, 12]
 
 
 def test_the_index_is_sorted_and_never_shuffled(spark, index, tmp_path):

@@ -11,7 +11,7 @@ from motivemap.llm.corpus import read_labels
 from motivemap.llm.factorisation_machine import FactorisationMachine
 from motivemap.llm.quality_classifier import QualityModel
 from motivemap.llm.training import SampleBound, SparseRows
-from tests.llm.support import by_id, documents, prose, texts_of, write_corpus
+from tests.llm.support import by_id, documents, texts_of, write_corpus
 from tests.support import sample_tables
 
 
@@ -32,7 +32,8 @@ def test_linear_time_score_equals_the_sum_over_pairs():
     model = FactorisationMachine(0.5, lots.normal(size=9), lots.normal(size=(9, 4)))
     columns, values = np.array([0, 3, 4, 8]), lots.normal(size=4)
     pairs = combinations(zip(model.factors[columns], values), 2)
-    expected = 0.5 + model.weights[columns] @ values + sum(u @ v * x * y for (u, x), (v, y) in pairs)
+    interactions = sum(u @ v * x * y for (u, x), (v, y) in pairs)
+    expected = 0.5 + model.weights[columns] @ values + interactions
     logits = model.logits(SparseRows(np.array([0, 4, 0]), columns, values))
     assert logits == pytest.approx([0.5, expected, 0.5])
 
@@ -73,7 +74,8 @@ def test_the_sample_keeps_both_of_its_bounds(spark):
 
 
 def test_unruly_rows_pass_through(spark, unruly):
-    labels = spark.createDataFrame([(1, 1), (1, 0), (2, None), (None, 0)], "doc_id int, quality int")
+    marks = [(1, 1), (1, 0), (2, None), (None, 0)]
+    labels = spark.createDataFrame(marks, "doc_id int, quality int")
     model = QualityModel.fit(unruly, labels, metadata=["n_chars", "source", "facts"])
     assert model.drop_poor(unruly).collect() == unruly.collect()
     untrained = QualityModel.fit(unruly, labels.limit(0))

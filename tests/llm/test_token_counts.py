@@ -65,7 +65,8 @@ def test_totals_equal_a_direct_count(spark, corpus):
 def test_inserts_revisions_and_deletes_worked_by_hand(ledger):
     commit(ledger, 1, [(1, "v1", "a", "en", 10), (2, "v1", "a", "en", 5), (1, "v2", "a", "en", 8)])
     assert totals(ledger) == {("a", "en", "v1", 2, 15), ("a", "en", "v2", 1, 8)}
-    commit(ledger, 2, [(1, "v1", None, "de", 7), (1, "v1", "a", "en", 3), (2, "v1", "a", "en", None)])
+    revised_twice = [(1, "v1", None, "de", 7), (1, "v1", "a", "en", 3)]
+    commit(ledger, 2, [*revised_twice, (2, "v1", "a", "en", None)])
     assert totals(ledger) == {
         (None, "de", "v1", 1, 7),
         ("a", "en", "v1", 1, 0),
