@@ -195,12 +195,14 @@ class CatalogBuild:
 
     @cached_property
     def _data(self) -> Dataset:
-        rules, width = self.settings.builtin_rules, self.settings.vector_width
-        return Dataset(self.spark, self.data_dir, builtin_rules=rules, vector_width=width)
+        """A setting that is left at its default yields to what the inputs say."""
+        shared = {name: getattr(self.settings, name) for name in ("builtin_rules", "vector_width")}
+        chosen = {name: new for name, new in shared.items() if new != getattr(BuildSettings, name)}
+        return Dataset(self.spark, self.data_dir, **chosen)
 
     @cached_property
     def _embedder(self) -> StoredService:
-        width = self.settings.vector_width
+        width = self._data.vector_width
         return stored_embedder(self.embed, self.output_dir, width, retry_failed=self.retry_failed)
 
     @cached_property
@@ -211,7 +213,7 @@ class CatalogBuild:
     def _fingerprint(self) -> str:
         inputs = storage.content_stamp(self.spark, [table_path(self.data_dir, t) for t in _INPUTS])
         models = [service and model_name(service) for service in (self.embed, self.judge)]
-        facts = (inputs, self.settings, models)
+        facts = (inputs, self._data.inputs, self.settings, models)
         return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
 
 

@@ -8,10 +8,10 @@ from motivemap.operators.components import connected_components
 from motivemap.operators.layout import LayoutSettings, neighbour_layout
 from motivemap.operators.regions import connected_regions
 from motivemap.operators.spectral import spectral_coordinates
-from motivemap.plans import dataset_sql, popularity_sql, semantic_map
+from motivemap.plans import dataset_sql, popularity_sql, semantic_map, semantic_map_sql
 from motivemap.sources.tables import literal_table
 from tests import brute_force
-from tests.support import calls, run_sql
+from tests.support import assert_same_table, calls, run_sql
 
 XY = ("embedding_x", "embedding_y")
 
@@ -91,6 +91,14 @@ def test_the_built_map_is_trustworthy_in_any_number_of_levels(
     assert len(found) >= 1000 and brute_force.trustworthiness(scores, found[:, 1:]) >= 0.94
 
 
+def test_map_fidelity_equals_sql_when_exact_and_stays_close_otherwise(spark, data_dir):
+    expected = run_sql(data_dir, semantic_map_sql.KEPT_NEIGHBOURS)
+    assert_same_table(semantic_map.map_fidelity(spark, data_dir, recall=1), expected)
+    estimated = semantic_map.map_fidelity(spark, data_dir).toArrow()
+    shares = (table.sort_by("motivational_driver")["kept_share"] for table in (estimated, expected))
+    np.testing.assert_allclose(*shares, atol=0.02)
+
+
 def test_a_spectral_layout_that_runs_out_of_steps_is_an_error(spark):
     points = brute_force.points_table(spark, np.eye(4))
     graph = points.selectExpr("id", "explode(array(0L, 1L, 2L, 3L)) AS neighbour", "1D AS weight")
