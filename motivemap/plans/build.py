@@ -3,12 +3,9 @@
 import hashlib
 import logging
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +37,7 @@ from motivemap.plans.dataset import HAS_POSITION, Dataset, published_apps
 from motivemap.plans.embedding import embed_apps
 from motivemap.plans.exports import JOINT_FOLDER, SPLITS_FOLDER
 from motivemap.plans.semantic_map import place_apps, with_stored_vectors
+from motivemap.session import side_by_side
 from motivemap.sources import csv_export, storage
 from motivemap.sources.builtin_rules import BUILTIN_TABLES
 from motivemap.sources.schemas import AUDIT_LOG, CLASSIFIED_APPS, COORDINATES, LABELLED_APPS
@@ -108,14 +106,16 @@ class CatalogBuild:
         """Finish all stages, and only then replace the two tables and the seven CSV exports."""
         labels, folder = self.labels, self.output_dir
         # Positions have one row per seq, so the published ids are as unique as those of the labels.
-        coordinates, audits, _, n_loaded = self._side_by_side(
+        coordinates, audits, _, n_loaded = side_by_side(
+            self.spark,
             lambda: broadcast_if_small(self.coordinates),
             lambda: require_unique_ids(self.audits),
             lambda: require_unique_ids(labels),
             self._data.listings.count,
         )
         apps = replace_table(labels.join(coordinates, "seq", "left"), f"{folder}/classified_apps")
-        counts, agreement, *_ = self._side_by_side(
+        counts, agreement, *_ = side_by_side(
+            self.spark,
             apps.agg(F.count("*"), F.count("embedding_x"), *count_per_driver()).first,
             lambda: agreement_percent(replace_table(audits, f"{folder}/audit_log")),
             lambda: csv_export.write_joint(apps, f"{folder}/{JOINT_FOLDER}"),
@@ -174,12 +174,6 @@ class CatalogBuild:
             replies = ask_judge(sample, self._judge)
         return check_sample(sample, replies).select(*AUDIT_LOG)
 
-    def _side_by_side(self, *steps: Callable[[], Any]) -> list:
-        """Run independent steps at once, so that one's small jobs don't leave the cluster idle."""
-        with ThreadPoolExecutor(len(steps)) as pool:
-            started = [pool.submit(inheritable_thread_target(self.spark)(step)) for step in steps]
-            return [step.result() for step in started]
-
     def _stage(
         self, name: str, compute: Callable[[], DataFrame], service: Callable | None = None
     ) -> DataFrame:
