@@ -27,9 +27,9 @@ def test_later_deliveries_meet_the_index_and_replays_add_nothing(spark, index):
     index.add(documents(spark, ["old", "other"]))
     later = documents(spark, ["o l d", "new", "n e w"], doc_id=[10, 11, 12])
     for _ in range(2):
-        reopened = DigestIndex(spark.newSession(), index.folder, buckets=99)
+        reopened = DigestIndex(spark.newSession(), index.table.folder, buckets=99)
         assert reopened.table.buckets == 4
-        verdicts = by_id(DigestIndex(spark, index.folder).add(later), "keep_id", "kept")
+        verdicts = by_id(DigestIndex(spark, index.table.folder).add(later), "keep_id", "kept")
         assert verdicts == {10: (0, False), 11: (12, False), 12: (12, True)}
         assert sorted(row.keep_id for row in reopened.table.read().collect()) == [0, 1, 12]
 
