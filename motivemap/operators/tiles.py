@@ -29,11 +29,15 @@ _OWN_PARTY, _EVERY_PARTY = "pmod(hash(first_id), parties)", "explode(sequence(0,
 
 @dataclass(frozen=True)
 class Parcels:
-    """Packs and moves records of an ``id``, a ``vector``, a search ``radius`` and a ``depth``."""
+    """Packs and moves records of an ``id``, a ``vector``, a search ``radius`` and a ``depth``.
+
+    No cell has more than ``max_rows`` hosts or visitors.
+    """
 
     width: int
     element: type
     tile_rows: int = TILE_ROWS
+    max_rows: float = np.inf
 
     def records(self, ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
         """New records, with a radius and depth of 0."""
@@ -72,16 +76,7 @@ class Parcels:
         ``tile_rows``, and a party with a block is a tile for one task. A visitor meets every block
         if ``whole_cell``, and otherwise just one. A block may be empty.
         """
-        sizes = hosts.selectExpr("cell", "size AS hosts", "0 AS guests").union(
-            visitors.selectExpr("cell", "0", "size")
-        )
-        grid = sizes.groupBy("cell").agg(
-            F.expr(f"sum(hosts) div {self.tile_rows} + 1 AS blocks"),
-            F.expr(f"sum(guests) div {self.tile_rows} AS loads"),
-        )
-        parties = "loads" if whole_cell else "loads div blocks"
-        grid = grid.selectExpr("cell", "blocks", f"{parties} + 1 AS parties")
-        grid = F.broadcast(grid) if max_cells <= MAX_BROADCAST_ROWS else grid
+        grid = self._grid(hosts, visitors, max_cells, whole_cell)
         blocks_met = _EVERY_BLOCK if whole_cell else _OWN_BLOCK
         tasks = shuffle_partitions(hosts.sparkSession)
         # Tiles are few and costly, so they go to tasks in turn rather than by hash.
@@ -94,6 +89,23 @@ class Parcels:
             .mapInArrow(partial(self._run_tiles, work), schema)
         )
 
+    def _grid(
+        self, hosts: DataFrame, visitors: DataFrame, max_cells: int, whole_cell: bool
+    ) -> DataFrame | None:
+        """Each cell's ``blocks`` and ``parties``; None if every cell is sure to be one tile."""
+        if self.max_rows < self.tile_rows:
+            return None
+        sizes = hosts.selectExpr("cell", "size AS hosts", "0 AS guests").union(
+            visitors.selectExpr("cell", "0", "size")
+        )
+        grid = sizes.groupBy("cell").agg(
+            F.expr(f"sum(hosts) div {self.tile_rows} + 1 AS blocks"),
+            F.expr(f"sum(guests) div {self.tile_rows} AS loads"),
+        )
+        parties = "loads" if whole_cell else "loads div blocks"
+        grid = grid.selectExpr("cell", "blocks", f"{parties} + 1 AS parties")
+        return F.broadcast(grid) if max_cells <= MAX_BROADCAST_ROWS else grid
+
     @property
     def _record(self) -> np.dtype:
         numbers = [("id", np.int64), ("radius", np.float64), ("depth", np.float64)]
@@ -127,10 +139,13 @@ class Parcels:
             yield self.unpack(held)
 
 
-def _dealt(parcels: DataFrame, grid: DataFrame, block: str, party: str, visit: bool) -> DataFrame:
-    return (
-        parcels.join(grid, "cell", "left")
-        .fillna(1, ["blocks", "parties"])
-        .selectExpr("*", f"{block} AS block")
-        .selectExpr("*", f"{party} AS party", f"{visit} AS is_visitor")
+def _dealt(
+    parcels: DataFrame, grid: DataFrame | None, block: str, party: str, visit: bool
+) -> DataFrame:
+    if grid is None:
+        cut = parcels.selectExpr("*", "1 AS blocks", "1 AS parties")
+    else:
+        cut = parcels.join(grid, "cell", "left").fillna(1, ["blocks", "parties"])
+    return cut.selectExpr("*", f"{block} AS block").selectExpr(
+        "*", f"{party} AS party", f"{visit} AS is_visitor"
     )
