@@ -68,12 +68,20 @@ def test_build_and_then_explore(spark, cli, inputs, tmp_path):
     }
     assert json.loads(cli("search", output, "CH"))["title"] == "Chat Now"
     assert json.loads(cli("search", output, "ch", "--driver-facet=Growth")) is None
+    assert "Chess Clock" in cli("run", "dashboard.hover_points", data_dir, "--build-dir", output)
     cli("feed", output, tmp_path / "feed", "--class-facet=PRAGMATIC")
     assert [
         row.title for row in spark.read.json(str(tmp_path / "feed")).collect()
     ] == ["Chess Clock"]
 
 
+def test_a_build_asks_again_only_with_retry_failed(cli, inputs, tmp_path):
+    # The address is made up, and its unknown scheme makes every call fail.
+    build = ["build", inputs(apps=[{}]), tmp_path / "out", "--judge", "nowhere://models", "chat"]
+    reports = (json.loads(cli(*build, *flags)) for flags in ([], [], ["--retry-failed"]))
+    assert [report["n_apps_asked"] for report in reports] == [1, 0, 1]
+
+
 def test_jobs_run_by_name(cli, awkward):
     assert "deterministic_genre" in cli("run", "classification.method_distribution", awkward)
     assert "no job called" in cli("run", "classification.nothing", awkward, status=1)
