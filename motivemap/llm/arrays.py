@@ -25,6 +25,7 @@ def in_blocks(
     for batch in batches:
         for rows in block_slices(batch[column], block_bytes):
             yield batch[rows]
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

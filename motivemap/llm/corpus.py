@@ -19,13 +19,21 @@ DOCUMENTS = {
     "n_chars": "bigint",
 }
 LABELS = {"doc_id": "bigint", "quality": "int", "toxic": "int"}
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
 
 # What is looked up here is a few numbers wide, so copying it to many slices costs next to nothing.
 _ROWS_PER_SLICE = 250
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``documents`` table, with any further columns that it has."""
+    """The ``documents`` table, with any further columns that it has.
+
+    Unless the session has a limit of its own, this also limits the batches in which Spark hands
+    rows to Python. Its default would have every task buffer a whole file split several times over.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     return _read(spark, table_path(data_dir, "documents"), DOCUMENTS)
 
 

@@ -23,7 +23,7 @@ from motivemap.sources.storage import materialize
 SEQUENCE_TOKENS = 4096
 PIECES_PER_GROUP = 100_000
 
-_TOKENIZED_AT_ONCE = 6 << 20
+_TOKENIZED_AT_ONCE = 4 << 20
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PLACES = "doc_id bigint, piece int, sequence_id bigint, offset bigint"
 
