@@ -18,7 +18,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +32,8 @@ from motivemap.llm.arrays import (
 )
 from motivemap.llm.corpus import ids_and_texts
 from motivemap.llm.merge_replay import MergeTable
-from motivemap.llm.tokenization import SPLIT_PATTERN, parse_ranks
+from motivemap.llm.tokenization import parse_ranks
+from motivemap.llm.word_split import SPLIT_PATTERN, WordSplitter
 
 REPLAY_BYTES = 8 << 20
 
@@ -43,7 +43,7 @@ class Vocabulary:
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         self.merges = MergeTable.from_ranks(ranks)
-        self.pattern = regex.compile(pattern)
+        self.splitter = WordSplitter(pattern)
         by_id = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
 
@@ -55,8 +55,7 @@ class Vocabulary:
     def split(self, texts: pa.Array) -> tuple[pa.BinaryArray, pa.ListArray]:
         """The distinct words of all texts, and each text as places among those."""
         numbers, picks, lengths = defaultdict(count().__next__), array("i"), []
-        for text in texts:
-            words = self.pattern.findall(text.as_py())
+        for words in self.splitter(texts):
             picks.extend(map(numbers.__getitem__, words))
             lengths.append(len(words))
         return pa.array(list(numbers), pa.binary()), as_lists(np.asarray(picks), lengths)

@@ -4,12 +4,14 @@ import base64
 import hashlib
 import os
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
+from itertools import cycle
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import sentencepiece
 import tiktoken
 from pyspark.sql import SparkSession
@@ -17,13 +19,14 @@ from tokenizers import AddedToken, Tokenizer
 
 from motivemap.errors import ConfigurationError
 from motivemap.llm.arrays import as_lists, block_slices, expand, number_items, split_words
+from motivemap.llm.word_split import SPLIT_PATTERN
 
-# How the GPT-2 family of byte-level vocabularies cuts a text into words.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED_BYTES = 48 << 20
 
 _ID_LISTS = pa.list_(pa.uint32())
 _BYTES_PER_CALL = 16 << 10
+# One match of the split pattern. At ten times this length it overflows tiktoken's regex stack.
+_LONG_BLANK = regex.compile(r"(?<!\s)(\s{100000,})(?!\S)")
 
 Encoder = Callable[[pa.Array], pa.ListArray]
 
@@ -124,8 +127,18 @@ def _load_json(content: bytes) -> Encoder:
 
 def _load_ranks(content: bytes) -> Encoder:
     ranks = parse_ranks(content)
-    coding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return _text_by_text(coding.encode_ordinary)
+
+    @cache
+    def coding(pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        ids = []
+        for part, pattern in zip(_LONG_BLANK.split(text), cycle([SPLIT_PATTERN, r"\s+"])):
+            ids += coding(pattern).encode_ordinary(part)
+        return ids
+
+    return _text_by_text(encode)
 
 
 def _load_pieces(content: bytes) -> Encoder:

@@ -12,7 +12,8 @@ from motivemap.errors import ConfigurationError
 from motivemap.llm import queries
 from motivemap.llm.arrays import expand
 from motivemap.llm.byte_bpe import Vocabulary, decode, encode
-from motivemap.llm.tokenization import SPLIT_PATTERN, parse_ranks, vocabulary_path
+from motivemap.llm.tokenization import parse_ranks, vocabulary_path
+from motivemap.llm.word_split import SPLIT_PATTERN
 from tests.llm.support import by_id, documents, prose, texts_of
 
 SINGLE_BYTES = {bytes([value]): value for value in range(256)}
@@ -54,6 +55,14 @@ def test_replay_equals_word_by_word_encoding(vocabulary, library, texts):
     assert ids_of(vocabulary, texts) == [library.encode_ordinary(text) for text in texts]
 
 
+def test_every_character_is_classed_as_the_library_classes_it(vocabulary, library):
+    # An apostrophe starts a word after a letter, digit or space, and joins any other character.
+    codes = np.r_[:0xD800, 0xE000:0x40000, 0xE0000:0xE1000].reshape(-1, 512)
+    texts = ["".join(f"{chr(code)}'s " for code in row) for row in codes]
+    found = zip(texts, ids_of(vocabulary, texts))
+    assert [text[0] for text, ids in found if ids != library.encode_ordinary(text)] == []
+
+
 def test_replay_rebuilds_every_token_from_its_bytes(vocabulary, ranks):
     rebuilt = vocabulary.merges.encode(pa.array(list(ranks), pa.binary()))
     assert rebuilt.to_pylist() == [[rank] for rank in ranks.values()]

@@ -9,12 +9,13 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from motivemap.errors import ConfigurationError
-from motivemap.llm import queries
+from motivemap.llm import byte_bpe, queries
 from motivemap.llm.token_counts import TokenLedger, count_tokens
-from motivemap.llm.tokenization import SPLIT_PATTERN, parse_ranks, vocabulary_path
+from motivemap.llm.tokenization import parse_ranks, vocabulary_path
+from motivemap.llm.word_split import SPLIT_PATTERN
 from motivemap.operators.versioned import VersionedTable
 from motivemap.sources.tables import literal_table
-from tests.llm.support import documents_table, prose, write_corpus
+from tests.llm.support import by_id, documents, documents_table, prose, write_corpus
 
 COUNT = {
     "doc_id": "bigint",
@@ -41,11 +42,11 @@ def totals(ledger) -> set[tuple]:
 
 def recount(counts) -> set[tuple]:
     """Totals from ``(source, lang, version, n_tokens)``."""
-    documents, tokens = Counter(), Counter()
+    holders, tokens = Counter(), Counter()
     for *group, n_tokens in counts:
-        documents[tuple(group)] += 1
+        holders[tuple(group)] += 1
         tokens[tuple(group)] += n_tokens
-    return {(*group, documents[group], tokens[group]) for group in documents}
+    return {(*group, holders[group], tokens[group]) for group in holders}
 
 
 def test_totals_equal_a_direct_count(spark, corpus):
@@ -119,3 +120,11 @@ def test_unruly_rows_are_counted_once_by_other_kinds_of_tokenizer(unruly):
     expected = [(n, len(encoder.encode(text))) for n, text in texts.items() for encoder in encoders]
     counted = count_tokens(unruly, paths).collect()
     assert Counter((row.doc_id, row.n_tokens) for row in counted) == Counter(expected)
+
+
+def test_a_run_of_over_a_million_blanks_is_counted_whole(spark):
+    path = vocabulary_path(queries.BYTE_VOCABULARY)
+    rows = documents(spark, ["one" + " " * 1_100_000 + "two\n three", "end." + " \n" * 550_000])
+    encoded = by_id(byte_bpe.encode(rows, byte_bpe.Vocabulary.read(path)), "ids")
+    expected = {doc_id: len(ids) // 4 for doc_id, ids in encoded.items()}
+    assert by_id(count_tokens(rows, [path]), "n_tokens") == expected
