@@ -28,6 +28,21 @@ def in_blocks(
             pa.default_memory_pool().release_unused()
 
 
+def in_full_blocks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", block_bytes: int = BLOCK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Like ``in_blocks``, but small batches are joined, for work with a high cost per block."""
+    held, size = [], 0
+    for part in in_blocks(batches, column, -(-block_bytes // 4)):
+        held.append(part)
+        size += part[column].nbytes
+        if size >= block_bytes:
+            block, held, size = pa.concat_batches(held), [], 0
+            yield block
+    if held:
+        yield pa.concat_batches(held)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -1,23 +1,23 @@
 """Byte-level BPE encoding and decoding.
 
-Each task gathers the distinct words of a block of its documents, replays the merges once over all
-of them (see ``merge_replay``) and puts the documents together from the results. Nothing is
-shuffled, and the ids don't depend on how documents fall into blocks.
+The merges are replayed over the distinct words of the corpus, not over its texts (see
+``merge_replay``). Texts are cut into chunks of a word and its punctuation, and Spark counts the
+blocks of documents that hold each chunk. The chunks that blocks share are replayed once for the
+whole corpus and form a lexicon. Each task then replays only what the lexicon lacks, and puts its
+documents together from both. So no text is shuffled, and the ids don't depend on the blocks.
 
 Token ids are stored as little-endian unsigned 32-bit integers in a binary column, which
 ``numpy.frombuffer(ids, "<u4")`` reads.
 """
 
-from array import array
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from functools import partial
-from itertools import count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,16 +26,23 @@ from motivemap.llm.arrays import (
     block_slices,
     expand,
     in_blocks,
+    in_full_blocks,
     lengths_of,
+    number_items,
     pack_ids,
     unpack_ids,
 )
-from motivemap.llm.corpus import ids_and_texts
+from motivemap.llm.corpus import ids_and_texts, whole_text
 from motivemap.llm.merge_replay import MergeTable
 from motivemap.llm.tokenization import parse_ranks
 from motivemap.llm.word_split import SPLIT_PATTERN, WordSplitter
+from motivemap.operators.joins import shuffle_partitions
+from motivemap.sources.storage import materialize
 
-REPLAY_BYTES = 8 << 20
+REPLAY_BYTES = 16 << 20
+LEXICON_BYTES = 48 << 20
+
+_LEXICON_BYTES_PER_TASK = 8 << 20
 
 
 class Vocabulary:
@@ -52,13 +59,10 @@ class Vocabulary:
         """Load a ``.tiktoken`` file. It travels with the job, so executors don't need it."""
         return cls(parse_ranks(Path(path).read_bytes()), pattern)
 
-    def split(self, texts: pa.Array) -> tuple[pa.BinaryArray, pa.ListArray]:
-        """The distinct words of all texts, and each text as places among those."""
-        numbers, picks, lengths = defaultdict(count().__next__), array("i"), []
-        for words in self.splitter(texts):
-            picks.extend(map(numbers.__getitem__, words))
-            lengths.append(len(words))
-        return pa.array(list(numbers), pa.binary()), as_lists(np.asarray(picks), lengths)
+    def encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        """The ids of each of the splitter's chunks, from one replay over their distinct words."""
+        words, picks = number_items(self.splitter.words(chunks))
+        return expand(picks, self.encode_words(words.cast(pa.binary())))
 
     def encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
         """The ids of each word. One that is a token itself needs no merges."""
@@ -76,22 +80,54 @@ class Vocabulary:
         return pc.binary_join(as_lists(tokens, lengths_of(ids)), b"")
 
 
+def corpus_lexicon(
+    documents: DataFrame,
+    vocabulary: Vocabulary,
+    replay_bytes: int = REPLAY_BYTES,
+    lexicon_bytes: int = LEXICON_BYTES,
+) -> DataFrame:
+    """``(chunk, ids)`` of the most widely shared chunks, in no more than ``lexicon_bytes``.
+
+    A chunk is reckoned with an id for each of its bytes, so the bound holds for any vocabulary.
+    """
+    listed = partial(_distinct_chunks, vocabulary.splitter, replay_bytes)
+    counts = documents.select(whole_text()).mapInArrow(listed, "chunk string").groupBy("chunk")
+    shared = materialize(
+        counts.count().where("count > 1").selectExpr("chunk", "int(8 * log2(count)) AS tier"),
+        "shared-chunks",
+    )
+    # There are eight tiers for each bit of a count, and so 512 at most.
+    tiers = shared.groupBy("tier").agg(F.expr("sum(5L * octet_length(chunk) + 8) AS size"))
+    running = tiers.selectExpr("tier", "sum(size) OVER (ORDER BY tier DESC) AS size")
+    fitting = running.where(F.col("size") <= lexicon_bytes)
+    lowest, size = fitting.selectExpr("min(tier)", "coalesce(max(size), 0)").first()
+    tasks = min(size // _LEXICON_BYTES_PER_TASK + 1, shuffle_partitions(documents.sparkSession))
+    chosen = shared.where(F.col("tier") >= F.lit(lowest)).repartition(tasks, "chunk")
+    return chosen.mapInArrow(partial(_entries, vocabulary), "chunk string, ids array<int>")
+
+
 def encode(
     documents: DataFrame,
     vocabulary: Vocabulary,
     decode_again: bool = False,
     replay_bytes: int = REPLAY_BYTES,
+    lexicon_bytes: int = LEXICON_BYTES,
 ) -> DataFrame:
     """``(doc_id, ids)`` for every row, without special tokens.
 
     With ``decode_again``, ``decoded`` holds what the ids decode to, which proves the round trip in
-    the same pass. ``replay_bytes`` of text share one replay, which bounds a task's memory.
+    the same pass. A block has ``replay_bytes`` of text, which bounds a task's memory, and
+    ``lexicon_bytes`` bounds what is broadcast. Neither changes an id.
 
     A null or empty text has no ids, and a long one is encoded whole. Of equal pairs the leftmost is
     merged first. Null ids and repeated rows pass through, other columns are ignored, and no rows
     give no rows.
     """
-    work = partial(_encode, vocabulary, decode_again, replay_bytes)
+    entries = corpus_lexicon(documents, vocabulary, replay_bytes, lexicon_bytes).toArrow()
+    lexicon = documents.sparkSession.sparkContext.broadcast(
+        [column.combine_chunks() for column in entries.columns]
+    )
+    work = partial(_encode, vocabulary, lexicon, decode_again, replay_bytes)
     schema = "doc_id bigint, ids binary" + (", decoded binary" if decode_again else "")
     return ids_and_texts(documents).mapInArrow(work, schema)
 
@@ -107,14 +143,43 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.mapInArrow(partial(_decode, vocabulary), "doc_id bigint, decoded binary")
 
 
+def _distinct_chunks(
+    splitter: WordSplitter, replay_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for block in in_full_blocks(batches, "text", replay_bytes):
+        yield pa.record_batch({"chunk": splitter.chunks(block["text"]).flatten().unique()})
+
+
+def _entries(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in in_full_blocks(batches, "chunk"):
+        chunks = block["chunk"]
+        yield pa.record_batch({"chunk": chunks, "ids": vocabulary.encode_chunks(chunks)})
+
+
+def _chunk_ids(
+    chunks: pa.Array, vocabulary: Vocabulary, listed: pa.Array, listed_ids: pa.ListArray
+) -> pa.ListArray:
+    """The ids of distinct chunks: from the lexicon where it lists them, and else by a replay."""
+    places = pc.index_in(listed, chunks)
+    known = places.drop_null().to_numpy()
+    others = np.delete(np.arange(len(chunks)), known)
+    replayed = vocabulary.encode_chunks(chunks.take(others))
+    looked_up = listed_ids.filter(places.is_valid()).cast(replayed.type)
+    return pa.concat_arrays([looked_up, replayed]).take(np.argsort(np.r_[known, others]))
+
+
 def _encode(
-    vocabulary: Vocabulary, decode_again: bool, replay_bytes: int, batches: Iterator[pa.RecordBatch]
+    vocabulary: Vocabulary,
+    lexicon: Broadcast,
+    decode_again: bool,
+    replay_bytes: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    for block in in_blocks(batches, "text", replay_bytes):
-        words, picks = vocabulary.split(block["text"])
-        word_ids = vocabulary.encode_words(words)
+    for block in in_full_blocks(batches, "text", replay_bytes):
+        chunks, picks = number_items(vocabulary.splitter.chunks(block["text"]))
+        chunk_ids = _chunk_ids(chunks, vocabulary, *lexicon.value)
         for rows in block_slices(block["text"]):
-            ids = pack_ids(expand(picks[rows], word_ids))
+            ids = pack_ids(expand(picks[rows], chunk_ids))
             proof = {"decoded": vocabulary.decode(ids)} if decode_again else {}
             yield pa.record_batch({"doc_id": block["doc_id"][rows], "ids": ids, **proof})
 

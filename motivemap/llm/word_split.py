@@ -1,6 +1,5 @@
 """Cutting texts into the words that a byte-level vocabulary encodes one by one."""
 
-from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -9,10 +8,14 @@ import pyarrow.compute as pc
 import regex
 import tiktoken
 
+from motivemap.llm.arrays import as_lists, offsets_of
+
 # How the GPT-2 family of byte-level vocabularies cuts a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NEVER_ASSIGNED = "\uffff"
+# Whether some white space character starts with this byte in UTF-8.
+_MAY_START_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 class WordSplitter:
@@ -24,18 +27,49 @@ class WordSplitter:
 
     def __init__(self, pattern: str = SPLIT_PATTERN):
         self._pattern, self._too_new = regex.compile(pattern), _too_new_characters()
+        self._spaces_start_words = pattern == SPLIT_PATTERN
+
+    def chunks(self, texts: pa.Array) -> pa.ListArray:
+        """Each non-null text in chunks of a few words, which split alike wherever they stand.
+
+        With the usual pattern this needs no regular expression. With another, each word is a chunk.
+        """
+        return _cut_at_spaces(texts) if self._spaces_start_words else self._matches(texts)
 
-    def __call__(self, texts: pa.Array) -> Iterator[list[str]]:
-        """The words of each non-null text."""
+    def words(self, chunks: pa.Array) -> pa.ListArray:
+        """The words of each chunk."""
+        if self._spaces_start_words:
+            return self._matches(chunks)
+        return as_lists(chunks, np.ones(len(chunks), int))
+
+    def _matches(self, texts: pa.Array) -> pa.ListArray:
         affected = pc.match_substring_regex(texts, self._too_new).to_pylist()
-        for text, has_new in zip(texts, affected):
-            yield (self._split_masked if has_new else self._pattern.findall)(text.as_py())
+        words = (
+            self._split_masked(text) if has_new else self._pattern.findall(text)
+            for text, has_new in zip(texts.to_numpy(zero_copy_only=False), affected)
+        )
+        return pa.array(words, pa.list_(pa.string()))
 
     def _split_masked(self, text: str) -> list[str]:
         masked = regex.sub(self._too_new, _NEVER_ASSIGNED, text)
         return [text[slice(*match.span())] for match in self._pattern.finditer(masked)]
 
 
+def _cut_at_spaces(texts: pa.Array) -> pa.ListArray:
+    """Cut before each space that a visible character follows, since a word always starts there."""
+    data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
+    bounds = offsets_of(pc.binary_length(texts).to_numpy())
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[spaces] = ~_MAY_START_BLANK[data[spaces + 1]]
+    # What follows the last byte of a text belongs to the next one.
+    is_cut[bounds - 1] = False
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return as_lists(chunks, np.diff(np.searchsorted(cuts, bounds)))
+
+
 @cache
 def _too_new_characters() -> str:
     """A character class of what ``regex`` knows as assigned and ``tiktoken`` doesn't."""

@@ -10,8 +10,8 @@ from hypothesis import strategies as st
 
 from motivemap.errors import ConfigurationError
 from motivemap.llm import queries
-from motivemap.llm.arrays import expand
-from motivemap.llm.byte_bpe import Vocabulary, decode, encode
+from motivemap.llm.arrays import expand, number_items
+from motivemap.llm.byte_bpe import Vocabulary, corpus_lexicon, decode, encode
 from motivemap.llm.tokenization import parse_ranks, vocabulary_path
 from motivemap.llm.word_split import SPLIT_PATTERN
 from tests.llm.support import by_id, documents, prose, texts_of
@@ -35,8 +35,8 @@ def library(ranks):
 
 
 def ids_of(vocabulary, texts) -> list[list[int]]:
-    words, picks = vocabulary.split(pa.array(texts, pa.string()))
-    return expand(picks, vocabulary.encode_words(words)).to_pylist()
+    chunks, picks = number_items(vocabulary.splitter.chunks(pa.array(texts, pa.string())))
+    return expand(picks, vocabulary.encode_chunks(chunks)).to_pylist()
 
 
 def test_digests_equal_those_of_the_library(spark, corpus, library):
@@ -55,6 +55,17 @@ def test_replay_equals_word_by_word_encoding(vocabulary, library, texts):
     assert ids_of(vocabulary, texts) == [library.encode_ordinary(text) for text in texts]
 
 
+@settings(deadline=None, database=None, derandomize=True, max_examples=300)
+@given(st.lists(st.text(" \t\n\x1c\x85\xa0\u1680\u2003\u3000as'.«", max_size=12), max_size=6))
+def test_chunks_never_cut_a_word_whatever_the_white_space(vocabulary, library, texts):
+    assert ids_of(vocabulary, texts) == [library.encode_ordinary(text) for text in texts]
+
+
+def test_another_pattern_may_have_spaces_inside_its_words():
+    by_line = Vocabulary(SINGLE_BYTES | {b"a ": 256, b"a b": 257}, r"[^\n]+|\n")
+    assert ids_of(by_line, ["a b\na a", ""]) == [[257, 10, 256, 97], []]
+
+
 def test_every_character_is_classed_as_the_library_classes_it(vocabulary, library):
     # An apostrophe starts a word after a letter, digit or space, and joins any other character.
     codes = np.r_[:0xD800, 0xE000:0x40000, 0xE0000:0xE1000].reshape(-1, 512)
@@ -84,6 +95,20 @@ def test_block_size_changes_no_id(spark, vocabulary):
     assert by_id(small, "ids") == by_id(large, "ids")
 
 
+@pytest.mark.parametrize("lexicon_bytes", [0, 3000, 1 << 20])
+def test_lexicon_size_changes_no_id(spark, vocabulary, library, lexicon_bytes):
+    texts = [f"{prose(0, 20)} {prose(n % 7 + 1)} {prose(n + 10)}" for n in range(30)]
+    encoded = encode(documents(spark, texts).coalesce(2), vocabulary, False, 4000, lexicon_bytes)
+    found = {n: np.frombuffer(ids, "<u4").tolist() for n, ids in by_id(encoded, "ids").items()}
+    assert found == dict(enumerate(map(library.encode_ordinary, texts)))
+
+
+def test_the_lexicon_takes_the_most_widely_shared_chunks_that_fit(spark):
+    rows, tiny = documents(spark, [" a b c c", " a b", " a d"]), Vocabulary(SINGLE_BYTES)
+    small, large = (dict(corpus_lexicon(rows, tiny, 1, size).collect()) for size in (20, 1000))
+    assert small == {" a": [32, 97]} and large == {" a": [32, 97], " b": [32, 98]}
+
+
 def test_every_unruly_row_survives_the_round_trip(unruly, vocabulary):
     decoded = decode(encode(unruly, vocabulary), vocabulary).collect()
     expected = [(row.doc_id, (row.text or "").encode()) for row in unruly.collect()]
