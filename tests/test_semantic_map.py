@@ -77,7 +77,7 @@ def test_epochs_bring_more_true_neighbours_together_than_the_landmarks_alone(spa
 
 @pytest.mark.parametrize(
     ("settings", "levels"),
-    [(LayoutSettings(), 1), (LayoutSettings(fan_out=4, top_landmarks=40), 3)],
+    [(LayoutSettings(), 1), (LayoutSettings(fan_out=4, top_landmarks=40, near_square=1.5), 3)],
 )
 def test_the_built_map_is_trustworthy_in_any_number_of_levels(
     spark, sample, caplog, settings, levels
