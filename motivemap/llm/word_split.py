@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 import regex
 import tiktoken
 
-from motivemap.llm.arrays import as_lists, offsets_of
+from motivemap.llm.arrays import as_lists, block_slices, offsets_of
 
 # How the GPT-2 family of byte-level vocabularies cuts a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,7 +34,8 @@ class WordSplitter:
 
         With the usual pattern this needs no regular expression. With another, each word is a chunk.
         """
-        return _cut_at_spaces(texts) if self._spaces_start_words else self._matches(texts)
+        cut = _cut_at_spaces if self._spaces_start_words else self._matches
+        return pa.concat_arrays([cut(texts[rows]) for rows in block_slices(texts) or [slice(0)]])
 
     def words(self, chunks: pa.Array) -> pa.ListArray:
         """The words of each chunk."""
