@@ -16,7 +16,7 @@ class DigestIndex:
 
     It is bucketed and sorted by digest, so a delivery is merged against it bucket by bucket and
     the index itself is never shuffled. The number of ``buckets`` is fixed when the index is made
-    and defaults to the session's shuffle partitions. Choose it for the size the index will reach.
+    and defaults to the session's shuffle partitions. Only ``compact_into`` can change it.
 
     Entries are only ever added, and only if absent. So a delivery that is repeated, or was cut
     short, gets the same verdicts again. One delivery at a time may write to an index.
@@ -58,6 +58,17 @@ class DigestIndex:
         unique = one_row_per_id(documents)
         return without_documents(unique, self.add(unique).where("NOT kept"))
 
+    def compact_into(self, folder: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy of the index in ``folder``, with as many ``buckets`` as now unless stated.
+
+        Every delivery leaves a file in each bucket, and the copy has just one. It is also how an
+        index gets more buckets once it has outgrown its own. A copy that was cut short can be
+        repeated, and this index stays as it is.
+        """
+        copy = DigestIndex(self.table.spark, folder, buckets or self.table.buckets)
+        copy.table.append(copy.unknown(self.table.read()))
+        return copy
+
     def unknown(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose ``digest`` isn't in the index, by a sort-merge anti-join."""
         return self._merge_join(rows, "anti")

@@ -45,6 +45,17 @@ def test_the_index_is_sorted_and_never_shuffled(spark, index, tmp_path):
     assert [row.digest for row in index.unknown(probes).collect()] == [b"new"]
 
 
+def test_a_compacted_index_has_a_file_per_bucket_and_the_same_keepers(spark, index, tmp_path):
+    for ids in (range(40), range(40, 80)):
+        index.add(documents(spark, map(prose, ids), doc_id=ids))
+    for _ in range(2):
+        copy = index.compact_into(str(tmp_path / "copy"), buckets=6)
+    sizes = [pq.read_metadata(file).num_rows for file in (tmp_path / "copy").glob("*.parquet")]
+    assert sum(sizes) == 80 and sum(map(bool, sizes)) == 6
+    later = documents(spark, map(prose, [3, 50, 99]), doc_id=[100, 101, 102])
+    assert by_id(copy.add(later), "keep_id") == {100: 3, 101: 50, 102: 102}
+
+
 def test_a_group_may_hold_most_rows(spark, index, as_if_large):
     verdicts = index.add(documents(spark, ["copy"] * 3000 + ["single"]))
     assert by_id(verdicts, "keep_id") == {**dict.fromkeys(range(3000), 0), 3000: 3000}
