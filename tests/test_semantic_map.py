@@ -130,11 +130,12 @@ def test_degenerate_maps_have_finite_coordinates(spark, inputs, values):
     assert len(found) == len(values) and np.isfinite(found).all()
 
 
-def assert_nearly_optimal_spectral_layout(spark, data_dir):
+def assert_nearly_optimal_spectral_layout(spark, data_dir, **settings):
     weights, _ = brute_force.affinities(brute_force.scores(brute_force.stored_vectors(data_dir)[1]))
     weights /= weights.sum()
     degrees = weights.sum(axis=1)
-    layout = brute_force.columns(semantic_map.spectral_layout(spark, data_dir), "call_id", *XY)
+    result = semantic_map.spectral_layout(spark, data_dir, **settings)
+    layout = brute_force.columns(result, "call_id", *XY)
     np.testing.assert_allclose(degrees @ layout, 0, atol=1e-6)
     np.testing.assert_allclose(layout.T @ (degrees[:, None] * layout), np.eye(2), atol=1e-6)
     cost = (weights * np.square(brute_force.distances(layout, layout))).sum()
@@ -159,6 +160,19 @@ def test_spectral_layout_of_odd_graphs(spark, inputs, case):
     assert_nearly_optimal_spectral_layout(spark, inputs(app_vectors=calls(vectors)))
 
 
+@pytest.mark.parametrize("case", ["sample", "small island", "many islands", "all equal"])
+def test_spectral_layout_is_nearly_optimal_through_merged_levels(spark, sample, inputs, case):
+    random = np.random.default_rng(0)
+    cloud = random.normal(size=(1200, 64))
+    vectors = {
+        "sample": brute_force.stored_vectors(sample)[1],
+        "small island": cloud + 30 * (np.arange(1200) < 40)[:, None],
+        "many islands": cloud + 100 * random.normal(size=(12, 64)).repeat(100, axis=0),
+        "all equal": np.ones((120, 64)),
+    }[case]
+    assert_nearly_optimal_spectral_layout(spark, inputs(app_vectors=calls(vectors)), top_nodes=8)
+
+
 def lowest_connected(linked: np.ndarray) -> np.ndarray:
     lowest = np.arange(len(linked))
     while True:
