@@ -79,6 +79,8 @@ class Parcels:
         grid = self._grid(hosts, visitors, max_cells, whole_cell)
         blocks_met = _EVERY_BLOCK if whole_cell else _OWN_BLOCK
         tasks = shuffle_partitions(hosts.sparkSession)
+        if grid is None:
+            tasks = min(tasks, max_cells)
         # Tiles are few and costly, so they go to tasks in turn rather than by hash.
         task = F.expr(f"int(pmod(cell + block * parties + party, {tasks}))")
         return (
