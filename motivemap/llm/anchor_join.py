@@ -6,14 +6,21 @@ Hamming and edit distances using MapReduce", 2014). Both ends of a link travel,
 threshold: each is within half of it of their midpoint, and both arrive at the anchor that covers
 that midpoint. At a threshold of 4 a fingerprint has about 166 anchors out of 2**36, so unrelated
 ones rarely meet even among billions.
+
+Near copies do crowd their anchors. A crowded anchor is cut into a few slices, which meet in twos.
+One that would need more slices is replaced by the single points that it covers. They are a covering
+code of radius 0, where one comparison per member is enough. So the work for a fingerprint is
+bounded however many others lie around it.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from motivemap.errors import ConfigurationError
 from motivemap.llm.covering_code import ANCHOR_BITS, Anchors
@@ -22,9 +29,17 @@ from motivemap.operators.joins import broadcast_if_small, shuffle_partitions
 from motivemap.sources.storage import checkpoint
 
 SLICE_SIZE = 2048
+MAX_SLICES = 16
 
 _SAMPLED_PER_SLICE = 16
 _PAIRS_PER_FOREST = 250_000
+_POINTS_AT_ONCE = 100_000
+_COMPARED_AT_ONCE = 8192
+# A cell is tight if this many of its rows are linked to the very next one.
+_TIGHT_FROM = 8
+
+# Turns cells and fingerprints, sorted by cell, into arrays with the two ends of links as rows.
+_Linker = Callable[[np.ndarray, np.ndarray], Iterator[np.ndarray]]
 
 
 def link_fingerprints(
@@ -32,14 +47,17 @@ def link_fingerprints(
     max_distance: int,
     reach: int | None = None,
     slice_size: int = SLICE_SIZE,
+    max_slices: int = MAX_SLICES,
 ) -> DataFrame:
     """Edges ``(a, b)`` that connect distinct fingerprints exactly as all their links would.
 
     Tasks return spanning forests, so a dense cluster never turns into a list of all its pairs.
     Any ``reach`` from half of ``max_distance``, the default, to all of it gives the same result.
-    An anchor with more than about ``slice_size`` members is divided among several tasks.
+    An anchor with more than about ``slice_size`` members is divided among several tasks, in up to
+    ``max_slices`` slices or else point by point. Neither number affects the result.
     """
-    reach = -(-max_distance // 2) if reach is None else reach
+    half = -(-max_distance // 2)
+    reach = half if reach is None else reach
     if not 0 <= reach <= max_distance <= 2 * reach:
         raise ConfigurationError("The reach must lie between half the distance and all of it.")
     anchors = Anchors(reach)
@@ -47,12 +65,17 @@ def link_fingerprints(
         shuffle_partitions(fingerprints.sparkSession), "fingerprint"
     )
     crowded = _crowded_anchors(fingerprints, anchors, slice_size)
-    return (
-        _in_cells(_replicate(spread, anchors), crowded)
-        .repartition("cell")
-        .sortWithinPartitions("cell")
-        .mapInArrow(partial(_forests, anchors, max_distance), "a bigint, b bigint")
-    )
+    copies, at_anchors = _replicate(spread, anchors), partial(_links, anchors, max_distance)
+    most_slices = crowded.agg(F.max("slices")).first()[0]
+    if most_slices is None:
+        return _link_within_cells(copies.withColumnRenamed("anchor", "cell"), at_anchors)
+    sized = copies.join(broadcast_if_small(crowded), "anchor", "left")
+    is_dense = F.coalesce("slices", F.lit(0)) > max_slices
+    edges = _link_within_cells(_in_tiles(sized.where(~is_dense)), at_anchors)
+    if most_slices <= max_slices:
+        return edges
+    points = _at_covered_points(sized.where(is_dense), anchors, half)
+    return edges.union(_link_within_cells(points, partial(_spokes, max_distance)))
 
 
 def _replicate(fingerprints: DataFrame, anchors: Anchors) -> DataFrame:
@@ -77,35 +100,67 @@ def _crowded_anchors(fingerprints: DataFrame, anchors: Anchors, slice_size: int)
     return checkpoint(sizes.selectExpr("anchor", f"ceil(count / {per_slice}) AS slices"))
 
 
-def _in_cells(copies: DataFrame, crowded: DataFrame) -> DataFrame:
-    """``(cell, fingerprint)``. A cell is an anchor, or two of the slices of a crowded one.
+def _in_tiles(copies: DataFrame) -> DataFrame:
+    """``(cell, fingerprint)``. A cell is an anchor, or two of the ``slices`` of a crowded one.
 
     The anchor stays in the cell's low bits.
     """
-    if crowded.isEmpty():
-        return copies.withColumnRenamed("anchor", "cell")
     tile = f"shiftleft(xxhash64(least(own, other), greatest(own, other)), {ANCHOR_BITS})"
     return (
-        copies.join(broadcast_if_small(crowded), "anchor", "left")
-        .selectExpr("*", "pmod(hash(fingerprint, anchor), slices) AS own")
+        copies.selectExpr("*", "pmod(hash(fingerprint, anchor), slices) AS own")
         .selectExpr("*", "explode_outer(array_remove(sequence(0, slices - 1), own)) AS other")
         .selectExpr(f"anchor | if(slices IS NULL, 0, {tile}) AS cell", "fingerprint")
     )
 
 
-def _forests(
-    anchors: Anchors, max_distance: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _at_covered_points(copies: DataFrame, anchors: Anchors, reach: int) -> DataFrame:
+    """``(cell, fingerprint)``. A cell is a point within ``reach`` that a copy's anchor covers."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        masks = _masks(reach)
+        at_once = max(1, _POINTS_AT_ONCE // len(masks))
+        for batch in batches:
+            for part in (batch.slice(start, at_once) for start in range(0, len(batch), at_once)):
+                words = part["fingerprint"].to_numpy().repeat(len(masks))
+                points = words ^ np.tile(masks, len(part))
+                covered = np.isin(anchors.nearest(points), part["anchors"].flatten().to_numpy())
+                yield pa.record_batch({"cell": points[covered], "fingerprint": words[covered]})
+
+    # The rows are few and each is much work, so their partitions must not be merged.
+    spread = copies.repartition(shuffle_partitions(copies.sparkSession), "fingerprint")
+    members = spread.groupBy("fingerprint").agg(F.collect_list("anchor").alias("anchors"))
+    return members.mapInArrow(send, "cell bigint, fingerprint bigint")
+
+
+def _masks(max_bits: int) -> np.ndarray:
+    """Every signed 64-bit word with at most ``max_bits`` bits set."""
+    bits = [1 << place for place in range(64)]
+    masks = [sum(chosen) for count in range(max_bits + 1) for chosen in combinations(bits, count)]
+    return np.array(masks, np.uint64).view(np.int64)
+
+
+def _link_within_cells(members: DataFrame, linker: _Linker) -> DataFrame:
+    """Spanning forests of the links that ``linker`` finds among ``(cell, fingerprint)``."""
+
+    def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links = (pairs for cells, words in _whole_cells(batches) for pairs in linker(cells, words))
+        return (_forest(a, b) for a, b in _in_portions(links))
+
+    ordered = members.repartition("cell").sortWithinPartitions("cell")
+    return ordered.mapInArrow(forests, "a bigint, b bigint")
+
+
+def _in_portions(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Arrays with a column per pair, joined until they have ``_PAIRS_PER_FOREST`` or more."""
     held, count = [], 0
-    for cells, words in _whole_cells(batches):
-        for pairs in _close_pairs(cells, words, max_distance):
-            held.append(pairs)
-            count += pairs.shape[1]
-            if count >= _PAIRS_PER_FOREST:
-                yield _forest(anchors, *np.hstack(held))
-                held, count = [], 0
-    if held:
-        yield _forest(anchors, *np.hstack(held))
+    for part in parts:
+        held.append(part)
+        count += part.shape[1]
+        if count >= _PAIRS_PER_FOREST:
+            yield np.hstack(held)
+            held, count = [], 0
+    if count:
+        yield np.hstack(held)
 
 
 def _whole_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -118,6 +173,31 @@ def _whole_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     yield rest
 
 
+def _links(
+    anchors: Anchors, max_distance: int, cells: np.ndarray, words: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Trees for the tight cells, whose links would be too many to list, and pairs for the rest."""
+    to_next = (cells[1:] == cells[:-1]) & (_distances(words[1:], words[:-1]) <= max_distance)
+    linked, counts = np.unique(cells[1:][to_next], return_counts=True)
+    tight = linked[counts >= _TIGHT_FROM]
+    for start, end in zip(np.searchsorted(cells, tight), np.searchsorted(cells, tight, "right")):
+        yield from _spanning_trees(words[start:end], max_distance)
+    loose = ~np.isin(cells, tight)
+    yield from _home_pairs(anchors, max_distance, cells[loose], words[loose])
+
+
+def _spanning_trees(unreached: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
+    """Search breadth first, so that two words which are connected already are never compared."""
+    while len(unreached) > 1:
+        queue, unreached = unreached[:1], unreached[1:]
+        while len(queue) and len(unreached):
+            tips = queue[: max(1, _COMPARED_AT_ONCE // len(unreached))]
+            close = _distances(tips[:, None], unreached) <= max_distance
+            found = close.any(axis=0)
+            yield np.stack([unreached[found], tips[close[:, found].argmax(axis=0)]])
+            queue, unreached = np.append(queue[len(tips) :], unreached[found]), unreached[~found]
+
+
 def _close_pairs(cells: np.ndarray, words: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
     """Compare each row with the next of its cell, then with the one after, and so on."""
     left = np.arange(len(cells))
@@ -126,19 +206,41 @@ def _close_pairs(cells: np.ndarray, words: np.ndarray, max_distance: int) -> Ite
         left = left[cells[left] == cells[left + step]]
         if not len(left):
             return
-        differing = np.bitwise_count((words[left] ^ words[left + step]).view(np.uint64))
-        if len(close := left[differing <= max_distance]):
+        if len(close := left[_distances(words[left], words[left + step]) <= max_distance]):
             yield np.stack([cells[close], words[close], words[close + step]])
 
 
-def _forest(anchors: Anchors, cells: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-    """Stars that connect what the pairs do. A pair counts only at the anchor of its midpoint."""
-    at_home = anchors.nearest(_midpoints(a, b)) == cells & ((1 << ANCHOR_BITS) - 1)
-    nodes, ends = np.unique(np.r_[a[at_home], b[at_home]], return_inverse=True)
+def _home_pairs(
+    anchors: Anchors, max_distance: int, cells: np.ndarray, words: np.ndarray
+) -> Iterator[np.ndarray]:
+    """The close pairs, each of which counts only at the anchor of its midpoint."""
+    for cell, a, b in _in_portions(_close_pairs(cells, words, max_distance)):
+        at_home = anchors.nearest(_midpoints(a, b)) == cell & ((1 << ANCHOR_BITS) - 1)
+        yield np.stack([a[at_home], b[at_home]])
+
+
+def _spokes(max_distance: int, points: np.ndarray, words: np.ndarray) -> Iterator[np.ndarray]:
+    """Links from the words around each point to its hub, the one that is nearest to it.
+
+    At the midpoint of a link the hub is no further off than the nearer end, so it reaches both.
+    """
+    by_nearness = np.lexsort((_distances(points, words), points))
+    hubs = words[by_nearness[np.searchsorted(points, points)]]
+    linked = (hubs != words) & (_distances(hubs, words) <= max_distance)
+    yield np.stack([words[linked], hubs[linked]])
+
+
+def _forest(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    """Stars that connect what the pairs do."""
+    nodes, ends = np.unique(np.r_[a, b], return_inverse=True)
     roots = nodes[lowest_connected(*np.split(ends, 2), len(nodes))]
     return pa.record_batch({"a": nodes[nodes != roots], "b": roots[nodes != roots]})
 
 
+def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def _midpoints(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The smaller word with every other one of the differing bits flipped."""
     middle, differing = np.minimum(a, b), a ^ b

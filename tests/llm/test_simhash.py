@@ -63,7 +63,13 @@ def test_words_four_bits_apart_always_share_an_anchor():
 
 @pytest.mark.parametrize(
     "max_distance, settings",
-    [(4, {}), (4, {"reach": 4}), (4, {"slice_size": 8}), (3, {}), (5, {}), (0, {})],
+    [
+        *((max_distance, {}) for max_distance in (0, 3, 4, 5)),
+        (4, {"reach": 4}),
+        (4, {"slice_size": 8}),
+        (4, {"slice_size": 4, "max_slices": 3}),
+        *((max_distance, {"slice_size": 1, "max_slices": 1}) for max_distance in (1, 3, 4)),
+    ],
 )
 def test_no_link_is_lost_in_chains_or_dense_clusters(spark, max_distance, settings):
     random = np.random.default_rng(1)
@@ -82,6 +88,22 @@ def test_a_dense_cluster_gives_far_fewer_edges_than_links(spark):
     assert link_fingerprints(table, 4).count() < 20 * 1024
 
 
+def test_the_thin_fringe_of_a_tight_cluster_equals_brute_force(spark):
+    random = np.random.default_rng(2)
+    shells = [flip(random, np.full(150, -(2**40)), bits) for bits in (2, 3, 4, 5, 6)]
+    words = np.unique(np.concatenate(shells))
+    edges = link_fingerprints(spark.createDataFrame(pa.table({"fingerprint": words})), 4).collect()
+    prints = {word: word for word in words.tolist()}
+    assert components(prints, edges) == components(prints, all_links(prints, 4))
+
+
+def test_clusters_too_dense_for_slices_stay_apart_by_one_bit(spark, as_if_large):
+    table = spark.range(2048).selectExpr("id % 1024 + shiftleft(31 * (id div 1024), 59)")
+    words = [row[0] for row in table.collect()]
+    edges = link_fingerprints(table.toDF("fingerprint"), 4, slice_size=16, max_slices=4).collect()
+    assert components(words, edges) == {word: word & ~1023 for word in words}
+
+
 def test_a_large_group_of_copies_and_near_copies_has_one_keeper(spark, as_if_large):
     original = prose(0, 2000)
     texts = [prose(1), *[original.upper()] * 600, *(f"{original} {n}" for n in range(50))]
