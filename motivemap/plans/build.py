@@ -119,7 +119,7 @@ class CatalogBuild:
             apps.agg(F.count("*"), F.count("embedding_x"), *count_per_driver()).first,
             lambda: agreement_percent(replace_table(audits, f"{folder}/audit_log")),
             lambda: csv_export.write_joint(apps, f"{folder}/{JOINT_FOLDER}"),
-            lambda: csv_export.write_splits(apps, f"{folder}/{SPLITS_FOLDER}"),
+            lambda: csv_export.write_stored_splits(apps, f"{folder}/{SPLITS_FOLDER}"),
         )
         report = BuildReport(
             n_loaded=n_loaded,

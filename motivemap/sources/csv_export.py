@@ -4,9 +4,12 @@ Spark's defaults trim spaces and escape quotes with backslashes. These exports f
 instead: quotes are doubled, nothing is trimmed, and both null and empty text are left blank.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motivemap.session import side_by_side
 from motivemap.sources.schemas import CLASSIFIED_APPS, LABELS, Schema, ddl
 from motivemap.sources.storage import exists
 from motivemap.taxonomy import CLASSES, DRIVERS
@@ -47,6 +50,17 @@ def write_splits(apps: DataFrame, path: str) -> None:
             write_joint(apps.where("false"), folder)
 
 
+def write_stored_splits(apps: DataFrame, path: str) -> None:
+    """Like ``write_splits``, for ``apps`` that are cheap to read again.
+
+    One pass has to sort all of a task's rows by export. A pass for each holds none in memory.
+    """
+    values = zip(LABELS, (CLASSES, DRIVERS))
+    parts = [apps.where(F.col(label) == value) for label, each in values for value in each]
+    folders = [f"{path}/output_name={name}" for name in SPLIT_NAMES]
+    side_by_side(apps.sparkSession, *(partial(write_joint, *pair) for pair in zip(parts, folders)))
+
+
 def read_joint(spark: SparkSession, path: str) -> DataFrame:
     """Read an export written by ``write_joint``. Empty text comes back as null."""
     return read_csv(spark, path, CLASSIFIED_APPS)
