@@ -1,13 +1,30 @@
 """TF-IDF weights over the exact vocabulary, which is joined rather than hashed or collected."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motivemap.operators.joins import lookup_join
+from motivemap.operators.joins import ROWS_PER_TASK, HotKeys, tasks_for
 from motivemap.sources.storage import checkpoint
 
 
-def tf_idf(counts: DataFrame, document: str, n_documents: int) -> DataFrame:
+def term_counts(rows: DataFrame, document: str, terms: Column) -> DataFrame:
+    """``(document, term, tf)`` of one array of ``terms`` per document.
+
+    Equal terms are counted as runs in their sorted array, so no task holds more than one document.
+    """
+    starts = "filter(sequence(0, size(terms)), i -> NOT get(terms, i) <=> get(terms, i - 1))"
+    run = "struct(terms[start] AS term, starts[i + 1] - start AS tf)"
+    runs = f"transform(slice(starts, 1, greatest(size(starts) - 1, 0)), (start, i) -> {run})"
+    return (
+        rows.select(document, F.sort_array(terms).alias("terms"))
+        .selectExpr("*", f"{starts} AS starts")
+        .selectExpr(document, f"inline({runs})")
+    )
+
+
+def tf_idf(
+    counts: DataFrame, document: str, n_documents: int, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Add a ``weight`` to ``(document, term, tf)`` so that each document has unit length.
 
     The inverse frequency is smoothed as if one more document held every term, and raised by 1 so
@@ -18,5 +35,7 @@ def tf_idf(counts: DataFrame, document: str, n_documents: int) -> DataFrame:
         F.expr(f"1 + ln({n_documents + 1} / (count(*) + 1)) AS idf")
     )
     length = f"sqrt(sum(tf * idf * tf * idf) OVER (PARTITION BY {document}))"
-    weighted = lookup_join(counts, rarity, ["term"], spread_by=document)
+    tasks = tasks_for(counts.sparkSession, counts.count(), rows_per_task)
+    joined = HotKeys.of(counts, ["term"]).join(counts, rarity, document, tasks=tasks)
+    weighted = joined.repartition(tasks, document)
     return weighted.selectExpr(document, "term", "tf", f"tf * idf / {length} AS weight")
