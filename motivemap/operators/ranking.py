@@ -35,17 +35,16 @@ def _placed(rows: DataFrame, groups: Order, order: Order, n: int) -> DataFrame:
     return rows.withColumn("place", place).where(f"place <= {n}")
 
 
-def in_ranges(rows: DataFrame, order: Order) -> DataFrame:
+def in_ranges(rows: DataFrame, order: Order, n_ranges: int | None = None) -> DataFrame:
     """Sort ``rows`` into ranges of about equal size, by an ``order`` that leaves no ties.
 
     Adds ``_range``, which rises with the order, and ``_row``, which is consecutive in a range.
     Range limits come from sampling, so the result is checkpointed to keep them from changing.
+    Spark chooses ``n_ranges`` unless it is given.
     """
-    return checkpoint(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _row")
-    )
+    cut = rows.repartitionByRange(n_ranges, *order) if n_ranges else rows.repartitionByRange(*order)
+    places = ("spark_partition_id() AS _range", "monotonically_increasing_id() AS _row")
+    return checkpoint(cut.sortWithinPartitions(*order).selectExpr("*", *places))
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, groups: Sequence[str] = ()) -> DataFrame:
@@ -87,7 +86,9 @@ def with_earlier_maxima(ranged: DataFrame, **values: Column) -> DataFrame:
         .select("_range", *[F.max(name).over(across).alias(name) for name in values])
     )
     running = {name: F.greatest(name, F.max(value).over(inside)) for name, value in values.items()}
-    return ranged.join(F.broadcast(carried), "_range").withColumns(running)
+    # Dealt by hash, several ranges would meet in one task.
+    apart = ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), "_range")
+    return apart.join(F.broadcast(carried), "_range").withColumns(running)
 
 
 def exact_medians(histogram: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ app with a third of all records is shared among as many tasks as any other third
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motivemap.operators.joins import ROWS_PER_TASK, tasks_for
 from motivemap.operators.ranking import in_ranges, with_earlier_maxima
 from motivemap.operators.usage import UNKNOWN
 from motivemap.sources.storage import checkpoint
@@ -14,13 +15,16 @@ from motivemap.sources.storage import checkpoint
 SESSION_GAP_SECONDS = 1800
 
 
-def with_labels_then_and_now(logs: DataFrame, periods: DataFrame) -> DataFrame:
+def with_labels_then_and_now(
+    logs: DataFrame, periods: DataFrame, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Add the label of the app's period that holds ``started_at``, and that of its last period.
 
     ``logs`` has each ``log_id`` once, and ``periods`` are an app's consecutive ``(valid_from,
     valid_to, label)`` with their ``period_no``. Without a period, a label is ``Unknown``.
     """
-    periods = checkpoint(periods.where("original_id IS NOT NULL"))
+    logs = checkpoint(logs)
+    periods = checkpoint(periods.join(logs.select("original_id").distinct(), "original_id", "semi"))
     # An entry without a time comes first, and so is known to all records of its app.
     entries = periods.selectExpr(
         "original_id", "valid_from AS started_at", "struct(original_id, period_no, label) AS then"
@@ -31,7 +35,8 @@ def with_labels_then_and_now(logs: DataFrame, periods: DataFrame) -> DataFrame:
         allowMissingColumns=True,
     )
     timeline = logs.unionByName(entries, allowMissingColumns=True)
-    ordered = in_ranges(timeline, ["original_id", "started_at", "log_id"])
+    n_ranges = tasks_for(logs.sparkSession, timeline.count(), rows_per_task)
+    ordered = in_ranges(timeline, ["original_id", "started_at", "log_id"], n_ranges)
     label = "if(last_{0}.original_id = original_id, last_{0}.label, '{1}') AS label_{0}".format
     return (
         with_earlier_maxima(ordered, last_then=F.col("then"), last_now=F.col("now"))
