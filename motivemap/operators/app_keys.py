@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motivemap.errors import DuplicateKeyError
-from motivemap.operators.joins import split_by_keys
+from motivemap.operators.joins import split_by_keys, tasks_for
 
 APP_KEY = "app_key"
 
@@ -17,6 +17,7 @@ APP_KEY = "app_key"
 # A null id gives the bare hash, without the colon.
 _KEY_OF_ID = "concat_ws(':', string(hash(original_id)), original_id)"
 _ID_OF_KEY = f"if(contains({APP_KEY}, ':'), substring({APP_KEY}, instr({APP_KEY}, ':') + 1), NULL)"
+_HASH_OF_ID = "xxhash64(original_id)"
 
 
 def with_app_key(rows: DataFrame) -> DataFrame:
@@ -47,9 +48,17 @@ def require_unique_ids(apps: DataFrame) -> DataFrame:
     """Return ``apps``, but raise if an id other than null repeats.
 
     Call this before writing, so that a refused table leaves the old one in place. It reads only
-    the ids.
+    the ids of the cheaply read ``apps``, and shuffles them as 8-byte hashes. Ids that share a hash
+    are then compared in full.
     """
-    repeated = per_app(apps, F.expr("count(*) AS n")).where("n > 1 AND original_id IS NOT NULL")
+    ids = apps.select("original_id").dropna()
+    tasks = tasks_for(apps.sparkSession, apps.count())
+    hashes = ids.selectExpr(f"{_HASH_OF_ID} AS _id_hash").repartition(tasks, "_id_hash")
+    shared = hashes.groupBy("_id_hash").count().where("count > 1")
+    if shared.isEmpty():
+        return apps
+    suspects = ids.join(shared, F.expr(f"{_HASH_OF_ID} = _id_hash"), "semi")
+    repeated = per_app(suspects, F.expr("count(*) AS n")).where("n > 1")
     if examples := [row.original_id for row in repeated.orderBy("original_id").take(3)]:
         raise DuplicateKeyError(f"Refusing to write a table in which these ids repeat: {examples}.")
     return apps

@@ -7,7 +7,8 @@ the shuffle, so an id that holds much of the table costs no more than any other.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motivemap.operators.app_keys import APP_KEY, per_app
+from motivemap.operators.app_keys import APP_KEY, per_app, with_app_key
+from motivemap.operators.joins import ROWS_PER_TASK, HotKeys, tasks_for
 
 
 def keep_first(rows: DataFrame, order: str = "seq", **totals: Column) -> DataFrame:
@@ -24,6 +25,20 @@ def keep_last(rows: DataFrame, order: str, **totals: Column) -> DataFrame:
     return _keep("max_by", rows, order, totals)
 
 
+def spread_listings(listings: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Shuffle cheaply read ``listings`` on behalf of ``keep_first``, into tasks of bounded size.
+
+    Keeping texts takes a sort, which would otherwise hold all that a task reads from compressed
+    files. Only ids that are too common for one task are still reduced before the shuffle.
+    """
+    n_rows = listings.count()
+    if n_rows <= rows_per_task:
+        return listings
+    hot, others = HotKeys.of(listings, ["original_id"], rows_per_task).split(listings)
+    rows = with_app_key(others).unionByName(keep_first(hot))
+    return rows.repartition(tasks_for(listings.sparkSession, n_rows, rows_per_task), APP_KEY)
+
+
 def _keep(pick: str, rows: DataFrame, order: str, totals: dict[str, Column]) -> DataFrame:
     # One aggregate per column, unlike one struct, lets Spark skip the columns nobody reads.
     kept = [name for name in rows.columns if name not in (APP_KEY, "original_id", *totals)]

@@ -81,6 +81,13 @@ class HotKeys:
         schema = {"_key_hash": "bigint", "_slices": "int"}
         return cls(tuple(on), literal_table(rows.sparkSession, cuts, schema))
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The ``rows`` that have a hot key, and all others."""
+        if self.slices is None:
+            return rows.where("false"), rows
+        hashes, is_hot = F.broadcast(self.slices), F.xxhash64(*self.on) == F.col("_key_hash")
+        return rows.join(hashes, is_hot, "semi"), rows.join(hashes, is_hot, "anti")
+
     def join(
         self,
         rows: DataFrame,

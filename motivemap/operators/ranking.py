@@ -30,6 +30,19 @@ def first_n_per_group(rows: DataFrame, groups: Order, order: Order, n: int) -> D
     return _placed(rows, groups, order, n)
 
 
+def shortlist(
+    rows: DataFrame, group: str, values: Sequence[str], order: Order, n: int
+) -> DataFrame:
+    """Keep the first ``n`` rows for each of a few ``values`` of ``group``, and all for any other.
+
+    One pass has to sort all of a task's rows by group. A pass for each value holds about ``n``.
+    """
+    kept = rows.where(F.col(group).isNull() | ~F.col(group).isin(*values))
+    for value in values:
+        kept = kept.union(rows.where(F.col(group) == value).orderBy(*order).limit(n))
+    return kept
+
+
 def _placed(rows: DataFrame, groups: Order, order: Order, n: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return rows.withColumn("place", place).where(f"place <= {n}")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motivemap.functions.installs import lenient_installs, strict_installs
-from motivemap.operators.ranking import Order, first_n, first_n_per_group
+from motivemap.operators.ranking import Order, first_n, first_n_per_group, shortlist
+from motivemap.taxonomy import DRIVERS
 
 MAP_SIZE = 10_000
 LEADERS_PER_DRIVER = 5
@@ -38,16 +39,29 @@ def driver_leaders(classified: DataFrame, n: int = LEADERS_PER_DRIVER) -> DataFr
     return first_n_per_group(classified, ["motivational_driver"], order, n)
 
 
-def head_sample(classified: DataFrame, n: int = AUDITS_PER_DRIVER) -> DataFrame:
-    """Each driver's first ``n`` apps in source order, with their ``place``."""
-    return first_n_per_group(classified, ["motivational_driver"], ["seq"], n)
+def head_sample(
+    classified: DataFrame, n: int = AUDITS_PER_DRIVER, stored: bool = False
+) -> DataFrame:
+    """Each driver's first ``n`` apps in source order, with their ``place``.
+
+    Apps that are ``stored``, and so cheap to read again, are read per driver instead of sorted.
+    """
+    return _first_per_driver(classified, ["seq"], n, stored)
 
 
-def random_sample(classified: DataFrame, n: int = AUDITS_PER_DRIVER, seed: int = SEED) -> DataFrame:
+def random_sample(
+    classified: DataFrame, n: int = AUDITS_PER_DRIVER, seed: int = SEED, stored: bool = False
+) -> DataFrame:
     """Exactly ``n`` random apps of each driver, with their ``place``.
 
     Lots are drawn from a digest of the id, so the sample is the same on any cluster, and an app
-    stays in it for as long as no new app draws a lower lot.
+    stays in it for as long as no new app draws a lower lot. ``stored`` is as in ``head_sample``.
     """
     ticket = F.md5(F.concat_ws("", "original_id", F.lit(str(seed))))
-    return first_n_per_group(classified, ["motivational_driver"], [ticket, "seq"], n)
+    return _first_per_driver(classified, [ticket, "seq"], n, stored)
+
+
+def _first_per_driver(apps: DataFrame, order: Order, n: int, stored: bool) -> DataFrame:
+    if stored:
+        apps = shortlist(apps, "motivational_driver", DRIVERS, order, n)
+    return first_n_per_group(apps, ["motivational_driver"], order, n)

@@ -40,7 +40,7 @@ from motivemap.plans.semantic_map import place_apps, with_stored_vectors
 from motivemap.session import side_by_side
 from motivemap.sources import csv_export, storage
 from motivemap.sources.builtin_rules import BUILTIN_TABLES
-from motivemap.sources.schemas import AUDIT_LOG, CLASSIFIED_APPS, COORDINATES, LABELLED_APPS
+from motivemap.sources.schemas import AUDIT_LOG, CLASSIFIED_APPS, COORDINATES, LABELS
 from motivemap.sources.sinks import read_output, replace_table
 from motivemap.sources.tables import DataDir, literal_table, table_path
 from motivemap.taxonomy import DRIVERS
@@ -136,7 +136,7 @@ class CatalogBuild:
     @cached_property
     def labels(self) -> DataFrame:
         """Every app once, with its labels."""
-        return self._stage("labels", lambda: self._data.detailed.select("seq", *LABELLED_APPS))
+        return self._stage("labels", lambda: self._data.labelled)
 
     @cached_property
     def vectors(self) -> DataFrame:
@@ -163,10 +163,12 @@ class CatalogBuild:
         return place_apps(self.vectors, self.settings.layout).select("seq", *COORDINATES)
 
     def _audit(self) -> DataFrame:
+        apps = self.labels.select("seq", "original_id", "title", "genre", *LABELS)
+        n = self.settings.audits_per_driver
         if self.settings.random_audit:
-            sample = random_sample(self.labels, self.settings.audits_per_driver, self.settings.seed)
+            sample = random_sample(apps, n, self.settings.seed, stored=True)
         else:
-            sample = head_sample(self.labels, self.settings.audits_per_driver)
+            sample = head_sample(apps, n, stored=True)
         sample = storage.checkpoint(sample)
         if self.judge is None:
             replies = stored_replies(sample, self._data)

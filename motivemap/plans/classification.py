@@ -7,7 +7,7 @@ from motivemap.operators.app_keys import require_unique_ids
 from motivemap.operators.labelling import RuleBook
 from motivemap.plans.dataset import Dataset
 from motivemap.sources import builtin_rules
-from motivemap.sources.schemas import DETAILS, LABELLED_APPS, LABELS
+from motivemap.sources.schemas import DETAILS, LABELS
 from motivemap.sources.sinks import replace_if_sound
 from motivemap.sources.storage import output_folder
 from motivemap.sources.tables import DataDir
@@ -17,7 +17,7 @@ def classify_catalog(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Keep one listing per app, label it, and replace the table ``labelled_apps``."""
-    apps = Dataset(spark, data_dir).detailed.select("seq", *LABELLED_APPS)
+    apps = Dataset(spark, data_dir).labelled
     folder = output_folder(spark, output_dir, "classify")
     return replace_if_sound(apps, f"{folder}/labelled_apps", require_unique_ids)
 
