@@ -157,6 +157,8 @@ class CatalogBuild:
         chosen = most_installed(with_strict_installs(self.labels), self.settings.map_size)
         if self.embed is None:
             return with_stored_vectors(chosen, self._data).select("seq", "embedding")
+        # With texts and digests in the same plan, Spark sorts the whole catalogue to choose a few.
+        chosen = storage.checkpoint(chosen.select("seq", "original_id", "title", "genre"))
         return embed_apps(chosen, self._embedder).select("seq", "embedding")
 
     def _lay_out(self) -> DataFrame:
